@@ -1,0 +1,83 @@
+"""The in-task index behind the broadcast place lookup: exact neighbours for a whole batch of points at once."""
+
+import numpy as np
+
+from tremorline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_MIN_LEAF_SIZE = 8
+
+
+class KdTree:
+    """A balanced tree of bounding boxes. Node 1 is the root; node ``n`` has children ``2n`` and ``2n + 1``.
+
+    Coordinates are arrays with one row per axis and one column per point.
+    """
+
+    def __init__(self, sites: np.ndarray):
+        axes, size = sites.shape
+        depth = max((size // _MIN_LEAF_SIZE).bit_length() - 1, 0)
+        self._size, self._first_leaf = size, 1 << depth
+        self._low, self._high = np.zeros((2, axes, 2 << depth))
+        order = np.arange(size)
+        for nodes in (1 << level for level in range(depth + 1)):
+            edges = np.arange(nodes + 1) * size // nodes
+            low = self._low[:, nodes : 2 * nodes] = np.minimum.reduceat(sites[:, order], edges[:-1], axis=1)
+            high = self._high[:, nodes : 2 * nodes] = np.maximum.reduceat(sites[:, order], edges[:-1], axis=1)
+            owner = np.repeat(np.arange(nodes), np.diff(edges))
+            # Inner nodes are halved along their widest axis; leaves list their sites by index, to settle ties.
+            along = order if nodes == self._first_leaf else sites[(high - low).argmax(axis=0)[owner], order]
+            order = order[np.lexsort((along, owner))]
+        self._members = np.full((nodes, np.diff(edges).max()), size)
+        self._members[owner, np.arange(size) - edges[owner]] = order
+        self._sites = np.pad(sites, ((0, 0), (0, 1)), constant_values=np.inf)[:, self._members]
+
+    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Indices and squared distances of each point's nearest sites, equally near ones by index."""
+        total = points.shape[1]
+        found = np.full((total, min(count, self._size)), self._size)
+        distance = np.full(found.shape, np.inf)
+        asking, nodes = np.arange(total), np.ones(total, dtype=np.int64)
+        while len(asking):
+            arrived, leaves, skipped = self._descend(points, asking, nodes)
+            self._search_leaves(points, arrived, leaves, found, distance)
+            asking, nodes, gaps = skipped
+            promising = gaps <= distance[asking, -1]
+            asking, nodes = asking[promising], nodes[promising]
+        return found, distance
+
+    def _gap(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return sum(
+            (np.minimum(np.maximum(values, low[nodes]), high[nodes]) - values) ** 2
+            for values, low, high in zip(points, self._low, self._high)
+        )
+
+    def _descend(self, points: np.ndarray, asking: np.ndarray, nodes: np.ndarray) -> tuple:
+        """Follow the nearer child down to a leaf, noting each farther child and how far away it is."""
+        arrived, skipped = [], []
+        while len(asking):
+            at_leaf = nodes >= self._first_leaf
+            if at_leaf.any():
+                arrived.append((asking[at_leaf], nodes[at_leaf] - self._first_leaf))
+                asking, nodes = asking[~at_leaf], nodes[~at_leaf]
+            here = points.take(asking, axis=1)
+            left, right = self._gap(here, 2 * nodes), self._gap(here, 2 * nodes + 1)
+            nodes = 2 * nodes + (right < left)
+            skipped.append((asking, nodes ^ 1, np.maximum(left, right)))
+        return *map(np.concatenate, zip(*arrived)), tuple(map(np.concatenate, zip(*skipped)))
+
+    def _search_leaves(
+        self, points: np.ndarray, asking: np.ndarray, leaves: np.ndarray, found: np.ndarray, distance: np.ndarray
+    ) -> None:
+        """Merge the best sites of the given leaves into ``found`` and ``distance``."""
+        count = found.shape[1]
+        spans = sum((sites[leaves] - values[asking, None]) ** 2 for values, sites in zip(points, self._sites))
+        best = spans.argmin(axis=1)[:, None] if count == 1 else spans.argsort(axis=1, kind="stable")[:, :count]
+        touched = np.flatnonzero(np.bincount(asking))
+        owner = np.concatenate([touched.repeat(count), asking.repeat(best.shape[1])])
+        site = np.concatenate([found[touched], self._members[leaves[:, None], best]], axis=None)
+        span = np.concatenate([distance[touched], np.take_along_axis(spans, best, axis=1)], axis=None)
+        order = np.lexsort((site, span, owner))
+        kept = order[np.searchsorted(owner[order], touched)[:, None] + np.arange(count)]
+        found[touched], distance[touched] = site[kept], span[kept]
