@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.instants import month_label
-from tremorline.operators.sizing import fits
+from tremorline.operators.sizing import broadcast_if_small, fits
 from tremorline.sources.folders import finished_writes, glob, no_rows, write_numbered
 
 _log = logging.getLogger(__name__)
@@ -120,6 +120,12 @@ class BatchTable:
         parts = self._parts(before)
         return self.spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(self.spark, self.schema)
 
+    def changes_to(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those of them that match a row of ``keys``. Few keys are carried to the table, which spares it a shuffle."""
+        if not self._parts(before):
+            return no_rows(self.spark, self.schema)
+        return self.changes(before).join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.merge(self.changes())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorline import sql
 from tremorline.functions.geometry import grid_cell, on_globe
 from tremorline.functions.instants import epoch_micros, floor_div, from_epoch_millis, micros
+from tremorline.functions.severity import combined_figures
 from tremorline.operators.sizing import broadcast_if_small
 from tremorline.scratch import cached, new_folder
 from tremorline.sources.tables import BatchTable
@@ -26,36 +27,43 @@ def _slot(column: str, length: timedelta) -> Column:
     return floor_div(epoch_micros(F.col(column)), micros(length))
 
 
-def _grown_figures() -> list[Column]:
-    """Counts and maxima only ever grow here, so the greatest of all stored ones is the current one."""
-    return [F.max("event_count").alias("event_count"), F.max("max_mag").alias("max_mag")]
-
-
 class SlidingActivity(StreamJob):
-    """Distinct events and greatest magnitude per network in overlapping windows of event time."""
+    """Distinct events and greatest magnitude per network in overlapping windows of event time.
+
+    A batch adds to a window only the ids that no earlier batch has seen in it.
+    """
 
     columns = ("id", "net", "time", "mag")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self._sightings = BatchTable(
+            spark, f"{root}/sightings", "id string, net string, slot bigint", merge=lambda rows: rows.distinct()
+        )
         self._windows = BatchTable(
             spark,
             f"{root}/windows",
             "net string, first_slot bigint, event_count bigint, max_mag double",
-            merge=lambda rows: rows.groupBy("net", "first_slot").agg(*_grown_figures()),
+            merge=lambda rows: rows.groupBy("net", "first_slot").agg(*combined_figures()),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = _slot("time", WINDOW_STEP)
-        starts = F.sequence(slot - (WINDOW_LENGTH // WINDOW_STEP - 1), slot)
-        rows = stream.dropna(subset=["id", "time"]).withColumn("first_slot", F.explode(starts))
-        # The state holds one small key per event and window, never a window's whole set of ids.
-        newcomers = rows.select("net", "first_slot", "id").dropDuplicates()
-        both = newcomers.unionByName(rows.select("net", "first_slot", "mag"), allowMissingColumns=True)
-        return both.groupBy("net", "first_slot").agg(F.count("id").alias("event_count"), F.max("mag").alias("max_mag"))
+        return stream.dropna(subset=["id", "time"]).select("id", "net", _slot("time", WINDOW_STEP).alias("slot"), "mag")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.update(batch_id, batch)
+        earlier = self._sightings.changes_to(batch.select("id"), before=batch_id).withColumn("counted", F.lit(True))
+        starts = F.sequence(F.col("slot") - (WINDOW_LENGTH // WINDOW_STEP - 1), "slot")
+        members = (
+            batch.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("first_slot", F.explode(starts))
+            .groupBy("net", "first_slot", "id")
+            .agg(F.max("counted").alias("counted"), F.max("mag").alias("mag"))
+        )
+        gains = members.groupBy("net", "first_slot").agg(
+            F.count_if(F.col("counted").isNull()).alias("event_count"), F.max("mag").alias("max_mag")
+        )
+        self._windows.update(batch_id, gains)
+        self._sightings.update(batch_id, batch.drop("mag"))
 
     def read(self) -> DataFrame:
         start = from_epoch_millis(F.col("first_slot") * (WINDOW_STEP // timedelta(milliseconds=1)))
@@ -73,6 +81,11 @@ def _unite(spans: DataFrame, *figures: Column) -> DataFrame:
     return bursts.agg(*extent, *figures).drop("burst")
 
 
+def _current_bursts(stored: DataFrame) -> DataFrame:
+    """Bursts only ever grow, so each stored one lies within a current one and has no greater figures."""
+    return _unite(stored, F.max("event_count").alias("event_count"), F.max("max_mag").alias("max_mag"))
+
+
 class SwarmDetector(StreamJob):
     """Unbroken bursts of events per one-degree cell. A late event may unite two bursts.
 
@@ -92,7 +105,7 @@ class SwarmDetector(StreamJob):
             spark,
             f"{root}/bursts",
             f"{cell}, first_time timestamp_ntz, last_time timestamp_ntz, event_count bigint, max_mag double",
-            merge=lambda rows: _unite(rows, *_grown_figures()),
+            merge=_current_bursts,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

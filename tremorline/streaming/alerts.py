@@ -9,7 +9,6 @@ from tremorline import sql
 from tremorline.functions.severity import HIGH_SIGNIFICANCE
 from tremorline.operators.dedupe import keep_first
 from tremorline.operators.geocode import Gazetteer
-from tremorline.operators.sizing import broadcast_if_small
 from tremorline.scratch import cached, new_folder
 from tremorline.sources.dataset import read_gazetteer
 from tremorline.sources.tables import BatchTable, Table
@@ -75,13 +74,12 @@ class ReviewWatch(StreamJob):
         def having(status: str) -> DataFrame:
             return batch.where(F.col("id").isNotNull() & (F.col("status") == status)).select("id", "delivered_at")
 
-        self._reviews.update(batch_id, having("reviewed"))
-        touched = broadcast_if_small(batch.select("id").distinct())
-        known = self._waits.changes(before=batch_id).join(touched, "id", "left_semi").select("id", "automatic_at")
+        self._reviews.update(batch_id, having("reviewed").distinct())
+        known = self._waits.changes_to(batch.select("id"), before=batch_id).select("id", "automatic_at")
         starts = known.union(having("automatic")).groupBy("id").agg(F.min("automatic_at").alias("automatic_at"))
         in_time = F.col("delivered_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
         waits = (
-            starts.join(self._reviews.changes().join(touched, "id", "left_semi").distinct(), "id", "left")
+            starts.join(self._reviews.changes_to(batch.select("id")), "id", "left")
             .groupBy("id", "automatic_at")
             .agg(F.min(F.when(in_time, F.col("delivered_at"))).alias("reviewed_at"))
         )

@@ -1,7 +1,8 @@
 """What the streaming jobs share: saved progress, and replaying an archive to bring a new job up to date.
 
-Revisions arrive weeks late and none may be lost, so no job has a watermark. After a failure Spark hands
-the last batch over again, and every job writes so that this changes nothing.
+Revisions arrive weeks late and none may be lost, so no watermark could ever release state. The jobs
+therefore keep their state in tables, not in the executors' state stores. After a failure Spark hands the
+last batch over again, and every job writes so that this changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -38,7 +39,7 @@ class StreamJob(ABC):
         self.root = root
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. Of an aggregation, each batch gets the rows that it touched."""
+        """Filter and shape the rows before they are gathered into batches."""
         return stream
 
     @abstractmethod
@@ -51,8 +52,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream.select(*self.columns)).writeStream.outputMode("update")
-        writer = writer.foreachBatch(self.write_batch).option("checkpointLocation", f"{self.root}/progress/stream")
+        writer = self.prepare(stream.select(*self.columns)).writeStream.foreachBatch(self.write_batch)
+        writer = writer.option("checkpointLocation", f"{self.root}/progress/stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

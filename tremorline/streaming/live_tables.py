@@ -7,7 +7,6 @@ from tremorline import sql
 from tremorline.operators.dedupe import dedupe_events
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.refine import to_gold
-from tremorline.operators.sizing import broadcast_if_small
 from tremorline.reports.dashboard import BUBBLE
 from tremorline.scratch import cached, new_folder
 from tremorline.settings import WITHDRAWN
@@ -31,14 +30,11 @@ class LatestRevisions(StreamJob):
             f"{root}/revisions",
             """id string, updated timestamp_ntz, time timestamp_ntz, mag double, sig bigint, status string,
                deliveries bigint""",
-            merge=lambda rows: dedupe_events(rows, _REVISION_ORDER, F.max("deliveries").alias("deliveries")),
+            merge=lambda rows: dedupe_events(rows, _REVISION_ORDER, F.sum("deliveries").alias("deliveries")),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return dedupe_events(stream, _REVISION_ORDER, F.count("*").alias("deliveries"))
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._revisions.update(batch_id, batch)
+        self._revisions.update(batch_id, dedupe_events(batch, _REVISION_ORDER, F.count("*").alias("deliveries")))
 
     def read(self) -> DataFrame:
         return self._revisions.read().select("id", "time", "updated", "mag", "sig", "status", "deliveries")
@@ -63,23 +59,22 @@ class LiveMap(StreamJob):
         self._placements = BatchTable(
             spark,
             f"{root}/placements",
-            "id string, batch_id bigint, country_code string, sig_class string, mag double, status string",
-            merge=lambda rows: dedupe_events(rows, ("batch_id", *BUBBLE, "mag", "status")),
+            """id string, updated timestamp_ntz, mag double, sig bigint, latitude double, longitude double,
+               status string, country_code string, sig_class string""",
+            merge=lambda rows: dedupe_events(rows, (*_PLACEMENT_ORDER, *BUBBLE)),
         )
         counts = "country_code string, sig_class string, mag double, events bigint"
         self._summary = BatchTable(spark, f"{root}/summary", counts, merge=_net_counts)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return dedupe_events(stream, _PLACEMENT_ORDER)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = F.lit(batch_id).cast("bigint").alias("batch_id")
-        with cached(to_gold(batch, self._gazetteer).select("id", numbered, *BUBBLE, "mag", "status")) as placed:
-            stored = self._placements.changes(before=batch_id)
-            replaced = self._placements.merge(stored.join(broadcast_if_small(placed.select("id")), "id", "left_semi"))
-            moves = replaced.withColumn("events", F.lit(-1)).unionByName(placed.withColumn("events", F.lit(1)))
+        earlier = self._placements.merge(self._placements.changes_to(batch.select("id"), before=batch_id))
+        arrived = dedupe_events(batch, _PLACEMENT_ORDER).join(earlier.select("id", F.struct("*").alias("old")), "id", "left")
+        supersedes = F.struct(*_PLACEMENT_ORDER) > F.struct(*(f"old.{name}" for name in _PLACEMENT_ORDER))
+        with cached(to_gold(arrived.where(F.col("old").isNull() | supersedes), self._gazetteer)) as revised:
+            leaving, entering = revised.dropna(subset="old").select("old.*"), revised.drop("old")
+            moves = leaving.withColumn("events", F.lit(-1)).unionByName(entering.withColumn("events", F.lit(1)))
             self._summary.update(batch_id, _net_counts(moves.where(~F.col("status").eqNullSafe(WITHDRAWN))))
-            self._placements.update(batch_id, placed)
+            self._placements.update(batch_id, entering)
 
     def read(self) -> DataFrame:
         bubbles = self._summary.read().groupBy(*BUBBLE)
