@@ -24,11 +24,8 @@ from tremorline.functions.geometry import HALF_DEGREE_CELLS, half_degree_cell, h
 from tremorline.functions.instants import epoch_micros, floor_div
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import located_events
-from tremorline.session import ship_with_tasks
 from tremorline.sources.dataset import read_silver
 
-ship_with_tasks(__name__)
-
 # The magnitudes at which a new class begins, and the edges of the delay bands in minutes.
 MAGNITUDE_STEPS = (3.0, 4.5, 6.0)
 DELAY_EDGES = (0, 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)

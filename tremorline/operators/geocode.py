@@ -1,22 +1,20 @@
 """Reverse geocoding: the nearest known places of a point, and thereby its country."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tremorline.functions.geometry import arc_km, unit_vector
-from tremorline.operators.kdtree import KdTree
+from tremorline.operators.cell_index import CellIndex
 from tremorline.operators.nearest_join import nearest_join
-from tremorline.session import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-# An index of this many places takes about 60 MB in each Python worker.
-BROADCAST_PLACES = 1_000_000
+# This many places are some 20 MB to broadcast, and their index grows to about 200 MB in a Python worker.
+BROADCAST_PLACES = 500_000
 _MATCHES = "array<struct<squared_distance: double, place_id: bigint, cc: string>>"
 
 
@@ -30,8 +28,7 @@ class Metric:
 
 
 def _degrees(latitude: Column, longitude: Column) -> list[Column]:
-    finite = (F.abs(latitude) < float("inf")) & (F.abs(longitude) < float("inf"))
-    return [F.when(finite, value.cast("double")) for value in (latitude, longitude)]
+    return [latitude.cast("double"), longitude.cast("double")]
 
 
 def _directions(latitude: Column, longitude: Column) -> list[Column]:
@@ -45,43 +42,68 @@ PLANAR = Metric(_degrees, 180.0, lambda squared: squared)
 GREAT_CIRCLE = Metric(_directions, 1.0, arc_km)
 
 
-def _indexed_lookup(spark: SparkSession, places: pa.Table, count: int) -> Callable[..., Column]:
-    """A vectorised function from coordinates to their nearest places, over a broadcast index."""
-    if places.num_rows == 0:
-        return lambda *_: F.lit(None).cast(_MATCHES)
-    places = places.sort_by("place_id")
-    spots = places.drop_columns(["place_id", "cc"]).to_pandas()
-    # Of many places on one spot only those with the lowest ids can ever be chosen.
-    spots = spots.groupby(list(spots.columns), sort=False).head(count)
-    labels = [places[name].combine_chunks().take(spots.index.to_numpy()) for name in ("place_id", "cc")]
-    shared = spark.sparkContext.broadcast((KdTree(spots.to_numpy().T), labels))
-
-    @F.arrow_udf(_MATCHES)
-    def nearest_places(*coordinates: pa.Array) -> pa.Array:
-        tree, (place_ids, codes) = shared.value
-        points = np.stack([axis.to_numpy(zero_copy_only=False) for axis in coordinates])
+class _BroadcastLookup:
+    """Vectorised column functions over a copy of the places on every executor."""
+
+    def __init__(self, spark: SparkSession, places: pa.Table, count: int):
+        places = places.sort_by("place_id")
+        spots = places.drop_columns(["place_id", "cc"]).to_pandas()
+        # Of many places on one spot only those with the lowest ids can ever be chosen.
+        spots = spots.groupby(list(spots.columns), sort=False).head(count)
+        labels = {name: places[name].combine_chunks().take(spots.index.to_numpy()) for name in ("place_id", "cc")}
+        self._places = spark.sparkContext.broadcast({"sites": spots.to_numpy().T.copy(), **labels})
+        self._count = count
+
+    def matches(self, coordinates: Sequence[Column]) -> Column:
+        """The nearest places as (squared_distance, place_id, cc)."""
+
+        @F.arrow_udf(_MATCHES)
+        def nearest_places(*axes: pa.Array) -> pa.Array:
+            usable, found, squared = self._search(axes)
+            labels = [self._places.value[name].take(found.ravel()) for name in ("place_id", "cc")]
+            fields = pa.StructArray.from_arrays([squared.ravel(), *labels], ["squared_distance", "place_id", "cc"])
+            offsets = np.append(0, usable.cumsum()) * found.shape[1]
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), fields, mask=pa.array(~usable))
+
+        return nearest_places(*coordinates)
+
+    def country(self, coordinates: Sequence[Column]) -> Column:
+        """Only the nearest place's code, which is much cheaper to hand back."""
+
+        @F.arrow_udf(StringType())
+        def country_code(*axes: pa.Array) -> pa.Array:
+            usable, found, _ = self._search(axes)
+            rows = np.zeros(len(usable), dtype=int)
+            rows[usable] = found[:, 0]
+            return self._places.value["cc"].take(pa.array(rows, mask=~usable))
+
+        return country_code(*coordinates)
+
+    def _search(self, axes: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which points have an answer, and for those the rows and squared distances of their places."""
+        held = self._places.value
+        points = np.stack([axis.to_numpy(zero_copy_only=False) for axis in axes])
+        if not held["sites"].size:
+            return np.zeros(points.shape[1], dtype=bool), np.empty((0, 1), dtype=int), np.empty((0, 1))
+        # A worker keeps a broadcast value from task to task, and with it the index that it has built up.
+        if "index" not in held:
+            held["index"] = CellIndex(held["sites"], self._count)
         usable = np.isfinite(points).all(axis=0)
-        found, distance = tree.nearest(points[:, usable], count)
-        fields = [pa.array(distance.ravel()), place_ids.take(found.ravel()), codes.take(found.ravel())]
-        matches = pa.StructArray.from_arrays(fields, ["squared_distance", "place_id", "cc"])
-        offsets = np.concatenate([[0], usable.cumsum()]) * found.shape[1]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matches, mask=pa.array(~usable))
-
-    return nearest_places
+        return usable, *held["index"].nearest(points.compress(usable, axis=1))
 
 
 class Gazetteer:
     """Known places (``place_id``, ``latitude``, ``longitude``, ``cc``) to look points up in.
 
     Lookups are exact and have no distance limit; of equally near places the lowest id wins. Up to
-    ``broadcast_places`` places are indexed once and broadcast, so that the rows need no shuffle. A larger
-    gazetteer is joined instead, with the same results.
+    ``broadcast_places`` places are broadcast, so that the rows need no shuffle. A larger gazetteer is
+    joined instead, with the same results.
     """
 
     def __init__(self, places: DataFrame, broadcast_places: int = BROADCAST_PLACES):
         self.places = places
         self._broadcast_places = broadcast_places
-        self._lookups: dict[tuple[Metric, int], Callable[..., Column] | None] = {}
+        self._lookups: dict[tuple[Metric, int], _BroadcastLookup | None] = {}
 
     def with_nearest(
         self,
@@ -93,14 +115,13 @@ class Gazetteer:
     ) -> DataFrame:
         """Add ``nearest``: the closest places as (squared_distance, place_id, cc), null without a position."""
         coordinates = metric.coordinates(F.col(latitude), F.col(longitude))
-        lookup = self._lookup(metric, count)
-        if lookup is not None:
-            return rows.withColumn("nearest", lookup(*coordinates))
+        if lookup := self._lookup(metric, count):
+            return rows.withColumn("nearest", lookup.matches(coordinates))
         places = self._located_places(metric)
         axes = places.columns[2:]
         located = rows.withColumns(dict(zip(axes, coordinates)))
-        answers = nearest_join(located.select(*axes).dropna(), places, metric.extent, count)
-        return located.join(answers, axes, "left").drop(*axes)
+        answers = nearest_join(_finite(located.select(*axes), axes), places, metric.extent, count)
+        return located.join(answers, axes, "left").select(*rows.columns, "nearest")
 
     def reverse_geocode(self, rows: DataFrame, metric: Metric = PLANAR) -> DataFrame:
         """Add ``place_id``, ``country_code`` and ``distance`` (in the metric's unit) of the nearest place."""
@@ -116,25 +137,30 @@ class Gazetteer:
         self, rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude", name: str = "country_code"
     ) -> DataFrame:
         """Add the country of the place that is nearest on the flat map to any two columns."""
+        if self._lookup(PLANAR, 1):
+            return rows.withColumn(name, self.country_code_udf(F.col(latitude), F.col(longitude)))
         matched = self.with_nearest(rows, PLANAR, 1, latitude, longitude)
         return matched.withColumn(name, F.get("nearest", 0)["cc"]).drop("nearest")
 
-    def country_code_udf(self) -> Callable[[Column, Column], Column]:
-        """The country lookup as a column function, latitude first. It needs the broadcast index."""
-        lookup = self._lookup(PLANAR, 1)
-        if lookup is None:
-            raise ValueError("The gazetteer is too large to broadcast; use with_country, which joins it.")
-        return lambda latitude, longitude: F.get(lookup(*PLANAR.coordinates(latitude, longitude)), 0)["cc"]
+    def country_code_udf(self, latitude: Column, longitude: Column) -> Column:
+        """The country lookup as a column function, for a gazetteer that is small enough to broadcast."""
+        if lookup := self._lookup(PLANAR, 1):
+            return lookup.country(PLANAR.coordinates(latitude, longitude))
+        raise ValueError("The gazetteer is too large to broadcast; use with_country, which joins it.")
 
     def _located_places(self, metric: Metric) -> DataFrame:
         coordinates = metric.coordinates(F.col("latitude"), F.col("longitude"))
-        axes = [value.alias(f"_axis_{index}") for index, value in enumerate(coordinates)]
-        return self.places.select("place_id", "cc", *axes).dropna(subset="_axis_0")
+        axes = [f"_axis_{index}" for index in range(len(coordinates))]
+        return _finite(self.places.select("place_id", "cc", *coordinates).toDF("place_id", "cc", *axes), axes)
 
-    def _lookup(self, metric: Metric, count: int) -> Callable[..., Column] | None:
+    def _lookup(self, metric: Metric, count: int) -> _BroadcastLookup | None:
         if (metric, count) not in self._lookups:
+            # One row more than may be broadcast is enough to tell that there are too many.
             places = self._located_places(metric).limit(self._broadcast_places + 1).toArrow()
             small = places.num_rows <= self._broadcast_places
-            spark = self.places.sparkSession
-            self._lookups[metric, count] = _indexed_lookup(spark, places, count) if small else None
+            self._lookups[metric, count] = _BroadcastLookup(self.places.sparkSession, places, count) if small else None
         return self._lookups[metric, count]
+
+
+def _finite(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    return rows.where(F.greatest(*map(F.abs, axes)) < float("inf")).dropna(subset=list(axes))

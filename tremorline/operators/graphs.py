@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.scratch import materialize
-from tremorline.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Once no more than this many links are left, one task finishes them faster than further passes could.
 LAST_LINKS = 200_000

@@ -15,11 +15,8 @@ from tremorline.operators.dedupe import keep_first
 from tremorline.operators.proximity import POINT, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, precedence
-from tremorline.session import ship_with_tasks
 from tremorline.sources.dataset import read_silver
 
-ship_with_tasks(__name__)
-
 CLOSE = Reach(km=50, before=timedelta(days=10), after=timedelta(days=10))
 MIN_MAG = 3
 # The probes here are sparse, so tiles are divided only to spread a very large one over tasks.

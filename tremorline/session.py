@@ -1,9 +1,7 @@
-"""Session settings, and the means to run this package's helpers inside tasks."""
+"""A Spark session for running the jobs on their own."""
 
-import sys
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -19,8 +17,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("tremorline").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that call it, so executors need not install the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -18,12 +18,9 @@ from pyspark.sql.types import StructType
 
 from tremorline.operators.windows import single_day_windows
 from tremorline.scratch import materialize
-from tremorline.session import ship_with_tasks
 from tremorline.sources.bronze import BY_RANGE, Bronze
 from tremorline.sources.responses import HTTP_OK
 
-ship_with_tasks(__name__)
-
 # The feed's two routes; each takes the window's start and end date.
 _COUNT_ROUTE = "/count?starttime=%s&endtime=%s"
 _QUERY_ROUTE = "/query?format=geojson&starttime=%s&endtime=%s"

@@ -19,11 +19,8 @@ from tremorline.operators.file_names import is_data_file, plan_renames
 from tremorline.operators.flatten import flatten_raw_features
 from tremorline.schemas import LANDED_FILES
 from tremorline.scratch import materialize
-from tremorline.session import ship_with_tasks
 from tremorline.settings import DATA_FILE_SUFFIX
 
-ship_with_tasks(__name__)
-
 FILE = ("collector_id", "file_name")
 _FOLDER_PREFIX = "collector_id="
 _LISTING = "collector_id bigint, file_name string, landed_at timestamp_ntz"
