@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,10 @@ from pyspark.sql.types import StructType
 from tremorline.sources.dataset import TABLES
 
 
+def millis(time: datetime) -> int:
+    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dictionaries; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(StructType.fromDDL(schema)))

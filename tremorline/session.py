@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads repeat the same steps day after day, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

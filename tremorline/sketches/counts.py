@@ -94,7 +94,7 @@ def approx_busiest_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_spots(read_deliveries(spark, data_dir))
 
 
-BUSIEST_SPOTS_SQL = f"""
+APPROX_BUSIEST_SPOTS_SQL = f"""
 SELECT floor(4 * latitude)::INT AS spot_lat, floor(4 * longitude)::INT AS spot_lon, count(*) AS estimated_rows,
        (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM {sql.DELIVERIES} WHERE {sql.ON_GLOBE} GROUP BY spot_lat, spot_lon QUALIFY estimated_rows * 1000 >= total_rows"""
