@@ -1,66 +1,55 @@
-"""Raw GeoJSON as VARIANT values, which keep unknown keys, nulls and mistyped values as they came."""
+"""Raw GeoJSON. A raw feature is JSON text, which keeps unknown keys, nulls and mistyped values as they came."""
+
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.functions.instants import from_epoch_millis
+from tremorline.schemas import FEATURE
 
-_END_MARK = "end of the document"
+# Unless it is told otherwise, Spark's parser accepts more than JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# JSON's names for the types of a VARIANT. All others are numbers.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
 
-def _array_in(text: Column, path: str) -> Column:
-    # The parser stops after the first value and would overlook anything behind it, so the text is
-    # parsed as the head of a list and counts as well-formed only if the end mark comes next.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def _parse_whole(text: Column, schema: str) -> Column:
+    """The parsed text; null unless all of it is one well-formed value of the schema."""
+    # The parser keeps what precedes a fault and overlooks what follows the first value. The frame reveals both.
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(framed, f"values array<{schema}>, ended boolean, fault string", options)
 
-    def unframe(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(parsed, f"$[0]{path}", "array<variant>"))
+    def unframe(frame: Column) -> Column:
+        whole = frame["fault"].isNull() & frame["ended"] & (F.array_size(frame["values"]) == 1)
+        return F.when(whole, frame["values"][0])
 
-    # Going through a lambda parses the text once although the result is looked at twice.
-    return F.transform(F.array(framed), unframe)[0]
+    # Going through a lambda parses the text once although the result is looked at several times.
+    return F.transform(F.array(parsed), unframe)[0]
 
 
 def features_in_body(body: Column) -> Column:
     """The ``features`` of a response body; null unless it is a well-formed object with such an array."""
-    return _array_in(body, ".features")
+    return _parse_whole(body, "struct<features: array<string>>")["features"]
 
 
 def features_in_file(content: Column) -> Column:
     """The elements of a landed file; null unless it is a well-formed array."""
-    return _array_in(content, "")
-
-
-def is_text(feature: Column, path: str) -> Column:
-    """Whether the value at the path is a JSON string; null if there is none."""
-    return F.schema_of_variant(F.try_variant_get(feature, f"$.{path}", "variant")) == "STRING"
-
-
-def text_at(feature: Column, path: str) -> Column:
-    """The text at the path."""
-    return F.try_variant_get(feature, f"$.{path}", "string")
-
-
-def number_at(feature: Column, path: str, data_type: str) -> Column:
-    """The number at the path. Text is no number, even where it looks like one."""
-    return F.when(~is_text(feature, path), F.try_variant_get(feature, f"$.{path}", data_type))
+    return _parse_whole(content, "array<string>")
 
 
-def event_time(feature: Column) -> Column:
-    """When the event happened; null unless the feature says so by a number."""
-    return from_epoch_millis(number_at(feature, "properties.time", "bigint"))
+def parse_feature(feature: Column | str, schema: str = FEATURE) -> Column:
+    """The fields of a raw feature that the schema names. A mistyped value becomes null and costs nothing else."""
+    return F.from_json(feature, schema, STRICT_JSON)
 
 
-def properties_of(feature: Column) -> Column:
-    """Every top-level property of a feature, as a map from its name to its raw value."""
-    return F.try_variant_get(feature, "$.properties", "map<string, variant>")
+def feature_line(*origin: Column | str) -> Column:
+    """One line of JSON that holds the row's raw ``feature`` as an object, after the given columns."""
+    head = F.to_json(F.struct(*origin), {"ignoreNullFields": "false"})
+    return F.concat(F.rtrim(head, F.lit("}")), F.lit(',"feature":'), "feature", F.lit("}")).alias("line")
 
 
 def json_type(value: Column) -> Column:
-    """One of null, boolean, number, string, array and object."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind == "VOID", "null")
-        .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
-        .otherwise("number")
-    )
+    """The type of a VARIANT as one of null, boolean, number, string, array and object."""
+    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
+    return F.ifnull(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))

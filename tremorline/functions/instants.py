@@ -19,6 +19,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def millis_at(day: date) -> int:
+    """The milliseconds from 1970 to the midnight that begins a day."""
+    return (day - _EPOCH.date()) // timedelta(milliseconds=1)
+
+
 def from_epoch_millis(millis: Column | str) -> Column:
     """The time that a count of milliseconds since 1970 stands for, exact also before 1970."""
     return F.timestamp_add("MILLISECOND", millis, instant(_EPOCH))

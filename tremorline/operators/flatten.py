@@ -5,19 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.geojson import number_at, text_at
+from tremorline.functions.geojson import parse_feature
 from tremorline.functions.instants import from_epoch_millis
-
-# The properties that silver keeps, in column order, with their types.
-SILVER_PROPERTIES = {
-    "title": "string",
-    "place": "string",
-    "sig": "bigint",
-    "mag": "double",
-    "magType": "string",
-    "time": "bigint",
-    "updated": "bigint",
-}
+from tremorline.schemas import SILVER_PROPERTIES
 
 
 def split_coordinates(coordinates: Column) -> list[Column]:
@@ -43,18 +33,6 @@ def flatten_features(features: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def flatten_raw_features(raw: DataFrame, *keep: str) -> DataFrame:
-    """The same for a VARIANT column ``feature``. A mistyped value becomes null and costs nothing else."""
-    feature = F.col("feature")
-
-    def typed(name: str, data_type: str) -> Column:
-        path = f"properties.{name}"
-        value = text_at(feature, path) if data_type == "string" else number_at(feature, path, data_type)
-        return value.alias(name)
-
-    features = raw.select(
-        *keep,
-        text_at(feature, "id").alias("id"),
-        F.try_variant_get(feature, "$.geometry", "struct<coordinates: array<double>>").alias("geometry"),
-        F.struct(*(typed(name, data_type) for name, data_type in SILVER_PROPERTIES.items())).alias("properties"),
-    )
-    return flatten_features(features, *keep)
+    """The same for a column ``feature`` of JSON text."""
+    # Unlike a projection, a generator keeps later filters from parsing the text a second time.
+    return flatten_features(raw.select(*keep, F.inline(F.array(parse_feature("feature")))), *keep)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.functions.geojson import number_at, text_at
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.windows import WINDOW, cut_windows
 from tremorline.plans.gold import load_all_gold
@@ -14,7 +13,7 @@ from tremorline.plans.lake import Lake, lake_over
 from tremorline.plans.request_windows import capped_windows_sql
 from tremorline.plans.serving import serve_view
 from tremorline.plans.silver import load_silver_from_bronze
-from tremorline.schemas import GOLD_COLUMNS
+from tremorline.schemas import FEATURE, GOLD_COLUMNS
 from tremorline.scratch import materialize
 from tremorline.settings import REQUEST_LIMIT, RUN_DATE, SEED_DATE
 from tremorline.sources.dataset import read_gazetteer, read_table
@@ -82,16 +81,10 @@ def bronze_backfill_landing(
     """Every feature that a backfill lands, read back from bronze, with its window."""
     lake, feed = lake_over(spark, data_dir), ArchivedFeed(read_table(spark, data_dir, "feed_features"))
     windows = land_history(lake, feed, run_date, seed, limit)
-    feature = F.col("feature")
     # There is at most one window per day.
-    landed = lake.bronze.read().join(F.broadcast(windows), list(WINDOW))
-    return landed.select(
-        *WINDOW,
-        "over_cap",
-        text_at(feature, "id").alias("id"),
-        number_at(feature, "properties.time", "bigint").alias("time_ms"),
-        number_at(feature, "properties.updated", "bigint").alias("updated_ms"),
-    )
+    landed = lake.bronze.read(feature_type=FEATURE).join(F.broadcast(windows), list(WINDOW))
+    times = [F.col(f"feature.properties.{name}").alias(f"{name}_ms") for name in ("time", "updated")]
+    return landed.select(*WINDOW, "over_cap", "feature.id", *times)
 
 
 _BOUND_SQL = "(SELECT coalesce(min(time)::DATE, DATE '2024-07-01') FROM stored_events)"

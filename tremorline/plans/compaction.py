@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.functions.geojson import event_time, features_in_file, properties_of, text_at
+from tremorline.functions.geojson import feature_line, features_in_file, parse_feature
+from tremorline.functions.instants import from_epoch_millis, month_label
 from tremorline.operators.file_names import is_data_file
 from tremorline.scratch import new_folder
 from tremorline.sources.dataset import read_table
@@ -18,26 +19,27 @@ class FeatureArchive:
     """One whole feature per line of JSON, with the file it came from, in folders by event month."""
 
     def __init__(self, spark: SparkSession, root: str):
-        lines = f"{_SOURCE}, position int, feature variant"
-        self.features = Table(spark, f"{root}/features", lines, by_month=True, file_format="json")
+        self.lines = Table(spark, f"{root}/features", "line string", by_month=True, file_format="text")
         self.unreadable_files = Table(spark, f"{root}/unreadable_files", _SOURCE)
 
     def rebuild(self, files: DataFrame) -> None:
         """Replace the archive by the features of the given files, and record the files that cannot be read."""
         broken = files.where(is_data_file() & features_in_file(F.col("content")).isNull())
         self.unreadable_files.set_aside(broken.select(*FILE))
-        time = event_time(F.col("feature")).alias("time")
-        self.features.replace(file_features(files).select(*FILE, "position", time, "feature"))
+        time = from_epoch_millis(parse_feature("feature", "properties struct<time: bigint>")["properties"]["time"])
+        month = month_label(time).alias("event_month")
+        self.lines.replace(file_features(files).select(feature_line(*FILE, "position"), month))
+
+    def read(self, feature_type: str = "string") -> DataFrame:
+        """Every archived feature with its month, its source file and its position there."""
+        fields = parse_feature("line", f"{_SOURCE}, position int, feature {feature_type}")
+        return self.lines.read().select("event_month", F.inline(F.array(fields)))
 
     def inventory(self) -> DataFrame:
         """Per month, how many features, ids, source files and properties the archive holds."""
-        feature = F.col("feature")
-        lines = self.features.read().select(
-            "event_month",
-            *FILE,
-            text_at(feature, "id").alias("id"),
-            F.array_size(F.map_keys(properties_of(feature))).alias("properties"),
-        )
+        features = self.read("struct<id: string, properties: map<string, string>>")
+        properties = F.array_size(F.map_keys("feature.properties")).alias("properties")
+        lines = features.select("event_month", *FILE, "feature.id", properties)
         return lines.groupBy("event_month").agg(
             F.count("*").alias("feature_count"),
             F.count_distinct("id").alias("distinct_ids"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.functions.geojson import text_at
+from tremorline.functions.geojson import parse_feature
 from tremorline.operators.filters import split_at
 from tremorline.scratch import materialize, new_folder
 from tremorline.settings import RUN_DATE
@@ -50,6 +50,7 @@ class ResumableLoad:
     def first_pass(self, responses: DataFrame) -> None:
         """Take only the first answer to each window."""
         firsts = responses.groupBy(*_WINDOW).agg(F.min(F.struct(*ANSWER_ORDER))["response_id"].alias("response_id"))
+        firsts = materialize(firsts.select("response_id"))
         self._work_through(responses.join(firsts, "response_id", "left_semi"), "first_pass")
 
     def resume(self, responses: DataFrame) -> None:
@@ -67,7 +68,8 @@ class ResumableLoad:
     def _work_through(self, responses: DataFrame, landed_state: str) -> None:
         known, answer = self.states.read(), F.struct(*ANSWER_ORDER)
         still_wanted = F.col("state").isNull() | ((F.col("state") == "missing") & (answer > F.col("last_answer")))
-        wanted = responses.join(known, _WINDOW, "left").where(still_wanted).select("response_id", "attempts")
+        wanted = responses.join(known, _WINDOW, "left").where(still_wanted)
+        wanted = materialize(wanted.select("response_id", "attempts"))
         report = self.bronze.inspect(responses.join(wanted, "response_id"))
 
         first_good = report.where(F.col("outcome") == "ok").groupBy(*_WINDOW).agg(F.min(answer).alias("good"))
@@ -88,14 +90,8 @@ def bronze_response_landing(spark: SparkSession, data_dir: str, run_date: date =
     bronze = Bronze(spark, new_folder(spark, "bronze"), monthly_folders=True)
     for responses in split_at(read_table(spark, data_dir, "feed_responses"), "fetched_at", [run_date]):
         bronze.land_responses(responses)
-    return bronze.read().select(
-        "collector_id",
-        "window_start",
-        "position",
-        "response_id",
-        text_at(F.col("feature"), "id").alias("id"),
-        F.to_json("feature").alias("feature"),
-    )
+    event_id = parse_feature("feature", "id string")["id"].alias("id")
+    return bronze.read().select("collector_id", "window_start", "position", "response_id", event_id, "feature")
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,40 @@
 """What the collectors' folders hold: usable files, unsafe names, and properties that come and go."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.functions.geojson import event_time, features_in_file, is_text, json_type, properties_of, text_at
+from tremorline.functions.geojson import features_in_file, json_type, parse_feature
+from tremorline.functions.instants import from_epoch_millis
 from tremorline.operators.file_names import is_data_file, plan_renames
-from tremorline.operators.flatten import SILVER_PROPERTIES
+from tremorline.schemas import SILVER_PROPERTIES
 from tremorline.sources.dataset import read_table
 from tremorline.sources.landing import FILE, file_features
 
+_NUMERIC_PROPERTIES = ("mag", "sig", "time", "updated")
+
+
+def _as_time(value: Column) -> Column:
+    """A VARIANT of epoch milliseconds as a time. Text is no number, even where it looks like one."""
+    return from_epoch_millis(F.when(json_type(value) == "number", F.try_variant_get(value, "$", "bigint")))
+
+
+def _facts(features: Column) -> Column:
+    """For each raw feature its ``id``, its ``time``, and whether text stands in for a number."""
+
+    def describe(feature: Column) -> Column:
+        values = feature["properties"]
+        mistyped = F.array_contains(F.array(*(json_type(values[name]) for name in _NUMERIC_PROPERTIES)), "string")
+        return F.struct(feature["id"].alias("id"), _as_time(values["time"]).alias("time"), mistyped.alias("mistyped"))
 
-def _facts(feature: Column) -> Column:
-    numeric = [name for name, data_type in SILVER_PROPERTIES.items() if data_type != "string"]
-    mistyped = reduce(or_, (is_text(feature, f"properties.{name}") for name in numeric))
-    return F.struct(text_at(feature, "id").alias("id"), event_time(feature).alias("time"), mistyped.alias("mistyped"))
+    untyped = ", ".join(f"{name}: variant" for name in _NUMERIC_PROPERTIES)
+    parsed = F.transform(features, lambda feature: parse_feature(feature, f"id string, properties struct<{untyped}>"))
+    return F.transform(parsed, describe)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's ``state`` (ok, empty, unreadable or ignored) and what it holds, worked out without a shuffle."""
-    facts = F.when(is_data_file(), F.transform(features_in_file(F.col("content")), _facts))
+    facts = F.when(is_data_file(), _facts(features_in_file(F.col("content"))))
     state = (
         F.when(~is_data_file(), "ignored")
         .when(F.col("facts").isNull(), "unreadable")
@@ -42,9 +54,10 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Each property name and JSON type found in the files: how common it is, when, and whether silver keeps it."""
-    feature = F.col("feature")
-    features = file_features(files).withColumn("time", event_time(feature))
-    values = features.select(*FILE, "time", F.explode(properties_of(feature)).alias("property_name", "value"))
+    untyped = parse_feature("feature", "properties map<string, variant>")
+    features = file_features(files).select(*FILE, F.inline(F.array(untyped)))
+    features = features.withColumn("time", _as_time(F.try_element_at("properties", F.lit("time"))))
+    values = features.select(*FILE, "time", F.explode("properties").alias("property_name", "value"))
     found = values.groupBy("property_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("feature_count"),
         F.count_distinct(*FILE).alias("file_count"),

@@ -9,6 +9,15 @@ FEED_FEATURES = """
         magType: string, type: string, title: string
     >"""
 
+# The properties that silver keeps, in column order, and the part of a raw feature that holds them.
+SILVER_PROPERTIES = ("title", "place", "sig", "mag", "magType", "time", "updated")
+FEATURE = """struct<
+    id: string,
+    geometry: struct<coordinates: array<double>>,
+    properties: struct<
+        title: string, place: string, sig: bigint, mag: double, magType: string, time: bigint, updated: bigint
+    >>"""
+
 SILVER = """
     id string, longitude double, latitude double, elevation double, title string, place_description string,
     sig bigint, mag double, magType string, time timestamp_ntz, updated timestamp_ntz"""

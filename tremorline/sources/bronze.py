@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.geojson import STRICT_JSON, feature_line
 from tremorline.operators.dedupe import keep_greatest
-from tremorline.schemas import RESPONSE_HEAD
+from tremorline.schemas import FEATURE, RESPONSE_HEAD
 from tremorline.scratch import materialize
 from tremorline.sources.folders import glob, no_rows
 from tremorline.sources.responses import ANSWER_ORDER, explode_features, fetch_report
@@ -20,7 +21,6 @@ BY_RANGE = ("collector_id", "window_start", "window_end")
 
 _ORIGIN = "collector_id bigint, window_start date, window_end date, response_id bigint, landing bigint"
 _LEDGER = f"{_ORIGIN}, fetched_at timestamp_ntz"
-_FEATURES = f"{_ORIGIN}, position int, feature variant"
 
 
 class Bronze:
@@ -45,17 +45,22 @@ class Bronze:
         """The landed windows, each with the response that it now holds."""
         return self._latest(self._ledger.read())
 
-    def read(self, window_start: date | None = None) -> DataFrame:
-        """The raw features of all landed windows, or of those that start on one day."""
+    def read(self, window_start: date | None = None, feature_type: str = "string") -> DataFrame:
+        """The features of all landed windows, or of those that start on one day, each with its origin."""
+        schema = f"{_ORIGIN}, position int, feature {feature_type}"
         folder, windows = self._files, self.windows()
         if window_start is not None:
             name = f"window_month={window_start:%Y-%m}" if self._monthly else f"window_start={window_start}"
             folder, windows = f"{folder}/{name}", windows.where(F.col("window_start") == window_start)
         if not glob(self._spark, folder):
-            return no_rows(self._spark, _FEATURES).drop("landing")
-        features = self._spark.read.schema(_FEATURES).option("basePath", self._files).json(folder)
+            return no_rows(self._spark, schema).drop("landing")
+        features = self._spark.read.schema(schema).options(basePath=self._files, **STRICT_JSON).json(folder)
         return features.join(windows, [*self._key, "landing"], "left_semi").drop("landing", "window_month")
 
+    def typed_features(self, window_start: date | None = None) -> DataFrame:
+        """The same features alone, parsed into the fields that silver keeps as they are read."""
+        return self.read(window_start, FEATURE).select("feature.*")
+
     def land_responses(self, responses: DataFrame) -> DataFrame:
         """Land the last good answer for each window, and return the fetch report of all answers."""
         report = self.inspect(responses)
@@ -72,17 +77,19 @@ class Bronze:
     def land_answers(self, chosen: DataFrame, responses: DataFrame) -> None:
         """Land one chosen row of the fetch report per window, unless that or a later answer has landed."""
         answer = F.struct(*ANSWER_ORDER)
-        landed = self.windows().select(*self._key, answer.alias("landed"))
-        newer = chosen.join(landed, self._key, "left").where(F.col("landed").isNull() | (answer > F.col("landed")))
+        compared = chosen.join(self.windows().select(*self._key, answer.alias("landed")), self._key, "left")
+        newer = compared.where(F.col("landed").isNull() | (answer > F.col("landed")))
+        # Once its true size is known, a short list is carried to the bodies, which then need no shuffle.
+        newer = materialize(newer.select(*BY_RANGE, *ANSWER_ORDER))
         self.land(newer, explode_features(responses.join(newer, "response_id", "left_semi")))
 
     def land(self, windows: DataFrame, features: DataFrame) -> None:
         """Write the features of some windows and make them current. A window may have none."""
         origin = [*BY_RANGE, "response_id", F.lit(secrets.randbits(63)).cast("bigint").alias("landing")]
-        lines, folder = features.select(*origin, "position", "feature"), "window_start"
-        if self._monthly:
-            lines, folder = lines.withColumn("window_month", F.date_format("window_start", "yyyy-MM")), "window_month"
-        lines.hint("rebalance", folder).write.mode("append").partitionBy(folder).json(self._files)
+        folder = "window_month" if self._monthly else "window_start"
+        dated = features.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
+        lines = dated.select(feature_line(*origin, "position"), folder).hint("rebalance", folder)
+        lines.write.mode("append").partitionBy(folder).text(self._files)
         self._ledger.append(windows.select(*origin, "fetched_at"))
 
     def _latest(self, answers: DataFrame) -> DataFrame:

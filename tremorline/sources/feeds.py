@@ -7,12 +7,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.instants import from_epoch_millis, instant
-from tremorline.operators.filters import between_days
+from tremorline.functions.instants import from_epoch_millis, instant, millis_at
 from tremorline.operators.flatten import flatten_features
 from tremorline.operators.windows import WINDOW, count_by_day
 from tremorline.sources.bronze import Bronze
 
+_EVERY_FIELD = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 class Feed(Protocol):
     """A source of features by date window."""
@@ -46,9 +47,12 @@ class ArchivedFeed:
     collector_id: int = 0
 
     def daily_counts(self, start: date, end: date) -> DataFrame:
-        return count_by_day(between_days(flatten_features(self.features), start, end))
+        return count_by_day(flatten_features(self._between(start, end)))
 
     def land(self, windows: DataFrame, bronze: Bronze) -> None:
+        start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
+        if start is None:
+            return
         requests = windows.select(
             *WINDOW,
             F.lit(self.collector_id).cast("bigint").alias("collector_id"),
@@ -57,8 +61,14 @@ class ArchivedFeed:
         )
         # One row per day of the range, so that a single scan serves every window.
         days = requests.withColumn("day", F.explode(F.sequence("window_start", F.date_sub("window_end", 1))))
-        features = self.features.select(
-            from_epoch_millis("properties.time").cast("date").alias("day"), F.struct("*").alias("typed")
-        ).join(F.broadcast(days), "day")
-        raw = {"position": F.lit(None).cast("int"), "feature": F.to_variant_object("typed")}
-        bronze.land(requests, features.withColumns(raw))
+        features = self._between(start, end).select(
+            from_epoch_millis("properties.time").cast("date").alias("day"),
+            F.lit(None).cast("int").alias("position"),
+            F.to_json(F.struct("*"), _EVERY_FIELD).alias("feature"),
+        )
+        bronze.land(requests, features.join(F.broadcast(days), "day"))
+
+    def _between(self, start: date, end: date) -> DataFrame:
+        """The range is stated in the stored milliseconds, so that it reaches the scan."""
+        time = F.col("properties.time")
+        return self.features.where((time >= millis_at(start)) & (time < millis_at(end)))

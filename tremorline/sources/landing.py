@@ -1,6 +1,7 @@
 """Files that collectors land themselves: ``<root>/collector_id=<n>/<name>``, each a JSON array of features."""
 
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date
@@ -15,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from tremorline.functions.geojson import features_in_file
 from tremorline.functions.instants import from_epoch_millis
-from tremorline.operators.file_names import is_data_file, plan_renames
+from tremorline.operators.file_names import is_data_file, is_unsafe, plan_renames
 from tremorline.operators.flatten import flatten_raw_features
 from tremorline.schemas import LANDED_FILES
 from tremorline.scratch import materialize
 from tremorline.settings import DATA_FILE_SUFFIX
+from tremorline.sources.tables import Table
 
 FILE = ("collector_id", "file_name")
+SAFE_NAMES = "collector_id bigint, file_name string, new_name string"
 _FOLDER_PREFIX = "collector_id="
 _LISTING = "collector_id bigint, file_name string, landed_at timestamp_ntz"
 _STREAMED = "path string, modificationTime timestamp, length bigint, content binary, collector_id bigint"
@@ -35,7 +38,7 @@ def file_features(files: DataFrame) -> DataFrame:
 
 def features_or_failures(files: DataFrame) -> DataFrame:
     """Like ``file_features``, but a data file that is no well-formed array gives one row that is not ``readable``."""
-    features = F.coalesce(features_in_file(F.col("content")), F.array(F.lit(None).cast("variant")))
+    features = F.coalesce(features_in_file(F.col("content")), F.array(F.lit(None).cast("string")))
     rows = files.where(is_data_file()).select("*", F.posexplode(features).alias("position", "feature"))
     return rows.drop("content").withColumn("readable", F.col("feature").isNotNull())
 
@@ -84,12 +87,17 @@ def _content(system: fs.FileSystem, file: dict) -> Iterator[dict]:
         yield {**file, "content": stream.read().decode("utf-8", "replace")}
 
 
-def _rename(system: fs.FileSystem, file: dict) -> Iterator[dict]:
-    target = _path(file, file["new_name"])
-    # The target exists if an earlier attempt of this task got here, or if a file has landed since the listing.
-    if system.get_file_info(target).type == fs.FileType.NotFound:
-        system.move(_path(file, file["file_name"]), target)
-        yield file
+def _copy(system: fs.FileSystem, file: dict) -> Iterator[dict]:
+    """The copy gets its name only when it is whole, so a lost task leaves no cut-off data file."""
+    source, target = _path(file, file["file_name"]), _path(file, file["new_name"])
+    original, present = system.get_file_info([source, target])
+    if present.type == fs.FileType.NotFound:
+        unfinished = _path(file, f".{uuid.uuid4().hex}.copying")
+        system.copy_file(source, unfinished)
+        system.move(unfinished, target)
+    elif present.size != original.size:
+        raise FileExistsError(f"{target} landed while that name was being given to {source}.")
+    yield {**file, "file_name": file["new_name"]}
 
 
 @dataclass(frozen=True)
@@ -114,19 +122,28 @@ class LandingArea:
         """Each collector's file for the window that starts on the day, with its ``content``."""
         return self._read(self.listing(f"{day}{DATA_FILE_SUFFIX}"))
 
-    def read_all(self) -> DataFrame:
-        """Every data file, with its ``content``."""
-        return self._read(self._spread(self.listing().where(is_data_file())))
+    def read_all(self, safe_names: Table) -> DataFrame:
+        """Every data file, with its ``content``, under a name that any reader can open.
 
-    def rename_unsafe_files(self) -> int:
-        """Give data files with a colon in their name a safe one, overwriting nothing. Returns how many."""
-        renames = materialize(plan_renames(materialize(self.listing())).where("renamed"))
-        return _for_each_row(self._spread(renames), self.root, _rename, "new_name string", 10_000).count()
+        A file with a colon in its name stays where it is and is read from a copy. ``safe_names`` records the
+        names of the copies before they are made, so that no later call makes another.
+        """
+        present = materialize(self.listing())
+        given, names = safe_names.read(), present.select(*FILE)
+        if safe_names.exists():
+            names = names.subtract(given.select(*FILE)).union(given.select("collector_id", "new_name")).distinct()
+        safe_names.append(plan_renames(names).where("renamed").drop("renamed"))
+
+        due = safe_names.read().join(present, list(FILE))
+        due = due.join(present.withColumnRenamed("file_name", "new_name"), ["collector_id", "new_name"], "left_anti")
+        copies = materialize(_for_each_row(self._spread(due), self.root, _copy, _LISTING, 10_000))
+        return self._read(self._spread(present.where(is_data_file() & ~is_unsafe()).union(copies)))
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """Non-empty data files as they land, oldest first. Their names must be free of colons."""
-        reader = self.spark.readStream.format("binaryFile").schema(_STREAMED)
-        files = reader.options(pathGlobFilter=f"*{DATA_FILE_SUFFIX}", maxFilesPerTrigger=files_per_batch).load(self.root)
+        """Non-empty data files as they land, oldest first. One with a colon in its name comes once it has a copy."""
+        options = {"pathGlobFilter": f"*{DATA_FILE_SUFFIX}", "maxFilesPerTrigger": files_per_batch}
+        files = self.spark.readStream.load(self.root, "binaryFile", _STREAMED, **options)
+        files = files.where(~is_unsafe("_metadata.file_name"))
         return files.select(
             "collector_id",
             F.substring_index("path", "/", -1).alias("file_name"),

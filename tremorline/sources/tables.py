@@ -18,7 +18,7 @@ _log = logging.getLogger(__name__)
 class Table:
     """A table that is appended to or replaced as a whole. The first write creates it.
 
-    ``by_month`` divides the files by ``event_month``, the month of the column ``time``.
+    ``by_month`` divides the files by ``event_month``. Rows that do not bring it get the month of their ``time``.
 
     ``inherited`` are rows that the table starts out with and reads where they lie. That lets a job take
     over an existing table, or be tried against one, without copying or changing it.
@@ -91,7 +91,9 @@ class Table:
             _log.warning("Unusable input was set aside in %s", self.root)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_month", month_label(F.col("time"))) if self.by_month else rows
+        if not self.by_month or "event_month" in rows.columns:
+            return rows
+        return rows.withColumn("event_month", month_label(F.col("time")))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.by_month:
