@@ -44,7 +44,7 @@ def parse_feature(feature: Column | str, schema: str = FEATURE) -> Column:
 
 
 def feature_line(*origin: Column | str) -> Column:
-    """One line of JSON that holds the row's raw ``feature`` as an object, after the given columns."""
+    """One line of JSON that holds the row's raw ``feature`` as an object, after the given scalar columns."""
     head = F.to_json(F.struct(*origin), {"ignoreNullFields": "false"})
     return F.concat(F.rtrim(head, F.lit("}")), F.lit(',"feature":'), "feature", F.lit("}")).alias("line")
 

@@ -31,11 +31,6 @@ def plan_backfill(lake: Lake, feed: CountingFeed, seed: date, run_date: date, li
     return materialize(cut_windows(feed.daily_counts(seed, end), seed, end, [limit]))
 
 
-def missing_windows(lake: Lake) -> DataFrame:
-    """The windows that a backfill has planned and that have not landed."""
-    return lake.planned_windows.read().join(lake.bronze.windows(), list(WINDOW), "left_anti")
-
-
 def land_history(
     lake: Lake, feed: CountingFeed, run_date: date, seed: date = SEED_DATE, limit: int = REQUEST_LIMIT
 ) -> DataFrame:
@@ -60,7 +55,7 @@ def run_backfill(
     """
     planned = plan_backfill(lake, feed, seed, run_date, limit)
     lake.planned_windows.insert_new(planned.select(*WINDOW), key="window_start")
-    feed.land(missing_windows(lake), lake.bronze)
+    feed.land(lake.bronze.lacking(lake.planned_windows.read()), lake.bronze)
     load_silver_from_bronze(lake)
     load_all_gold(lake, gazetteer, run_date)
     serve_view(lake.gold)

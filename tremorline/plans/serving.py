@@ -22,11 +22,13 @@ GOLD_VIEW = "events_gold"
 SNAPSHOT_VIEW = "events_gold_snapshot"
 
 
-def serve_view(gold: Table, name: str = GOLD_VIEW) -> None:
-    """Offer the gold columns to SQL. The view lists its files for each query, so it shows every append."""
-    gold.spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {', '.join(GOLD_COLUMNS)} FROM parquet.`{gold.folder}`"
-    )
+def serve_view(gold: Table, name: str = GOLD_VIEW, temporary: bool = True) -> None:
+    """Offer the gold columns to SQL. The view lists its files for each query, so it shows every append.
+
+    A view that is not ``temporary`` is entered in the catalog, where other sessions find it.
+    """
+    kind, folder = "TEMPORARY VIEW" if temporary else "VIEW", gold.folder.replace("`", "``")
+    gold.spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(GOLD_COLUMNS)} FROM parquet.`{folder}`")
 
 
 def serve_snapshot(gold: DataFrame, snapshot: Table, name: str = SNAPSHOT_VIEW) -> None:

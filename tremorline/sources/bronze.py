@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geojson import STRICT_JSON, feature_line
 from tremorline.operators.dedupe import keep_greatest
+from tremorline.operators.windows import WINDOW
 from tremorline.schemas import FEATURE, RESPONSE_HEAD
 from tremorline.scratch import materialize
 from tremorline.sources.folders import glob, no_rows
@@ -45,6 +46,10 @@ class Bronze:
         """The landed windows, each with the response that it now holds."""
         return self._latest(self._ledger.read())
 
+    def lacking(self, windows: DataFrame) -> DataFrame:
+        """Those of the given date windows that no collector has landed."""
+        return windows.join(self.windows(), list(WINDOW), "left_anti")
+
     def read(self, window_start: date | None = None, feature_type: str = "string") -> DataFrame:
         """The features of all landed windows, or of those that start on one day, each with its origin."""
         schema = f"{_ORIGIN}, position int, feature {feature_type}"

@@ -21,6 +21,7 @@ from tremorline.operators.flatten import flatten_raw_features
 from tremorline.schemas import LANDED_FILES
 from tremorline.scratch import materialize
 from tremorline.settings import DATA_FILE_SUFFIX
+from tremorline.sources.folders import qualified_uri
 from tremorline.sources.tables import Table
 
 FILE = ("collector_id", "file_name")
@@ -53,9 +54,10 @@ def _for_each_row(
 ) -> DataFrame:
     """Call ``visit`` in the tasks with the file system below ``root`` and each row, and gather what it yields."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    uri = qualified_uri(rows.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        system, base = fs.FileSystem.from_uri(uri)
         below_root = fs.SubTreeFileSystem(base, system)
         found = (result for batch in batches for row in batch.to_pylist() for result in visit(below_root, row))
         for some in batched(found, batch_rows):
