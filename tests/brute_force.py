@@ -1,6 +1,8 @@
 """Slow and plain versions of the analyses, which compare every event with every other."""
 
 from datetime import timedelta
+from itertools import count
+from string import digits
 
 import numpy as np
 import pandas as pd
@@ -73,3 +75,14 @@ def likeliest_decay(delays: np.ndarray) -> float:
     decay = np.linspace(0.2, 3, 28_000)
     area = (30.05 ** (1 - decay) - 0.05 ** (1 - decay)) / (1 - decay)
     return decay[(-decay * np.log(delays + 0.05).mean() - np.log(area)).argmax()]
+
+
+def safe_names(names: list[str]) -> dict[str, str]:
+    """The new name of each file of one folder, found by trying one candidate after another."""
+    suffix, chosen = "_event_data.json", {name: name for name in names}
+    for name in sorted(name for name in names if name.endswith(suffix) and ":" in name):
+        stamp = name.partition(suffix)[0]
+        stem = f"{stamp[:10]}_{''.join(filter(digits.__contains__, stamp[11:19])) or '000000'}"
+        candidates = (f"{stem}_{slot}{suffix}" if slot else stem + suffix for slot in count())
+        chosen[name] = next(free for free in candidates if free not in {*chosen, *chosen.values()})
+    return chosen

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
+from tremorline.operators.geocode import Gazetteer
 from tremorline.session import build_session
 
 
@@ -50,6 +51,13 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def gazetteer(spark: SparkSession) -> Gazetteer:
+    """Two countries, one north of the equator and one south of it."""
+    rows = [(1, 20.0, 10.0, "NA"), (2, -20.0, 10.0, "SO")]
+    return Gazetteer(spark.createDataFrame(rows, "place_id bigint, latitude double, longitude double, cc string"))
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

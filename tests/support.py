@@ -29,6 +29,20 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def feature(name: str | None, time: datetime | None = None, at: tuple = (10, 20, 5), **properties: object) -> dict:
+    """A feature as the feed sends it, last updated when it happened unless the properties say otherwise."""
+    times = {"time": millis(time), "updated": millis(time)} if time else {}
+    return {"id": name, "geometry": {"coordinates": list(at)}, "properties": {**times, **properties}}
+
+
+def land_file(root: Path, collector_id: int, name: str, content: str | list[dict]) -> Path:
+    """Put a file into a collector's folder; features are written as an indented array."""
+    path = root / f"collector_id={collector_id}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content if isinstance(content, str) else json.dumps(content, indent=4))
+    return path
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A dataset with the given rows; the other tables are empty."""
     for name, schema in TABLES.items():
@@ -66,7 +80,8 @@ def _alike(actual: object, expected: object) -> bool:
 def _comparable(table: pa.Table) -> list[tuple]:
     columns = table.to_pydict()
     if "feature" in columns:
-        columns["feature"] = [json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in columns["feature"]]
+        values = (json.loads(text, parse_int=float) for text in columns["feature"])
+        columns["feature"] = [json.dumps(value, sort_keys=True) for value in values]
     return sorted(zip(*columns.values()), key=_sort_key)
 
 

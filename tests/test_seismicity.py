@@ -8,11 +8,14 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_table, run_sql, tuples, write_dataset
+from tremorline.operators.proximity import Crowding
 from tremorline.seismicity import aftershocks, declustering, exposure, sequences, triggers
 from tremorline.seismicity.catalogue import catalogue, located_events, located_events_sql
 from tremorline.sources.dataset import read_silver, read_table
 
 START = datetime(2023, 5, 1)
+# Divides tiles at sizes that a test can afford.
+EAGER = Crowding(targets=20, pairs=400, last_pairs=0)
 
 
 def events_of(data_dir: str, min_mag: float = float("-inf")) -> pd.DataFrame:
@@ -68,12 +71,12 @@ def test_sequences_in_a_swarm(spark, swarm):
 
 
 def test_triggers_in_a_swarm(spark, swarm):
-    found = triggers.find_triggers(catalogue(read_silver(spark, swarm), 2.5), crowd=20)
+    found = triggers.find_triggers(catalogue(read_silver(spark, swarm), 2.5), crowding=EAGER)
     assert tuples(found, "id", "parent_id") == brute_force.parents(events_of(swarm, 2.5))
 
 
 def test_aftershocks_in_a_swarm(spark, swarm):
-    counts = aftershocks.count_neighbours(catalogue(read_silver(spark, swarm)), crowd=30)
+    counts = aftershocks.count_neighbours(catalogue(read_silver(spark, swarm)), EAGER)
     assert_same_table(counts.toArrow(), run_sql(aftershocks.AFTERSHOCK_COUNTS_SQL, swarm))
 
 

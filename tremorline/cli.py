@@ -18,6 +18,7 @@ from tremorline.plans import backfill, daily, gold, serving, silver
 from tremorline.plans.lake import Lake
 from tremorline.reports.dashboard import dashboard
 from tremorline.schemas import FEED_FEATURES, PLACES, RESPONSES
+from tremorline.scratch import discarding_steps
 from tremorline.session import build_session
 from tremorline.settings import LOOKBACK_DAYS, REPORT_START, REQUEST_LIMIT, SEED_DATE
 from tremorline.sources.feeds import ArchivedFeed, RecordedFeed
@@ -218,7 +219,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     try:
-        args.run(args)
+        with discarding_steps():
+            args.run(args)
     except IncompleteLoad as gap:
         print(gap, file=sys.stderr)
         return 1

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.geometry import AXES, on_globe, sum_of_squares, unit_vector
+from tremorline.functions.geometry import AXES, on_globe, unit_vector
 from tremorline.sources.dataset import read_silver
 
 # The starting grid has cubes of about 200 km, of which some 20,000 touch the sphere.
@@ -23,7 +23,8 @@ def _totals(points: DataFrame, group: Column, *extra: Column) -> pa.Table:
     """Per group, in order: the number of points and the sum of their positions."""
     sums = [(F.sum(F.floor(F.col(axis) * _PRECISION).cast("decimal(20, 0)")) / float(_PRECISION)) for axis in AXES]
     named = [total.alias(axis) for axis, total in zip(AXES, sums)]
-    return points.groupBy(group.alias("group")).agg(F.count("*").alias("rows"), *named, *extra).toArrow().sort_by("group")
+    totals = points.groupBy(group.alias("group")).agg(F.count("*").alias("rows"), *named, *extra)
+    return totals.toArrow().sort_by("group")
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
@@ -61,20 +62,24 @@ def _starting_centres(cubes: pa.Table, count: int) -> np.ndarray:
     return min(runs, key=lambda run: run[0])[1]
 
 
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``nearest``: the ``number`` of the point's nearest centre, and the squared distance to it as ``cost``."""
+
+    @F.arrow_udf("struct<number: bigint, cost: double>")
+    def nearest_centre(*axes: pa.Array) -> pa.Array:
+        costs = sum((axis.to_numpy()[:, None] - values) ** 2 for axis, values in zip(axes, centres.T))
+        return pa.StructArray.from_arrays([costs.argmin(axis=1), costs.min(axis=1)], ["number", "cost"])
+
+    return points.withColumn("nearest", nearest_centre(*AXES))
+
+
 def _assign(points: DataFrame, centres: np.ndarray) -> pa.Table:
-    """One pass over all points: the totals of each centre's points, their cost, and the remotest of them."""
-    options = ", ".join(
-        f"struct((x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D) + (z - {z!r}D) * (z - {z!r}D) AS cost, "
-        f"{number} AS number)"
-        for number, (x, y, z) in enumerate(centres.tolist())
-    )
-    assigned = points.withColumn("nearest", F.expr(f"array_min(array({options}))"))
-    return _totals(assigned, F.col("nearest.number"), F.sum("nearest.cost").alias("cost"))
+    """One pass over all points: the totals of each centre's points, and their cost."""
+    return _totals(_with_nearest(points, centres), F.col("nearest.number"), F.sum("nearest.cost").alias("cost"))
 
 
 def _remotest_point(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    gaps = [sum_of_squares([F.col(axis) - value for axis, value in zip(AXES, centre)]) for centre in centres.tolist()]
-    return np.array(points.orderBy(F.array_min(F.array(*gaps)).desc(), *AXES).first())
+    return np.array(_with_nearest(points, centres).orderBy(F.desc("nearest.cost"), *AXES).select(*AXES).first())
 
 
 def _degrees(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

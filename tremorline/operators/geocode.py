@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from tremorline.functions.geometry import arc_km, unit_vector
 from tremorline.operators.cell_index import CellIndex
 from tremorline.operators.nearest_join import nearest_join
+from tremorline.scratch import materialize
 
 # This many places are some 20 MB to broadcast, and their index grows to about 200 MB in a Python worker.
 BROADCAST_PLACES = 500_000
@@ -121,7 +122,7 @@ class Gazetteer:
         axes = places.columns[2:]
         located = rows.withColumns(dict(zip(axes, coordinates)))
         answers = nearest_join(_finite(located.select(*axes), axes), places, metric.extent, count)
-        return located.join(answers, axes, "left").select(*rows.columns, "nearest")
+        return located.join(materialize(answers), axes, "left").select(*rows.columns, "nearest")
 
     def reverse_geocode(self, rows: DataFrame, metric: Metric = PLANAR) -> DataFrame:
         """Add ``place_id``, ``country_code`` and ``distance`` (in the metric's unit) of the nearest place."""

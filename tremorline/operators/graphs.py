@@ -1,7 +1,8 @@
 """Connected components and tree roots, in a number of passes that grows with the logarithm of the longest chain."""
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ from tremorline.scratch import materialize
 
 # Once no more than this many links are left, one task finishes them faster than further passes could.
 LAST_LINKS = 200_000
+# A task follows paths within stretches of this many Arrow batches, by default 10,000 rows each.
+STRETCH_BATCHES = 50
 
 
 def _label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,35 +69,49 @@ def with_components(rows: DataFrame, column: str, links: DataFrame, last_links:
     return _relabel(rows, column, connected_components(links, last_links))
 
 
-def _shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Point each row at its first ancestor that is not among the rows."""
-    rows = pd.concat(batches)
-    ancestor, steps = rows["ancestor"].to_numpy(copy=True), rows["steps"].to_numpy(copy=True)
-    above = pd.Index(rows["id"]).get_indexer(ancestor)
-    while (inner := np.flatnonzero(above >= 0)).size:
-        hop = above[inner]
-        ancestor[inner], steps[inner], above[inner] = ancestor[hop], steps[inner] + steps[hop], above[hop]
-    yield rows.assign(ancestor=ancestor, steps=steps)
+def _follow_within_stretches(stretch_batches: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Point each row at its root, or else at its first ancestor outside its own stretch of rows."""
+    for stretch in batched(batches, stretch_batches):
+        rows = pd.concat(stretch)
+        ancestor, steps, arrived = (rows[name].to_numpy(copy=True) for name in ("ancestor", "steps", "arrived"))
+        above = np.where(arrived, -1, pd.Index(rows["id"]).get_indexer(ancestor))
+        while (inner := np.flatnonzero(above >= 0)).size:
+            hop = above[inner]
+            steps[inner] += steps[hop]
+            ancestor[inner], arrived[inner], above[inner] = ancestor[hop], arrived[hop], above[hop]
+        yield rows.assign(ancestor=ancestor, steps=steps, arrived=arrived)
 
 
-def tree_roots(nodes: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
+def _climb(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each path by the onward path that starts where it ends, if there is one."""
+    legs = onward.select(F.col("id").alias("ancestor"), F.struct("ancestor", "steps", "arrived").alias("leg"))
+    extended = {
+        "ancestor": F.coalesce("leg.ancestor", "ancestor"),
+        "steps": F.col("steps") + F.zeroifnull("leg.steps"),
+        "arrived": F.coalesce("leg.arrived", "arrived"),
+    }
+    return paths.join(legs, "ancestor", "left").withColumns(extended).select(*paths.columns)
+
+
+def tree_roots(nodes: DataFrame, order: str, stretch_batches: int = STRETCH_BATCHES) -> DataFrame:
     """For a forest of ``id`` and ``parent_id``, add ``root_id`` and ``generation``, the steps to the root.
 
-    In each pass a node takes over its ancestor's ancestor, which doubles the distance it has covered.
+    Most steps are taken within stretches of an ``order`` that keeps parents close to their children. Only
+    the nodes at which paths enter another stretch take part in further passes, each of which at least
+    doubles the distance that they have covered.
     """
-    is_root = F.col("parent_id").isNull()
+
+    def shorten(paths: DataFrame) -> DataFrame:
+        ordered = paths.repartitionByRange(order, "id").sortWithinPartitions(order)
+        return materialize(ordered.mapInPandas(partial(_follow_within_stretches, stretch_batches), paths.schema))
+
+    is_root, climbing = F.col("parent_id").isNull(), ~F.col("arrived")
     start = {"ancestor": F.coalesce("parent_id", "id"), "steps": (~is_root).cast("int"), "arrived": is_root}
-    paths = nodes.select("id", "parent_id").withColumns(start)
-    while True:
-        paths = materialize(paths)
-        arrived, climbing = paths.where("arrived"), paths.where(~F.col("arrived"))
-        remaining = climbing.count()
-        if 0 < remaining <= last_links:
-            climbing = climbing.coalesce(1).mapInPandas(_shorten_paths, paths.schema)
-        onward = paths.select(F.col("id").alias("ancestor"), F.struct("ancestor", "steps", "arrived").alias("next"))
-        climbed = climbing.join(onward, "ancestor").select(
-            "id", "parent_id", "next.ancestor", F.col("steps") + F.col("next.steps"), "next.arrived"
-        )
-        paths = arrived.union(climbed)
-        if remaining <= last_links:
-            return paths.drop("arrived").toDF("id", "parent_id", "root_id", "generation")
+    paths = shorten(nodes.select("id", "parent_id", order).withColumns(start))
+    if not paths.where(climbing).isEmpty():
+        entered = paths.where(climbing).select(F.col("ancestor").alias("id")).distinct()
+        entries = shorten(paths.join(entered, "id", "left_semi"))
+        while not entries.where(climbing).isEmpty():
+            entries = shorten(_climb(entries, entries))
+        paths = _climb(paths, entries)
+    return paths.drop(order, "arrived").toDF("id", "parent_id", "root_id", "generation")

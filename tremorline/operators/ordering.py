@@ -72,7 +72,7 @@ class Ordering:
 
     def with_running(self, sliced: DataFrame, **figures: Running) -> DataFrame:
         """Add the named running figures to sliced rows, or to any subset of them."""
-        part = [*self.keys, "slice"]
+        part = ["slice", *self.keys]
         totals = sliced.groupBy(*part).agg(
             *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items())
         )
@@ -95,5 +95,6 @@ class Ordering:
             )
             for name, figure in figures.items()
         }
-        joined = sliced.join(spanning, F.struct(*part) == F.col("_part"), "left")
+        # Slices are about as many as tasks, so hashing would give some tasks several and others none.
+        joined = sliced.repartitionByRange("slice").join(spanning, F.struct(*part) == F.col("_part"), "left")
         return joined.withColumns(results).drop(*carried.columns)

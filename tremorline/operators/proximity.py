@@ -1,7 +1,7 @@
 """Joining points that are close in space and time.
 
-Space and time are cut into tiles about as large as the reach, and a probe meets only the targets of the
-tiles it touches. A crowded tile is divided again and again, until no join key holds many targets. A probe
+Space and time are cut into tiles somewhat larger than the reach, and a probe meets only the targets of the
+tiles it touches. A crowded tile is divided again and again, until no join key holds much work. A probe
 skips every part whose bounding box shows that nothing in it can match, and may take a part whole where
 everything in it does.
 """
@@ -23,8 +23,10 @@ POINT = (*AXES, "t")
 # A test of a probe against a box, given functions from a column's name to its lowest and highest value there.
 BoxTest = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
-# Each division halves every axis of space and cuts time into this many parts.
-_TIME_PARTS = 16
+# A tile is this many times as wide as the reach, so that most probes touch few tiles.
+_TILE_WIDTH = 6
+# Each division cuts every axis of space, and time, into this many parts.
+_SPACE_PARTS, _TIME_PARTS = 3, 16
 _MAX_DIVISIONS = 8
 
 
@@ -47,11 +49,15 @@ def distance_to_near() -> Column:
 
 @dataclass(frozen=True)
 class Reach:
-    """How far from a probe a target may be: on the ground, and in time before and after it. Ends count."""
+    """How far from a probe a target may be: on the ground, and in time before and after it. Ends count.
+
+    ``coarseness`` enlarges the tiles, which saves shuffling where few targets are ever within reach.
+    """
 
     km: float
     before: timedelta = timedelta(0)
     after: timedelta = timedelta(0)
+    coarseness: int = 1
 
     def clique(self) -> Column:
         """A cell so small that any two of its points are within ``km`` and ``after`` of each other."""
@@ -62,8 +68,9 @@ class Reach:
     def cell(self, axis: str, value: Column, divisions: int = 0) -> Column:
         """Where a value falls along one axis of the tiles, or of their parts."""
         if axis == "t":
-            return floor_div(value, max(micros(self.before + self.after) // _TIME_PARTS**divisions, 1))
-        return F.floor(value / (3 * chord(self.km) / 2**divisions))
+            length = self.coarseness * micros(self.before + self.after)
+            return floor_div(value, max(length // _TIME_PARTS**divisions, 1))
+        return F.floor(value / (self.coarseness * _TILE_WIDTH * chord(self.km) / _SPACE_PARTS**divisions))
 
     def box(self, point: Callable[[str], Column] = F.col, divisions: int = 0) -> Column:
         """The key of the tile, or of the part of it, that holds a point."""
@@ -85,6 +92,23 @@ class Reach:
         return self.touches(high, low)
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """When tiles are worth dividing.
+
+    A box is crowded if it has more than ``targets`` targets, and these and its probes make more than ``pairs``
+    pairs. Dividing ends once all crowded boxes together have at most ``last_pairs``, about a second's work.
+    """
+
+    targets: int = 256
+    pairs: int = 250_000
+    last_pairs: int = 50_000_000
+
+
+# Where most pairs in reach are wanted, dividing skips little and serves only to spread a tile over tasks.
+SPREAD_ONLY = Crowding(pairs=10_000_000)
+
+
 def _visit_tiles(probes: DataFrame, reach: Reach) -> DataFrame:
     visits = probes
     for axis in POINT:
@@ -93,6 +117,17 @@ def _visit_tiles(probes: DataFrame, reach: Reach) -> DataFrame:
     return visits.select(*probes.columns, F.xxhash64(*(f"cell_{axis}" for axis in POINT)).alias("box"))
 
 
+def _worth_dividing(full: DataFrame, asking: DataFrame, crowding: Crowding) -> DataFrame | None:
+    """The crowded ones among the full boxes, or None if it is quicker to compare all their pairs."""
+    if full.isEmpty():
+        return None
+    visits = asking.groupBy("box").count().join(full, "box")
+    work = visits.select("box", (F.col("count").cast("double") * F.col("near_count")).alias("pairs"))
+    crowded = materialize(work.where(F.col("pairs") > crowding.pairs))
+    total = crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+    return crowded.select("box") if total > crowding.last_pairs else None
+
+
 def near_pairs(
     probes: DataFrame,
     targets: DataFrame,
@@ -100,7 +135,7 @@ def near_pairs(
     ranged: Sequence[str] = (),
     may_match: BoxTest = lambda low, high: F.lit(True),
     all_match: BoxTest | None = None,
-    crowd: int = 256,
+    crowding: Crowding = Crowding(),
 ) -> DataFrame:
     """Each probe with each matching target in reach, whose columns are prefixed with ``near_``.
 
@@ -109,12 +144,13 @@ def near_pairs(
     ``may_match`` says whether any target of a box can match, judging by the ranges of the point and of the
     ``ranged`` columns. A single target is a box too, so there it is the exact condition. Where
     ``all_match`` holds, a box may come back as one row with its highest values; ``near_count`` is the
-    number of targets that a row stands for. Tiles of more than ``crowd`` targets are divided.
+    number of targets that a row stands for.
     """
     asking = _visit_tiles(probes, reach)
     points = targets.select(*(F.col(name).alias(f"near_{name}") for name in targets.columns))
     points = points.withColumn("box", reach.box(_near))
-    crowded = materialize(points.groupBy("box").count().where(F.col("count") > crowd).select("box"))
+    size, is_full = F.count("*").alias("near_count"), F.col("near_count") > crowding.targets
+    full = materialize(points.groupBy("box").agg(size).where(is_full))
     ranges = [F.min(_near(name)).alias(f"low_{name}") for name in (*POINT, *ranged)]
     ranges += [F.max(_near(name)).alias(f"high_{name}") for name in (*POINT, *ranged)]
     divisible = reduce(or_, (_low(axis) < _high(axis) for axis in POINT))
@@ -124,13 +160,13 @@ def near_pairs(
         return pairs.drop("box", "parent").withColumn("near_count", F.lit(1).cast("bigint"))
 
     found = []
-    for divisions in range(_MAX_DIVISIONS + 1):
-        if crowded.isEmpty():
+    for divisions in range(1, _MAX_DIVISIONS + 1):
+        if (crowded := _worth_dividing(full, asking, crowding)) is None:
             break
         found.append(one_by_one(*(side.join(crowded, "box", "left_anti") for side in (asking, points))))
         points = points.join(crowded, "box", "left_semi").withColumn("parent", F.col("box"))
         points = materialize(points.withColumn("box", reach.box(_near, divisions)))
-        boxes = materialize(points.groupBy("parent", "box").agg(F.count("*").alias("near_count"), *ranges))
+        boxes = materialize(points.groupBy("parent", "box").agg(size, *ranges))
         met = asking.withColumnRenamed("box", "parent").join(boxes, "parent")
         met = met.where(may_match(_low, _high) & reach.touches(_low, _high))
         if all_match is not None:
@@ -139,6 +175,6 @@ def near_pairs(
             found.append(met.where(whole).select(*probes.columns, *highest, "near_count"))
             met = met.where(~whole)
         asking = materialize(met.select(*probes.columns, "box"))
-        crowded = boxes.where((F.col("near_count") > crowd) & divisible).select("box")
+        full = boxes.where(is_full & divisible)
     found.append(one_by_one(asking, points))
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found)

@@ -1,10 +1,14 @@
-"""Size checks that stand before every broadcast of data that can grow."""
+"""Size checks that decide which way rows take. They never change a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.scratch import materialize
+
 # Rows of a few keys or numbers each: some tens of megabytes at most.
 BROADCAST_ROWS = 500_000
+# A key's size is estimated to within a tenth from this many of its rows.
+_TELLING_ROWS = 100
 
 
 def fits(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -15,3 +19,10 @@ def fits(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow join side for broadcast if it is small, and leave it to a shuffle join otherwise."""
     return F.broadcast(rows) if fits(rows, max_rows) else rows
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """The keys that have about ``min_rows`` rows or more."""
+    share = min(_TELLING_ROWS / min_rows, 1.0)
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    return materialize(counts.where(F.col("count") >= share * min_rows).select(key))

@@ -68,7 +68,7 @@ def pages_per_request(silver: DataFrame, gazetteer: Gazetteer, requests: DataFra
     per_time = to_gold(wanted, gazetteer).groupBy("time", *BUBBLE).agg(*event_figures())
     visual = F.when(F.grouping("sig_class") == 1, "card").otherwise("map").alias("visual")
     pages = (
-        asked.join(per_time, "time", "left")
+        asked.join(materialize(per_time), "time", "left")
         .groupingSets([["request_id"], ["request_id", *BUBBLE]], "request_id", *BUBBLE)
         .agg(visual, *combined_figures())
     )
@@ -95,7 +95,7 @@ def ordered_times(events: DataFrame) -> DataFrame:
     """Each distinct ``time`` with its ``position`` in ascending order."""
     ordering = Ordering(keys=[], order=["time"])
     times = ordering.sliced(events.select("time").dropna().distinct())
-    numbered = ordering.with_running(times, earlier=count_before())
+    numbered = ordering.with_running(times, earlier=count_before()).orderBy("slice", "time")
     return numbered.select("time", (F.col("earlier") + 1).alias("position"))
 
 

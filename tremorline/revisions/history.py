@@ -11,6 +11,7 @@ from tremorline.functions.instants import instant
 from tremorline.functions.severity import combined_figures, event_figures, sig_class
 from tremorline.operators.dedupe import keep_greatest
 from tremorline.operators.ordering import Ordering, count_before, max_before, min_after
+from tremorline.operators.sizing import hot_keys
 from tremorline.scratch import materialize, new_folder
 from tremorline.settings import RUN_DATE, SEED_DATE, WITHDRAWN
 from tremorline.sources.dataset import read_deliveries
@@ -22,16 +23,38 @@ VERSIONS = """
     valid_from timestamp_ntz, valid_to timestamp_ntz"""
 
 
-def event_versions(deliveries: DataFrame) -> DataFrame:
-    """One row for each period in which an event's magnitude, significance and status stayed the same."""
+def _short_histories(deliveries: DataFrame) -> DataFrame:
+    """The versions of events whose deliveries each fit one task, in a single shuffle."""
+    revisions = keep_greatest(deliveries.repartition("id"), ["id", "updated"], TRACKED)
+    in_order, values = Window.partitionBy("id").orderBy("updated"), F.struct(*TRACKED)
+    changes = revisions.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("changed")
+    periods = {"version_no": F.row_number().over(in_order), "valid_to": F.lead("updated").over(in_order)}
+    return changes.withColumns(periods)
+
+
+def _long_histories(deliveries: DataFrame) -> DataFrame:
+    """The versions of events with any number of deliveries."""
     ordering = Ordering(keys=["id"], order=["updated"])
-    revisions = keep_greatest(deliveries.dropna(subset=["id", "updated"]), ["id", "updated"], TRACKED)
+    revisions = keep_greatest(deliveries, ["id", "updated"], TRACKED)
     values = F.struct(*TRACKED).alias("values")
     compared = ordering.with_running(ordering.sliced(revisions), previous=max_before(F.struct("updated", values)))
     changes = materialize(compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous"))
     versions = ordering.with_running(changes, earlier=count_before(), valid_to=min_after(F.col("updated")))
-    number = (F.col("earlier") + 1).cast("int").alias("version_no")
-    return versions.select("id", number, *TRACKED, F.col("updated").alias("valid_from"), "valid_to")
+    return versions.withColumn("version_no", (F.col("earlier") + 1).cast("int"))
+
+
+def event_versions(deliveries: DataFrame, long_history: int = 100_000) -> DataFrame:
+    """One row for each period in which an event's magnitude, significance and status stayed the same.
+
+    An id with ``long_history`` deliveries or more is spread over many tasks.
+    """
+    columns = ["id", "version_no", *TRACKED, F.col("updated").alias("valid_from"), "valid_to"]
+    revised = deliveries.select("id", "updated", *TRACKED).dropna(subset=["id", "updated"])
+    hot = hot_keys(deliveries.dropna(subset="id"), "id", long_history)
+    if hot.isEmpty():
+        return _short_histories(revised).select(*columns)
+    usual = _short_histories(revised.join(hot, "id", "left_anti")).select(*columns)
+    return usual.union(_long_histories(revised.join(hot, "id", "left_semi")).select(*columns))
 
 
 def figures_as_of(deliveries: DataFrame, dates: Sequence[date]) -> DataFrame:

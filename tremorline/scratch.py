@@ -4,10 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline.sources.folders import locate
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The folders that ``materialize`` has made inside the innermost ``discarding_steps`` block.
+_steps: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +35,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
-    This cuts the lineage, and later joins are planned from the true size rather than an estimate.
+    This cuts the lineage, and later joins are planned from the true size rather than an estimate. It also
+    lets Spark split a hot key in a join, which it cannot while one side comes straight from an aggregation.
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _steps.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` has made in it, and nothing else."""
+    made: list[tuple[SparkSession, str]] = []
+    outer = _steps.set(made)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for spark, folder in made:
+            system, path = locate(spark, folder)
+            system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while several actions read them. Lost blocks are recomputed."""

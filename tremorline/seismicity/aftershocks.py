@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.functions.instants import micros
-from tremorline.operators.proximity import POINT, Reach, near_pairs
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Crowding, Reach, near_pairs
+from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, located_events_sql
 from tremorline.sources.dataset import read_silver
 
@@ -18,13 +19,15 @@ PERIOD = timedelta(days=30)
 # The rate of aftershocks after t days is taken to follow (t + ONSET_DAYS)^-p, with p in DECAY_RANGE.
 ONSET_DAYS = 0.05
 DECAY_RANGE = (0.2, 3.0)
-# Strong events are few, so a tile has to be large before dividing it pays.
-_CROWD = 20_000
 
 
-def count_neighbours(events: DataFrame, crowd: int = _CROWD) -> DataFrame:
+def _strong_events(events: DataFrame) -> DataFrame:
+    return materialize(events.where(F.col("mag") >= STRONG_MAG))
+
+
+def count_neighbours(events: DataFrame, crowding: Crowding = Crowding()) -> DataFrame:
     """Each strong event with its numbers of fore- and aftershocks, and its strongest aftershock."""
-    strong = events.where(F.col("mag") >= STRONG_MAG)
+    strong = _strong_events(events)
     mag, moment = F.col("mag"), F.col("t")
     neighbours = near_pairs(
         strong.drop("time"),
@@ -33,7 +36,7 @@ def count_neighbours(events: DataFrame, crowd: int = _CROWD) -> DataFrame:
         ranged=["mag"],
         may_match=lambda low, high: (low("mag") < mag) & ((low("t") != moment) | (high("t") != moment)),
         all_match=lambda low, high: (high("mag") < mag) & ((low("t") > moment) | (high("t") < moment)),
-        crowd=crowd,
+        crowding=crowding,
     )
     later = F.col("near_t") > moment
     counts = neighbours.groupBy("id").agg(
@@ -64,15 +67,15 @@ def _likeliest_decay(mean_log_delay: Column) -> Column:
     return F.when(expected(F.lit(DECAY_RANGE[1])) >= mean_log_delay, DECAY_RANGE[1]).otherwise(searched)
 
 
-def fit_decay(events: DataFrame, min_aftershocks: int = 10, crowd: int = _CROWD) -> DataFrame:
+def fit_decay(events: DataFrame, min_aftershocks: int = 10, crowding: Crowding = SPREAD_ONLY) -> DataFrame:
     """``decay_p`` of each strong event with enough aftershocks. One sum per event is all that the fit needs."""
     followers = near_pairs(
-        events.where(F.col("mag") >= STRONG_MAG).drop("time"),
+        _strong_events(events).drop("time"),
         events.select("mag", *POINT),
         Reach(RADIUS_KM, after=PERIOD),
         ranged=["mag"],
         may_match=lambda low, high: (low("mag") < F.col("mag")) & (high("t") > F.col("t")),
-        crowd=crowd,
+        crowding=crowding,
     )
     delay = (F.col("near_t") - F.col("t")) / micros(timedelta(days=1))
     observed = followers.groupBy("id").agg(

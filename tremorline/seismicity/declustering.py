@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from tremorline.functions.geometry import AXES, chord
 from tremorline.functions.instants import micros
 from tremorline.operators.dedupe import keep_first
-from tremorline.operators.proximity import POINT, Reach, near_pairs
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, precedence
 from tremorline.sources.dataset import read_silver
 
 CLOSE = Reach(km=50, before=timedelta(days=10), after=timedelta(days=10))
 MIN_MAG = 3
-# The probes here are sparse, so tiles are divided only to spread a very large one over tasks.
-_CROWD = 100_000
 
 
 def _choose_in_turn(squared_chord: float, span: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,7 +44,7 @@ def _unrivalled(undecided: DataFrame, close: Reach) -> DataFrame:
     """The events that outrank all close to them. Only the best of each small cell needs to be tested."""
     leaders = materialize(keep_first(undecided.withColumn("clique", close.clique()), ["clique"], [precedence()]))
     leaders = leaders.drop("clique")
-    pairs = near_pairs(leaders, undecided, close, ["mag"], lambda low, high: high("mag") >= F.col("mag"), crowd=_CROWD)
+    pairs = near_pairs(leaders, undecided, close, ["mag"], lambda low, high: high("mag") >= F.col("mag"))
     beaten = pairs.where(precedence("near_") < precedence()).select("id").distinct()
     return leaders.join(beaten, "id", "left_anti")
 
@@ -62,12 +60,12 @@ def decluster(events: DataFrame, close: Reach = CLOSE, top_count: int = 20_000)
     while (remaining := undecided.count()) > top_count:
         found = _unrivalled(undecided, close).unionByName(_mains_at_the_top(undecided, close, top_count))
         mains.append(materialize(found.distinct()))
-        covered = near_pairs(mains[-1], undecided, close, crowd=_CROWD).select(F.col("near_id").alias("id"))
+        covered = near_pairs(mains[-1], undecided, close, crowding=SPREAD_ONLY).select(F.col("near_id").alias("id"))
         undecided = materialize(undecided.join(covered, "id", "left_anti"))
     if remaining:
         mains.append(materialize(_mains_at_the_top(undecided, close, top_count)))
 
-    pairs = near_pairs(reduce(DataFrame.unionByName, mains), events, close, crowd=_CROWD)
+    pairs = near_pairs(reduce(DataFrame.unionByName, mains), events, close, crowding=SPREAD_ONLY)
     assigned = pairs.groupBy("near_id").agg(F.min(precedence())["id"]).toDF("id", "main_id")
     return assigned.select("id", (F.col("id") == F.col("main_id")).alias("is_main"), "main_id")
 

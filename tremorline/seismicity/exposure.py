@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorline import sql
 from tremorline.functions.geometry import unit_vector
 from tremorline.functions.severity import event_figures
-from tremorline.operators.proximity import Reach, distance_to_near, near_pairs
+from tremorline.operators.proximity import SPREAD_ONLY, Reach, distance_to_near, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import located_events, located_events_sql
 from tremorline.sources.dataset import read_silver, read_table
@@ -19,7 +19,7 @@ def exposure(places: DataFrame, events: DataFrame, radius_km: float = 100) -> Da
     at_any_time = [*unit_vector(), F.lit(0).cast("bigint").alias("t")]
     epicentres = events.groupBy("latitude", "longitude").agg(*event_figures())
     epicentres = materialize(epicentres.select("event_count", "max_mag", *at_any_time))
-    pairs = near_pairs(places.select("place_id", *at_any_time), epicentres, Reach(radius_km), crowd=100_000)
+    pairs = near_pairs(places.select("place_id", *at_any_time), epicentres, Reach(radius_km), crowding=SPREAD_ONLY)
     felt = pairs.groupBy("place_id").agg(
         F.sum("near_event_count").alias("event_count"),
         F.max("near_max_mag").alias("max_mag"),

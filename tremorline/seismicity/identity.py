@@ -14,7 +14,7 @@ from tremorline.operators.proximity import POINT, Reach, distance_to_near, near_
 from tremorline.scratch import materialize
 from tremorline.sources.dataset import read_deliveries, read_table
 
-SAME_SHOCK = Reach(km=100, after=timedelta(seconds=16))
+SAME_SHOCK = Reach(km=100, after=timedelta(seconds=16), coarseness=6)
 _ORDER = ("updated", "time", "latitude", "longitude", "net")
 
 
@@ -40,14 +40,15 @@ def probable_duplicates(deliveries: DataFrame, reach: Reach = SAME_SHOCK) -> Dat
 
 def resolve_aliases(features: DataFrame) -> DataFrame:
     """Every name that the features use, with the smallest name and the size of the group it belongs to."""
-    written = F.concat(F.array("id"), F.split(F.ifnull("properties.ids", F.lit("")), ","))
-    names = F.array_distinct(F.filter(F.transform(written, lambda name: F.trim(name)), lambda name: name != ""))
-    # A row's names are tied to the smallest of them, which connects them without pairing them all.
-    mentions = features.select(names.alias("names")).withColumn("a", F.array_min("names"))
-    mentions = materialize(mentions.select("a", F.explode_outer("names").alias("b")).dropna(subset="b").distinct())
+    listed = F.ifnull("properties.ids", F.lit(""))
+    first_listed = F.substring_index(F.ltrim(listed, F.lit(", ")), ",", 1)
+    # A row's names are tied to the first of them, which connects them without pairing them all.
+    first = F.ifnull(F.nullif(F.trim("id"), F.lit("")), F.trim(first_listed))
+    written = features.select(first.alias("a"), F.explode(F.array_append(F.split(listed, ","), F.col("id"))).alias("b"))
+    mentions = materialize(written.withColumn("b", F.trim("b")).where(F.col("b") != "").distinct())
 
     members = connected_components(mentions)
-    groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    groups = materialize(members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size")))
     grouped = members.join(groups, "component").withColumnRenamed("node", "alias")
     aliases = mentions.select(F.col("b").alias("alias")).distinct().join(grouped, "alias", "left")
     return aliases.select(

@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.operators.dedupe import keep_top
 from tremorline.operators.graphs import with_components
 from tremorline.operators.proximity import POINT, Reach, near_pairs
 from tremorline.scratch import materialize
@@ -38,10 +37,9 @@ def find_sequences(events: DataFrame, link: Reach = LINK) -> DataFrame:
     neighbours outside the group that they already belong to, which makes the result exact.
     """
     events = events.withColumn("clique", link.clique())
-    scouts = materialize(keep_top(events, ["clique"], [F.xxhash64("id"), "id"], _SCOUTS))
-    rosters = scouts.groupBy("clique").agg(F.min("id").alias("group"), F.collect_list("id").alias("scouts"))
-    grouped = events.join(rosters, "clique").withColumn("is_scout", F.array_contains("scouts", F.col("id")))
-    grouped = materialize(grouped.drop("clique", "scouts"))
+    cliques = materialize(events.groupBy("clique").count().withColumn("group", F.monotonically_increasing_id()))
+    is_scout = (F.pmod(F.xxhash64("id"), "count") < _SCOUTS).alias("is_scout")
+    grouped = materialize(events.join(cliques, "clique").select("id", "mag", *POINT, "group", is_scout))
 
     scouts, forward = grouped.where("is_scout"), dataclasses.replace(link, before=timedelta(0))
     grouped = materialize(with_components(grouped, "group", _bridges(scouts, scouts, forward)))
@@ -51,7 +49,7 @@ def find_sequences(events: DataFrame, link: Reach = LINK) -> DataFrame:
         F.min("id").alias("sequence_id"), F.count("*").alias("sequence_size"), F.min(precedence()).alias("main")
     )
     is_main = (F.col("id") == F.col("main.id")).alias("is_main")
-    return grouped.join(sequences, "group").select("id", "sequence_id", "sequence_size", is_main)
+    return grouped.join(materialize(sequences), "group").select("id", "sequence_id", "sequence_size", is_main)
 
 
 def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,58 +2,68 @@
 
 import dataclasses
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
+from tremorline.functions.instants import micros
 from tremorline.operators.graphs import tree_roots
-from tremorline.operators.proximity import POINT, Reach, near_pairs
+from tremorline.operators.proximity import POINT, Crowding, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, located_events_sql
 from tremorline.sources.dataset import read_silver
+from tremorline.sources.folders import no_rows
 
 TRIGGERING = Reach(km=50, before=timedelta(days=7))
 MIN_MAG = 2.5
-_WIDENING = 16
+_WIDENING = 32
 
 
-def _widening_reaches(events: DataFrame, reach: Reach, crowd: int) -> list[Reach]:
-    """Ever longer looks into the past, the first so short that it meets few events even in the densest swarm."""
-    reaches = [reach]
-    while reaches[0].before > timedelta(seconds=_WIDENING):
-        if events.groupBy(reaches[0].box()).count().where(F.col("count") > crowd).isEmpty():
-            break
-        reaches.insert(0, dataclasses.replace(reach, before=reaches[0].before / _WIDENING))
-    return reaches
+def _crowded_tiles(events: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+    """The tiles from which a look into the past meets more than a crowd: the full ones, and those after them."""
+    following = reach.box(lambda axis: F.col(axis) + (micros(reach.before) if axis == "t" else 0))
+    full = events.groupBy(reach.box().alias("own"), following.alias("following")).count().where(F.col("count") > crowd)
+    return materialize(full.select(F.explode(F.array("own", "following")).alias("box")))
 
 
-def find_triggers(events: DataFrame, reach: Reach = TRIGGERING, crowd: int = 256) -> DataFrame:
-    """``id`` and ``parent_id``: the latest earlier event within reach and of at least the same magnitude.
+def _widening_looks(events: DataFrame, reach: Reach, crowd: int) -> list[tuple[Reach, DataFrame]]:
+    """Ever longer looks into the past, each with the events for which the next would be crowded."""
+    looks = [(reach, events)]
+    while reach.before > timedelta(seconds=1) and not (crowded := _crowded_tiles(events, reach, crowd)).isEmpty():
+        events = events.join(crowded, reach.box() == F.col("box"), "left_semi")
+        reach = dataclasses.replace(reach, before=reach.before / _WIDENING)
+        looks.insert(0, (reach, events))
+    return looks
+
+
+def find_triggers(events: DataFrame, reach: Reach = TRIGGERING, crowding: Crowding = Crowding()) -> DataFrame:
+    """``id``, ``t`` and ``parent_id``: the latest earlier event within reach and of at least the same magnitude.
 
     Where events are dense the parent is moments away, and only the events without one look further back.
     """
-    candidates = materialize(events.groupBy("mag", *POINT).agg(F.min("id").alias("id")))
-    orphans, found = events.select("id", "mag", *POINT), []
-    for look in _widening_reaches(candidates, reach, crowd):
+    # Numbered from the worst parent to the best, so that choosing among any number of them needs no sorting.
+    candidates = events.groupBy("mag", *POINT).agg(F.min("id").alias("parent_id")).orderBy("t", F.desc("parent_id"))
+    candidates = materialize(candidates.withColumn("claim", F.monotonically_increasing_id()))
+    events = events.select("id", "mag", *POINT)
+    found = no_rows(events.sparkSession, "id string, claim bigint")
+    for look, seekers in _widening_looks(events, reach, 2 * crowding.targets):
         pairs = near_pairs(
-            orphans,
+            seekers.join(found, "id", "left_anti"),
             candidates,
             look,
             ranged=["mag"],
             may_match=lambda low, high: (high("mag") >= F.col("mag")) & (low("t") < F.col("t")),
-            crowd=crowd * _WIDENING,
+            crowding=crowding,
         )
-        latest = F.min(F.struct(-F.col("near_t"), "near_id"))["near_id"]
-        found.append(materialize(pairs.groupBy("id").agg(latest.alias("parent_id"))))
-        orphans = orphans.join(found[-1], "id", "left_anti")
-    return reduce(DataFrame.union, found).unionByName(orphans.select("id"), allowMissingColumns=True)
+        found = found.union(materialize(pairs.groupBy("id").agg(F.max("near_claim").alias("claim"))))
+    parents = found.join(candidates.select("claim", "parent_id"), "claim").drop("claim")
+    return events.select("id", "t").join(parents, "id", "left")
 
 
 def trigger_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored event of magnitude 2.5 or more, traced back through its triggers to the start of the chain."""
-    return tree_roots(find_triggers(catalogue(read_silver(spark, data_dir), MIN_MAG)))
+    return tree_roots(find_triggers(catalogue(read_silver(spark, data_dir), MIN_MAG)), order="t")
 
 
 TRIGGER_TREES_SQL = f"""

@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -14,13 +14,13 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The full URI of a location, which means the same on every machine."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     matches = system.globStatus(path)
     return sorted(status.getPath().toString() for status in matches or [])
 

@@ -62,7 +62,7 @@ class HttpClient:
         return {**request, "fetched_at": fetched_at, "attempts": attempt, "status": status, "body": body}
 
     def answer_all(self, requests: DataFrame) -> DataFrame:
-        """Answer every request. The answers are written down, so that no later step asks again."""
+        """Answer every request, from the executors."""
         schema = to_arrow_schema(StructType.fromDDL(_ANSWERS))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +72,7 @@ class HttpClient:
                 for few in batched(rows, 4 * self.threads):
                     yield pa.RecordBatch.from_pylist(list(pool.map(self.answer, few)), schema=schema)
 
-        answers = requests.repartition(self.tasks, *BY_RANGE).mapInArrow(ask, _ANSWERS)
-        return materialize(answers.withColumn("response_id", F.monotonically_increasing_id()))
+        return requests.repartition(self.tasks, *BY_RANGE).mapInArrow(ask, _ANSWERS)
 
     def _get(self, open_url: Callable, url: str) -> tuple[int | None, str | None]:
         try:
@@ -118,4 +117,6 @@ class HttpFeed:
         if "collector_id" not in windows.columns:
             windows = windows.withColumn("collector_id", F.lit(self.collector_id).cast("bigint"))
         path = F.format_string(route, F.col("window_start").cast("string"), F.col("window_end").cast("string"))
-        return self.client.answer_all(windows.withColumn("url", F.concat(F.lit(self.endpoint.rstrip("/")), path)))
+        answers = self.client.answer_all(windows.withColumn("url", F.concat(F.lit(self.endpoint.rstrip("/")), path)))
+        # The answers are written down, so that no later step asks again.
+        return materialize(answers.withColumn("response_id", F.monotonically_increasing_id()))

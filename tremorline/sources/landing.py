@@ -125,9 +125,13 @@ class LandingArea:
         return self._read(self.listing(f"{day}{DATA_FILE_SUFFIX}"))
 
     def read_all(self, safe_names: Table) -> DataFrame:
-        """Every data file, with its ``content``, under a name that any reader can open.
+        """Every data file once, under its safe name, with its ``content``."""
+        return self._read(self._spread(self.give_safe_names(safe_names)))
 
-        A file with a colon in its name stays where it is and is read from a copy. ``safe_names`` records the
+    def give_safe_names(self, safe_names: Table) -> DataFrame:
+        """See that every data file has a name that any reader can open, and list the files by those names.
+
+        A file with a colon in its name stays where it is and gets a copy. ``safe_names`` records the
         names of the copies before they are made, so that no later call makes another.
         """
         present = materialize(self.listing())
@@ -139,7 +143,7 @@ class LandingArea:
         due = safe_names.read().join(present, list(FILE))
         due = due.join(present.withColumnRenamed("file_name", "new_name"), ["collector_id", "new_name"], "left_anti")
         copies = materialize(_for_each_row(self._spread(due), self.root, _copy, _LISTING, 10_000))
-        return self._read(self._spread(present.where(is_data_file() & ~is_unsafe()).union(copies)))
+        return present.where(is_data_file() & ~is_unsafe()).union(copies)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """Non-empty data files as they land, oldest first. One with a colon in its name comes once it has a copy."""

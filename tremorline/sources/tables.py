@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.instants import month_label
-from tremorline.operators.sizing import broadcast_if_small, fits
+from tremorline.operators.sizing import fits
+from tremorline.scratch import materialize
 from tremorline.sources.folders import finished_writes, glob, no_rows, write_numbered
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 
@@ -68,17 +71,17 @@ class Table:
         number = max((number for number, _ in finished_writes(self.spark, self.root)), default=0) + 1
         write_numbered(self._writer(rows), self.root, number, "whole")
 
-    def unseen(self, rows: DataFrame, key: str = "id") -> DataFrame:
-        """The rows whose key the table lacks."""
+    def unseen(self, rows: DataFrame, key: str = "id", choose: Reduction = lambda rows: rows) -> DataFrame:
+        """The rows whose key the table lacks, after ``choose`` has reduced those of each key."""
         if not self.exists():
-            return rows
+            return choose(rows)
         offered, stored = rows.select(key), self.read().select(key)
         if fits(offered):
             # A small batch is carried to the table, which is then scanned but not shuffled.
             known = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi").distinct())
         else:
             known = stored.distinct()
-        return rows.join(known, key, "left_anti")
+        return choose(rows).join(known, key, "left_anti")
 
     def insert_new(self, rows: DataFrame, key: str = "id") -> None:
         """Add the rows whose key the table lacks. Stored rows never change, so a rerun adds nothing."""
@@ -114,7 +117,7 @@ class BatchTable:
     spark: SparkSession
     root: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Reduction
     max_parts: int = 32
 
     def changes(self, before: int | None = None) -> DataFrame:
@@ -123,10 +126,11 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(self.spark, self.schema)
 
     def changes_to(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Those of them that match a row of ``keys``. Few keys are carried to the table, which spares it a shuffle."""
+        """Those of them that match a row of ``keys``. Few keys are carried to the table, sparing it a shuffle."""
         if not self._parts(before):
             return no_rows(self.spark, self.schema)
-        return self.changes(before).join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+        wanted = F.broadcast(keys) if fits(keys) else materialize(keys.distinct())
+        return self.changes(before).join(wanted, keys.columns, "left_semi")
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -21,12 +21,34 @@ BURST_PAUSE = timedelta(hours=3)
 SWARM_EVENTS = 5
 
 _CELL = ["cell_lat", "cell_lon"]
+# How many windows hold each event, and how many consecutive windows share one bit mask.
+_OVERLAP = WINDOW_LENGTH // WINDOW_STEP
+_BLOCK = 32
 
 
 def _slot(column: str, length: timedelta) -> Column:
     return floor_div(epoch_micros(F.col(column)), micros(length))
 
 
+def _newcomers(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per network and window, how many ids the sightings put into it that the earlier ones had not.
+
+    An id's windows travel as a bit mask, so that it is shuffled about once and not once for each window.
+    """
+    first = F.col("slot") - (_OVERLAP - 1)
+    blocks = F.explode(F.sequence(floor_div(first, _BLOCK), floor_div(F.col("slot"), _BLOCK)))
+    both = sightings.unionByName(earlier.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+    # Bit n stands for the window that starts n slots into the block; those that start before it drop off.
+    offset = (F.col("slot") - F.col("block") * _BLOCK).cast("int")
+    mask = F.shiftright(F.call_function("shiftleft", F.lit(2**_OVERLAP - 1).cast("bigint"), offset), _OVERLAP - 1)
+    gained = F.bit_or(mask) - F.bit_or(F.when(F.col("counted"), mask).otherwise(0))
+    per_id = both.withColumn("block", blocks).groupBy("net", "block", "id").agg(gained.alias("mask"))
+
+    bits = per_id.groupBy("net", "block", "mask").count().withColumn("bit", F.explode(F.lit(list(range(_BLOCK)))))
+    window = (F.col("block") * _BLOCK + F.col("bit")).alias("first_slot")
+    return bits.where(F.getbit("mask", "bit") == 1).select("net", window, F.col("count").alias("event_count"))
+
+
 class SlidingActivity(StreamJob):
     """Distinct events and greatest magnitude per network in overlapping windows of event time.
 
@@ -51,18 +73,11 @@ class SlidingActivity(StreamJob):
         return stream.dropna(subset=["id", "time"]).select("id", "net", _slot("time", WINDOW_STEP).alias("slot"), "mag")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._sightings.changes_to(batch.select("id"), before=batch_id).withColumn("counted", F.lit(True))
-        starts = F.sequence(F.col("slot") - (WINDOW_LENGTH // WINDOW_STEP - 1), "slot")
-        members = (
-            batch.unionByName(earlier, allowMissingColumns=True)
-            .withColumn("first_slot", F.explode(starts))
-            .groupBy("net", "first_slot", "id")
-            .agg(F.max("counted").alias("counted"), F.max("mag").alias("mag"))
-        )
-        gains = members.groupBy("net", "first_slot").agg(
-            F.count_if(F.col("counted").isNull()).alias("event_count"), F.max("mag").alias("max_mag")
-        )
-        self._windows.update(batch_id, gains)
+        earlier = self._sightings.changes_to(batch.select("id"), before=batch_id)
+        holding = F.explode(F.sequence(F.col("slot") - (_OVERLAP - 1), "slot")).alias("first_slot")
+        peaks = batch.groupBy("net", "slot").agg(F.max("mag").alias("max_mag")).select("net", holding, "max_mag")
+        changes = _newcomers(batch, earlier).unionByName(peaks, allowMissingColumns=True)
+        self._windows.update(batch_id, self._windows.merge(changes))
         self._sightings.update(batch_id, batch.drop("mag"))
 
     def read(self) -> DataFrame:

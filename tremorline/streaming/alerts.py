@@ -1,6 +1,7 @@
 """What needs attention on the stream: highly significant events, and solutions that nobody has checked."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tremorline import sql
 from tremorline.functions.severity import HIGH_SIGNIFICANCE
 from tremorline.operators.dedupe import keep_first
 from tremorline.operators.geocode import Gazetteer
-from tremorline.scratch import cached, new_folder
+from tremorline.scratch import cached, materialize, new_folder
 from tremorline.sources.dataset import read_gazetteer
 from tremorline.sources.tables import BatchTable, Table
 from tremorline.streaming.jobs import StreamJob, replay_deliveries
@@ -36,8 +37,9 @@ class HighAlerts(StreamJob):
         return stream.where(F.col("id").isNotNull() & (F.col("sig") >= HIGH_SIGNIFICANCE))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(keep_first(batch, ["id"], ["delivered_at", *map(F.desc, _ALERT_TIE_BREAK)])) as firsts:
-            raised = self._gazetteer.with_country(self._alerts.unseen(firsts))
+        first = partial(keep_first, keys=["id"], order=["delivered_at", *map(F.desc, _ALERT_TIE_BREAK)])
+        with cached(batch):
+            raised = self._gazetteer.with_country(self._alerts.unseen(batch, choose=first))
             self._alerts.append(raised.drop("latitude", "longitude"))
 
     def read(self) -> DataFrame:
@@ -74,16 +76,14 @@ class ReviewWatch(StreamJob):
         def having(status: str) -> DataFrame:
             return batch.where(F.col("id").isNotNull() & (F.col("status") == status)).select("id", "delivered_at")
 
-        self._reviews.update(batch_id, having("reviewed").distinct())
-        known = self._waits.changes_to(batch.select("id"), before=batch_id).select("id", "automatic_at")
+        self._reviews.update(batch_id, having("reviewed"))
+        known = self._waits.changes_to(having("reviewed").select("id"), before=batch_id).select("id", "automatic_at")
         starts = known.union(having("automatic")).groupBy("id").agg(F.min("automatic_at").alias("automatic_at"))
-        in_time = F.col("delivered_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
-        waits = (
-            starts.join(self._reviews.changes_to(batch.select("id")), "id", "left")
-            .groupBy("id", "automatic_at")
-            .agg(F.min(F.when(in_time, F.col("delivered_at"))).alias("reviewed_at"))
-        )
-        self._waits.update(batch_id, waits)
+        starts = materialize(starts)
+        reviews = self._reviews.changes().withColumnRenamed("delivered_at", "reviewed_at")
+        in_time = F.col("reviewed_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
+        matches = reviews.join(starts, "id").where(in_time)
+        self._waits.update(batch_id, starts.unionByName(matches, allowMissingColumns=True))
         self._clock.update(batch_id, self._clock.merge(batch))
 
     def read(self) -> DataFrame:

@@ -35,7 +35,7 @@ class FileIngest(StreamJob):
             events = keep_first(rows.dropna(subset="id"), ["id"], order).select(*SILVER_COLUMNS)
             with cached(events):
                 lake.silver.insert_new(events)
-                add_to_gold(lake, events, self._gazetteer, datetime.now(UTC).date())
+                add_to_gold(lake, lake.gold.unseen(events), self._gazetteer, datetime.now(UTC).date())
 
     def read(self) -> DataFrame:
         return self._lake.gold.read().select(*GOLD_COLUMNS)
@@ -43,6 +43,7 @@ class FileIngest(StreamJob):
 
 def ingest_stream(lake: Lake, landing: LandingArea, gazetteer: Gazetteer) -> None:
     """Load the files that have landed since the last call."""
+    landing.give_safe_names(lake.safe_names)
     FileIngest(lake, gazetteer).catch_up(landing.stream())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorline.operators.filters import split_at
 from tremorline.operators.flatten import flatten_features
 from tremorline.schemas import FEED_FEATURES
+from tremorline.scratch import discarding_steps
 from tremorline.sources.dataset import read_deliveries
 
 _DELIVERY_COLUMNS = ("net", "delivered_at", "properties.status")
@@ -52,7 +53,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream.select(*self.columns)).writeStream.foreachBatch(self.write_batch)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with discarding_steps():
+                self.write_batch(batch, batch_id)
+
+        writer = self.prepare(stream.select(*self.columns)).writeStream.foreachBatch(apply)
         writer = writer.option("checkpointLocation", f"{self.root}/progress/stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
