@@ -51,14 +51,24 @@ def test_event_sequences(spark, data_dir):
     assert tuples(sequences.event_sequences(spark, data_dir)) == brute_force.sequences(events_of(data_dir, 2.5))
 
 
-def test_aftershock_decay_fit(spark, data_dir):
+def likeliest_decays(data_dir: str) -> list[tuple]:
     later = {name: days[days > 0] for name, days in brute_force.neighbour_delays(events_of(data_dir)).items()}
-    expected = [
+    return [
         (name, len(days), pytest.approx(brute_force.likeliest_decay(days), abs=2e-4))
         for name, days in sorted(later.items())
         if len(days) >= 10
     ]
-    assert tuples(aftershocks.aftershock_decay_fit(spark, data_dir)) == expected
+
+
+def test_aftershock_decay_fit(spark, data_dir):
+    assert tuples(aftershocks.aftershock_decay_fit(spark, data_dir)) == likeliest_decays(data_dir)
+
+
+def test_taking_aftershocks_in_groups_does_not_move_the_fit(spark, swarm):
+    events = catalogue(read_silver(spark, swarm))
+    singly, grouped = tuples(aftershocks.fit_decay(events)), tuples(aftershocks.fit_decay(events, crowding=EAGER))
+    assert singly == likeliest_decays(swarm)
+    assert grouped == [(name, count, pytest.approx(decay, abs=1e-8)) for name, count, decay in singly]
 
 
 def test_declustering_a_swarm_in_several_passes(spark, swarm):
@@ -67,7 +77,9 @@ def test_declustering_a_swarm_in_several_passes(spark, swarm):
 
 
 def test_sequences_in_a_swarm(spark, swarm):
-    assert tuples(sequences.event_sequences(spark, swarm)) == brute_force.sequences(events_of(swarm, 2.5))
+    expected = brute_force.sequences(events_of(swarm, 2.5))
+    assert tuples(sequences.event_sequences(spark, swarm)) == expected
+    assert tuples(sequences.find_sequences(catalogue(read_silver(spark, swarm), 2.5), crowding=EAGER)) == expected
 
 
 def test_triggers_in_a_swarm(spark, swarm):

@@ -6,8 +6,8 @@ skips every part whose bounding box shows that nothing in it can match, and may
 everything in it does.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -25,9 +25,8 @@ BoxTest = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 # A tile is this many times as wide as the reach, so that most probes touch few tiles.
 _TILE_WIDTH = 6
-# Each division cuts every axis of space, and time, into this many parts.
-_SPACE_PARTS, _TIME_PARTS = 3, 16
-_MAX_DIVISIONS = 8
+# What is still crowded after this many divisions is compared pair by pair.
+_MAX_DIVISIONS = 12
 
 
 def with_point(events: DataFrame) -> DataFrame:
@@ -65,16 +64,15 @@ class Reach:
         cells = [F.floor(F.col(axis) / side).alias(axis) for axis in AXES]
         return F.struct(*cells, floor_div(F.col("t"), micros(self.after)).alias("t"))
 
-    def cell(self, axis: str, value: Column, divisions: int = 0) -> Column:
-        """Where a value falls along one axis of the tiles, or of their parts."""
+    def cell(self, axis: str, value: Column, parts: int = 1) -> Column:
+        """Where a value falls along one axis of the tiles, or of so many parts of each."""
         if axis == "t":
-            length = self.coarseness * micros(self.before + self.after)
-            return floor_div(value, max(length // _TIME_PARTS**divisions, 1))
-        return F.floor(value / (self.coarseness * _TILE_WIDTH * chord(self.km) / _SPACE_PARTS**divisions))
+            return floor_div(value, max(self.coarseness * micros(self.before + self.after) // parts, 1))
+        return F.floor(value / (self.coarseness * _TILE_WIDTH * chord(self.km) / parts))
 
-    def box(self, point: Callable[[str], Column] = F.col, divisions: int = 0) -> Column:
-        """The key of the tile, or of the part of it, that holds a point."""
-        return F.xxhash64(*(self.cell(axis, point(axis), divisions) for axis in POINT))
+    def tile(self, point: Callable[[str], Column] = F.col) -> Column:
+        """The key of the tile that holds a point."""
+        return F.xxhash64(*(self.cell(axis, point(axis)) for axis in POINT))
 
     def span(self, axis: str) -> tuple[Column, Column]:
         """The lowest and highest value that a probe reaches along an axis."""
@@ -92,9 +90,25 @@ class Reach:
         return self.touches(high, low)
 
 
+@dataclass(frozen=True)
+class Condition:
+    """What else a target must satisfy, stated for boxes by their ranges of the point and the ``ranged`` columns.
+
+    ``possible`` says whether any target of a box can match. A single target is a box too, so there it is the
+    exact condition. Where ``certain`` holds, a box may come back as one row, with its highest values and the
+    ``summaries``, which are aggregates over its targets. Targets that differ in ``apart`` share no such box.
+    """
+
+    ranged: Sequence[str] = ()
+    possible: BoxTest = lambda low, high: F.lit(True)
+    certain: BoxTest | None = None
+    summaries: Mapping[str, Column] = field(default_factory=dict)
+    apart: Sequence[Column] = ()
+
+
 @dataclass(frozen=True)
 class Crowding:
-    """When tiles are worth dividing.
+    """When boxes are divided, and into how many parts along time and along each axis of space.
 
     A box is crowded if it has more than ``targets`` targets, and these and its probes make more than ``pairs``
     pairs. Dividing ends once all crowded boxes together have at most ``last_pairs``, about a second's work.
@@ -103,10 +117,16 @@ class Crowding:
     targets: int = 256
     pairs: int = 250_000
     last_pairs: int = 50_000_000
+    space_parts: int = 2
+    time_parts: int = 16
+
+    def parts(self, axis: str, divisions: int) -> int:
+        """Into how many parts that many divisions cut a tile along the axis."""
+        return (self.time_parts if axis == "t" else self.space_parts) ** divisions
 
 
 # Where most pairs in reach are wanted, dividing skips little and serves only to spread a tile over tasks.
-SPREAD_ONLY = Crowding(pairs=10_000_000)
+SPREAD_ONLY = Crowding(pairs=10_000_000, space_parts=8)
 
 
 def _visit_tiles(probes: DataFrame, reach: Reach) -> DataFrame:
@@ -117,12 +137,10 @@ def _visit_tiles(probes: DataFrame, reach: Reach) -> DataFrame:
     return visits.select(*probes.columns, F.xxhash64(*(f"cell_{axis}" for axis in POINT)).alias("box"))
 
 
-def _worth_dividing(full: DataFrame, asking: DataFrame, crowding: Crowding) -> DataFrame | None:
+def _worth_dividing(full: DataFrame, visits: DataFrame, crowding: Crowding) -> DataFrame | None:
     """The crowded ones among the full boxes, or None if it is quicker to compare all their pairs."""
-    if full.isEmpty():
-        return None
-    visits = asking.groupBy("box").count().join(full, "box")
-    work = visits.select("box", (F.col("count").cast("double") * F.col("near_count")).alias("pairs"))
+    pairs = (F.col("count").cast("double") * F.col("near_count")).alias("pairs")
+    work = visits.groupBy("box").count().join(full, "box").select("box", pairs)
     crowded = materialize(work.where(F.col("pairs") > crowding.pairs))
     total = crowded.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
     return crowded.select("box") if total > crowding.last_pairs else None
@@ -132,49 +150,51 @@ def near_pairs(
     probes: DataFrame,
     targets: DataFrame,
     reach: Reach,
-    ranged: Sequence[str] = (),
-    may_match: BoxTest = lambda low, high: F.lit(True),
-    all_match: BoxTest | None = None,
+    condition: Condition = Condition(),
     crowding: Crowding = Crowding(),
 ) -> DataFrame:
     """Each probe with each matching target in reach, whose columns are prefixed with ``near_``.
 
-    Both sides have the columns of ``with_point``; ``targets`` is read several times.
-
-    ``may_match`` says whether any target of a box can match, judging by the ranges of the point and of the
-    ``ranged`` columns. A single target is a box too, so there it is the exact condition. Where
-    ``all_match`` holds, a box may come back as one row with its highest values; ``near_count`` is the
-    number of targets that a row stands for.
+    Both sides have the columns of ``with_point`` and are read several times. ``near_count`` is the number of
+    targets that a row stands for; a row for a single one may have null summaries.
     """
-    asking = _visit_tiles(probes, reach)
-    points = targets.select(*(F.col(name).alias(f"near_{name}") for name in targets.columns))
-    points = points.withColumn("box", reach.box(_near))
-    size, is_full = F.count("*").alias("near_count"), F.col("near_count") > crowding.targets
-    full = materialize(points.groupBy("box").agg(size).where(is_full))
-    ranges = [F.min(_near(name)).alias(f"low_{name}") for name in (*POINT, *ranged)]
-    ranges += [F.max(_near(name)).alias(f"high_{name}") for name in (*POINT, *ranged)]
+    bounded = (*POINT, *condition.ranged)
+    extent = [F.count("*").alias("near_count")]
+    extent += [F.min(_near(name)).alias(f"low_{name}") for name in bounded]
+    extent += [F.max(_near(name)).alias(f"high_{name}") for name in bounded]
+    is_full = F.col("near_count") > crowding.targets
     divisible = reduce(or_, (_low(axis) < _high(axis) for axis in POINT))
+    promising = condition.possible(_low, _high) & reach.touches(_low, _high)
+    matching = condition.possible(_near, _near) & reach.touches(_near, _near)
 
-    def one_by_one(asking: DataFrame, points: DataFrame) -> DataFrame:
-        pairs = asking.join(points, "box").where(may_match(_near, _near) & reach.touches(_near, _near))
-        return pairs.drop("box", "parent").withColumn("near_count", F.lit(1).cast("bigint"))
+    def one_by_one(visits: DataFrame, points: DataFrame) -> DataFrame:
+        pairs = visits.join(points, "box").where(matching)
+        single = {"near_count": F.lit(1).cast("bigint"), **dict.fromkeys(condition.summaries, F.lit(None))}
+        return pairs.drop("box", "parent").withColumns(single)
+
+    visits = _visit_tiles(probes, reach)
+    points = targets.toDF(*(f"near_{name}" for name in targets.columns)).withColumn("box", reach.tile(_near))
+    full = materialize(points.groupBy("box").agg(*extent).where(is_full))
+    if full.isEmpty():
+        return one_by_one(visits, points)
+    visits = visits.join(full, "box", "left").where(F.col("near_count").isNull() | promising).select(*visits.columns)
 
     found = []
     for divisions in range(1, _MAX_DIVISIONS + 1):
-        if (crowded := _worth_dividing(full, asking, crowding)) is None:
+        if (crowded := _worth_dividing(full, visits, crowding)) is None:
             break
-        found.append(one_by_one(*(side.join(crowded, "box", "left_anti") for side in (asking, points))))
-        points = points.join(crowded, "box", "left_semi").withColumn("parent", F.col("box"))
-        points = materialize(points.withColumn("box", reach.box(_near, divisions)))
-        boxes = materialize(points.groupBy("parent", "box").agg(size, *ranges))
-        met = asking.withColumnRenamed("box", "parent").join(boxes, "parent")
-        met = met.where(may_match(_low, _high) & reach.touches(_low, _high))
-        if all_match is not None:
-            whole = all_match(_low, _high) & reach.holds(_low, _high)
-            highest = [_high(name).alias(f"near_{name}") for name in (*POINT, *ranged)]
-            found.append(met.where(whole).select(*probes.columns, *highest, "near_count"))
+        found.append(one_by_one(*(side.join(crowded, "box", "left_anti") for side in (visits, points))))
+        cells = [reach.cell(axis, _near(axis), crowding.parts(axis, divisions)) for axis in POINT]
+        part = {"parent": F.col("box"), "box": F.xxhash64("box", *cells, *condition.apart)}
+        points = materialize(points.join(crowded, "box", "left_semi").withColumns(part))
+        summaries = [summary.alias(name) for name, summary in condition.summaries.items()]
+        boxes = materialize(points.groupBy("parent", "box").agg(*extent, *summaries))
+        met = visits.withColumnRenamed("box", "parent").join(boxes, "parent").where(promising)
+        if condition.certain is not None:
+            whole = condition.certain(_low, _high) & reach.holds(_low, _high)
+            highest = [_high(name).alias(f"near_{name}") for name in bounded]
+            found.append(met.where(whole).select(*probes.columns, *highest, "near_count", *condition.summaries))
             met = met.where(~whole)
-        asking = materialize(met.select(*probes.columns, "box"))
-        full = boxes.where(is_full & divisible)
-    found.append(one_by_one(asking, points))
+        visits, full = materialize(met.select(*probes.columns, "box")), boxes.where(is_full & divisible)
+    found.append(one_by_one(visits, points))
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found)

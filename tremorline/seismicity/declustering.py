@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.geometry import AXES, chord
 from tremorline.functions.instants import micros
 from tremorline.operators.dedupe import keep_first
-from tremorline.operators.proximity import POINT, SPREAD_ONLY, Reach, near_pairs
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Condition, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, precedence
 from tremorline.sources.dataset import read_silver
@@ -44,7 +44,7 @@ def _unrivalled(undecided: DataFrame, close: Reach) -> DataFrame:
     """The events that outrank all close to them. Only the best of each small cell needs to be tested."""
     leaders = materialize(keep_first(undecided.withColumn("clique", close.clique()), ["clique"], [precedence()]))
     leaders = leaders.drop("clique")
-    pairs = near_pairs(leaders, undecided, close, ["mag"], lambda low, high: high("mag") >= F.col("mag"))
+    pairs = near_pairs(leaders, undecided, close, Condition(["mag"], lambda low, high: high("mag") >= F.col("mag")))
     beaten = pairs.where(precedence("near_") < precedence()).select("id").distinct()
     return leaders.join(beaten, "id", "left_anti")
 

@@ -10,25 +10,27 @@ from tremorline.functions.geometry import on_globe
 from tremorline.functions.instants import floor_div
 from tremorline.operators.dedupe import dedupe_events
 from tremorline.operators.graphs import connected_components
-from tremorline.operators.proximity import POINT, Reach, distance_to_near, near_pairs, with_point
+from tremorline.operators.proximity import POINT, Condition, Crowding, Reach, distance_to_near, near_pairs, with_point
 from tremorline.scratch import materialize
 from tremorline.sources.dataset import read_deliveries, read_table
 
 SAME_SHOCK = Reach(km=100, after=timedelta(seconds=16), coarseness=6)
+_CROWDING = Crowding(space_parts=8, time_parts=4)
 _ORDER = ("updated", "time", "latitude", "longitude", "net")
 
 
 def probable_duplicates(deliveries: DataFrame, reach: Reach = SAME_SHOCK) -> DataFrame:
     """The pairs of events from different networks that are too close in time and place to be two shocks."""
     usable = deliveries.dropna(subset=["net", "time"]).where(on_globe())
-    events = materialize(with_point(dedupe_events(usable, _ORDER)).select("id", "net", *POINT))
-    pairs = near_pairs(
-        events,
-        events,
-        reach,
-        ranged=["net"],
-        may_match=lambda low, high: (low("net") != F.col("net")) | (high("net") != F.col("net")),
+    # Ranges of numbers are much quicker to keep than ranges of names.
+    network = F.xxhash64("net").alias("network")
+    events = materialize(with_point(dedupe_events(usable, _ORDER)).select("id", network, *POINT))
+    another_network = Condition(
+        ranged=["network"],
+        possible=lambda low, high: (low("network") != F.col("network")) | (high("network") != F.col("network")),
+        apart=[F.col("near_network")],
     )
+    pairs = near_pairs(events, events, reach, another_network, _CROWDING)
     once = pairs.where((F.col("t") < F.col("near_t")) | (F.col("id") < F.col("near_id")))
     return once.select(
         F.least("id", "near_id").alias("id_a"),

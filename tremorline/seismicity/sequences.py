@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.operators.graphs import with_components
-from tremorline.operators.proximity import POINT, Reach, near_pairs
+from tremorline.operators.proximity import POINT, Condition, Crowding, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, precedence
 from tremorline.sources.dataset import read_silver
@@ -15,35 +15,45 @@ from tremorline.sources.dataset import read_silver
 LINK = Reach(km=20, before=timedelta(hours=24), after=timedelta(hours=24))
 MIN_MAG = 2.5
 _SCOUTS = 4
+_CROWDING = Crowding(space_parts=4, time_parts=2)
 
 
-def _bridges(probes: DataFrame, targets: DataFrame, reach: Reach) -> DataFrame:
-    """The pairs of different groups that have events within reach of each other."""
-    pairs = near_pairs(
-        probes.select("group", *POINT),
-        targets.select("group", *POINT),
-        reach,
+def _bridges(probes: DataFrame, targets: DataFrame, reach: Reach, crowding: Crowding) -> DataFrame:
+    """Links from each probe's group to the groups with a higher number that have a target within its reach."""
+    group = F.col("group")
+    higher = Condition(
         ranged=["group"],
-        may_match=lambda low, high: (low("group") != F.col("group")) | (high("group") != F.col("group")),
+        possible=lambda low, high: high("group") > group,
+        certain=lambda low, high: low("group") == high("group"),
     )
-    return pairs.select(F.col("group").alias("a"), F.col("near_group").alias("b"))
+    pairs = near_pairs(probes.select(group, *POINT), targets.select(group, *POINT), reach, higher, crowding)
+    return pairs.select(group.alias("a"), F.col("near_group").alias("b"))
 
 
-def find_sequences(events: DataFrame, link: Reach = LINK) -> DataFrame:
+def _scouted_groups(events: DataFrame, link: Reach, crowding: Crowding) -> DataFrame:
+    """The events with ``group``, which only linked events share, and ``is_scout``."""
+    events = events.withColumns({"clique": link.clique(), "lot": F.xxhash64("id")})
+    cliques = events.groupBy("clique").agg(F.count("*").alias("size"), F.min("lot").alias("lowest_lot"))
+    cliques = materialize(cliques.withColumn("group", F.monotonically_increasing_id()))
+    is_scout = ((F.pmod("lot", "size") < _SCOUTS) | (F.col("lot") == F.col("lowest_lot"))).alias("is_scout")
+    grouped = materialize(events.join(cliques, "clique").select("id", "mag", *POINT, "group", is_scout))
+    scouts = grouped.where("is_scout")
+    return materialize(with_components(grouped, "group", _bridges(scouts, scouts, link, crowding)))
+
+
+def find_sequences(events: DataFrame, link: Reach = LINK, crowding: Crowding = _CROWDING) -> DataFrame:
     """Each event with the smallest id and the size of its sequence, and whether it is the main shock.
 
     The pairs inside a swarm are never listed. Events of one small cell are linked by construction, and a
-    few scouts from each cell find nearly all links between cells. The other events then look only for
-    neighbours outside the group that they already belong to, which makes the result exact.
+    few scouts from each cell find nearly all links between cells. Then all events look for neighbours in
+    larger groups than their own, which makes the result exact and costs the members of a swarm nothing.
     """
-    events = events.withColumn("clique", link.clique())
-    cliques = materialize(events.groupBy("clique").count().withColumn("group", F.monotonically_increasing_id()))
-    is_scout = (F.pmod(F.xxhash64("id"), "count") < _SCOUTS).alias("is_scout")
-    grouped = materialize(events.join(cliques, "clique").select("id", "mag", *POINT, "group", is_scout))
-
-    scouts, forward = grouped.where("is_scout"), dataclasses.replace(link, before=timedelta(0))
-    grouped = materialize(with_components(grouped, "group", _bridges(scouts, scouts, forward)))
-    grouped = with_components(grouped, "group", _bridges(grouped.where(~F.col("is_scout")), grouped, link))
+    scouted = _scouted_groups(events, link, crowding)
+    # A group that holds only scouts has already been found by the others of its kind.
+    unscouted = scouted.where(~F.col("is_scout")).groupBy("group").count().orderBy("count", "group")
+    by_size = materialize(unscouted.select("group", F.monotonically_increasing_id().alias("number")))
+    grouped = scouted.join(by_size, "group", "left").withColumn("group", F.ifnull("number", -1 - F.col("group")))
+    grouped = with_components(grouped, "group", _bridges(grouped, grouped.dropna(subset="number"), link, crowding))
 
     sequences = grouped.groupBy("group").agg(
         F.min("id").alias("sequence_id"), F.count("*").alias("sequence_size"), F.min(precedence()).alias("main")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tremorline import sql
 from tremorline.functions.instants import micros
 from tremorline.operators.graphs import tree_roots
-from tremorline.operators.proximity import POINT, Crowding, Reach, near_pairs
+from tremorline.operators.proximity import POINT, Condition, Crowding, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, located_events_sql
 from tremorline.sources.dataset import read_silver
@@ -22,16 +22,16 @@ _WIDENING = 32
 
 def _crowded_tiles(events: DataFrame, reach: Reach, crowd: int) -> DataFrame:
     """The tiles from which a look into the past meets more than a crowd: the full ones, and those after them."""
-    following = reach.box(lambda axis: F.col(axis) + (micros(reach.before) if axis == "t" else 0))
-    full = events.groupBy(reach.box().alias("own"), following.alias("following")).count().where(F.col("count") > crowd)
-    return materialize(full.select(F.explode(F.array("own", "following")).alias("box")))
+    following = reach.tile(lambda axis: F.col(axis) + (micros(reach.before) if axis == "t" else 0))
+    sizes = events.groupBy(reach.tile().alias("own"), following.alias("following")).count()
+    return materialize(sizes.where(F.col("count") > crowd).select(F.explode(F.array("own", "following")).alias("tile")))
 
 
 def _widening_looks(events: DataFrame, reach: Reach, crowd: int) -> list[tuple[Reach, DataFrame]]:
     """Ever longer looks into the past, each with the events for which the next would be crowded."""
     looks = [(reach, events)]
     while reach.before > timedelta(seconds=1) and not (crowded := _crowded_tiles(events, reach, crowd)).isEmpty():
-        events = events.join(crowded, reach.box() == F.col("box"), "left_semi")
+        events = events.join(crowded, reach.tile() == F.col("tile"), "left_semi")
         reach = dataclasses.replace(reach, before=reach.before / _WIDENING)
         looks.insert(0, (reach, events))
     return looks
@@ -47,15 +47,9 @@ def find_triggers(events: DataFrame, reach: Reach = TRIGGERING, crowding: Crowdi
     candidates = materialize(candidates.withColumn("claim", F.monotonically_increasing_id()))
     events = events.select("id", "mag", *POINT)
     found = no_rows(events.sparkSession, "id string, claim bigint")
+    may_trigger = Condition(["mag"], lambda low, high: (high("mag") >= F.col("mag")) & (low("t") < F.col("t")))
     for look, seekers in _widening_looks(events, reach, 2 * crowding.targets):
-        pairs = near_pairs(
-            seekers.join(found, "id", "left_anti"),
-            candidates,
-            look,
-            ranged=["mag"],
-            may_match=lambda low, high: (high("mag") >= F.col("mag")) & (low("t") < F.col("t")),
-            crowding=crowding,
-        )
+        pairs = near_pairs(seekers.join(found, "id", "left_anti"), candidates, look, may_trigger, crowding)
         found = found.union(materialize(pairs.groupBy("id").agg(F.max("near_claim").alias("claim"))))
     parents = found.join(candidates.select("claim", "parent_id"), "claim").drop("claim")
     return events.select("id", "t").join(parents, "id", "left")
