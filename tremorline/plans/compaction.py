@@ -8,6 +8,7 @@ from tremorline.functions.geojson import feature_line, features_in_file, parse_f
 from tremorline.functions.instants import from_epoch_millis, month_label
 from tremorline.operators.file_names import is_data_file
 from tremorline.scratch import new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_table
 from tremorline.sources.landing import FILE, file_features
 from tremorline.sources.tables import Table
@@ -25,10 +26,13 @@ class FeatureArchive:
     def rebuild(self, files: DataFrame) -> None:
         """Replace the archive by the features of the given files, and record the files that cannot be read."""
         broken = files.where(is_data_file() & features_in_file(F.col("content")).isNull())
-        self.unreadable_files.set_aside(broken.select(*FILE))
         time = from_epoch_millis(parse_feature("feature", "properties struct<time: bigint>")["properties"]["time"])
         month = month_label(time).alias("event_month")
-        self.lines.replace(file_features(files).select(feature_line(*FILE, "position"), month))
+        side_by_side(
+            files.sparkSession,
+            lambda: self.lines.replace(file_features(files).select(feature_line(*FILE, "position"), month)),
+            lambda: self.unreadable_files.set_aside(broken.select(*FILE)),
+        )
 
     def read(self, feature_type: str = "string") -> DataFrame:
         """Every archived feature with its month, its source file and its position there."""
@@ -37,8 +41,8 @@ class FeatureArchive:
 
     def inventory(self) -> DataFrame:
         """Per month, how many features, ids, source files and properties the archive holds."""
-        features = self.read("struct<id: string, properties: map<string, string>>")
-        properties = F.array_size(F.map_keys("feature.properties")).alias("properties")
+        features = self.read("struct<id: string, properties: string>")
+        properties = F.array_size(F.json_object_keys("feature.properties")).alias("properties")
         lines = features.select("event_month", *FILE, "feature.id", properties)
         return lines.groupBy("event_month").agg(
             F.count("*").alias("feature_count"),

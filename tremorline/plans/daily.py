@@ -32,7 +32,7 @@ def run_daily(
     load_yesterday(lake, feed, run_date)
     load_recent_gold(lake, gazetteer, run_date, lookback_days)
     serve_view(lake.gold)
-    lake.finished_runs.insert_new(date_spine(lake.spark, run_date, run_date).toDF("run_date"), key="run_date")
+    lake.finished_runs.append(date_spine(lake.spark, run_date, run_date).toDF("run_date"))
 
 
 def catch_up(

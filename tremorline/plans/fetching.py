@@ -9,11 +9,12 @@ from tremorline import sql
 from tremorline.functions.geojson import parse_feature
 from tremorline.operators.filters import split_at
 from tremorline.scratch import materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.settings import RUN_DATE
 from tremorline.sources.bronze import BY_RANGE, Bronze
 from tremorline.sources.dataset import read_table
 from tremorline.sources.http_feed import HttpFeed
-from tremorline.sources.responses import ANSWER_ORDER
+from tremorline.sources.responses import ANSWER_ORDER, fetch_report
 from tremorline.sources.tables import Table
 
 _WINDOW = list(BY_RANGE)
@@ -49,13 +50,15 @@ class ResumableLoad:
 
     def first_pass(self, responses: DataFrame) -> None:
         """Take only the first answer to each window."""
-        firsts = responses.groupBy(*_WINDOW).agg(F.min(F.struct(*ANSWER_ORDER))["response_id"].alias("response_id"))
-        firsts = materialize(firsts.select("response_id"))
-        self._work_through(responses.join(firsts, "response_id", "left_semi"), "first_pass")
+        untried = responses.join(self.states.read(), _WINDOW, "left_anti").groupBy(*_WINDOW)
+        first = F.min(F.struct(*ANSWER_ORDER))["response_id"].alias("response_id")
+        self._work_through(untried.agg(first, F.lit(0).alias("attempts")), responses, "first_pass")
 
     def resume(self, responses: DataFrame) -> None:
         """For each window that has not landed, take further answers until one is good."""
-        self._work_through(responses, "resumed")
+        further = (F.col("state") == "missing") & (F.struct(*ANSWER_ORDER) > F.col("last_answer"))
+        wanted = responses.join(self.states.read(), _WINDOW, "left").where(F.col("state").isNull() | further)
+        self._work_through(wanted, responses, "resumed")
 
     def missing(self) -> DataFrame:
         """The windows that no answer has landed yet."""
@@ -65,12 +68,11 @@ class ResumableLoad:
         """Every window with its state, the answers used, and the response and features that bronze holds."""
         return self.states.read().drop("last_answer").join(_landed_counts(self.bronze), _WINDOW, "left")
 
-    def _work_through(self, responses: DataFrame, landed_state: str) -> None:
+    def _work_through(self, wanted: DataFrame, responses: DataFrame, landed_state: str) -> None:
+        """Use each window's ``wanted`` answers up to the first good one, adding to its earlier ``attempts``."""
         known, answer = self.states.read(), F.struct(*ANSWER_ORDER)
-        still_wanted = F.col("state").isNull() | ((F.col("state") == "missing") & (answer > F.col("last_answer")))
-        wanted = responses.join(known, _WINDOW, "left").where(still_wanted)
         wanted = materialize(wanted.select("response_id", "attempts"))
-        report = self.bronze.inspect(responses.join(wanted, "response_id"))
+        report = materialize(fetch_report(responses.join(wanted, "response_id")))
 
         first_good = report.where(F.col("outcome") == "ok").groupBy(*_WINDOW).agg(F.min(answer).alias("good"))
         used = report.join(first_good, _WINDOW, "left").where(F.col("good").isNull() | (answer <= F.col("good")))
@@ -81,7 +83,12 @@ class ResumableLoad:
                 F.max(answer).alias("last_answer"),
             )
         )
-        self.bronze.land_answers(tried.where(F.col("state") != "missing").select(*_WINDOW, "last_answer.*"), responses)
+        chosen = tried.where(F.col("state") != "missing").select(*_WINDOW, "last_answer.*")
+        side_by_side(
+            responses.sparkSession,
+            lambda: self.bronze.land_answers(chosen, responses),
+            lambda: self.bronze.record_failures(report),
+        )
         self.states.replace(known.join(tried, _WINDOW, "left_anti").unionByName(tried))
 
 

@@ -15,6 +15,7 @@ from tremorline.operators.filters import split_at
 from tremorline.reports.dashboard import BUBBLE
 from tremorline.schemas import GOLD, GOLD_COLUMNS
 from tremorline.scratch import materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_gold
 from tremorline.sources.tables import BatchTable, Table
 
@@ -49,8 +50,11 @@ class ImportedModel:
         """Replace all three tables."""
         serve_snapshot(gold, self.snapshot)
         copied = self.snapshot.read()
-        self.event_calendar.replace(calendar_for(copied, "time"))
-        self.update_calendar.replace(calendar_for(copied, "updated"))
+        side_by_side(
+            gold.sparkSession,
+            lambda: self.event_calendar.replace(calendar_for(copied, "time")),
+            lambda: self.update_calendar.replace(calendar_for(copied, "updated")),
+        )
 
     def read(self) -> DataFrame:
         """Every row of the snapshot, described by both calendars."""

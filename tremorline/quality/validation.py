@@ -8,6 +8,7 @@ from tremorline.functions.severity import MAGNITUDE_RANGE
 from tremorline.operators.flatten import split_coordinates
 from tremorline.schemas import FEED_FEATURES
 from tremorline.scratch import new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_table
 from tremorline.sources.tables import Table
 
@@ -38,8 +39,11 @@ class FeatureGate:
     def check(self, features: DataFrame) -> None:
         """Replace both tables by the outcome for these features."""
         checked, sound = features.withColumn("problems", feature_problems()), F.col("problems") == ""
-        self.accepted.replace(checked.where(sound).drop("problems"))
-        self.quarantine.replace(checked.where(~sound))
+        side_by_side(
+            features.sparkSession,
+            lambda: self.accepted.replace(checked.where(sound).drop("problems")),
+            lambda: self.quarantine.replace(checked.where(~sound)),
+        )
         offered, sorted_out = features.count(), self.accepted.read().count() + self.quarantine.read().count()
         if sorted_out != offered:
             raise RuntimeError(f"{offered} features were checked, but {sorted_out} were written.")

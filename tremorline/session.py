@@ -1,7 +1,10 @@
-"""A Spark session for running the jobs on their own."""
+"""A Spark session for running the jobs on their own, and sharing one between independent steps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -21,3 +24,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("tremorline").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that do not depend on each other at once, so that a small one does not leave the cluster idle.
+
+    All of them have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -12,7 +12,8 @@ from tremorline.operators.dedupe import keep_greatest
 from tremorline.operators.windows import WINDOW
 from tremorline.schemas import FEATURE, RESPONSE_HEAD
 from tremorline.scratch import materialize
-from tremorline.sources.folders import glob, no_rows
+from tremorline.session import side_by_side
+from tremorline.sources.folders import any_match, no_rows
 from tremorline.sources.responses import ANSWER_ORDER, explode_features, fetch_report
 from tremorline.sources.tables import Table
 
@@ -57,7 +58,7 @@ class Bronze:
         if window_start is not None:
             name = f"window_month={window_start:%Y-%m}" if self._monthly else f"window_start={window_start}"
             folder, windows = f"{folder}/{name}", windows.where(F.col("window_start") == window_start)
-        if not glob(self._spark, folder):
+        if not any_match(self._spark, folder):
             return no_rows(self._spark, schema).drop("landing")
         features = self._spark.read.schema(schema).options(basePath=self._files, **STRICT_JSON).json(folder)
         return features.join(windows, [*self._key, "landing"], "left_semi").drop("landing", "window_month")
@@ -68,17 +69,16 @@ class Bronze:
 
     def land_responses(self, responses: DataFrame) -> DataFrame:
         """Land the last good answer for each window, and return the fetch report of all answers."""
-        report = self.inspect(responses)
-        self.land_answers(self._latest(report.where(F.col("outcome") == "ok")), responses)
-        return report
-
-    def inspect(self, responses: DataFrame) -> DataFrame:
-        """The fetch report of the answers. Those that are not good are also recorded in ``failures``."""
         report = materialize(fetch_report(responses))
-        failed = report.where(F.col("outcome") != "ok").select(*BY_RANGE, *ANSWER_ORDER, "status", "outcome")
-        self.failures.set_aside(failed)
+        chosen = self._latest(report.where(F.col("outcome") == "ok"))
+        side_by_side(self._spark, lambda: self.land_answers(chosen, responses), lambda: self.record_failures(report))
         return report
 
+    def record_failures(self, report: DataFrame) -> None:
+        """Enter the answers of a fetch report that are not good in ``failures``."""
+        failed = report.where(F.col("outcome") != "ok")
+        self.failures.set_aside(failed.select(*BY_RANGE, *ANSWER_ORDER, "status", "outcome"))
+
     def land_answers(self, chosen: DataFrame, responses: DataFrame) -> None:
         """Land one chosen row of the fetch report per window, unless that or a later answer has landed."""
         answer = F.struct(*ANSWER_ORDER)

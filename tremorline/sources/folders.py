@@ -18,6 +18,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a pattern."""
+    system, path = locate(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     system, path = locate(spark, pattern)
@@ -39,4 +45,4 @@ def write_numbered(writer: DataFrameWriter, root: str, number: int, kind: str) -
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What an absent folder holds."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.instants import month_label
 from tremorline.operators.sizing import fits
 from tremorline.scratch import materialize
-from tremorline.sources.folders import finished_writes, glob, no_rows, write_numbered
+from tremorline.sources.folders import any_match, finished_writes, no_rows, write_numbered
 
 Reduction = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written or inherits rows."""
-        return self.inherited is not None or bool(glob(self.spark, self.folder))
+        return self.inherited is not None or any_match(self.spark, self.folder)
 
     def widened(self, columns: str) -> "Table":
         """The same table with further columns, which are null in rows that were written without them."""
@@ -52,7 +52,7 @@ class Table:
         """The current rows without the inherited ones."""
         schema = f"{self.schema}, event_month string" if self.by_month else self.schema
         folder = self.folder
-        if not glob(self.spark, folder):
+        if not any_match(self.spark, f"{folder}/event_month=*" if self.by_month else folder):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).format(self.file_format).load(folder)
 
@@ -90,7 +90,8 @@ class Table:
     def set_aside(self, rows: DataFrame) -> None:
         """Record rows that a job could not use, and warn of them. Copies recorded earlier are not added again."""
         if not rows.isEmpty():
-            self.append(rows.exceptAll(self.read().select(*rows.columns)) if self.exists() else rows)
+            unrecorded = rows.exceptAll(self.read().select(*rows.columns)) if self.exists() else rows
+            self.append(unrecorded.hint("rebalance"))
             _log.warning("Unusable input was set aside in %s", self.root)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:

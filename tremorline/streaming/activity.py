@@ -9,8 +9,8 @@ from tremorline import sql
 from tremorline.functions.geometry import grid_cell, on_globe
 from tremorline.functions.instants import epoch_micros, floor_div, from_epoch_millis, micros
 from tremorline.functions.severity import combined_figures
-from tremorline.operators.sizing import broadcast_if_small
-from tremorline.scratch import cached, new_folder
+from tremorline.scratch import materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.tables import BatchTable
 from tremorline.streaming.jobs import StreamJob, replay_deliveries
 
@@ -77,8 +77,11 @@ class SlidingActivity(StreamJob):
         holding = F.explode(F.sequence(F.col("slot") - (_OVERLAP - 1), "slot")).alias("first_slot")
         peaks = batch.groupBy("net", "slot").agg(F.max("mag").alias("max_mag")).select("net", holding, "max_mag")
         changes = _newcomers(batch, earlier).unionByName(peaks, allowMissingColumns=True)
-        self._windows.update(batch_id, self._windows.merge(changes))
-        self._sightings.update(batch_id, batch.drop("mag"))
+        side_by_side(
+            self.spark,
+            lambda: self._windows.update(batch_id, self._windows.merge(changes)),
+            lambda: self._sightings.update(batch_id, batch.drop("mag")),
+        )
 
     def read(self) -> DataFrame:
         start = from_epoch_millis(F.col("first_slot") * (WINDOW_STEP // timedelta(milliseconds=1)))
@@ -135,10 +138,10 @@ class SwarmDetector(StreamJob):
         spans = self._bursts.changes(before=batch_id).unionByName(arrivals, allowMissingColumns=True)
         bursts = _unite(spans, F.max("max_mag").alias("max_mag"), F.count("slot").alias("new_slots"))
         slots = F.sequence(_slot("first_time", BURST_PAUSE), _slot("last_time", BURST_PAUSE))
-        with cached(bursts.where(F.col("new_slots") > 0).withColumn("slot", F.explode(slots))) as touched:
-            members = self._sightings.changes().join(broadcast_if_small(touched), [*_CELL, "slot"])
-            recounted = members.groupBy(*_CELL, "first_time", "last_time", "max_mag")
-            self._bursts.update(batch_id, recounted.agg(F.count_distinct("id").alias("event_count")))
+        touched = materialize(bursts.where(F.col("new_slots") > 0).withColumn("slot", F.explode(slots)))
+        members = self._sightings.changes().join(touched, [*_CELL, "slot"])
+        recounted = members.groupBy(*_CELL, "first_time", "last_time", "max_mag")
+        self._bursts.update(batch_id, recounted.agg(F.count_distinct("id").alias("event_count")))
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("event_count") >= SWARM_EVENTS)

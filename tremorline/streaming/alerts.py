@@ -11,6 +11,7 @@ from tremorline.functions.severity import HIGH_SIGNIFICANCE
 from tremorline.operators.dedupe import keep_first
 from tremorline.operators.geocode import Gazetteer
 from tremorline.scratch import cached, materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_gazetteer
 from tremorline.sources.tables import BatchTable, Table
 from tremorline.streaming.jobs import StreamJob, replay_deliveries
@@ -73,18 +74,11 @@ class ReviewWatch(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def having(status: str) -> DataFrame:
-            return batch.where(F.col("id").isNotNull() & (F.col("status") == status)).select("id", "delivered_at")
-
-        self._reviews.update(batch_id, having("reviewed"))
-        known = self._waits.changes_to(having("reviewed").select("id"), before=batch_id).select("id", "automatic_at")
-        starts = known.union(having("automatic")).groupBy("id").agg(F.min("automatic_at").alias("automatic_at"))
-        starts = materialize(starts)
-        reviews = self._reviews.changes().withColumnRenamed("delivered_at", "reviewed_at")
-        in_time = F.col("reviewed_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
-        matches = reviews.join(starts, "id").where(in_time)
-        self._waits.update(batch_id, starts.unionByName(matches, allowMissingColumns=True))
-        self._clock.update(batch_id, self._clock.merge(batch))
+        side_by_side(
+            self.spark,
+            lambda: self._match(batch.dropna(subset="id"), batch_id),
+            lambda: self._clock.update(batch_id, self._clock.merge(batch)),
+        )
 
     def read(self) -> DataFrame:
         """Each event's ``state``: reviewed, waiting, or overdue by the time of the latest delivery."""
@@ -92,6 +86,18 @@ class ReviewWatch(StreamJob):
         state = F.when(F.col("reviewed_at").isNotNull(), "reviewed").when(overdue, "overdue").otherwise("waiting")
         return self._waits.read().withColumn("state", state)
 
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the wait of every event that the batch has news of, with any review that ends it in time."""
+        automatic = batch.where(F.col("status") == "automatic").select("id", "delivered_at")
+        reviewed = batch.where(F.col("status") == "reviewed").select("id", "delivered_at")
+        self._reviews.update(batch_id, reviewed)
+        known = self._waits.changes_to(reviewed.select("id"), before=batch_id).select("id", "automatic_at")
+        starts = materialize(known.union(automatic).groupBy("id").agg(F.min("automatic_at").alias("automatic_at")))
+        reviews = self._reviews.changes().withColumnRenamed("delivered_at", "reviewed_at")
+        in_time = F.col("reviewed_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
+        matches = reviews.join(starts, "id").where(in_time)
+        self._waits.update(batch_id, starts.unionByName(matches, allowMissingColumns=True))
+
 
 def stream_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts raised while streaming the whole feed."""

@@ -11,7 +11,8 @@ from tremorline.operators.geocode import Gazetteer
 from tremorline.plans.gold import add_to_gold
 from tremorline.plans.lake import Lake
 from tremorline.schemas import GOLD_COLUMNS, SILVER_COLUMNS
-from tremorline.scratch import cached, new_folder
+from tremorline.scratch import cached, materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_gazetteer, read_table
 from tremorline.sources.landing import FILE, LandingArea, parse_files
 from tremorline.streaming.jobs import StreamJob
@@ -28,14 +29,16 @@ class FileIngest(StreamJob):
         self._gazetteer = gazetteer
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lake, order = self._lake, ["landed_at", *FILE, *map(F.desc, REVISION_ORDER)]
+        lake, today = self._lake, datetime.now(UTC).date()
+        order = ["landed_at", *FILE, *map(F.desc, REVISION_ORDER)]
         with cached(parse_files(batch)) as rows:
-            lake.unreadable_files.set_aside(rows.where(~F.col("readable")).select(*FILE))
-            lake.set_null_ids_aside(rows.where("readable"), "silver")
-            events = keep_first(rows.dropna(subset="id"), ["id"], order).select(*SILVER_COLUMNS)
-            with cached(events):
-                lake.silver.insert_new(events)
-                add_to_gold(lake, lake.gold.unseen(events), self._gazetteer, datetime.now(UTC).date())
+            events = materialize(keep_first(rows.dropna(subset="id"), ["id"], order).select(*SILVER_COLUMNS))
+            side_by_side(
+                self.spark,
+                lambda: lake.silver.insert_new(events),
+                lambda: add_to_gold(lake, lake.gold.unseen(events), self._gazetteer, today),
+                lambda: lake.set_file_faults_aside(rows),
+            )
 
     def read(self) -> DataFrame:
         return self._lake.gold.read().select(*GOLD_COLUMNS)

@@ -8,7 +8,8 @@ from tremorline.operators.dedupe import dedupe_events
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.refine import to_gold
 from tremorline.reports.dashboard import BUBBLE
-from tremorline.scratch import cached, new_folder
+from tremorline.scratch import materialize, new_folder
+from tremorline.session import side_by_side
 from tremorline.settings import WITHDRAWN
 from tremorline.sources.dataset import read_gazetteer
 from tremorline.sources.tables import BatchTable
@@ -68,13 +69,17 @@ class LiveMap(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._placements.merge(self._placements.changes_to(batch.select("id"), before=batch_id))
-        arrived = dedupe_events(batch, _PLACEMENT_ORDER).join(earlier.select("id", F.struct("*").alias("old")), "id", "left")
+        earlier = earlier.select("id", F.struct("*").alias("old"))
+        arrived = dedupe_events(batch, _PLACEMENT_ORDER).join(earlier, "id", "left")
         supersedes = F.struct(*_PLACEMENT_ORDER) > F.struct(*(f"old.{name}" for name in _PLACEMENT_ORDER))
-        with cached(to_gold(arrived.where(F.col("old").isNull() | supersedes), self._gazetteer)) as revised:
-            leaving, entering = revised.dropna(subset="old").select("old.*"), revised.drop("old")
-            moves = leaving.withColumn("events", F.lit(-1)).unionByName(entering.withColumn("events", F.lit(1)))
-            self._summary.update(batch_id, _net_counts(moves.where(~F.col("status").eqNullSafe(WITHDRAWN))))
-            self._placements.update(batch_id, entering)
+        revised = materialize(to_gold(arrived.where(F.col("old").isNull() | supersedes), self._gazetteer))
+        leaving, entering = revised.dropna(subset="old").select("old.*"), revised.drop("old")
+        moves = leaving.withColumn("events", F.lit(-1)).unionByName(entering.withColumn("events", F.lit(1)))
+        side_by_side(
+            self.spark,
+            lambda: self._summary.update(batch_id, _net_counts(moves.where(~F.col("status").eqNullSafe(WITHDRAWN)))),
+            lambda: self._placements.update(batch_id, entering),
+        )
 
     def read(self) -> DataFrame:
         bubbles = self._summary.read().groupBy(*BUBBLE)
