@@ -126,13 +126,15 @@ class _Draws(Random):
         feature = self.feature()
         feature["id"] = self.choice([feature["id"], f"new{self.randrange(30)}"])
         if feature["properties"]:
-            feature["properties"][self.choice(["mag", "sig", "time", "updated", *["Mag"] * 6])] = self.choice(["n/a", "7"])
+            mistyped = self.choice(["n/a", "7"])
+            feature["properties"][self.choice(["mag", "sig", "time", "updated", *["Mag"] * 6])] = mistyped
             feature["properties"]["extra"] = self.choice([None, True, 1, 2.5e-7, [1, "a"], {"deep": {"er": None}}])
             del feature["properties"][self.choice(list(feature["properties"]))]
         return {key: value for key, value in feature.items() if self.random() > 0.03}
 
     def damaged(self, text: str) -> str:
-        faults = ["", text[:-1], text[: len(text) // 2], f"{text} x", f"{text},{text}", "null", "{}", '{"features": {}}']
+        faults = ["", text[:-1], text[: len(text) // 2], f"{text} x", f"{text},{text}"]
+        faults += ["null", "{}", '{"features": {}}']
         return self.choice(faults) if self.random() < 0.25 else text
 
     def stored_event(self) -> dict:
@@ -207,6 +209,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "place_edits": [draw.place_edit(number) for number in range(60)],
         "report_filters": [draw.report_filter(number) for number in range(60)],
         "drill_requests": [
-            {"request_id": number, "times": draw.mostly(draw.some(lambda: draw.choice(times), 6))} for number in range(40)
+            {"request_id": number, "times": draw.mostly(draw.some(lambda: draw.choice(times), 6))}
+            for number in range(40)
         ],
     }

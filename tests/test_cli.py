@@ -12,7 +12,8 @@ from tremorline.plans.lake import Lake
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> str:
-    features = [feature(f"day {day}", datetime(2024, 1, day, 12), mag=float(day), sig=100 * day) for day in (1, 3, 5, 6)]
+    days = (1, 3, 5, 6)
+    features = [feature(f"day {day}", datetime(2024, 1, day, 12), mag=float(day), sig=100 * day) for day in days]
     places = [{"place_id": 1, "latitude": 0.0, "longitude": 0.0, "cc": "AA"}]
     stored = [{"id": "stored", "time": datetime(2024, 1, 4), "sig": 1}]
     return write_dataset(tmp_path_factory.mktemp("cli"), feed_features=features, places=places, stored_events=stored)

@@ -51,8 +51,9 @@ def test_great_circle_distance_crosses_the_date_line(spark):
 
 def test_only_a_whole_well_formed_array_gives_features(spark):
     broken = [None, "", "null", "{}", '""', '[{"a": 1}', '[{"a": 1},]', "[{'a': 1}]", '[{"a": NaN}]', "[] x", "[],[]"]
-    assert evaluate(spark, geojson.features_in_file(F.col("value")), "string", broken) == [None] * len(broken)
-    assert evaluate(spark, geojson.features_in_file(F.col("value")), "string", [" []\n", "[{}, {}]"]) == [[], ["{}", "{}"]]
+    features = geojson.features_in_file(F.col("value"))
+    assert evaluate(spark, features, "string", broken) == [None] * len(broken)
+    assert evaluate(spark, features, "string", [" []\n", "[{}, {}]"]) == [[], ["{}", "{}"]]
 
 
 def test_only_a_whole_object_with_a_features_array_gives_features(spark):

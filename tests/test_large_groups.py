@@ -41,6 +41,13 @@ def test_running_figures_over_slices_equal_a_plain_window(spark):
     assert tuples(found, "id", "total", "least") == tuples(rows.select("id", total, least))
 
 
+@pytest.mark.parametrize(("key_count", "most_others"), [(100, 0), (400, 300), (1601, 20_000)])
+def test_sifting_keeps_every_match_and_few_other_rows(spark, key_count, most_others):
+    kept = {number for (number,) in tuples(sizing.sift(spark.range(20_000), spark.range(key_count), max_words=100))}
+    assert kept >= set(range(key_count))
+    assert len(kept) <= key_count + most_others
+
+
 def test_the_history_of_a_hot_id_is_spread_over_tasks(spark, awkward):
     deliveries = read_deliveries(spark, awkward, "properties.status")
     assert tuples(sizing.hot_keys(deliveries, "id", 100)) == [("hot",)]

@@ -86,7 +86,8 @@ def test_forecast_is_set_against_what_happened(spark, data_dir):
 
 def test_forecast_does_not_see_the_months_that_it_forecasts(spark, sample):
     events = read_silver(spark, sample)
-    informed, blind = (rates.forecast_rates(rows, date(2024, 1, 1)) for rows in (events, events.where("year(time) < 2024")))
+    informed = rates.forecast_rates(events, date(2024, 1, 1))
+    blind = rates.forecast_rates(events.where("year(time) < 2024"), date(2024, 1, 1))
     assert tuples(informed.drop("actual_count")) == tuples(blind.drop("actual_count"))
 
 
@@ -120,7 +121,10 @@ def test_suspects_are_unusual_for_their_own_network(spark):
     rows += [solution("too strong", "local", 6, 5), solution("too shallow", "world", 6, 5), {"id": "bare"}]
     deliveries = frame(spark, f"{SILVER}, net string, nst bigint, rms double, gap double", rows)
     ranked = suspects.rank_suspects(deliveries, per_network=1).where("score > 0")
-    assert tuples(ranked, "net", "id", "reason") == [("local", "too strong", "magnitude"), ("world", "too shallow", "depth")]
+    assert tuples(ranked, "net", "id", "reason") == [
+        ("local", "too strong", "magnitude"),
+        ("world", "too shallow", "depth"),
+    ]
 
 
 def test_suspects_are_ranked_within_each_network(spark, data_dir):

@@ -81,7 +81,8 @@ def plan_windows(spark, counts: list[int], caps: list[int]) -> list[tuple]:
     """The windows as (cap, first day, day after the last, count, over_cap), days being counted from 0."""
     start = NEW_YEAR.date()
     rows = [{"day": start + index * DAY, "feature_count": count} for index, count in enumerate(counts) if count]
-    cut = windows.cut_windows(frame(spark, "day date, feature_count long", rows), start, start + len(counts) * DAY, caps)
+    daily_counts = frame(spark, "day date, feature_count bigint", rows)
+    cut = windows.cut_windows(daily_counts, start, start + len(counts) * DAY, caps)
     return [(cap, (first - start).days, (end - start).days, *rest) for cap, first, end, *rest in tuples(cut)]
 
 

@@ -78,13 +78,13 @@ def test_the_page_filters_in_the_scan_and_reads_no_long_texts(spark, sample, pla
 def test_the_daily_gold_job_reads_only_recent_months(spark, sample, tmp_path, plan_of):
     silver = Lake(spark, str(tmp_path)).silver
     silver.append(read_silver(spark, sample))
-    [partition_filters] = [
-        line for line in plan_of(recent_events(silver.read(), date(2024, 7, 1))).splitlines() if "PartitionFilters" in line
-    ]
-    assert ">= 2024-06" in partition_filters
+    plan = plan_of(recent_events(silver.read(), date(2024, 7, 1)))
+    assert any("PartitionFilters" in line and ">= 2024-06" in line for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("query", [places.nearest_place, places.country_code_lookup, response_features, landed_file_audit])
+@pytest.mark.parametrize(
+    "query", [places.nearest_place, places.country_code_lookup, response_features, landed_file_audit]
+)
 def test_work_on_single_rows_needs_no_shuffle_and_no_row_wise_python(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan

@@ -44,7 +44,8 @@ def swarm(spark, tmp_path_factory) -> str:
 
 
 def test_declustered_catalogue(spark, data_dir):
-    assert tuples(declustering.declustered_catalogue(spark, data_dir)) == brute_force.declustered(events_of(data_dir, 3))
+    expected = brute_force.declustered(events_of(data_dir, 3))
+    assert tuples(declustering.declustered_catalogue(spark, data_dir)) == expected
 
 
 def test_event_sequences(spark, data_dir):

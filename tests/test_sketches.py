@@ -27,7 +27,8 @@ def test_distinct_events_are_close_to_the_exact_counts(spark, data_dir):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     exact = run_sql(
         f"""SELECT country_code, measure, list_sort(list(value))
-            FROM (UNPIVOT {sql.STORED_GOLD} ON mag, elevation, sig::DOUBLE INTO NAME measure VALUE value) GROUP BY ALL""",
+            FROM (UNPIVOT {sql.STORED_GOLD} ON mag, elevation, sig::DOUBLE INTO NAME measure VALUE value)
+            GROUP BY ALL""",
         data_dir,
     )
     ordered = {(country, measure): values for country, measure, values in zip(*exact.to_pydict().values())}

@@ -1,7 +1,7 @@
 """A streaming job ends with the same tables however its input is cut, and whenever it is stopped."""
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +12,7 @@ from tremorline.operators.filters import split_at
 from tremorline.plans.lake import Lake
 from tremorline.sources.dataset import read_gazetteer, read_table
 from tremorline.sources.landing import LandingArea
-from tremorline.streaming import activity, alerts, ingest, live_tables
+from tremorline.streaming import activity, alerts, health, ingest, live_tables
 from tremorline.streaming.jobs import StreamJob, delivery_stream
 
 
@@ -55,13 +55,22 @@ def test_shuffled_deliveries_and_a_crash_do_not_change_the_result(spark, awkward
     assert_same_table(deliver(job, batches, str(tmp_path / "inbox")).toArrow(), run_sql(statement, awkward))
 
 
+def in_order(spark, data_dir: str) -> list[DataFrame]:
+    cuts = [datetime(2021, 7, 1, 4), datetime(2024, 6, 24, 4)]
+    return split_at(read_table(spark, data_dir, "feed_features"), "delivered_at", cuts)
+
+
 def test_a_crash_neither_loses_nor_repeats_an_alert(spark, awkward, tmp_path):
     job = alerts.HighAlerts(spark, str(tmp_path / "job"), read_gazetteer(spark, awkward))
-    batches = split_at(read_table(spark, awkward, "feed_features"), "delivered_at", [date(2021, 1, 1), date(2024, 6, 24)])
-    raised = deliver(job, batches, str(tmp_path / "inbox"))
+    raised = deliver(job, in_order(spark, awkward), str(tmp_path / "inbox"))
     assert_same_table(raised.toArrow(), run_sql(alerts.STREAM_HIGH_ALERTS_SQL, awkward))
 
 
+def test_the_counts_of_an_open_day_outlast_a_crash(spark, awkward, tmp_path):
+    days = deliver(health.FeedHealth(spark, str(tmp_path / "job")), in_order(spark, awkward), str(tmp_path / "inbox"))
+    assert_same_table(days.toArrow(), run_sql(health.STREAM_FEED_HEALTH_SQL, awkward))
+
+
 def test_landed_files_reach_gold_once_per_id_across_restarts(spark, gazetteer, tmp_path):
     root = tmp_path / "landing"
     lake, landing = Lake(spark, str(tmp_path / "lake")), LandingArea(spark, str(root))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from tremorline.operators.sizing import BROADCAST_ROWS
+from tremorline.operators.sizing import FILTER_WORDS
 from tremorline.scratch import discarding_steps, materialize
 from tremorline.sources.tables import BatchTable, Table
 
@@ -32,10 +32,9 @@ def test_the_first_insert_creates_the_table_and_later_ones_never_change_a_row(sp
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_batch_too_large_to_broadcast_is_merged_alike(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint", inherited=spark.range(-5, 5).union(spark.range(3)))
-    unseen = table.unseen(spark.range(BROADCAST_ROWS + 1))
-    assert tuples(unseen.agg(F.min("id"), F.count("*"))) == [(5, BROADCAST_ROWS - 4)]
+def test_a_table_large_enough_to_be_sifted_is_merged_alike(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint", inherited=spark.range(-FILTER_WORDS, 5).union(spark.range(3)))
+    assert tuples(table.unseen(spark.range(8))) == [(5,), (6,), (7,)]
 
 
 def test_a_replacement_counts_only_once_it_is_whole(spark, tmp_path):
@@ -63,7 +62,8 @@ def test_a_table_by_month_has_a_folder_for_each_and_one_for_unknown_times(spark,
 
 @pytest.mark.parametrize("max_parts", [2, 32])
 def test_each_batch_counts_once_however_often_it_is_tried(spark, tmp_path, max_parts):
-    table = BatchTable(spark, str(tmp_path), ROWS, lambda some: some.groupBy("id").agg(F.sum("value").alias("value")), max_parts)
+    total = F.sum("value").alias("value")
+    table = BatchTable(spark, str(tmp_path), ROWS, lambda changes: changes.groupBy("id").agg(total), max_parts)
     for batch_id in range(4):
         for _ in range(2):
             table.update(batch_id, rows(spark, ("a", 10**batch_id)))

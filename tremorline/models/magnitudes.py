@@ -18,6 +18,7 @@ def fit_scale_conversions(deliveries: DataFrame, min_events: int = 3) -> DataFra
     scaled = deliveries.withColumn("scale", F.lower(F.trim("magType")))
     measured = scaled.where(F.col("id").isNotNull() & (F.col("scale") != "") & plausible_magnitude())
     readings = keep_greatest(measured, ["id", "scale"], ["updated", "mag"]).drop("updated")
+    # However often an event was delivered, it is left with one reading for each of its few scales.
     pairs = readings.toDF("id", "from_scale", "given").join(readings.toDF("id", "to_scale", "sought"), "id")
     fits = (
         pairs.where(F.col("from_scale") != F.col("to_scale"))

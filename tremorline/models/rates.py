@@ -27,8 +27,8 @@ def _steady_rate(monthly_counts: Column) -> Column:
 def forecast_rates(events: DataFrame, first_month: date, training_months: int = 30, horizon: int = 6) -> DataFrame:
     """Per 10-degree cell and month from ``first_month`` on: the forecast, the plain mean, and what happened."""
     offset = (F.year("time") - first_month.year) * 12 + F.month("time") - first_month.month
-    covered = events.where(on_globe()).withColumn("offset", offset)
-    counts = covered.where(F.col("offset").between(-training_months, horizon - 1)).groupBy(*grid_cell(10), "offset").count()
+    covered = events.where(on_globe() & offset.between(-training_months, horizon - 1))
+    counts = covered.groupBy(*grid_cell(10), offset.alias("offset")).count()
     cells = counts.groupBy("cell_lat", "cell_lon").agg(
         F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts")
     )

@@ -108,7 +108,8 @@ def _fit(events: DataFrame, minutes: DataFrame, max_passes: int, tolerance: floa
     shares = np.ones_like(opportunities)
     shares[HALF_DEGREE_CELLS:] = 0.1 * total / np.prod(_KERNEL_SHAPE)
     for _ in range(max_passes):
-        parts = minutes.drop("minute").mapInArrow(partial(_share_out, model_for(shares)), "parameter long, share double")
+        share_out = partial(_share_out, model_for(shares))
+        parts = minutes.drop("minute").mapInArrow(share_out, "parameter bigint, share double")
         parameters, sums = parts.groupBy("parameter").sum("share").toArrow().columns
         previous, shares = shares, np.bincount(parameters.to_numpy(), sums.to_numpy(), minlength=len(shares))
         if np.abs(shares - previous).sum() <= tolerance * total:

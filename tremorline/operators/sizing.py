@@ -1,5 +1,7 @@
 """Size checks that decide which way rows take. They never change a result."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,34 @@ from tremorline.scratch import materialize
 
 # Rows of a few keys or numbers each: some tens of megabytes at most.
 BROADCAST_ROWS = 500_000
+# A Bloom filter of this many 64-bit words is some 80 MB to broadcast, and is of use for up to 16 keys per word.
+FILTER_WORDS = 2_000_000
 # A key's size is estimated to within a tenth from this many of its rows.
 _TELLING_ROWS = 100
 
 
-def fits(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether there are at most ``max_rows`` rows."""
-    return rows.count() <= max_rows
-
-
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow join side for broadcast if it is small, and leave it to a shuffle join otherwise."""
-    return F.broadcast(rows) if fits(rows, max_rows) else rows
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def sift(rows: DataFrame, keys: DataFrame, max_words: int = FILTER_WORDS) -> DataFrame:
+    """All rows that equal a row of ``keys`` in its columns, and some of the others.
+
+    A batch's keys are carried to a much larger table as a Bloom filter, so that the table is scanned but little
+    of it is shuffled. A small table, or one that the filter could not thin out, is returned whole.
+    """
+    if (row_count := rows.count()) <= max_words or (key_count := keys.count()) > min(row_count / 4, 16 * max_words):
+        return rows
+    # Only words with a bit set are sent, so few keys can each have one of their own.
+    words = 1 << 40 if key_count <= max_words else max_words
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame:

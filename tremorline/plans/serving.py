@@ -1,5 +1,6 @@
 """Serving gold to the report: as a live view, as a snapshot, as a model with calendars, and as daily figures."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -94,21 +95,22 @@ def serve_view_and_snapshot(spark: SparkSession, data_dir: str, first_load_until
     """What the view and the snapshot show after a first load, after an append and after a reload."""
     root = new_folder(spark, "serving")
     gold, snapshot = Table(spark, f"{root}/gold", GOLD), Table(spark, f"{root}/snapshot", GOLD)
+    view_name, snapshot_name = (f"{name}_{uuid.uuid4().hex}" for name in (GOLD_VIEW, SNAPSHOT_VIEW))
     stages = []
 
     def record(stage: str) -> None:
-        live = spark.table(GOLD_VIEW).withColumn("source", F.lit("view"))
-        shown = live.unionByName(spark.table(SNAPSHOT_VIEW).withColumn("source", F.lit("snapshot")))
+        live = spark.table(view_name).withColumn("source", F.lit("view"))
+        shown = live.unionByName(spark.table(snapshot_name).withColumn("source", F.lit("snapshot")))
         stages.append(materialize(shown.groupBy(F.lit(stage).alias("stage"), "source", *BUBBLE).agg(*event_figures())))
 
     first_load, the_rest = split_at(read_gold(spark, data_dir), "time", [first_load_until])
     gold.append(first_load)
-    serve_view(gold)
-    serve_snapshot(gold.read(), snapshot)
+    serve_view(gold, view_name)
+    serve_snapshot(gold.read(), snapshot, snapshot_name)
     record("loaded")
     gold.append(the_rest)
     record("appended")
-    serve_snapshot(gold.read(), snapshot)
+    serve_snapshot(gold.read(), snapshot, snapshot_name)
     record("reloaded")
     return reduce(DataFrame.unionByName, stages)
 

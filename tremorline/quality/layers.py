@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.functions.instants import day_of, epoch_micros, floor_div, month_label
+from tremorline.functions.instants import day_of, epoch_micros, floor_div, from_epoch_millis, month_label
 from tremorline.operators.dedupe import keep_first
 from tremorline.operators.flatten import flatten_raw_features
 from tremorline.operators.ordering import Ordering, sum_after, sum_before
@@ -15,6 +15,8 @@ from tremorline.settings import LOOKBACK_DAYS
 from tremorline.sources.dataset import read_deliveries, read_silver, read_table
 from tremorline.sources.landing import file_features
 
+_HOUR_MS = 3_600_000
+
 
 def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Count ids by the month of their earliest time and by the layers they occur in, as ``in_<layer>``."""
@@ -25,15 +27,47 @@ def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
     return per_id.groupBy(*per_id.columns[1:]).agg(F.count("*").alias("id_count"))
 
 
-def missed_by_lookback(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The events that are too old for the gold run of the day after they first arrive, and by how much."""
+def _lookback_needed(deliveries: DataFrame) -> DataFrame:
+    """Per event, the gold run after its first arrival, and the lookback with which that run would take it."""
     named = deliveries.dropna(subset="id").select("id", "delivered_at", "time")
     first = keep_first(named, ["id"], ["delivered_at", F.asc_nulls_last("time")])
     run_date = F.date_add(day_of("delivered_at"), 1)
     # A run takes times strictly after midnight, so midnight itself needs the day before.
     needed = F.datediff(run_date, (F.col("time") - F.expr("INTERVAL 1 MICROSECOND")).cast("date"))
-    timed = first.select("id", "time", run_date.alias("run_date"), needed.alias("days_needed"))
-    return timed.where(F.col("time").isNull() | (F.col("days_needed") > lookback_days))
+    return first.select("id", "time", run_date.alias("run_date"), needed.alias("days_needed"))
+
+
+def missed_by_lookback(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The events that are too old for the gold run of the day after they first arrive, and by how much."""
+    return _lookback_needed(deliveries).where(F.col("time").isNull() | (F.col("days_needed") > lookback_days))
+
+
+def caught_by_lookback(deliveries: DataFrame) -> DataFrame:
+    """For each lookback that takes more events than a shorter one, how many it takes and their share of all."""
+    days = F.when(F.col("days_needed") < 0, 0).otherwise(F.col("days_needed")).alias("lookback_days")
+    gains = _lookback_needed(deliveries).groupBy(days).count()
+    # One row per number of days is left.
+    by_days = Window.orderBy(F.asc_nulls_last("lookback_days"))
+    caught = F.sum("count").over(by_days)
+    total = F.sum("count").over(by_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    shares = gains.select("lookback_days", caught.alias("event_count"), (caught / total).alias("share"))
+    return shares.dropna(subset="lookback_days")
+
+
+def silences(features: DataFrame, min_hours: int = 24, factor: int = 10) -> DataFrame:
+    """The runs of whole hours without a delivery that are ``factor`` times as long as the network's mean pause."""
+    hour = floor_div(epoch_micros(F.col("delivered_at")), 1000 * _HOUR_MS).alias("hour")
+    # A network is reduced to one row per hour before its rows meet in one task.
+    active = features.select("net", hour).distinct()
+    network = Window.partitionBy("net")
+    pauses = active.withColumn("hours", F.col("hour") - F.lag("hour").over(network.orderBy("hour")) - 1)
+    compared = pauses.withColumn("usual_hours", F.avg("hours").over(network))
+    return compared.where(F.col("hours") >= F.greatest(F.lit(min_hours), factor * F.col("usual_hours"))).select(
+        "net",
+        from_epoch_millis((F.col("hour") - F.col("hours")) * _HOUR_MS).alias("silent_from"),
+        "hours",
+        "usual_hours",
+    )
 
 
 def lag_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -49,7 +83,7 @@ def lag_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99
     total = reached + F.col("longer")
     return ranked.groupBy("net").agg(
         F.sum(count).alias("event_count"),
-        *(F.min(F.when(100 * reached >= percent * total, F.col("lag"))).alias(f"p{percent}_ms") for percent in percents),
+        *(F.min(F.when(100 * reached >= share * total, F.col("lag"))).alias(f"p{share}_ms") for share in percents),
         F.max("lag").alias("max_ms"),
     )
 
@@ -57,7 +91,8 @@ def lag_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many events are in the feed, in the landed files and in silver."""
     landed = flatten_raw_features(file_features(read_table(spark, data_dir, "landed_files")))
-    return reconcile({"feed": read_deliveries(spark, data_dir), "bronze": landed, "silver": read_silver(spark, data_dir)})
+    feed, silver = read_deliveries(spark, data_dir), read_silver(spark, data_dir)
+    return reconcile({"feed": feed, "bronze": landed, "silver": silver})
 
 
 def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +100,16 @@ def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_by_lookback(read_deliveries(spark, data_dir, "delivered_at"))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further day of lookback would buy: the share of delivered events that daily runs would then take."""
+    return caught_by_lookback(read_deliveries(spark, data_dir, "delivered_at"))
+
+
+def network_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a network delivered nothing for unusually long, so that a quiet map may mean an outage."""
+    return silences(read_table(spark, data_dir, "feed_features"))
+
+
 def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each network delivers, for choosing the lookback."""
     return lag_percentiles(read_deliveries(spark, data_dir, "delivered_at", "net"))
@@ -80,11 +125,25 @@ FROM (SELECT {sql.month_label("min(time)")} AS event_month, bool_or(layer = 'fee
       WHERE id IS NOT NULL GROUP BY id)
 GROUP BY ALL"""
 
-LOOKBACK_MISSES_SQL = f"""
+_LOOKBACK_NEEDED_SQL = f"""
 SELECT id, time, run_date, (run_date - time::DATE + (time = time::DATE)::INT)::INT AS days_needed
 FROM (SELECT id, time, delivered_at::DATE + 1 AS run_date FROM {sql.DELIVERIES} WHERE id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at, time NULLS LAST) = 1)
-WHERE time IS NULL OR time <= run_date - 7"""
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at, time NULLS LAST) = 1)"""
+
+LOOKBACK_MISSES_SQL = f"{_LOOKBACK_NEEDED_SQL} WHERE time IS NULL OR time <= run_date - 7"
+
+LOOKBACK_COVERAGE_SQL = f"""
+WITH arrivals AS ({_LOOKBACK_NEEDED_SQL})
+SELECT lookback_days, count(*) FILTER (time > run_date - lookback_days) AS event_count, event_count / count(*) AS share
+FROM (SELECT DISTINCT greatest(days_needed, 0) AS lookback_days FROM arrivals WHERE time IS NOT NULL), arrivals
+GROUP BY lookback_days"""
+
+NETWORK_SILENCES_SQL = """
+SELECT *, avg(hours) OVER (PARTITION BY net) AS usual_hours
+FROM (SELECT net, active + INTERVAL 1 HOUR AS silent_from,
+             date_diff('hour', active, lead(active) OVER (PARTITION BY net ORDER BY active)) - 1 AS hours
+      FROM (SELECT DISTINCT net, date_trunc('hour', delivered_at) AS active FROM feed_features))
+QUALIFY hours >= 24 AND hours >= 10 * usual_hours"""
 
 DELIVERY_LAG_PERCENTILES_SQL = f"""
 SELECT net, len(lags) AS event_count, lags[(50 * len(lags) + 99) // 100] AS p50_ms,

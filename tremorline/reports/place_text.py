@@ -28,7 +28,8 @@ def place_parts(description: Column) -> list[Column]:
 def place_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored place description, split into its parts, with the number of rows that use it."""
     texts = read_silver(spark, data_dir).dropna(subset="place_description").groupBy("place_description").count()
-    return texts.select("place_description", *place_parts(F.col("place_description")), F.col("count").alias("row_count"))
+    parts = place_parts(F.col("place_description"))
+    return texts.select("place_description", *parts, F.col("count").alias("row_count"))
 
 
 PLACE_TEXT_PARTS_SQL = r"""

@@ -126,7 +126,8 @@ FROM changes WINDOW ordered AS (PARTITION BY id ORDER BY updated)"""
 
 CATALOGUE_AS_OF_SQL = f"""
 WITH known AS (
-    SELECT * FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2024-07-01', INTERVAL 3 MONTH))::DATE AS as_of)
+    SELECT *
+    FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2024-07-01', INTERVAL 3 MONTH))::DATE AS as_of)
     JOIN {sql.DELIVERIES} ON delivered_at < as_of)
 SELECT as_of, {sql.sig_class()} AS sig_class, {sql.FIGURES}
 FROM {sql.greatest("known", "as_of, id", ("updated", *TRACKED), "id IS NOT NULL")}

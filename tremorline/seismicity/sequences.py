@@ -1,6 +1,5 @@
 """Sequences: events that hang together through chains of neighbours in space and time."""
 
-import dataclasses
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession

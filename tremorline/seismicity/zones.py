@@ -37,8 +37,9 @@ def active_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVE_ZONES_SQL = f"""
 WITH RECURSIVE busy AS MATERIALIZED (
     SELECT *, cell_y::BIGINT * 720 + cell_x AS cell
-    FROM (SELECT (floor(2 * longitude)::INT + 360) % 720 AS cell_x, least(floor(2 * latitude)::INT + 180, 359) AS cell_y,
-                 count(*) AS row_count FROM stored_events WHERE {sql.ON_GLOBE} GROUP BY ALL)
+    FROM (SELECT (floor(2 * longitude)::INT + 360) % 720 AS cell_x,
+                 least(floor(2 * latitude)::INT + 180, 359) AS cell_y, count(*) AS row_count
+          FROM stored_events WHERE {sql.ON_GLOBE} GROUP BY ALL)
     QUALIFY row_count >= 2 AND row_count * 20000 >= sum(row_count) OVER ()),
 links AS MATERIALIZED (
     SELECT a.cell AS a, b.cell AS b FROM busy a JOIN busy b

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.instants import month_label
-from tremorline.operators.sizing import fits
-from tremorline.scratch import materialize
+from tremorline.operators.sizing import sift
 from tremorline.sources.folders import any_match, finished_writes, no_rows, write_numbered
 
 Reduction = Callable[[DataFrame], DataFrame]
@@ -75,12 +74,7 @@ class Table:
         """The rows whose key the table lacks, after ``choose`` has reduced those of each key."""
         if not self.exists():
             return choose(rows)
-        offered, stored = rows.select(key), self.read().select(key)
-        if fits(offered):
-            # A small batch is carried to the table, which is then scanned but not shuffled.
-            known = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi").distinct())
-        else:
-            known = stored.distinct()
+        known = sift(self.read().select(key), rows.select(key)).distinct()
         return choose(rows).join(known, key, "left_anti")
 
     def insert_new(self, rows: DataFrame, key: str = "id") -> None:
@@ -126,12 +120,10 @@ class BatchTable:
         parts = self._parts(before)
         return self.spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(self.spark, self.schema)
 
-    def changes_to(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Those of them that match a row of ``keys``. Few keys are carried to the table, sparing it a shuffle."""
-        if not self._parts(before):
-            return no_rows(self.spark, self.schema)
-        wanted = F.broadcast(keys) if fits(keys) else materialize(keys.distinct())
-        return self.changes(before).join(wanted, keys.columns, "left_semi")
+    def changes_near(self, keys: DataFrame, before: int) -> DataFrame:
+        """Of the changes before a batch, all to the given keys, and all to some others."""
+        changes = self.changes(before)
+        return sift(changes, keys) if self._parts(before) else changes
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -73,7 +73,7 @@ class SlidingActivity(StreamJob):
         return stream.dropna(subset=["id", "time"]).select("id", "net", _slot("time", WINDOW_STEP).alias("slot"), "mag")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._sightings.changes_to(batch.select("id"), before=batch_id)
+        earlier = self._sightings.changes_near(batch.select("id"), before=batch_id)
         holding = F.explode(F.sequence(F.col("slot") - (_OVERLAP - 1), "slot")).alias("first_slot")
         peaks = batch.groupBy("net", "slot").agg(F.max("mag").alias("max_mag")).select("net", holding, "max_mag")
         changes = _newcomers(batch, earlier).unionByName(peaks, allowMissingColumns=True)
@@ -135,7 +135,8 @@ class SwarmDetector(StreamJob):
         arrivals = batch.groupBy(*_CELL, "slot").agg(
             F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.max("mag").alias("max_mag")
         )
-        spans = self._bursts.changes(before=batch_id).unionByName(arrivals, allowMissingColumns=True)
+        earlier = self._bursts.changes_near(batch.select(*_CELL).distinct(), before=batch_id)
+        spans = earlier.unionByName(arrivals, allowMissingColumns=True)
         bursts = _unite(spans, F.max("max_mag").alias("max_mag"), F.count("slot").alias("new_slots"))
         slots = F.sequence(_slot("first_time", BURST_PAUSE), _slot("last_time", BURST_PAUSE))
         touched = materialize(bursts.where(F.col("new_slots") > 0).withColumn("slot", F.explode(slots)))

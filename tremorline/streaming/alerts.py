@@ -74,9 +74,13 @@ class ReviewWatch(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        named = batch.dropna(subset="id")
+        automatic = named.where(F.col("status") == "automatic").select("id", "delivered_at")
+        reviewed = named.where(F.col("status") == "reviewed").select("id", "delivered_at")
         side_by_side(
             self.spark,
-            lambda: self._match(batch.dropna(subset="id"), batch_id),
+            lambda: self._waits.update(batch_id, self._news(automatic, reviewed, batch_id)),
+            lambda: self._reviews.update(batch_id, reviewed),
             lambda: self._clock.update(batch_id, self._clock.merge(batch)),
         )
 
@@ -86,17 +90,15 @@ class ReviewWatch(StreamJob):
         state = F.when(F.col("reviewed_at").isNotNull(), "reviewed").when(overdue, "overdue").otherwise("waiting")
         return self._waits.read().withColumn("state", state)
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the wait of every event that the batch has news of, with any review that ends it in time."""
-        automatic = batch.where(F.col("status") == "automatic").select("id", "delivered_at")
-        reviewed = batch.where(F.col("status") == "reviewed").select("id", "delivered_at")
-        self._reviews.update(batch_id, reviewed)
-        known = self._waits.changes_to(reviewed.select("id"), before=batch_id).select("id", "automatic_at")
-        starts = materialize(known.union(automatic).groupBy("id").agg(F.min("automatic_at").alias("automatic_at")))
-        reviews = self._reviews.changes().withColumnRenamed("delivered_at", "reviewed_at")
+    def _news(self, automatic: DataFrame, reviewed: DataFrame, batch_id: int) -> DataFrame:
+        """The waits that a batch starts, and those of its events that a review ends in time."""
+        started = automatic.withColumnRenamed("delivered_at", "automatic_at")
+        known = self._waits.changes_near(reviewed.select("id"), before=batch_id).select("id", "automatic_at")
+        starts = materialize(known.union(started).groupBy("id").agg(F.min("automatic_at").alias("automatic_at")))
+        reviews = self._reviews.changes_near(automatic.select("id"), before=batch_id).union(reviewed)
         in_time = F.col("reviewed_at").between(F.col("automatic_at"), F.col("automatic_at") + F.lit(REVIEW_PERIOD))
-        matches = reviews.join(starts, "id").where(in_time)
-        self._waits.update(batch_id, starts.unionByName(matches, allowMissingColumns=True))
+        ended = reviews.withColumnRenamed("delivered_at", "reviewed_at").join(starts, "id").where(in_time)
+        return started.unionByName(ended, allowMissingColumns=True)
 
 
 def stream_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

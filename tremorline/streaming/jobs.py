@@ -1,8 +1,8 @@
 """What the streaming jobs share: saved progress, and replaying an archive to bring a new job up to date.
 
-Revisions arrive weeks late and none may be lost, so no watermark could ever release state. The jobs
-therefore keep their state in tables, not in the executors' state stores. After a failure Spark hands the
-last batch over again, and every job writes so that this changes nothing.
+Revisions arrive weeks late and none may be lost, so no watermark could ever release what is known about an
+event. The jobs therefore keep that in tables, not in the executors' state stores. After a failure Spark hands
+the last batch over again, and every job writes so that this changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -59,7 +59,7 @@ class StreamJob(ABC):
                 self.write_batch(batch, batch_id)
 
         writer = self.prepare(stream.select(*self.columns)).writeStream.foreachBatch(apply)
-        writer = writer.option("checkpointLocation", f"{self.root}/progress/stream")
+        writer = writer.outputMode("update").option("checkpointLocation", f"{self.root}/progress/stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -68,7 +68,7 @@ class LiveMap(StreamJob):
         self._summary = BatchTable(spark, f"{root}/summary", counts, merge=_net_counts)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._placements.merge(self._placements.changes_to(batch.select("id"), before=batch_id))
+        earlier = self._placements.merge(self._placements.changes_near(batch.select("id"), before=batch_id))
         earlier = earlier.select("id", F.struct("*").alias("old"))
         arrived = dedupe_events(batch, _PLACEMENT_ORDER).join(earlier, "id", "left")
         supersedes = F.struct(*_PLACEMENT_ORDER) > F.struct(*(f"old.{name}" for name in _PLACEMENT_ORDER))
@@ -97,8 +97,8 @@ def stream_map_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATEST_REVISION_SQL = f"""
-SELECT id, time, updated, mag, sig, status, deliveries
-FROM {sql.latest(f"(SELECT *, count(*) OVER (PARTITION BY id) AS deliveries FROM {sql.DELIVERIES})", _REVISION_ORDER)}"""
+WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS deliveries FROM {sql.DELIVERIES})
+SELECT id, time, updated, mag, sig, status, deliveries FROM {sql.latest("counted", _REVISION_ORDER)}"""
 
 STREAM_MAP_SUMMARY_SQL = f"""
 SELECT country_code, sig_class, {sql.FIGURES} FROM {sql.gold(sql.latest(sql.DELIVERIES, _PLACEMENT_ORDER))}
