@@ -77,6 +77,13 @@ def test_a_backfill_returns_to_a_window_that_failed(spark, lake, gazetteer):
     assert tuples(lake.gold.read(), "id") == [(event["id"],) for event in features]
 
 
+def test_a_later_backfill_extends_a_window_that_held_nothing(spark, lake, gazetteer):
+    feed = ArchivedFeed(frame(spark, FEED_FEATURES, [feature("a", january(8))]))
+    for run_date in (date(2024, 1, 5), RUN_DATE):
+        backfill.run_backfill(lake, feed, gazetteer, run_date, SEED)
+    assert tuples(lake.gold.read(), "id", "run_date") == [("a", RUN_DATE)]
+
+
 def test_a_backfill_does_not_guess_a_count_that_the_feed_withheld(spark, lake):
     with pytest.raises(ConnectionError, match="2024-01-03"):
         backfill.land_history(lake, fake_feed(spark, [], failing=["count?starttime=2024-01-03"]), RUN_DATE, SEED)

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,15 @@ def test_a_table_large_enough_to_be_sifted_is_merged_alike(spark, tmp_path):
     assert tuples(table.unseen(spark.range(8))) == [(5,), (6,), (7,)]
 
 
+def test_files_that_a_killed_append_left_behind_never_enter_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ROWS)
+    finished_task = Path(table.folder, "_temporary", "0", "task_20240101000000_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(rows(spark, ("a", 1)).toArrow(), finished_task / "part-00000.parquet")
+    table.insert_new(rows(spark, ("a", 1)))
+    assert tuples(table.read()) == [("a", 1)]
+
+
 def test_a_replacement_counts_only_once_it_is_whole(spark, tmp_path):
     table = Table(spark, str(tmp_path), ROWS, inherited=rows(spark, ("old", 1)))
     with pytest.raises(Exception, match="stopped halfway"):

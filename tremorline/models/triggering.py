@@ -68,6 +68,7 @@ def _count_precursors(events: DataFrame) -> DataFrame:
     minutes = felt.groupBy("cell", "minute").agg(
         F.count_if(F.col("ring") == 0).alias("events"), *(F.count_if(kind).alias(name) for name, kind in kinds.items())
     )
+    # However busy a cell is, it is left with at most one row per minute.
     by_minute = Window.partitionBy("cell").orderBy("minute")
     frames = [by_minute.rangeBetween(Window.unboundedPreceding, -edge - 1) for edge in DELAY_EDGES]
     older = [[F.zeroifnull(F.sum(name).over(frame)) for frame in frames] for name in kinds]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
+from tremorline.operators.dedupe import keep_greatest
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.windows import WINDOW, cut_windows
 from tremorline.plans.gold import load_all_gold
@@ -53,8 +54,8 @@ def run_backfill(
     The plan is kept, so the next run asks again for a window that failed, although silver by then
     reaches back beyond it.
     """
-    planned = plan_backfill(lake, feed, seed, run_date, limit)
-    lake.planned_windows.insert_new(planned.select(*WINDOW), key="window_start")
+    planned = plan_backfill(lake, feed, seed, run_date, limit).select(*WINDOW).union(lake.planned_windows.read())
+    lake.planned_windows.replace(keep_greatest(planned, ["window_start"], ["window_end"]))
     feed.land(lake.bronze.lacking(lake.planned_windows.read()), lake.bronze)
     load_silver_from_bronze(lake)
     load_all_gold(lake, gazetteer, run_date)

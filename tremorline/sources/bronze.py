@@ -13,7 +13,7 @@ from tremorline.operators.windows import WINDOW
 from tremorline.schemas import FEATURE, RESPONSE_HEAD
 from tremorline.scratch import materialize
 from tremorline.session import side_by_side
-from tremorline.sources.folders import any_match, no_rows
+from tremorline.sources.folders import any_match, no_rows, write_appending
 from tremorline.sources.responses import ANSWER_ORDER, explode_features, fetch_report
 from tremorline.sources.tables import Table
 
@@ -94,7 +94,7 @@ class Bronze:
         folder = "window_month" if self._monthly else "window_start"
         dated = features.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
         lines = dated.select(feature_line(*origin, "position"), folder).hint("rebalance", folder)
-        lines.write.mode("append").partitionBy(folder).text(self._files)
+        write_appending(lines.write.format("text").partitionBy(folder), self._files)
         self._ledger.append(windows.select(*origin, "fetched_at"))
 
     def _latest(self, answers: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Looking into folders on any file system that the session can read."""
+"""Looking into and writing to folders on any file system that the session can read."""
 
+import secrets
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -43,6 +44,15 @@ def write_numbered(writer: DataFrameWriter, root: str, number: int, kind: str) -
     marked.save(f"{root}/{number:010d}-{uuid.uuid4().hex[:12]}-{kind}")
 
 
+def write_appending(writer: DataFrameWriter, folder: str) -> None:
+    """Add files to a folder.
+
+    Appends normally share one staging area, so the next would commit what a killed one had left there, beside
+    the same rows written afresh. An attempt number of its own gives each append its own area.
+    """
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).mode("append").save(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What an absent folder holds."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.instants import month_label
 from tremorline.operators.sizing import sift
-from tremorline.sources.folders import any_match, finished_writes, no_rows, write_numbered
+from tremorline.sources.folders import any_match, finished_writes, no_rows, write_appending, write_numbered
 
 Reduction = Callable[[DataFrame], DataFrame]
 
@@ -63,7 +63,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        self._writer(rows).mode("append").save(self.folder)
+        write_appending(self._writer(rows), self.folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. They may derive from the old ones, which stay current until the end."""
