@@ -205,3 +205,9 @@ def test_applying_the_same_revisions_again_changes_nothing(spark, lake):
     for _ in range(2):
         revised = apply_revisions(lake, deliveries)
         assert tuples(revised, "id", "action") == [("a", "updated"), ("b", "kept"), ("d", "inserted")]
+
+
+def test_an_archive_of_no_files_reads_as_empty(spark, tmp_path):
+    archive = FeatureArchive(spark, str(tmp_path))
+    archive.rebuild(frame(spark, LANDED_FILES, []))
+    assert archive.inventory().isEmpty()

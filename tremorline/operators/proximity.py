@@ -126,7 +126,7 @@ class Crowding:
 
 
 # Where most pairs in reach are wanted, dividing skips little and serves only to spread a tile over tasks.
-SPREAD_ONLY = Crowding(pairs=10_000_000, space_parts=8)
+SPREAD_ONLY = Crowding(targets=10_000, pairs=10_000_000, space_parts=8)
 
 
 def _visit_tiles(probes: DataFrame, reach: Reach) -> DataFrame:

@@ -26,7 +26,8 @@ def sift(rows: DataFrame, keys: DataFrame, max_words: int = FILTER_WORDS) -> Dat
     A batch's keys are carried to a much larger table as a Bloom filter, so that the table is scanned but little
     of it is shuffled. A small table, or one that the filter could not thin out, is returned whole.
     """
-    if (row_count := rows.count()) <= max_words or (key_count := keys.count()) > min(row_count / 4, 16 * max_words):
+    row_count = rows.count()
+    if row_count <= max_words / 4 or (key_count := keys.count()) > min(row_count / 4, 16 * max_words):
         return rows
     # Only words with a bit set are sent, so few keys can each have one of their own.
     words = 1 << 40 if key_count <= max_words else max_words

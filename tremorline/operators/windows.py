@@ -22,6 +22,12 @@ def single_day_windows(spark: SparkSession, start: date, end: date) -> DataFrame
     return days.select(F.col("day").alias("window_start"), F.date_add("day", 1).alias("window_end"))
 
 
+def extent(windows: DataFrame) -> tuple[date, date] | None:
+    """The earliest start and the latest end, as plain values that a scan can filter by; None without windows."""
+    start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
+    return None if start is None else (start, end)
+
+
 def count_by_day(events: DataFrame) -> DataFrame:
     """``feature_count`` for each ``day`` on which a row's time falls."""
     timed = events.where(F.col("time").isNotNull())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.instants import from_epoch_millis, instant, millis_at
 from tremorline.operators.flatten import flatten_features
-from tremorline.operators.windows import WINDOW, count_by_day
+from tremorline.operators.windows import WINDOW, count_by_day, extent
+from tremorline.scratch import cached
 from tremorline.sources.bronze import Bronze
 
 _EVERY_FIELD = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -36,7 +37,11 @@ class RecordedFeed:
     responses: DataFrame
 
     def land(self, windows: DataFrame, bronze: Bronze) -> None:
-        bronze.land_responses(self.responses.join(windows, list(WINDOW), "left_semi"))
+        if (asked := extent(windows)) is None:
+            return
+        in_range = self.responses.where(F.col("window_start").between(*asked))
+        with cached(in_range.join(windows, list(WINDOW), "left_semi")) as answers:
+            bronze.land_responses(answers)
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,7 @@ class ArchivedFeed:
         return count_by_day(flatten_features(self._between(start, end)))
 
     def land(self, windows: DataFrame, bronze: Bronze) -> None:
-        start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
-        if start is None:
+        if (asked := extent(windows)) is None:
             return
         requests = windows.select(
             *WINDOW,
@@ -61,7 +65,7 @@ class ArchivedFeed:
         )
         # One row per day of the range, so that a single scan serves every window.
         days = requests.withColumn("day", F.explode(F.sequence("window_start", F.date_sub("window_end", 1))))
-        features = self._between(start, end).select(
+        features = self._between(*asked).select(
             from_epoch_millis("properties.time").cast("date").alias("day"),
             F.lit(None).cast("int").alias("position"),
             F.to_json(F.struct("*"), _EVERY_FIELD).alias("feature"),
