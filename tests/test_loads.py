@@ -173,6 +173,14 @@ def test_files_with_colons_are_copied_once_and_no_file_is_changed(spark, lake, t
         assert lake.without_id.read().count() == 1
 
 
+def test_data_files_may_have_another_ending(spark, lake, tmp_path):
+    land_file(tmp_path / "landing", 1, "2024-01-02T03:18:55Z.geojson", [feature("wanted")])
+    land_file(tmp_path / "landing", 1, "2024-01-02_event_data.json", [feature("ignored")])
+    silver.load_landed_history(lake, LandingArea(spark, str(tmp_path / "landing"), suffix=".geojson"))
+    assert tuples(lake.silver.read(), "id") == [("wanted",)]
+    assert tuples(lake.safe_names.read(), "new_name") == [("2024-01-02_031855.geojson",)]
+
+
 def test_an_archive_gives_back_every_feature_and_a_rerun_replaces_it(spark, tmp_path):
     features = [feature("a", january(1), extra={"deep": [1, None]}), feature(None, mag="n/a")]
     texts = {"good_event_data.json": json.dumps(features, indent=4), "bad_event_data.json": "[{"}

@@ -13,7 +13,7 @@ from tremorline.plans.lake import Lake
 from tremorline.sources.dataset import read_gazetteer, read_table
 from tremorline.sources.landing import LandingArea
 from tremorline.streaming import activity, alerts, health, ingest, live_tables
-from tremorline.streaming.jobs import StreamJob, delivery_stream
+from tremorline.streaming.jobs import StreamJob, delivery_stream, replay_deliveries
 
 
 def crash_after_writing(job: StreamJob, stream: DataFrame) -> None:
@@ -55,6 +55,12 @@ def test_shuffled_deliveries_and_a_crash_do_not_change_the_result(spark, awkward
     assert_same_table(deliver(job, batches, str(tmp_path / "inbox")).toArrow(), run_sql(statement, awkward))
 
 
+def test_a_replay_that_is_started_again_counts_nothing_twice(spark, awkward, tmp_path):
+    for _ in range(2):
+        revisions = replay_deliveries(live_tables.LatestRevisions(spark, str(tmp_path)), awkward)
+    assert_same_table(revisions.toArrow(), run_sql(live_tables.STREAM_LATEST_REVISION_SQL, awkward))
+
+
 def in_order(spark, data_dir: str) -> list[DataFrame]:
     cuts = [datetime(2021, 7, 1, 4), datetime(2024, 6, 24, 4)]
     return split_at(read_table(spark, data_dir, "feed_features"), "delivered_at", cuts)

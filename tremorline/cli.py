@@ -20,7 +20,7 @@ from tremorline.reports.dashboard import dashboard
 from tremorline.schemas import FEED_FEATURES, PLACES, RESPONSES
 from tremorline.scratch import discarding_steps
 from tremorline.session import build_session
-from tremorline.settings import LOOKBACK_DAYS, REPORT_START, REQUEST_LIMIT, SEED_DATE
+from tremorline.settings import DATA_FILE_SUFFIX, LOOKBACK_DAYS, REPORT_START, REQUEST_LIMIT, SEED_DATE
 from tremorline.sources.feeds import ArchivedFeed, RecordedFeed
 from tremorline.sources.http_feed import HttpFeed
 from tremorline.sources.landing import LandingArea
@@ -104,9 +104,9 @@ def _silver(args: argparse.Namespace) -> None:
     if not args.landing:
         silver.load_silver_from_bronze(lake, args.start_date)
     elif args.start_date:
-        silver.load_landed_day(lake, LandingArea(lake.spark, args.landing), args.start_date)
+        silver.load_landed_day(lake, LandingArea(lake.spark, args.landing, args.suffix), args.start_date)
     else:
-        silver.load_landed_history(lake, LandingArea(lake.spark, args.landing))
+        silver.load_landed_history(lake, LandingArea(lake.spark, args.landing, args.suffix))
 
 
 def _gold(args: argparse.Namespace) -> None:
@@ -121,7 +121,7 @@ def _gold(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Stream the files that have landed since the last call into silver and gold."""
     lake = _lake(args)
-    ingest_stream(lake, LandingArea(lake.spark, args.landing), _gazetteer(lake, args))
+    ingest_stream(lake, LandingArea(lake.spark, args.landing, args.suffix), _gazetteer(lake, args))
 
 
 def _repair(args: argparse.Namespace) -> None:
@@ -162,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         "--archive": {"help": "a bulk export of the feed, as Parquet"},
         "--responses": {"help": "answers that collectors have recorded, as Parquet"},
         "--landing": {"help": "root of the collectors' folders"},
+        "--suffix": {"default": DATA_FILE_SUFFIX, "help": "ending of their data files; default: %(default)s"},
         "--run-date": {**day, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
         "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "default: %(default)s"},
         "--seed": {**day, "default": SEED_DATE, "help": "first day to load; default: %(default)s"},
@@ -196,11 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--start-date", **day, required=True, help="included")
     command.add_argument("--end-date", **day, required=True, help="excluded")
     add("bronze-history", _bronze_history, *lake, *past, one_of=counting_feeds)
-    command = add("silver", _silver, *lake, "--landing")
+    command = add("silver", _silver, *lake, "--landing", "--suffix")
     command.add_argument("--start-date", **day, help="load only the windows that start on this day")
     command = add("gold", _gold, *lake, *recent)
     command.add_argument("--all", action="store_true", help="take all of silver")
-    add("ingest", _ingest, *lake, "--places", one_of=["--landing"])
+    add("ingest", _ingest, *lake, "--places", "--suffix", one_of=["--landing"])
     add("repair", _repair, *lake)
     command = add("serve", _serve, *lake)
     command.add_argument("--view", default=serving.GOLD_VIEW, help="default: %(default)s")

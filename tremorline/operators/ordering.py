@@ -32,11 +32,6 @@ def sum_before(value: Column) -> Running:
     return Running(F.sum, _plus, value)
 
 
-def sum_after(value: Column) -> Running:
-    """The sum over the later rows, 0 for the last."""
-    return Running(F.sum, _plus, value, looks_ahead=True)
-
-
 def count_before() -> Running:
     """The number of earlier rows."""
     return sum_before(F.lit(1))

@@ -10,12 +10,13 @@ from tremorline import sql
 from tremorline.functions.instants import day_of, epoch_micros, floor_div, from_epoch_millis, month_label
 from tremorline.operators.dedupe import keep_first
 from tremorline.operators.flatten import flatten_raw_features
-from tremorline.operators.ordering import Ordering, sum_after, sum_before
+from tremorline.scratch import materialize
 from tremorline.settings import LOOKBACK_DAYS
 from tremorline.sources.dataset import read_deliveries, read_silver, read_table
 from tremorline.sources.landing import file_features
 
-_HOUR_MS = 3_600_000
+_MINUTE_MS = 60_000
+_HOUR_MS = 60 * _MINUTE_MS
 
 
 def reconcile(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,22 +71,42 @@ def silences(features: DataFrame, min_hours: int = 24, factor: int = 10) -> Data
     )
 
 
+def _minutes_holding(lags: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per network and percent, the ``minute`` of lag in which the percentile lies, and its ``place`` there."""
+    minutes = lags.groupBy("network", "minute").agg(F.count("*").alias("size"), F.max("lag").alias("longest"))
+    network = Window.partitionBy("network")
+    totals = minutes.select(
+        "network",
+        "minute",
+        "size",
+        (F.sum("size").over(network.orderBy("minute")) - F.col("size")).alias("shorter"),
+        F.sum("size").over(network).alias("event_count"),
+        F.max("longest").over(network).alias("max_ms"),
+    )
+    place = floor_div(F.col("percent") * F.col("event_count") + 99, 100) - F.col("shorter")
+    sought = totals.withColumn("percent", F.explode(F.lit(list(percents)))).withColumn("place", place)
+    return sought.where(F.col("place").between(1, F.col("size"))).drop("size", "shorter")
+
+
 def lag_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per network, exact percentiles of the milliseconds from an event to its first delivery."""
+    """Per network, exact percentiles of the milliseconds from an event to its first delivery.
+
+    No network's events are sorted. Counts per minute of lag find the minute, and counts within it the millisecond.
+    """
     timed = deliveries.dropna(subset=["id", "time"]).select("id", "delivered_at", "time", "net")
     first = keep_first(timed, ["id"], ["delivered_at", "time", F.asc_nulls_last("net")])
     lag = floor_div(epoch_micros(F.col("delivered_at")) - epoch_micros(F.col("time")), 1000)
-
-    ordering, count = Ordering(keys=["net"], order=["lag"]), F.col("count")
-    lags = ordering.sliced(first.groupBy("net", lag.alias("lag")).count())
-    ranked = ordering.with_running(lags, shorter=sum_before(count), longer=sum_after(count))
-    reached = F.col("shorter") + count
-    total = reached + F.col("longer")
-    return ranked.groupBy("net").agg(
-        F.sum(count).alias("event_count"),
-        *(F.min(F.when(100 * reached >= share * total, F.col("lag"))).alias(f"p{share}_ms") for share in percents),
-        F.max("lag").alias("max_ms"),
-    )
+    # Inside a struct, a null network joins like any other.
+    keys = {"network": F.struct("net"), "minute": floor_div(F.col("lag"), _MINUTE_MS)}
+    lags = materialize(first.select("net", lag.alias("lag"))).withColumns(keys)
+
+    sought = materialize(_minutes_holding(lags, percents))
+    counts = lags.join(sought, list(keys)).groupBy(*sought.columns, "lag").count()
+    reached = F.sum("count").over(Window.partitionBy("network", "percent").orderBy("lag")) >= F.col("place")
+    found = {f"p{percent}_ms": F.min(F.when(F.col("percent") == percent, F.col("lag"))) for percent in percents}
+    networks = counts.withColumn("reached", reached).where("reached").groupBy("network", "event_count", "max_ms")
+    percentiles = networks.agg(*(value.alias(name) for name, value in found.items()))
+    return percentiles.select("network.net", "event_count", *found, "max_ms")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

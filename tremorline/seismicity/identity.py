@@ -47,7 +47,7 @@ def resolve_aliases(features: DataFrame) -> DataFrame:
     # A row's names are tied to the first of them, which connects them without pairing them all.
     first = F.ifnull(F.nullif(F.trim("id"), F.lit("")), F.trim(first_listed))
     written = features.select(first.alias("a"), F.explode(F.array_append(F.split(listed, ","), F.col("id"))).alias("b"))
-    mentions = materialize(written.withColumn("b", F.trim("b")).where(F.col("b") != "").distinct())
+    mentions = written.withColumn("b", F.trim("b")).where(F.col("b") != "")
 
     members = connected_components(mentions)
     groups = materialize(members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size")))

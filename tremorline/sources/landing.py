@@ -37,16 +37,11 @@ def file_features(files: DataFrame) -> DataFrame:
     return files.where(is_data_file()).select("*", features).drop("content")
 
 
-def features_or_failures(files: DataFrame) -> DataFrame:
-    """Like ``file_features``, but a data file that is no well-formed array gives one row that is not ``readable``."""
+def parse_files(data_files: DataFrame) -> DataFrame:
+    """Flat rows that remember their file. One that is no well-formed array gives a row that is not ``readable``."""
     features = F.coalesce(features_in_file(F.col("content")), F.array(F.lit(None).cast("string")))
-    rows = files.where(is_data_file()).select("*", F.posexplode(features).alias("position", "feature"))
-    return rows.drop("content").withColumn("readable", F.col("feature").isNotNull())
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """``features_or_failures`` as flat rows that remember their file."""
-    return flatten_raw_features(features_or_failures(files), *FILE, "landed_at", "readable")
+    raw = data_files.withColumn("feature", F.explode(features)).withColumn("readable", F.col("feature").isNotNull())
+    return flatten_raw_features(raw, *FILE, "landed_at", "readable")
 
 
 def _for_each_row(
@@ -104,7 +99,7 @@ def _copy(system: fs.FileSystem, file: dict) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class LandingArea:
-    """The collectors' folders.
+    """The collectors' folders, in which the names of data files end in ``suffix``.
 
     The executors list and read them. Spark's own file sources would hold the whole listing in one process,
     pass over empty files and fail on names with colons.
@@ -112,6 +107,7 @@ class LandingArea:
 
     spark: SparkSession
     root: str
+    suffix: str = DATA_FILE_SUFFIX
 
     def listing(self, only: str | None = None) -> DataFrame:
         """``collector_id``, ``file_name`` and ``landed_at`` of every file, or of those with one name."""
@@ -122,7 +118,7 @@ class LandingArea:
 
     def read_day(self, day: date) -> DataFrame:
         """Each collector's file for the window that starts on the day, with its ``content``."""
-        return self._read(self.listing(f"{day}{DATA_FILE_SUFFIX}"))
+        return self._read(self.listing(f"{day}{self.suffix}"))
 
     def read_all(self, safe_names: Table) -> DataFrame:
         """Every data file once, under its safe name, with its ``content``."""
@@ -138,16 +134,16 @@ class LandingArea:
         given, names = safe_names.read(), present.select(*FILE)
         if safe_names.exists():
             names = names.subtract(given.select(*FILE)).union(given.select("collector_id", "new_name")).distinct()
-        safe_names.append(plan_renames(names).where("renamed").drop("renamed"))
+        safe_names.append(plan_renames(names, self.suffix).where("renamed").drop("renamed"))
 
         due = safe_names.read().join(present, list(FILE))
         due = due.join(present.withColumnRenamed("file_name", "new_name"), ["collector_id", "new_name"], "left_anti")
         copies = materialize(_for_each_row(self._spread(due), self.root, _copy, _LISTING, 10_000))
-        return present.where(is_data_file() & ~is_unsafe()).union(copies)
+        return present.where(is_data_file(self.suffix) & ~is_unsafe()).union(copies)
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """Non-empty data files as they land, oldest first. One with a colon in its name comes once it has a copy."""
-        options = {"pathGlobFilter": f"*{DATA_FILE_SUFFIX}", "maxFilesPerTrigger": files_per_batch}
+        options = {"pathGlobFilter": f"*{self.suffix}", "maxFilesPerTrigger": files_per_batch}
         files = self.spark.readStream.load(self.root, "binaryFile", _STREAMED, **options)
         files = files.where(~is_unsafe("_metadata.file_name"))
         return files.select(

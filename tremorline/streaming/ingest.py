@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.operators.dedupe import REVISION_ORDER, keep_first
+from tremorline.operators.file_names import is_data_file
 from tremorline.operators.geocode import Gazetteer
 from tremorline.plans.gold import add_to_gold
 from tremorline.plans.lake import Lake
@@ -53,7 +54,7 @@ def ingest_stream(lake: Lake, landing: LandingArea, gazetteer: Gazetteer) -> Non
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after streaming all landed files, in the order in which they landed, into an empty lake."""
     job = FileIngest(Lake(spark, new_folder(spark, "lake")), read_gazetteer(spark, data_dir))
-    return job.replay(read_table(spark, data_dir, "landed_files"), "landed_at")
+    return job.replay(read_table(spark, data_dir, "landed_files").where(is_data_file()), "landed_at")
 
 
 STREAM_INGEST_SQL = f"""

@@ -17,6 +17,7 @@ from tremorline.operators.flatten import flatten_features
 from tremorline.schemas import FEED_FEATURES
 from tremorline.scratch import discarding_steps
 from tremorline.sources.dataset import read_deliveries
+from tremorline.sources.folders import finished_writes, write_numbered
 
 _DELIVERY_COLUMNS = ("net", "delivered_at", "properties.status")
 # The days before which a replay stops the job and starts it again from its saved progress.
@@ -67,12 +68,17 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def replay(self, archive: DataFrame, arrival: str, stops: Sequence[date] = REPLAY_STOPS) -> DataFrame:
-        """Stream an archive to the job period by period of its ``arrival`` column, and return the result."""
+        """Stream an archive to the job period by period of its ``arrival`` column, and return the result.
+
+        A replay that is started again hands over only the periods that it had not got to.
+        """
         inbox = f"{self.root}/inbox"
-        for period in split_at(archive, arrival, stops):
+        handed_over = len(finished_writes(self.spark, inbox))
+        for number, period in enumerate(split_at(archive, arrival, stops)):
             rows = period.select(*self.columns)
-            rows.write.mode("append").parquet(inbox)
-            self.catch_up(self.spark.readStream.schema(rows.schema).parquet(inbox))
+            if number >= handed_over:
+                write_numbered(rows.write.format("parquet"), inbox, number, "period")
+            self.catch_up(self.spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
         return self.read()
 
 
