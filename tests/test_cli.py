@@ -52,7 +52,10 @@ def test_the_stages_one_by_one_on_top_of_an_existing_table(spark, data, lake, tm
     assert run(f"repair {where}") == 0
     assert run(f"gold {where} {places} --all") == 0
     assert run(f"serve {where} --view default.served") == 0
-    assert tuples(spark.newSession().table("served"), "id") == [("day 3",), ("day 6",), ("landed",), ("stored",)]
+    for view in ("served", "served_snapshot"):
+        assert tuples(spark.newSession().table(view), "id") == [("day 3",), ("day 6",), ("landed",), ("stored",)]
+    assert run(f"revise {where} {archive}") == 0
+    assert lake.silver.read().count() == 6
 
 
 def test_a_window_that_did_not_land_fails_the_command(data, lake, capsys):

@@ -12,11 +12,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tremorline.named_queries import named_queries
+from tremorline.operators.flatten import flatten_features
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.windows import single_day_windows
 from tremorline.plans import backfill, daily, gold, serving, silver
 from tremorline.plans.lake import Lake
 from tremorline.reports.dashboard import dashboard
+from tremorline.revisions.current import apply_revisions
 from tremorline.schemas import FEED_FEATURES, PLACES, RESPONSES
 from tremorline.scratch import discarding_steps
 from tremorline.session import build_session
@@ -129,16 +131,26 @@ def _repair(args: argparse.Namespace) -> None:
     silver.repair_silver(_lake(args))
 
 
+def _revise(args: argparse.Namespace) -> None:
+    """Bring silver up to date with an export of the feed: insert, apply newer revisions and remove withdrawn events."""
+    lake = _lake(args)
+    features = lake.spark.read.schema(FEED_FEATURES).parquet(args.archive)
+    apply_revisions(lake, flatten_features(features, "properties.status"))
+
+
 def _serve(args: argparse.Namespace) -> None:
-    """Enter a live view of gold in the catalog, and reload the snapshot with its calendars."""
+    """Reload the snapshot of gold with its calendars, and enter views of gold and the snapshot in the catalog."""
     lake = _lake(args)
+    model = serving.ImportedModel(lake.spark, f"{lake.root}/model")
+    model.reload(lake.gold.read())
     serving.serve_view(lake.gold, args.view, temporary=False)
-    serving.ImportedModel(lake.spark, f"{lake.root}/model").reload(lake.gold.read())
+    serving.serve_view(model.snapshot, f"{args.view}_snapshot", temporary=False)
 
 
 def _report(args: argparse.Namespace) -> None:
     """The number of events and the strongest one, in total and per country and class."""
-    _deliver(dashboard(_lake(args).gold.read(), args.since, args.until, args.classes), args)
+    page = dashboard(_lake(args).gold.read(), args.since, args.until, args.classes)
+    _deliver(page.orderBy("visual", "event_count", ascending=[True, False]), args)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -203,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--all", action="store_true", help="take all of silver")
     add("ingest", _ingest, *lake, "--places", "--suffix", one_of=["--landing"])
     add("repair", _repair, *lake)
+    add("revise", _revise, *lake, one_of=["--archive"])
     command = add("serve", _serve, *lake)
     command.add_argument("--view", default=serving.GOLD_VIEW, help="default: %(default)s")
     command = add("report", _report, *lake, *result)

@@ -13,9 +13,14 @@ _CUBES_PER_RADIUS = 32
 _FINEST_CUBES_PER_RADIUS = 2**50
 # Positions are added up as whole multiples of 1 / _PRECISION, so that the order of rows cannot matter.
 _PRECISION = 2**50
+# The start is the best of some runs, in which each centre is the best of some draws.
 _RESTARTS = 4
+_DRAWS = 6
+_SQUARED_DIAMETER = 4.0
 # Moving the centres once more must gain less than this share of the cost.
 _SETTLED = 0.01
+# A squared shift this small is only the error of adding up.
+_NO_SHIFT = 1e-28
 _MAX_PASSES = 100
 
 
@@ -51,10 +56,10 @@ def _starting_centres(cubes: pa.Table, count: int) -> np.ndarray:
     sums, weights = _vectors(cubes), cubes["rows"].to_numpy()
     spots, random, runs = _directions(sums, sums), np.random.default_rng(0), []
     for _ in range(_RESTARTS):
-        chosen, remoteness = [], np.full(len(spots), 4.0)
+        chosen, remoteness = [], np.full(len(spots), _SQUARED_DIAMETER)
         while len(chosen) < count and remoteness.any():
             pull = weights * remoteness
-            drawn = spots[random.choice(len(spots), size=6, p=pull / pull.sum())]
+            drawn = spots[random.choice(len(spots), size=_DRAWS, p=pull / pull.sum())]
             outcomes = np.minimum(remoteness, ((spots - drawn[:, None]) ** 2).sum(axis=2))
             best = (outcomes * weights).sum(axis=1).argmin()
             chosen, remoteness = [*chosen, drawn[best]], outcomes[best]
@@ -100,7 +105,7 @@ def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
         moved = _directions(sums, centres)
         shifts = ((moved - centres) ** 2).sum(axis=1)
         gain = (np.linalg.norm(sums, axis=1) * shifts).sum()
-        if gain <= _SETTLED * regions["cost"].to_numpy().sum() or shifts.max() < 1e-28:
+        if gain <= _SETTLED * regions["cost"].to_numpy().sum() or shifts.max() < _NO_SHIFT:
             return centres, regions["rows"].to_numpy()
         centres = moved
     raise RuntimeError(f"The regions did not settle within {_MAX_PASSES} passes.")

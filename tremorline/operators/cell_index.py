@@ -25,8 +25,10 @@ class CellIndex:
         # Cell n of the first ones reaches 2^n from the origin and lists every site.
         self._reach = 2.0 ** np.arange(_MAX_EXPONENT + 1)
         self._centre = np.zeros((axes, len(self._reach)))
+        # A cell's sites are the run of ``_listed`` with its start and size.
         self._start, self._size = np.zeros(len(self._reach), dtype=int), np.full(len(self._reach), size)
         self._listed = np.arange(size)
+        # One slot for each part of each cell; 0 until the part has been worked out.
         self._child = np.zeros(len(self._reach) * self._fan_out, dtype=int)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +81,7 @@ class CellIndex:
         sites, squared, best = self._rank(centre, parents)
         side = (2 * reach).repeat(sizes)
         least, kept = squared - _ROUNDING_MARGIN * (squared + side * side), False
+        # Within the cell, a site gains at most ``side * apart`` in squared distance on a leader.
         for leader in best.T:
             apart = sum(np.abs(axis[sites] - axis[sites[leader]].repeat(sizes)) for axis in self._sites)
             kept |= least - side * apart <= squared[leader].repeat(sizes)

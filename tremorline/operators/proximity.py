@@ -60,6 +60,7 @@ class Reach:
 
     def clique(self) -> Column:
         """A cell so small that any two of its points are within ``km`` and ``after`` of each other."""
+        # The diagonal of a cube is a little less than this many sides.
         side = chord(self.km) / 1.733
         cells = [F.floor(F.col(axis) / side).alias(axis) for axis in AXES]
         return F.struct(*cells, floor_div(F.col("t"), micros(self.after)).alias("t"))

@@ -18,6 +18,7 @@ from tremorline.schemas import GOLD, GOLD_COLUMNS
 from tremorline.scratch import materialize, new_folder
 from tremorline.session import side_by_side
 from tremorline.sources.dataset import read_gold
+from tremorline.sources.folders import locate
 from tremorline.sources.tables import BatchTable, Table
 
 GOLD_VIEW = "events_gold"
@@ -29,7 +30,9 @@ def serve_view(gold: Table, name: str = GOLD_VIEW, temporary: bool = True) -> No
 
     A view that is not ``temporary`` is entered in the catalog, where other sessions find it.
     """
-    kind, folder = "TEMPORARY VIEW" if temporary else "VIEW", gold.folder.replace("`", "``")
+    system, path = locate(gold.spark, gold.folder)
+    folder = system.makeQualified(path).toString().replace("`", "``")
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
     gold.spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(GOLD_COLUMNS)} FROM parquet.`{folder}`")
 
 

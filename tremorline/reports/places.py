@@ -72,6 +72,8 @@ NEAREST_PLACE_SQL = f"""
 SELECT id, latitude, longitude, place_id, country_code, distance AS squared_degrees
 FROM {sql.with_nearest_place("stored_events")}"""
 
+NEAREST_PLACE_BY_JOIN_SQL = NEAREST_PLACE_SQL
+
 COUNTRY_CODE_LOOKUP_SQL = f"""
 SELECT id, delivered_at, latitude, longitude, country_code FROM {sql.with_nearest_place(sql.DELIVERIES)}"""
 

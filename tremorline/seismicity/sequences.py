@@ -13,6 +13,7 @@ from tremorline.sources.dataset import read_silver
 
 LINK = Reach(km=20, before=timedelta(hours=24), after=timedelta(hours=24))
 MIN_MAG = 2.5
+# About this many events of each small cell look for links first. The choice affects only the speed.
 _SCOUTS = 4
 _CROWDING = Crowding(space_parts=4, time_parts=2)
 

@@ -17,6 +17,7 @@ from tremorline.sources.folders import no_rows
 
 TRIGGERING = Reach(km=50, before=timedelta(days=7))
 MIN_MAG = 2.5
+# Each look into the past is this many times as long as the one before.
 _WIDENING = 32
 
 

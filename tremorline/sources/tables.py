@@ -121,7 +121,7 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(self.spark, self.schema)
 
     def changes_near(self, keys: DataFrame, before: int) -> DataFrame:
-        """Of the changes before a batch, all to the given keys, and all to some others."""
+        """The changes before a batch, thinned towards the given keys. Any key that remains has all of its changes."""
         changes = self.changes(before)
         return sift(changes, keys) if self._parts(before) else changes
 
