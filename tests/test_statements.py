@@ -1,19 +1,51 @@
 """Each named query that has a ``*_SQL`` statement beside it returns exactly what that statement says."""
 
 import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_table, run_sql
 from tremorline.named_queries import named_queries
 
-STATED = [
-    pytest.param(query, statement, id=name)
-    for name, query in named_queries().items()
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_returns_what_its_statement_says(spark, data_dir, query, statement):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(statement, data_dir))
+@pytest.fixture(scope="module")
+def datasets(sample, awkward, empty) -> dict[str, str]:
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests need. A few are computed at once, since one leaves most cores idle."""
+
+    def compute(name: str, dataset: str) -> pa.Table:
+        return QUERIES[name](spark, datasets[dataset]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params.get("dataset", "empty")) for params in selected]
+    # PySpark sets up its first stream without a lock, so streams take turns.
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    yield {case: (streams if case[0].startswith("stream_") else batches).submit(compute, *case) for case in cases}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_returns_what_its_statement_says(results, datasets, name, dataset):
+    expected = run_sql(STATEMENTS[name], datasets[dataset])
+    assert_same_table(results[name, dataset].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_a_query_without_a_statement_gives_no_rows_for_empty_tables(results, name):
+    assert results[name, "empty"].result().num_rows == 0

@@ -176,7 +176,8 @@ def near_pairs(
     visits = _visit_tiles(probes, reach)
     points = targets.toDF(*(f"near_{name}" for name in targets.columns)).withColumn("box", reach.tile(_near))
     full = materialize(points.groupBy("box").agg(*extent).where(is_full))
-    if full.isEmpty():
+    # While no tile is far beyond full, comparing all pairs is quicker than finding out how many they are.
+    if full.where(F.col("near_count") > 4 * crowding.targets).isEmpty():
         return one_by_one(visits, points)
     visits = visits.join(full, "box", "left").where(F.col("near_count").isNull() | promising).select(*visits.columns)
 
