@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,6 +58,15 @@ def discarding_steps() -> Iterator[None]:
             system.delete(path, True)
 
 
+def keeping_last_step(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps that end in ``materialize``, and remove the folders of all but that last one."""
+    outer = _steps.get([])
+    with discarding_steps():
+        result = steps()
+        outer.append(_steps.get().pop())
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while several actions read them. Lost blocks are recomputed."""
