@@ -20,7 +20,8 @@ _POSTERIOR_DIGITS = 3
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    """Each run between white space, reduced to its first run of letters, if any, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?=\S)[^\s\p{L}]*+(\p{L}*+)\S*+"), 1)
 
 
 def _slot(word: str) -> Column:
