@@ -32,14 +32,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, and later joins are planned from the true size rather than an estimate. It also
     lets Spark split a hot key in a join, which it cannot while one side comes straight from an aggregation.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     _steps.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
