@@ -3,12 +3,13 @@
 from datetime import datetime, timedelta
 from random import Random
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_table, run_sql, tuples, write_dataset
-from tremorline.operators.proximity import Crowding
+from tremorline.operators.proximity import Crowding, near_pairs
 from tremorline.seismicity import aftershocks, declustering, exposure, sequences, triggers
 from tremorline.seismicity.catalogue import catalogue, located_events, located_events_sql
 from tremorline.sources.dataset import read_silver, read_table
@@ -65,11 +66,11 @@ def test_aftershock_decay_fit(spark, data_dir):
     assert tuples(aftershocks.aftershock_decay_fit(spark, data_dir)) == likeliest_decays(data_dir)
 
 
-def test_taking_aftershocks_in_groups_does_not_move_the_fit(spark, swarm):
+def test_dividing_crowded_tiles_does_not_move_the_fit(spark, swarm):
     events = catalogue(read_silver(spark, swarm))
     singly, grouped = tuples(aftershocks.fit_decay(events)), tuples(aftershocks.fit_decay(events, crowding=EAGER))
     assert singly == likeliest_decays(swarm)
-    assert grouped == [(name, count, pytest.approx(decay, abs=1e-8)) for name, count, decay in singly]
+    assert grouped == [(name, count, pytest.approx(decay, abs=1e-12)) for name, count, decay in singly]
 
 
 def test_declustering_a_swarm_in_several_passes(spark, swarm):
@@ -88,6 +89,30 @@ def test_triggers_in_a_swarm(spark, swarm):
     assert tuples(found, "id", "parent_id") == brute_force.parents(events_of(swarm, 2.5))
 
 
+def test_events_on_three_instants_find_their_triggers_among_few_pairs(spark, tmp_path, monkeypatch):
+    draw, pair_counts = np.random.default_rng(2), []
+    events = pd.DataFrame({"latitude": draw.normal(10, 0.3, 50_000), "longitude": draw.normal(20, 0.3, 50_000)})
+    events["mag"] = (2.5 + draw.exponential(0.45, len(events))).round(2)
+    events["time"] = START + pd.to_timedelta(draw.integers(3, size=len(events)), "D")
+    events["id"] = [f"{number:05d}" for number in events.index]
+
+    def counted_pairs(*arguments: object):
+        pair_counts.append((pairs := near_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(triggers, "near_pairs", counted_pairs)
+    points = catalogue(read_silver(spark, write_dataset(tmp_path, stored_events=events.to_dict("records"))), 2.5)
+    parents = dict(tuples(triggers.find_triggers(points), "id", "parent_id"))
+    assert sum(pair_counts) < 100 * len(events)
+
+    best_first = points.toPandas().sort_values(["t", "id"], ascending=[False, True])
+    for event in best_first.sample(400, random_state=0).itertuples():
+        chords = np.linalg.norm(best_first[[*"xyz"]] - [event.x, event.y, event.z], axis=1)
+        near = 2 * 6371 * np.arcsin(chords / 2) <= 50
+        fitting = best_first["id"][near & (best_first["t"] < event.t) & (best_first["mag"] >= event.mag)]
+        assert parents[event.id] == next(iter(fitting), None)
+
+
 def test_aftershocks_in_a_swarm(spark, swarm):
     counts = aftershocks.count_neighbours(catalogue(read_silver(spark, swarm)), EAGER)
     assert_same_table(counts.toArrow(), run_sql(aftershocks.AFTERSHOCK_COUNTS_SQL, swarm))

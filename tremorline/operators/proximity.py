@@ -6,8 +6,8 @@ skips every part whose bounding box shows that nothing in it can match, and may
 everything in it does.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -96,14 +96,13 @@ class Condition:
     """What else a target must satisfy, stated for boxes by their ranges of the point and the ``ranged`` columns.
 
     ``possible`` says whether any target of a box can match. A single target is a box too, so there it is the
-    exact condition. Where ``certain`` holds, a box may come back as one row, with its highest values and the
-    ``summaries``, which are aggregates over its targets. Targets that differ in ``apart`` share no such box.
+    exact condition. Where ``certain`` holds, a box may come back as one row, with its highest values. Targets
+    that differ in ``apart`` share no part of a divided tile.
     """
 
     ranged: Sequence[str] = ()
     possible: BoxTest = lambda low, high: F.lit(True)
     certain: BoxTest | None = None
-    summaries: Mapping[str, Column] = field(default_factory=dict)
     apart: Sequence[Column] = ()
 
 
@@ -157,7 +156,7 @@ def near_pairs(
     """Each probe with each matching target in reach, whose columns are prefixed with ``near_``.
 
     Both sides have the columns of ``with_point`` and are read several times. ``near_count`` is the number of
-    targets that a row stands for; a row for a single one may have null summaries.
+    targets that a row stands for.
     """
     bounded = (*POINT, *condition.ranged)
     extent = [F.count("*").alias("near_count")]
@@ -170,8 +169,7 @@ def near_pairs(
 
     def one_by_one(visits: DataFrame, points: DataFrame) -> DataFrame:
         pairs = visits.join(points, "box").where(matching)
-        single = {"near_count": F.lit(1).cast("bigint"), **dict.fromkeys(condition.summaries, F.lit(None))}
-        return pairs.drop("box", "parent").withColumns(single)
+        return pairs.drop("box", "parent").withColumn("near_count", F.lit(1).cast("bigint"))
 
     visits = _visit_tiles(probes, reach)
     points = targets.toDF(*(f"near_{name}" for name in targets.columns)).withColumn("box", reach.tile(_near))
@@ -189,13 +187,12 @@ def near_pairs(
         cells = [reach.cell(axis, _near(axis), crowding.parts(axis, divisions)) for axis in POINT]
         part = {"parent": F.col("box"), "box": F.xxhash64("box", *cells, *condition.apart)}
         points = materialize(points.join(crowded, "box", "left_semi").withColumns(part))
-        summaries = [summary.alias(name) for name, summary in condition.summaries.items()]
-        boxes = materialize(points.groupBy("parent", "box").agg(*extent, *summaries))
+        boxes = materialize(points.groupBy("parent", "box").agg(*extent))
         met = visits.withColumnRenamed("box", "parent").join(boxes, "parent").where(promising)
         if condition.certain is not None:
             whole = condition.certain(_low, _high) & reach.holds(_low, _high)
             highest = [_high(name).alias(f"near_{name}") for name in bounded]
-            found.append(met.where(whole).select(*probes.columns, *highest, "near_count", *condition.summaries))
+            found.append(met.where(whole).select(*probes.columns, *highest, "near_count"))
             met = met.where(~whole)
         visits, full = materialize(met.select(*probes.columns, "box")), boxes.where(is_full & divisible)
     found.append(one_by_one(visits, points))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.functions.instants import micros
-from tremorline.operators.proximity import POINT, Condition, Crowding, Reach, near_pairs
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Condition, Crowding, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, located_events_sql
 from tremorline.sources.dataset import read_silver
@@ -19,8 +19,6 @@ PERIOD = timedelta(days=30)
 # The rate of aftershocks after t days is taken to follow (t + ONSET_DAYS)^-p, with p in DECAY_RANGE.
 ONSET_DAYS = 0.05
 DECAY_RANGE = (0.2, 3.0)
-# Aftershocks enter the fit as a group if their delays differ by at most one part in this many.
-_NARROW = 16
 _DAY = micros(timedelta(days=1))
 
 
@@ -73,36 +71,13 @@ def _likeliest_decay(mean_log_delay: Column) -> Column:
     return F.when(expected(F.lit(DECAY_RANGE[1])) >= mean_log_delay, DECAY_RANGE[1]).otherwise(searched)
 
 
-def _mean_log_delay() -> Column:
-    """The mean of ln(t + ONSET_DAYS) over the aftershocks that a row stands for.
-
-    For a narrow group it follows from the moments of their times, by a series that is right to seven decimals.
-    """
-    delay = (F.ifnull("mean", "near_t") - F.col("t")) / _DAY + ONSET_DAYS
-    spread = F.col("deviation") / _DAY / delay
-    series = spread**2 * (-1 / 2 + spread * F.col("skewness") / 3 - spread**2 * (F.col("kurtosis") + 3) / 4)
-    return F.log(delay) + F.zeroifnull(series)
-
-
-def fit_decay(events: DataFrame, min_aftershocks: int = 10, crowding: Crowding = Crowding()) -> DataFrame:
-    """``decay_p`` of each strong event with enough aftershocks. One sum per event is all that the fit needs."""
-    mag, moment, count = F.col("mag"), F.col("t"), F.col("near_count")
-    onset = moment - round(ONSET_DAYS * _DAY)
-    moments = {"mean": F.avg, "deviation": F.stddev_pop, "skewness": F.skewness, "kurtosis": F.kurtosis}
-    weaker_and_later = Condition(
-        ranged=["mag"],
-        possible=lambda low, high: (low("mag") < mag) & (high("t") > moment),
-        certain=lambda low, high: (
-            (high("mag") < mag) & (low("t") > moment) & (_NARROW * (high("t") - low("t")) <= low("t") - onset)
-        ),
-        summaries={name: aggregate("near_t") for name, aggregate in moments.items()},
-        apart=[_strength()],
-    )
+def fit_decay(events: DataFrame, min_aftershocks: int = 10, crowding: Crowding = SPREAD_ONLY) -> DataFrame:
+    """``decay_p`` of each strong event with enough aftershocks. One sum over all of them is all that the fit needs."""
+    weaker_and_later = Condition(["mag"], lambda low, high: (low("mag") < F.col("mag")) & (high("t") > F.col("t")))
     strong, reach = _strong_events(events).drop("time"), Reach(RADIUS_KM, after=PERIOD)
     followers = near_pairs(strong, events.select("mag", *POINT), reach, weaker_and_later, crowding)
-    observed = followers.groupBy("id").agg(
-        F.sum(count).alias("aftershocks"), (F.sum(count * _mean_log_delay()) / F.sum(count)).alias("mean_log_delay")
-    )
+    log_delay = F.log((F.col("near_t") - F.col("t")) / _DAY + ONSET_DAYS)
+    observed = followers.groupBy("id").agg(F.count("*").alias("aftershocks"), F.avg(log_delay).alias("mean_log_delay"))
     enough = observed.where(F.col("aftershocks") >= min_aftershocks)
     return enough.select("id", "aftershocks", _likeliest_decay(F.col("mean_log_delay")).alias("decay_p"))
 

@@ -29,4 +29,5 @@ def precedence(prefix: str = "") -> Column:
 
 
 def located_events_sql(min_mag: float = float("-inf")) -> str:
-    return sql.latest("stored_events", _ORDER, f"time IS NOT NULL AND mag >= '{min_mag}'::DOUBLE AND {sql.ON_GLOBE}")
+    usable = f"time IS NOT NULL AND mag >= '{min_mag}'::DOUBLE AND {sql.ON_GLOBE}"
+    return sql.latest("stored_events", ("updated", "time", "mag", "latitude", "longitude"), usable)

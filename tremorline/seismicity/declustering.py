@@ -1,71 +1,82 @@
-"""Declustering: going from the strongest event down, one is a main shock unless an earlier choice is close to it."""
+"""Declustering: going from the strongest event down, one is a main shock unless an earlier choice is close to it.
+
+Space and time are cut into blocks, which are settled side by side. A block also sees the events just outside it, and
+leaves open whatever depends on one of those. The next pass takes up what is left, in larger blocks.
+"""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
+from operator import and_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.geometry import AXES, chord
 from tremorline.functions.instants import micros
-from tremorline.operators.dedupe import keep_first
-from tremorline.operators.proximity import POINT, SPREAD_ONLY, Condition, Reach, near_pairs
+from tremorline.operators.dedupe import keep_top
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, precedence
 from tremorline.sources.dataset import read_silver
 
 CLOSE = Reach(km=50, before=timedelta(days=10), after=timedelta(days=10))
 MIN_MAG = 3
-
-
-def _choose_in_turn(squared_chord: float, span: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    events = pd.concat(batches).sort_values("t", ignore_index=True)
-    moments, positions = events["t"].to_numpy(), events[list(AXES)].to_numpy()
-    starts, ends = moments.searchsorted(moments - span), moments.searchsorted(moments + span, side="right")
-    covered, chosen = np.zeros(len(events), dtype=bool), []
-    for index in events.sort_values(["mag", "t", "id"], ascending=[False, True, True]).index:
-        if not covered[index]:
-            chosen.append(index)
-            period = slice(starts[index], ends[index])
-            covered[period] |= ((positions[period] - positions[index]) ** 2).sum(axis=1) <= squared_chord
-    yield events.iloc[chosen]
-
-
-def _mains_at_the_top(undecided: DataFrame, close: Reach, count: int) -> DataFrame:
-    """The main shocks among the best-ranked events, on which no other event has a bearing."""
-    choose = partial(_choose_in_turn, chord(close.km) ** 2, micros(close.after))
-    return undecided.orderBy(precedence()).limit(count).coalesce(1).mapInPandas(choose, undecided.schema)
-
-
-def _unrivalled(undecided: DataFrame, close: Reach) -> DataFrame:
-    """The events that outrank all close to them. Only the best of each small cell needs to be tested."""
-    leaders = materialize(keep_first(undecided.withColumn("clique", close.clique()), ["clique"], [precedence()]))
-    leaders = leaders.drop("clique")
-    pairs = near_pairs(leaders, undecided, close, Condition(["mag"], lambda low, high: high("mag") >= F.col("mag")))
-    beaten = pairs.where(precedence("near_") < precedence()).select("id").distinct()
-    return leaders.join(beaten, "id", "left_anti")
-
-
-def decluster(events: DataFrame, close: Reach = CLOSE, top_count: int = 20_000) -> DataFrame:
-    """Each event with ``is_main`` and ``main_id``, the best-ranked main shock close to it.
-
-    Each pass makes main shocks of all unrivalled events at once and drops what they cover. It also
-    settles the ``top_count`` best-ranked events in turn, so that a long chain does not cost a pass per link.
-    """
+# A block settles this many of its best-ranked events per pass. Up to this number, Spark picks them before the shuffle.
+TOP_COUNT = 1000
+# The first blocks are this many times as wide as the reach.
+_FIRST_WIDTH = 32
+_WIDENING = 4
+_BEST_FIRST = [("mag", "descending"), ("t", "ascending"), ("id", "ascending")]
+
+
+def _in_blocks(events: DataFrame, close: Reach, width: int) -> DataFrame:
+    """Each event in every ``block`` that it reaches into, and whether that is its ``own``."""
+    placed, cells, own = events, [f"cell_{axis}" for axis in POINT], []
+    for axis, cell in zip(POINT, cells):
+        side = float(width) * (micros(close.after) if axis == "t" else chord(close.km))
+        first, last, home = (F.floor(value / side + 0.5) for value in (*close.span(axis), F.col(axis)))
+        placed = placed.withColumn(cell, F.explode(F.sequence(first, last)))
+        own.append(F.col(cell) == home)
+    return placed.select(*events.columns, F.struct(*cells).alias("block"), reduce(and_, own).alias("own"))
+
+
+def _certain_mains(undecided: DataFrame, close: Reach, width: int, top_count: int) -> DataFrame:
+    """The main shocks that blocks can be sure of, and whether their block was ``full``."""
+    squared_chord, span, columns = chord(close.km) ** 2, micros(close.after), undecided.columns
+
+    def choose_in_turn(block: pa.Table) -> pa.Table:
+        block = block.sort_by("t")
+        moments, own = block["t"].to_numpy(), block["own"].to_numpy()
+        positions = np.column_stack([block[axis] for axis in AXES])
+        starts, ends = moments.searchsorted(moments - span), moments.searchsorted(moments + span, side="right")
+        covered, in_doubt, chosen = np.zeros((3, len(block)), dtype=bool)
+        for index in pc.sort_indices(block, _BEST_FIRST).to_numpy():
+            if not covered[index]:
+                chosen[index] = own[index] and not in_doubt[index]
+                period, marks = slice(starts[index], ends[index]), covered if chosen[index] else in_doubt
+                marks[period] |= ((positions[period] - positions[index]) ** 2).sum(axis=1) <= squared_chord
+        mains = block.select(columns).filter(chosen)
+        return mains.append_column("full", pa.repeat(len(block) == top_count, len(mains)))
+
+    leading = keep_top(_in_blocks(undecided, close, width), ["block"], [precedence()], top_count)
+    return leading.groupBy("block").applyInArrow(choose_in_turn, f"{undecided.schema.toDDL()}, full boolean")
+
+
+def decluster(events: DataFrame, close: Reach = CLOSE, top_count: int = TOP_COUNT) -> DataFrame:
+    """Each event with ``is_main`` and ``main_id``, the best-ranked main shock close to it."""
     events = events.select("id", "mag", *POINT)
-    undecided, mains = events, [events.limit(0)]
-    while (remaining := undecided.count()) > top_count:
-        found = _unrivalled(undecided, close).unionByName(_mains_at_the_top(undecided, close, top_count))
-        mains.append(materialize(found.distinct()))
-        covered = near_pairs(mains[-1], undecided, close, crowding=SPREAD_ONLY).select(F.col("near_id").alias("id"))
-        undecided = materialize(undecided.join(covered, "id", "left_anti"))
-    if remaining:
-        mains.append(materialize(_mains_at_the_top(undecided, close, top_count)))
-
-    pairs = near_pairs(reduce(DataFrame.unionByName, mains), events, close, crowding=SPREAD_ONLY)
+    undecided, mains, width = events, events.limit(0), _FIRST_WIDTH
+    while not undecided.isEmpty():
+        found = materialize(_certain_mains(undecided, close, width, top_count))
+        covered = near_pairs(found, undecided, close, crowding=SPREAD_ONLY).select(F.col("near_id").alias("id"))
+        undecided, mains = materialize(undecided.join(covered, "id", "left_anti")), mains.union(found.drop("full"))
+        if found.where("full").isEmpty():
+            width *= _WIDENING
+
+    pairs = near_pairs(mains, events, close, crowding=SPREAD_ONLY)
     assigned = pairs.groupBy("near_id").agg(F.min(precedence())["id"]).toDF("id", "main_id")
     return assigned.select("id", (F.col("id") == F.col("main_id")).alias("is_main"), "main_id")
 

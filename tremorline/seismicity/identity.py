@@ -69,7 +69,8 @@ def alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_REPORTS_SQL = f"""
-WITH kept AS {sql.latest(sql.DELIVERIES, _ORDER, f"net IS NOT NULL AND time IS NOT NULL AND {sql.ON_GLOBE}")}
+WITH usable AS (SELECT * FROM {sql.DELIVERIES} WHERE net IS NOT NULL AND time IS NOT NULL AND {sql.ON_GLOBE}),
+kept AS {sql.latest("usable", ("updated", "time", "latitude", "longitude", "net"))}
 SELECT a.id AS id_a, b.id AS id_b, abs(epoch_ms(a.time) - epoch_ms(b.time)) AS gap_ms, {sql.km("a", "b")} AS distance_km
 FROM kept a JOIN kept b ON b.time BETWEEN a.time - INTERVAL 16 SECOND AND a.time + INTERVAL 16 SECOND
 WHERE a.id < b.id AND a.net <> b.net AND distance_km <= 100"""

@@ -1,14 +1,16 @@
 """Trigger trees: each event hangs on the latest nearby event that was at least as strong."""
 
 import dataclasses
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.functions.instants import micros
 from tremorline.operators.graphs import tree_roots
+from tremorline.operators.ordering import Ordering, count_before
 from tremorline.operators.proximity import POINT, Condition, Crowding, Reach, near_pairs
 from tremorline.scratch import materialize
 from tremorline.seismicity.catalogue import catalogue, located_events_sql
@@ -28,30 +30,71 @@ def _crowded_tiles(events: DataFrame, reach: Reach, crowd: int) -> DataFrame:
     return materialize(sizes.where(F.col("count") > crowd).select(F.explode(F.array("own", "following")).alias("tile")))
 
 
-def _widening_looks(events: DataFrame, reach: Reach, crowd: int) -> list[tuple[Reach, DataFrame]]:
-    """Ever longer looks into the past, each with the events for which the next would be crowded."""
+def _widening_looks(events: DataFrame, targets: DataFrame, reach: Reach, crowd: int) -> list[tuple[Reach, DataFrame]]:
+    """Ever longer looks into the past, each with the events for which the next would meet a crowd of targets."""
     looks = [(reach, events)]
-    while reach.before > timedelta(seconds=1) and not (crowded := _crowded_tiles(events, reach, crowd)).isEmpty():
-        events = events.join(crowded, reach.tile() == F.col("tile"), "left_semi")
+    while reach.before > timedelta(seconds=1) and not (crowded := _crowded_tiles(targets, reach, crowd)).isEmpty():
+        events, targets = (rows.join(crowded, reach.tile() == F.col("tile"), "left_semi") for rows in (events, targets))
         reach = dataclasses.replace(reach, before=reach.before / _WIDENING)
         looks.insert(0, (reach, events))
     return looks
 
 
+def _may_trigger(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
+    return (high("mag") >= F.col("mag")) & (low("t") < F.col("t"))
+
+
+def _best_claims(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.groupBy("id").agg(F.max("near_claim").alias("claim")))
+
+
+def _leading_claims(candidates: DataFrame, reach: Reach) -> DataFrame:
+    """The best ``claim`` of each instant, small cell and half magnitude. Without tied times, that is every claim."""
+    alike = [dataclasses.replace(reach, after=timedelta.resolution).clique(), F.rint(2 * F.col("mag"))]
+    return materialize(candidates.groupBy(*alike).agg(F.max("claim").alias("claim")).select("claim"))
+
+
+def _better_claims(
+    events: DataFrame, found: DataFrame, rivals: DataFrame, reach: Reach, crowding: Crowding
+) -> DataFrame:
+    """The claims of the rivals that beat what an event has found.
+
+    The rivals of an instant are boxed in tiers, each four times as large as the one with better claims. What was found
+    among the leaders rules out all but the first few tiers.
+    """
+    ordering = Ordering(keys=["t"], order=["parent_id"])
+    ranked = ordering.with_running(ordering.sliced(rivals), ahead=count_before())
+    tiered = materialize(ranked.select("claim", "mag", *POINT, F.floor(F.log(4.0, F.col("ahead") + 1)).alias("tier")))
+    better = Condition(
+        ranged=["mag", "claim"],
+        possible=lambda low, high: _may_trigger(low, high) & (high("claim") > F.col("claim")),
+        apart=[F.col("near_tier")],
+    )
+    seekers = materialize(events.join(found, "id", "left").fillna({"claim": -1}))
+    return _best_claims(near_pairs(seekers, tiered, reach, better, crowding))
+
+
 def find_triggers(events: DataFrame, reach: Reach = TRIGGERING, crowding: Crowding = Crowding()) -> DataFrame:
     """``id``, ``t`` and ``parent_id``: the latest earlier event within reach and of at least the same magnitude.
 
-    Where events are dense the parent is moments away, and only the events without one look further back.
+    Where events are dense the parent is moments away, and only the events without one look further back. Of many
+    events at one instant only a few leaders are tried at first, and the others only where they could do better.
     """
     # Numbered from the worst parent to the best, so that choosing among any number of them needs no sorting.
     candidates = events.groupBy("mag", *POINT).agg(F.min("id").alias("parent_id")).orderBy("t", F.desc("parent_id"))
     candidates = materialize(candidates.withColumn("claim", F.monotonically_increasing_id()))
-    events = events.select("id", "mag", *POINT)
-    found = no_rows(events.sparkSession, "id string, claim bigint")
-    may_trigger = Condition(["mag"], lambda low, high: (high("mag") >= F.col("mag")) & (low("t") < F.col("t")))
-    for look, seekers in _widening_looks(events, reach, 2 * crowding.targets):
-        pairs = near_pairs(seekers.join(found, "id", "left_anti"), candidates, look, may_trigger, crowding)
-        found = found.union(materialize(pairs.groupBy("id").agg(F.max("near_claim").alias("claim"))))
+    leading = _leading_claims(candidates, reach)
+    many_ties = candidates.count() - leading.count() > crowding.targets
+    leaders = materialize(candidates.join(leading, "claim", "left_semi")) if many_ties else candidates
+
+    events, found = events.select("id", "mag", *POINT), no_rows(events.sparkSession, "id string, claim bigint")
+    for look, seekers in _widening_looks(events, leaders, reach, 2 * crowding.targets):
+        orphans = seekers.join(found, "id", "left_anti")
+        pairs = near_pairs(orphans, leaders, look, Condition(["mag"], _may_trigger), crowding)
+        found = found.union(_best_claims(pairs))
+    if many_ties:
+        better = _better_claims(events, found, candidates.join(leading, "claim", "left_anti"), reach, crowding)
+        found = found.union(better).groupBy("id").agg(F.max("claim").alias("claim"))
     parents = found.join(candidates.select("claim", "parent_id"), "claim").drop("claim")
     return events.select("id", "t").join(parents, "id", "left")
 
