@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.geometry import on_globe
 from tremorline.functions.instants import epoch_micros, instant
 from tremorline.scratch import materialize
 from tremorline.settings import TRAINING_END
@@ -16,7 +17,8 @@ from tremorline.sources.dataset import read_deliveries
 
 # The event types that people set off.
 BLAST_TYPES = ("quarry blast", "explosion")
-_HASHED_TRAITS = 1 << 13
+# A fit that has not settled after this many steps raises an error.
+MAX_ITERATIONS = 2000
 
 
 def with_probability(
@@ -24,19 +26,21 @@ def with_probability(
 ) -> DataFrame:
     """Add the probability of a boolean label, learnt by logistic regression on categorical traits.
 
-    A missing trait is a category like any other. Examples with equal traits are counted beforehand, so the
-    iterations run over their combinations and not over all rows.
+    Every category has a weight of its own, and a missing trait is a category like any other. Examples with equal
+    traits are counted beforehand, so the iterations run over their combinations and not over all rows.
     """
-    categories = {f"trait_{key}": F.ifnull(value.cast("string"), F.lit("missing")) for key, value in traits.items()}
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=_HASHED_TRAITS)
-    counted = training.withColumns(categories).groupBy(*categories, F.col(label).cast("double").alias("label")).count()
+    categories = F.array(*(F.concat_ws("=", F.lit(key), value.cast("string")) for key, value in traits.items()))
+    counted = training.groupBy(categories.alias("traits"), F.col(label).cast("double").alias("label")).count()
     examples = materialize(counted)
     share = examples.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
     if share in (None, 0, 1):
         return rows.withColumn(name, F.lit(0.5 if share is None else share))
-    learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=20, tol=1e-4)
-    model = learner.fit(hasher.transform(examples))
-    scored = model.transform(hasher.transform(rows.withColumns(categories)))
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1).fit(examples)
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, tol=1e-4)
+    model = learner.setMaxIter(MAX_ITERATIONS).fit(encoder.transform(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The model of {label} has not settled after {MAX_ITERATIONS} iterations.")
+    scored = model.transform(encoder.transform(rows.withColumn("traits", categories)))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
@@ -53,7 +57,7 @@ def score_blasts(events: DataFrame, training_end: date) -> DataFrame:
         "depth": _band(F.asinh("elevation"), 0.5),
         "magnitude": _band(F.col("mag"), 0.5),
         "solar_hour": _band(F.pmod(F.hour("time") + F.col("longitude") / 15, F.lit(24)), 2),
-        "site": F.struct(_band(F.col("latitude"), 1), _band(F.col("longitude"), 1)),
+        "site": F.when(on_globe(), F.struct(_band(F.col("latitude"), 1), _band(F.col("longitude"), 1))),
     }
     earlier = F.col("time") < instant(training_end)
     training = events.where(earlier & F.col("is_blast").isNotNull())

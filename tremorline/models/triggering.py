@@ -7,7 +7,8 @@ falls in. All of them are fitted by expectation maximisation without assuming a
 Lengliné, "Extending earthquakes' reach through cascading", 2008).
 
 The model needs only how many events of each kind precede an event. Running totals give those counts, so
-no pair of events is ever formed.
+no pair of events is ever formed. Time is counted in minutes, and each other event of the same minute counts
+as half a precursor, since it is as likely to have come before as after.
 """
 
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ class TriggeringModel:
 
     def expected_offspring(self) -> np.ndarray:
         """How many events one event of each magnitude class triggers directly."""
-        return np.einsum("mrd,r,d->m", self.kernel, _RING_CELLS, np.diff(DELAY_EDGES))
+        return np.einsum("mrd,r,d->m", self.kernel, _RING_CELLS, np.diff([-0.5, *DELAY_EDGES[1:]]))
 
     def rates(self, cells: np.ndarray, precursors: np.ndarray) -> np.ndarray:
         """The total rate in each given cell after the given counts of earlier events."""
@@ -51,7 +52,7 @@ class TriggeringModel:
 
 
 def _as_matrix(precursors: pa.Array) -> np.ndarray:
-    return precursors.flatten().to_numpy().reshape(-1, np.prod(_KERNEL_SHAPE)).astype(float)
+    return precursors.flatten().to_numpy().reshape(-1, np.prod(_KERNEL_SHAPE))
 
 
 def _count_precursors(events: DataFrame) -> DataFrame:
@@ -72,6 +73,9 @@ def _count_precursors(events: DataFrame) -> DataFrame:
     by_minute = Window.partitionBy("cell").orderBy("minute")
     frames = [by_minute.rangeBetween(Window.unboundedPreceding, -edge - 1) for edge in DELAY_EDGES]
     older = [[F.zeroifnull(F.sum(name).over(frame)) for frame in frames] for name in kinds]
+    for totals, name in zip(older, kinds):
+        others = F.col(name) * (1 - F.try_divide(F.lit(1), "events")) if name.endswith("ring_0") else F.col(name)
+        totals[0] += others / 2
     in_band = [nearer - farther for totals in older for nearer, farther in pairwise(totals)]
     return minutes.select("cell", "minute", "events", F.array(*in_band).alias("precursors")).where(F.col("events") > 0)
 
@@ -92,6 +96,7 @@ def _opportunities(events: DataFrame, first: int, last: int) -> np.ndarray:
     """For each parameter, the cell-minutes of the observed period in which it acts."""
     left = last - F.col("minute")
     spans = [F.sum(F.greatest(F.least(left, F.lit(end)) - start, F.lit(0))) for start, end in pairwise(DELAY_EDGES)]
+    spans[0] += F.count("*") / 2
     acting = np.zeros(_KERNEL_SHAPE)
     for size, *minutes in events.groupBy("size").agg(*spans).collect():
         acting[size] = np.outer(_RING_CELLS, minutes)
@@ -114,14 +119,15 @@ def _fit(events: DataFrame, minutes: DataFrame, max_passes: int, tolerance: floa
         parameters, sums = parts.groupBy("parameter").sum("share").toArrow().columns
         previous, shares = shares, np.bincount(parameters.to_numpy(), sums.to_numpy(), minlength=len(shares))
         if np.abs(shares - previous).sum() <= tolerance * total:
-            break
-    return model_for(shares)
+            return model_for(shares)
+    raise RuntimeError(f"The triggering model has not settled after {max_passes} passes.")
 
 
-def fit_triggering(events: DataFrame, max_passes: int = 50, tolerance: float = 0.005) -> DataFrame:
+def fit_triggering(events: DataFrame, max_passes: int = 1000, tolerance: float = 0.005) -> DataFrame:
     """Each event's probability of being background or triggered, and how many events it triggers on average.
 
-    The fit ends when a pass reassigns no more than ``tolerance`` of all events.
+    The fit ends when a pass reassigns no more than ``tolerance`` of all events, and raises an error if it has
+    not after ``max_passes``.
     """
     size = sum((F.col("mag") >= step).cast("int") for step in MAGNITUDE_STEPS).alias("size")
     minute = floor_div(epoch_micros(F.col("time")), 60_000_000).alias("minute")
