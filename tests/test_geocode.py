@@ -3,10 +3,8 @@
 import math
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, tuples
 from tremorline.operators.cell_index import CellIndex
@@ -35,7 +33,8 @@ def test_ties_go_to_the_lowest_id_and_rows_without_a_position_stay(spark, gazett
     points = spark.createDataFrame([(*row, 10.0) for row in latitudes.items()], "id string, north double, east double")
     expected = [("between", "NA"), ("nan", None), ("null", None), ("remote", "SO")]
     assert tuples(gazetteer.with_country(points, "north", "east"), "id", "country_code") == expected
-    assert tuples(points.select("id", gazetteer.country_code_udf(F.col("north"), F.col("east")))) == expected
+    joined = Gazetteer(gazetteer.places, broadcast_places=1)
+    assert tuples(joined.with_country(points, "north", "east"), "id", "country_code") == expected
     assert gazetteer.with_country(points.where("id = ''"), "north", "east").collect() == []
 
 
@@ -57,5 +56,3 @@ def test_a_gazetteer_too_large_to_broadcast_gives_the_same_places(spark, awkward
     small, large = Gazetteer(places), Gazetteer(places, broadcast_places=10)
     assert_same_table(towns_near(events, large).toArrow(), towns_near(events, small).toArrow())
     assert_same_table(large.with_country(events).toArrow(), small.with_country(events).toArrow())
-    with pytest.raises(ValueError, match="too large"):
-        large.country_code_udf(F.col("latitude"), F.col("longitude"))

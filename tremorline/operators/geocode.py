@@ -138,17 +138,11 @@ class Gazetteer:
         self, rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude", name: str = "country_code"
     ) -> DataFrame:
         """Add the country of the place that is nearest on the flat map to any two columns."""
-        if self._lookup(PLANAR, 1):
-            return rows.withColumn(name, self.country_code_udf(F.col(latitude), F.col(longitude)))
+        if lookup := self._lookup(PLANAR, 1):
+            return rows.withColumn(name, lookup.country(PLANAR.coordinates(F.col(latitude), F.col(longitude))))
         matched = self.with_nearest(rows, PLANAR, 1, latitude, longitude)
         return matched.withColumn(name, F.get("nearest", 0)["cc"]).drop("nearest")
 
-    def country_code_udf(self, latitude: Column, longitude: Column) -> Column:
-        """The country lookup as a column function, for a gazetteer that is small enough to broadcast."""
-        if lookup := self._lookup(PLANAR, 1):
-            return lookup.country(PLANAR.coordinates(latitude, longitude))
-        raise ValueError("The gazetteer is too large to broadcast; use with_country, which joins it.")
-
     def _located_places(self, metric: Metric) -> DataFrame:
         coordinates = metric.coordinates(F.col("latitude"), F.col("longitude"))
         axes = [f"_axis_{index}" for index in range(len(coordinates))]

@@ -7,7 +7,6 @@ from tremorline.functions.geometry import grid_cell, on_globe
 from tremorline.functions.severity import sig_class
 from tremorline.operators.dedupe import dedupe_events, keep_top
 from tremorline.operators.geocode import Gazetteer
-from tremorline.scratch import materialize
 from tremorline.sources.dataset import read_deliveries, read_gazetteer, read_silver
 
 # A point is at most 0.045 degrees from its cell's centre, so the centre's place is at most 0.09 too far.
@@ -18,14 +17,12 @@ _STRATUM = ["cell_lat", "cell_lon", "sig_class"]
 def almost_nearest_place(points: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Each distinct point with a place at most 0.1 degrees farther away than the nearest.
 
-    Only the centres of the occupied cells are looked up, however many points lie in them.
+    A point is looked up by the centre of its cell, in the same stage that finds the distinct points.
     """
     position = ["latitude", "longitude"]
-    centre = {f"centre_{name}": F.rint(F.col(name) * _CELLS_PER_DEGREE) / _CELLS_PER_DEGREE for name in position}
-    located = points.select(*position).dropna()
-    centres = located.select(*centre.values()).toDF(*position).distinct()
-    answers = gazetteer.reverse_geocode(centres).drop("distance").withColumnsRenamed(dict(zip(position, centre)))
-    return located.distinct().withColumns(centre).join(materialize(answers), list(centre)).drop(*centre)
+    centre = [(F.rint(F.col(name) * _CELLS_PER_DEGREE) / _CELLS_PER_DEGREE).alias(name) for name in position]
+    distinct = points.select(*position).dropna().distinct().select(*centre, F.struct(*position).alias("point"))
+    return gazetteer.reverse_geocode(distinct).select("point.*", "place_id", "country_code")
 
 
 def stratified_sample(events: DataFrame, per_stratum: int = 20) -> DataFrame:
