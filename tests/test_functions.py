@@ -51,6 +51,7 @@ def test_great_circle_distance_crosses_the_date_line(spark):
 
 def test_only_a_whole_well_formed_array_gives_features(spark):
     broken = [None, "", "null", "{}", '""', '[{"a": 1}', '[{"a": 1},]', "[{'a': 1}]", '[{"a": NaN}]', "[] x", "[],[]"]
+    broken += ['[{"id":"a"}]],"x":[1', '[]],"values":[[{}]', '[{}],null]} x']
     features = geojson.features_in_file(F.col("value"))
     assert evaluate(spark, features, "string", broken) == [None] * len(broken)
     assert evaluate(spark, features, "string", [" []\n", "[{}, {}]"]) == [[], ["{}", "{}"]]

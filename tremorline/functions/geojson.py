@@ -1,5 +1,7 @@
 """Raw GeoJSON. A raw feature is JSON text, which keeps unknown keys, nulls and mistyped values as they came."""
 
+import json
+import uuid
 from itertools import chain
 
 from pyspark.sql import Column
@@ -13,16 +15,19 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
 
-def _parse_whole(text: Column, schema: str) -> Column:
-    """The parsed text; null unless all of it is one well-formed value of the schema."""
-    # The parser keeps what precedes a fault and overlooks what follows the first value. The frame reveals both.
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+def _whole_array(text: Column, field: str | None = None) -> Column:
+    """The raw elements of the array that the text is, or has as a field; null unless all of the text is well-formed."""
+    # The parser keeps what precedes a fault and overlooks what follows the first value. A frame with a second value
+    # reveals both, and no text can imitate it, because it is marked with a random word.
+    mark = f"m{uuid.uuid4().hex}"
+    schema, second = (f"struct<{field}: array<string>>", {field: [mark]}) if field else ("array<string>", [mark])
+    framed = F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f",{json.dumps(second)}]}}"))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"}
-    parsed = F.from_json(framed, f"values array<{schema}>, ended boolean, fault string", options)
+    parsed = F.from_json(framed, f"{mark} array<{schema}>, fault string", options)
 
     def unframe(frame: Column) -> Column:
-        whole = frame["fault"].isNull() & frame["ended"] & (F.array_size(frame["values"]) == 1)
-        return F.when(whole, frame["values"][0])
+        arrays = frame[mark][field] if field else frame[mark]
+        return F.when(frame["fault"].isNull() & (F.get(arrays, 1) == F.array(F.lit(mark))), arrays[0])
 
     # Going through a lambda parses the text once although the result is looked at several times.
     return F.transform(F.array(parsed), unframe)[0]
@@ -30,12 +35,12 @@ def _parse_whole(text: Column, schema: str) -> Column:
 
 def features_in_body(body: Column) -> Column:
     """The ``features`` of a response body; null unless it is a well-formed object with such an array."""
-    return _parse_whole(body, "struct<features: array<string>>")["features"]
+    return _whole_array(body, "features")
 
 
 def features_in_file(content: Column) -> Column:
     """The elements of a landed file; null unless it is a well-formed array."""
-    return _parse_whole(content, "array<string>")
+    return _whole_array(content)
 
 
 def parse_feature(feature: Column | str, schema: str = FEATURE) -> Column:

@@ -56,19 +56,22 @@ def caught_by_lookback(deliveries: DataFrame) -> DataFrame:
 
 
 def silences(features: DataFrame, min_hours: int = 24, factor: int = 10) -> DataFrame:
-    """The runs of whole hours without a delivery that are ``factor`` times as long as the network's mean pause."""
+    """The runs of whole hours without a delivery that are ``factor`` times as long as the network's mean pause.
+
+    A silence that lasts through the latest hour in which any network delivered is ``open``, and is no part of the mean.
+    """
     hour = floor_div(epoch_micros(F.col("delivered_at")), 1000 * _HOUR_MS).alias("hour")
     # A network is reduced to one row per hour before its rows meet in one task.
-    active = features.select("net", hour).distinct()
-    network = Window.partitionBy("net")
-    pauses = active.withColumn("hours", F.col("hour") - F.lag("hour").over(network.orderBy("hour")) - 1)
-    compared = pauses.withColumn("usual_hours", F.avg("hours").over(network))
-    return compared.where(F.col("hours") >= F.greatest(F.lit(min_hours), factor * F.col("usual_hours"))).select(
+    active = materialize(features.select("net", hour).distinct())
+    latest, network = active.agg(F.zeroifnull(F.max("hour"))).first()[0], Window.partitionBy("net")
+    pauses = active.withColumn("ended", F.lead("hour").over(network.orderBy("hour")) - F.col("hour") - 1).select(
         "net",
-        from_epoch_millis((F.col("hour") - F.col("hours")) * _HOUR_MS).alias("silent_from"),
-        "hours",
-        "usual_hours",
+        from_epoch_millis((F.col("hour") + 1) * _HOUR_MS).alias("silent_from"),
+        F.coalesce("ended", latest - F.col("hour")).alias("hours"),
+        F.col("ended").isNull().alias("open"),
+        F.avg("ended").over(network).alias("usual_hours"),
     )
+    return pauses.where(F.col("hours") >= F.greatest(F.lit(min_hours), factor * F.col("usual_hours")))
 
 
 def _minutes_holding(lags: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -160,11 +163,12 @@ FROM (SELECT DISTINCT greatest(days_needed, 0) AS lookback_days FROM arrivals WH
 GROUP BY lookback_days"""
 
 NETWORK_SILENCES_SQL = """
-SELECT *, avg(hours) OVER (PARTITION BY net) AS usual_hours
-FROM (SELECT net, active + INTERVAL 1 HOUR AS silent_from,
-             date_diff('hour', active, lead(active) OVER (PARTITION BY net ORDER BY active)) - 1 AS hours
+SELECT net, active + INTERVAL 1 HOUR AS silent_from, coalesce(ended, date_diff('hour', active, latest)) AS hours,
+       ended IS NULL AS open, avg(ended) OVER (PARTITION BY net) AS usual_hours
+FROM (SELECT *, max(active) OVER () AS latest,
+             date_diff('hour', active, lead(active) OVER (PARTITION BY net ORDER BY active)) - 1 AS ended
       FROM (SELECT DISTINCT net, date_trunc('hour', delivered_at) AS active FROM feed_features))
-QUALIFY hours >= 24 AND hours >= 10 * usual_hours"""
+QUALIFY hours >= greatest(24, 10 * usual_hours)"""
 
 DELIVERY_LAG_PERCENTILES_SQL = f"""
 SELECT net, len(lags) AS event_count, lags[(50 * len(lags) + 99) // 100] AS p50_ms,
