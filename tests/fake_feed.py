@@ -29,6 +29,7 @@ def reply(url: str, status: int, body: str = "") -> urllib.response.addinfourl:
 class _Service:
     features: Sequence[dict]
     failing: Collection[str]
+    withheld: Collection[str]
 
     def opener_for(self, _: Mapping) -> Callable:
         return self.open_url
@@ -38,14 +39,17 @@ class _Service:
             return reply(url, 503)
         asked = dict(parse_qsl(urlsplit(url).query))
         found = [feature for feature in self.features if asked["starttime"] <= _day(feature) < asked["endtime"]]
-        return reply(url, 200, json.dumps({"features": found}) if "format" in asked else f"{len(found)}\n")
+        sent = [feature for feature in found if feature["id"] not in self.withheld]
+        return reply(url, 200, json.dumps({"features": sent}) if "format" in asked else f"{len(found)}\n")
 
 
 def _day(feature: dict) -> str:
     return datetime.fromtimestamp(feature["properties"]["time"] / 1000, UTC).date().isoformat()
 
 
-def fake_feed(spark: SparkSession, features: Sequence[dict], failing: Collection[str] = ()) -> HttpFeed:
-    """A feed of the features that refuses every URL with one of the ``failing`` texts in it."""
-    client = HttpClient(tasks=2, pause_seconds=0, opener_for=_Service(features, failing).opener_for)
+def fake_feed(
+    spark: SparkSession, features: Sequence[dict], failing: Collection[str] = (), withheld: Collection[str] = ()
+) -> HttpFeed:
+    """A feed that refuses every URL with one of the ``failing`` texts in it, and counts but omits ``withheld`` ids."""
+    client = HttpClient(tasks=2, pause_seconds=0, opener_for=_Service(features, failing, withheld).opener_for)
     return HttpFeed(spark, "https://feed.invalid/events/", client)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -35,11 +36,15 @@ def feature(name: str | None, time: datetime | None = None, at: tuple = (10, 20,
     return {"id": name, "geometry": {"coordinates": list(at)}, "properties": {**times, **properties}}
 
 
-def land_file(root: Path, collector_id: int, name: str, content: str | list[dict]) -> Path:
-    """Put a file into a collector's folder; features are written as an indented array."""
-    path = root / f"collector_id={collector_id}" / name
+def land_file(
+    root: Path, collector_id: int | None, name: str, content: str | list[dict], at: datetime | None = None
+) -> Path:
+    """Put a file into a collector's folder, or into the root; features are written as an indented array."""
+    path = root / name if collector_id is None else root / f"collector_id={collector_id}" / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content if isinstance(content, str) else json.dumps(content, indent=4))
+    if at:
+        os.utime(path, ns=(millis(at) * 1_000_000,) * 2)
     return path
 
 

@@ -54,8 +54,20 @@ def test_the_stages_one_by_one_on_top_of_an_existing_table(spark, data, lake, tm
     assert run(f"serve {where} --view default.served") == 0
     for view in ("served", "served_snapshot"):
         assert tuples(spark.newSession().table(view), "id") == [("day 3",), ("day 6",), ("landed",), ("stored",)]
-    assert run(f"revise {where} {archive}") == 0
-    assert lake.silver.read().count() == 6
+    assert run(f"revise {where} {archive} {places}") == 0
+    assert lake.silver.read().count() == spark.newSession().table("events_gold").count() == 6
+
+
+def test_a_plain_folder_is_loaded_into_named_tables(spark, data, lake, tmp_path):
+    land_file(tmp_path / "in", None, "2024-01-05_event_data.json", [feature("a", datetime(2024, 1, 5))])
+    land_file(tmp_path / "in", None, "2020-01-01_event_data.json", [feature("b", datetime(2020, 1, 1))])
+    inputs = f"--lake {lake.root} --landing {tmp_path}/in --places {data}/places.parquet"
+    command = f"folder {inputs} --silver-table cli_silver --gold-table cli_gold"
+    assert run(f"{command} --run-date 2024-01-06") == 0
+    assert tuples(spark.newSession().table("cli_gold"), "id") == [("a",)]
+    assert run(f"{command} --all") == 0
+    for name in ("cli_silver", "cli_gold"):
+        assert tuples(spark.newSession().table(name), "id") == [("a",), ("b",)]
 
 
 def test_a_window_that_did_not_land_fails_the_command(data, lake, capsys):

@@ -2,22 +2,24 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.fake_feed import fake_feed, reply
 from tests.support import feature, frame, land_file, millis, tuples
 from tremorline.operators.flatten import flatten_features
-from tremorline.plans import backfill, daily, fetching, silver
+from tremorline.plans import backfill, daily, fetching, folder_loads, gold, silver
 from tremorline.plans.compaction import FeatureArchive
 from tremorline.plans.lake import Lake
-from tremorline.plans.serving import GOLD_VIEW
-from tremorline.revisions.current import apply_revisions
+from tremorline.reports.dashboard import dashboard
+from tremorline.revisions.current import apply_revisions, sync_revisions
 from tremorline.schemas import FEED_FEATURES, LANDED_FILES, RESPONSES, SILVER
+from tremorline.settings import GOLD_VIEW
 from tremorline.sources.bronze import Bronze
 from tremorline.sources.feeds import ArchivedFeed, RecordedFeed
-from tremorline.sources.http_feed import HttpClient
-from tremorline.sources.landing import LandingArea
+from tremorline.sources.http_feed import HttpClient, holds_features
+from tremorline.sources.landing import IN_ROOT, LandingArea
 
 SEED, RUN_DATE = date(2024, 1, 1), date(2024, 1, 11)
 
@@ -56,7 +58,7 @@ def test_a_daily_run_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spar
     feed = RecordedFeed(frame(spark, RESPONSES, answers))
     daily.run_daily(lake, feed, gazetteer, RUN_DATE)
 
-    served = tuples(spark.table(GOLD_VIEW), "id", "mag", "country_code", "sig_class")
+    served = tuples(spark.newSession().table(GOLD_VIEW), "id", "mag", "country_code", "sig_class")
     assert served == [("known", 1.0, None, "High"), ("new", None, "NA", "Moderate")]
     assert tuples(lake.bronze.failures.read(), "status", "outcome") == [(200, "unreadable"), (503, "failed")]
     assert tuples(lake.without_id.read(), "bound_for") == [("silver",)]
@@ -77,6 +79,43 @@ def test_a_backfill_returns_to_a_window_that_failed(spark, lake, gazetteer):
     assert tuples(lake.gold.read(), "id") == [(event["id"],) for event in features]
 
 
+def test_a_backfill_with_a_lower_limit_recovers_a_refused_window(spark, lake, gazetteer):
+    features = [feature(f"{day}-{hour}", january(day, hour)) for day in (2, 5, 8) for hour in (0, 23)]
+    feed = fake_feed(spark, features, failing=["geojson&starttime=2024-01-01&endtime=2024-01-11"])
+    backfill.run_backfill(lake, feed, gazetteer, RUN_DATE, SEED)
+    assert spark.table(GOLD_VIEW).isEmpty()
+    backfill.run_backfill(lake, feed, gazetteer, RUN_DATE, SEED, limit=3)
+    assert lake.bronze.lacking(lake.planned_windows.read()).isEmpty()
+    assert spark.table(GOLD_VIEW).count() == 6
+
+
+def test_a_finished_backfill_asks_for_nothing_and_parses_no_bronze(spark, lake, gazetteer, monkeypatch):
+    backfill.run_backfill(lake, fake_feed(spark, [feature("a", january(3))]), gazetteer, RUN_DATE, SEED)
+    before = contents(lake)
+    monkeypatch.setattr(Bronze, "read", lambda *_: pytest.fail("bronze was read again"))
+    backfill.run_backfill(lake, fake_feed(spark, [], failing=["starttime"]), gazetteer, RUN_DATE, SEED)
+    assert contents(lake) == before
+
+
+def test_a_second_catch_up_loads_the_day_that_failed(spark, lake, gazetteer):
+    features = [feature("first", january(9)), feature("second", january(10))]
+    daily.catch_up(lake, fake_feed(spark, features, ["starttime=2024-01-09"]), gazetteer, date(2024, 1, 10), RUN_DATE)
+    assert tuples(lake.gold.read(), "id") == [("second",)]
+    daily.catch_up(lake, fake_feed(spark, features), gazetteer, date(2024, 1, 10), RUN_DATE)
+    assert tuples(lake.gold.read(), "id", "run_date") == [("first", date(2024, 1, 10)), ("second", RUN_DATE)]
+
+
+def test_the_report_reads_only_the_months_of_its_range(spark, lake, gazetteer):
+    times = [datetime(2023, 12, 31), january(1, 0), january(31, 23), datetime(2024, 2, 1), None]
+    lake.silver.append(frame(spark, SILVER, [{"id": str(time), "time": time} for time in times]))
+    gold.load_all_gold(lake, gazetteer, RUN_DATE)
+    for path in Path(lake.gold.folder).glob("*/*.parquet"):
+        if path.parent.name != "event_month=2024-01":
+            path.write_text("Spoilt on purpose, so that reading it would fail.")
+    page = dashboard(lake.gold.read(), january(1, 0), january(31, 23))
+    assert tuples(page, "visual", "event_count") == [("card", 2), ("map", 2)]
+
+
 def test_a_later_backfill_extends_a_window_that_held_nothing(spark, lake, gazetteer):
     feed = ArchivedFeed(frame(spark, FEED_FEATURES, [feature("a", january(8))]))
     for run_date in (date(2024, 1, 5), RUN_DATE):
@@ -114,19 +153,29 @@ def test_only_a_later_good_answer_replaces_a_landed_window(spark, tmp_path):
     assert not any(":" in path.name for path in tmp_path.rglob("*"))
 
 
+def test_a_short_answer_is_loaded_but_its_window_is_asked_for_again(spark, lake, gazetteer):
+    features = [feature("sent", january(10)), feature("late", january(10))]
+    daily.run_daily(lake, fake_feed(spark, features, withheld=["late"]), gazetteer, RUN_DATE)
+    assert tuples(lake.gold.read(), "id") == [("sent",)]
+    assert tuples(lake.bronze.failures.read(), "window_start", "outcome") == [(date(2024, 1, 10), "short")]
+    daily.catch_up(lake, fake_feed(spark, features), gazetteer, RUN_DATE, RUN_DATE)
+    assert tuples(lake.gold.read(), "id") == [("late",), ("sent",)]
+
+
 def test_a_fetch_is_checked_against_the_count_of_the_feed(spark, tmp_path):
     feed = fake_feed(spark, [feature("a", january(1)), feature("b", january(2))], ["geojson&starttime=2024-01-02"])
     windows = frame(spark, "window_start date, window_end date", [answer(0, 0, day, []) for day in (1, 2, 3)])
-    checked = fetching.fetch_and_verify(feed, windows, Bronze(spark, str(tmp_path)))
-    assert tuples(checked, "window_start", "attempts", "announced_count", "feature_count", "complete") == [
-        (date(2024, 1, 1), 1, 1, 1, True),
-        (date(2024, 1, 2), 4, 1, None, False),
-        (date(2024, 1, 3), 1, 0, 0, True),
+    checked = feed.land(windows, Bronze(spark, str(tmp_path)))
+    assert tuples(checked, "window_start", "attempts", "announced_count", "feature_count", "outcome") == [
+        (date(2024, 1, 1), 1, 1, 1, "ok"),
+        (date(2024, 1, 2), 4, 1, None, "failed"),
+        (date(2024, 1, 3), 1, 0, 0, "ok"),
     ]
 
 
 @pytest.mark.parametrize(
-    ("statuses", "expected"), [([None, 429, 200], (3, 200)), ([404, 200], (1, 404)), ([500] * 9, (4, 500))]
+    ("statuses", "expected"),
+    [([None, 429, 200], (3, 200)), (["cut off", 200], (2, 200)), ([404, 200], (1, 404)), ([500] * 9, (4, 500))],
 )
 def test_a_request_is_repeated_only_while_the_trouble_may_pass(statuses, expected):
     remaining = iter(statuses)
@@ -134,9 +183,10 @@ def test_a_request_is_repeated_only_while_the_trouble_may_pass(statuses, expecte
     def open_url(url: str, timeout: float):
         if (status := next(remaining)) is None:
             raise TimeoutError
-        return reply(url, status)
+        return reply(url, 200, '{"features": [{') if status == "cut off" else reply(url, status, '{"features": []}')
 
-    got = HttpClient(pause_seconds=0, opener_for=lambda _: open_url).answer({"url": "https://feed.invalid"})
+    client = HttpClient(pause_seconds=0, opener_for=lambda _: open_url)
+    got = client.answer({"url": "https://feed.invalid"}, holds_features)
     assert (got["attempts"], got["status"]) == expected
 
 
@@ -173,6 +223,27 @@ def test_files_with_colons_are_copied_once_and_no_file_is_changed(spark, lake, t
         assert lake.without_id.read().count() == 1
 
 
+def test_a_plain_folder_is_appended_to_an_existing_table_of_the_catalog(spark, gazetteer, tmp_path):
+    own = frame(spark, f"note string, {SILVER}", [{"id": "stored", "note": "mine", "mag": 1.0}])
+    own.write.saveAsTable("own_silver")
+    lake = Lake(spark, str(tmp_path / "lake"), silver_table="own_silver", gold_table="own_gold")
+    root, landing = tmp_path / "in", LandingArea(spark, str(tmp_path / "in"))
+    land_file(root, None, "1_2024-01-02T03:18:55Z_event_data.json", [feature("stored", mag=9.0), feature("old")])
+    land_file(root, None, "2_2024-01-02_event_data.json", "")
+    folder_loads.run_folder_history(lake, landing, gazetteer, SEED)
+
+    land_file(root, None, "1_2024-01-10_event_data.json", [feature("new", january(10)), feature(None)])
+    land_file(root, None, "copy of 2024-01-10_event_data.json", [feature("stray", january(10))])
+    for _ in range(2):
+        folder_loads.run_folder_daily(lake, landing, gazetteer, RUN_DATE)
+        silver_rows, gold_rows = map(spark.newSession().table, ("own_silver", "own_gold"))
+        assert tuples(silver_rows, "id", "note") == [("new", None), ("old", None), ("stored", "mine")]
+        assert tuples(gold_rows, "id", "run_date") == [("new", RUN_DATE), ("old", SEED), ("stored", SEED)]
+        assert tuples(lake.unreadable_files.read()) == [(IN_ROOT, "2_2024-01-02_event_data.json")]
+        assert lake.without_id.read().count() == 1
+    assert len(list(root.iterdir())) == 4
+
+
 def test_data_files_may_have_another_ending(spark, lake, tmp_path):
     land_file(tmp_path / "landing", 1, "2024-01-02T03:18:55Z.geojson", [feature("wanted")])
     land_file(tmp_path / "landing", 1, "2024-01-02_event_data.json", [feature("ignored")])
@@ -215,6 +286,26 @@ def test_applying_the_same_revisions_again_changes_nothing(spark, lake):
         assert tuples(revised, "id", "action") == [("a", "updated"), ("b", "kept"), ("d", "inserted")]
 
 
+def test_withdrawn_events_stay_out_until_a_newer_revision_brings_them_back(spark, lake, gazetteer):
+    def load(*names: str) -> None:
+        rows = [{"id": name, "updated": january(2), "sig": 1} for name in names]
+        silver.load_silver(lake, frame(spark, SILVER, rows))
+        gold.load_all_gold(lake, gazetteer, RUN_DATE)
+
+    def revise(*features: dict) -> list[tuple]:
+        deliveries = flatten_features(frame(spark, FEED_FEATURES, features), "properties.status")
+        sync_revisions(lake, deliveries, gazetteer, RUN_DATE)
+        return tuples(spark.newSession().table(GOLD_VIEW), "id", "country_code", "sig_class")
+
+    load("moved", "withdrawn")
+    gone = [feature(name, january(4), status="deleted") for name in ("withdrawn", "never stored")]
+    assert revise(feature("moved", january(3), at=(10, -20), sig=500), *gone) == [("moved", "SO", "High")]
+    load("moved", "withdrawn", "never stored")
+    assert tuples(lake.silver.read(), "id") == tuples(lake.gold.read(), "id") == [("moved",)]
+    revived = revise(feature("withdrawn", january(5), sig=1), feature("never stored", january(4)))
+    assert revived == [("moved", "SO", "High"), ("withdrawn", "NA", "Low")]
+
+
 def test_an_archive_of_no_files_reads_as_empty(spark, tmp_path):
     archive = FeatureArchive(spark, str(tmp_path))
     archive.rebuild(frame(spark, LANDED_FILES, []))

@@ -1,22 +1,24 @@
 """A streaming job ends with the same tables however its input is cut, and whenever it is stopped."""
 
-from collections.abc import Iterable
+import os
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_table, feature, land_file, run_sql, tuples
+from tests.support import assert_same_table, feature, frame, land_file, run_sql, tuples
 from tremorline.operators.filters import split_at
 from tremorline.plans.lake import Lake
+from tremorline.schemas import FEED_FEATURES
 from tremorline.sources.dataset import read_gazetteer, read_table
 from tremorline.sources.landing import LandingArea
 from tremorline.streaming import activity, alerts, health, ingest, live_tables
 from tremorline.streaming.jobs import StreamJob, delivery_stream, replay_deliveries
 
 
-def crash_after_writing(job: StreamJob, stream: DataFrame) -> None:
+def crash_after_writing(job: StreamJob, run: Callable[[], None]) -> None:
     """Let the next batch write its tables and fail before its progress is saved, so that it will come again."""
     write_batch = job.write_batch
 
@@ -26,14 +28,14 @@ def crash_after_writing(job: StreamJob, stream: DataFrame) -> None:
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the commit"):
         patch.setattr(job, "write_batch", write_and_fail)
-        job.catch_up(stream)
+        run()
 
 
 def deliver(job: StreamJob, batches: Iterable[DataFrame], inbox: str) -> DataFrame:
     for number, batch in enumerate(batches):
         batch.write.mode("append").parquet(inbox)
         if number == 1:
-            crash_after_writing(job, delivery_stream(job.spark, inbox))
+            crash_after_writing(job, lambda: job.catch_up(delivery_stream(job.spark, inbox)))
         job.catch_up(delivery_stream(job.spark, inbox))
     return job.read()
 
@@ -44,6 +46,7 @@ def deliver(job: StreamJob, batches: Iterable[DataFrame], inbox: str) -> DataFra
         pytest.param(activity.SlidingActivity, activity.STREAM_SLIDING_ACTIVITY_SQL, id="sliding activity"),
         pytest.param(activity.SwarmDetector, activity.STREAM_SWARM_SESSIONS_SQL, id="swarms"),
         pytest.param(alerts.ReviewWatch, alerts.STREAM_REVIEW_WAIT_SQL, id="waiting solutions"),
+        pytest.param(health.FeedHealth, health.STREAM_FEED_HEALTH_SQL, id="feed health"),
         pytest.param(live_tables.LatestRevisions, live_tables.STREAM_LATEST_REVISION_SQL, id="latest revisions"),
         pytest.param(live_tables.LiveMap, live_tables.STREAM_MAP_SUMMARY_SQL, id="live map"),
     ],
@@ -72,9 +75,25 @@ def test_a_crash_neither_loses_nor_repeats_an_alert(spark, awkward, tmp_path):
     assert_same_table(raised.toArrow(), run_sql(alerts.STREAM_HIGH_ALERTS_SQL, awkward))
 
 
-def test_the_counts_of_an_open_day_outlast_a_crash(spark, awkward, tmp_path):
-    days = deliver(health.FeedHealth(spark, str(tmp_path / "job")), in_order(spark, awkward), str(tmp_path / "inbox"))
-    assert_same_table(days.toArrow(), run_sql(health.STREAM_FEED_HEALTH_SQL, awkward))
+def test_a_delivery_in_a_file_with_an_old_date_is_counted(spark, tmp_path):
+    job, inbox = health.FeedHealth(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for year in (2024, 2020):
+        present = set(inbox.glob("*.parquet"))
+        frame(spark, FEED_FEATURES, [{"delivered_at": datetime(year, 1, 1)}]).write.parquet(str(inbox), mode="append")
+        for path in set(inbox.glob("*.parquet")) - present:
+            os.utime(path, (datetime(year, 1, 1).timestamp(),) * 2)
+        job.catch_up(delivery_stream(spark, str(inbox)))
+    assert tuples(job.read(), "deliveries") == [(1,), (1,)]
+
+
+def test_a_swarm_is_recounted_without_reading_other_seasons(spark, tmp_path):
+    job, inbox = activity.SwarmDetector(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    swarms = ([feature(name, datetime(year, 1, 1)) for name in "abcde"] for year in (2020, 2024))
+    old, new = (frame(spark, FEED_FEATURES, swarm) for swarm in swarms)
+    deliver(job, [old], inbox)
+    for path in (tmp_path / "job" / "sightings").rglob("*.parquet"):
+        path.write_text("Spoilt on purpose, so that reading it would fail.")
+    assert tuples(deliver(job, [new], inbox), "event_count") == [(5,), (5,)]
 
 
 def test_landed_files_reach_gold_once_per_id_across_restarts(spark, gazetteer, tmp_path):
@@ -83,7 +102,8 @@ def test_landed_files_reach_gold_once_per_id_across_restarts(spark, gazetteer, t
     land_file(root, 1, "2024-01-01_event_data.json", [feature("a", datetime(2024, 1, 1), mag=1.0), feature(None)])
     # Made up to look like a file whose writer was cut off.
     land_file(root, 2, "2024-01-01 (2)_event_data.json", '[{"id": "lost"')
-    crash_after_writing(ingest.FileIngest(lake, gazetteer), landing.stream())
+    job = ingest.FileIngest(lake, landing, gazetteer)
+    crash_after_writing(job, job.load_new_files)
 
     revised, ancient = feature("a", datetime(2024, 1, 2), mag=2.0), feature("b", datetime(1960, 1, 1), mag=3.0)
     land_file(root, 2, "2024-01-02T03:18:55Z_event_data.json", [revised, ancient])
@@ -92,3 +112,27 @@ def test_landed_files_reach_gold_once_per_id_across_restarts(spark, gazetteer, t
     assert tuples(lake.silver.read(), "id", "mag") == tuples(lake.gold.read(), "id", "mag") == [("a", 1.0), ("b", 3.0)]
     assert tuples(lake.unreadable_files.read()) == [(2, "2024-01-01 (2)_event_data.json")]
     assert lake.without_id.read().count() == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_an_id_counts_in_the_first_file_that_landed_whatever_its_name(spark, gazetteer, tmp_path, files_per_batch):
+    root, lake = tmp_path / "landing", Lake(spark, str(tmp_path / "lake"))
+    earlier, later = datetime(2024, 1, 1), datetime(2024, 1, 1, microsecond=1000)
+    land_file(root, 10, "a_event_data.json", [feature("by time", mag=3.0), feature("by collector", mag=3.0)], later)
+    land_file(root, 9, "b_event_data.json", [feature("by time", mag=2.0), feature("by collector", mag=2.0)], later)
+    land_file(root, 10, "2024-01-02T03:18:55Z_event_data.json", [feature("by time", mag=1.0)], earlier)
+    ingest.ingest_stream(lake, LandingArea(spark, str(root)), gazetteer, files_per_batch)
+    assert tuples(lake.gold.read(), "id", "mag") == [("by collector", 2.0), ("by time", 1.0)]
+
+
+def test_old_and_rewritten_files_are_loaded_and_an_empty_one_is_reported(spark, gazetteer, tmp_path):
+    root = tmp_path / "landing"
+    lake, landing = Lake(spark, str(tmp_path / "lake")), LandingArea(spark, str(root))
+    land_file(root, 1, "today_event_data.json", "")
+    ingest.ingest_stream(lake, landing, gazetteer)
+    assert tuples(lake.unreadable_files.read()) == [(1, "today_event_data.json")]
+
+    land_file(root, 1, "today_event_data.json", [feature("finished")])
+    land_file(root, 1, "restored_event_data.json", [feature("restored")], at=datetime(2020, 1, 1))
+    ingest.ingest_stream(lake, landing, gazetteer)
+    assert tuples(lake.gold.read(), "id") == [("finished",), ("restored",)]

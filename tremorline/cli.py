@@ -1,6 +1,6 @@
 """Load, refine and analyse a feed of seismic events.
 
-A load ends with status 1 if one of its windows has not landed. All other windows are loaded all the same.
+A load ends with status 1 if one of its windows has not landed whole. All other windows are loaded all the same.
 """
 
 import argparse
@@ -15,14 +15,14 @@ from tremorline.named_queries import named_queries
 from tremorline.operators.flatten import flatten_features
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.windows import single_day_windows
-from tremorline.plans import backfill, daily, gold, serving, silver
+from tremorline.plans import backfill, daily, folder_loads, gold, serving, silver
 from tremorline.plans.lake import Lake
 from tremorline.reports.dashboard import dashboard
-from tremorline.revisions.current import apply_revisions
+from tremorline.revisions.current import sync_revisions
 from tremorline.schemas import FEED_FEATURES, PLACES, RESPONSES
 from tremorline.scratch import discarding_steps
 from tremorline.session import build_session
-from tremorline.settings import DATA_FILE_SUFFIX, LOOKBACK_DAYS, REPORT_START, REQUEST_LIMIT, SEED_DATE
+from tremorline.settings import DATA_FILE_SUFFIX, GOLD_VIEW, LOOKBACK_DAYS, REPORT_START, REQUEST_LIMIT, SEED_DATE
 from tremorline.sources.feeds import ArchivedFeed, RecordedFeed
 from tremorline.sources.http_feed import HttpFeed
 from tremorline.sources.landing import LandingArea
@@ -37,7 +37,12 @@ class IncompleteLoad(Exception):
 
 def _lake(args: argparse.Namespace) -> Lake:
     spark = build_session()
-    return Lake(spark, args.lake, spark.read.table(args.existing_silver) if args.existing_silver else None)
+    inherited = spark.read.table(args.existing_silver) if args.existing_silver else None
+    return Lake(spark, args.lake, inherited, args.silver_table, args.gold_table, args.view)
+
+
+def _landing(lake: Lake, args: argparse.Namespace) -> LandingArea:
+    return LandingArea(lake.spark, args.landing, args.suffix)
 
 
 def _gazetteer(lake: Lake, args: argparse.Namespace) -> Gazetteer:
@@ -55,7 +60,8 @@ def _feed(lake: Lake, args: argparse.Namespace) -> HttpFeed | ArchivedFeed | Rec
 def _require_landed(lake: Lake, windows: DataFrame) -> None:
     count, first = lake.bronze.lacking(windows).selectExpr("count(*)", "min(window_start)").first()
     if count:
-        raise IncompleteLoad(f"{count} window(s) did not land, the first on {first}. See {lake.bronze.failures.root}.")
+        failures = lake.bronze.failures.root
+        raise IncompleteLoad(f"{count} window(s) did not land whole, the first on {first}. See {failures}.")
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -73,7 +79,7 @@ def _daily(args: argparse.Namespace) -> None:
 
 
 def _catch_up(args: argparse.Namespace) -> None:
-    """Do, in order, the daily runs up to the run date that have not finished."""
+    """Do, in order, the daily runs up to the run date that have not finished or whose day has not landed."""
     lake = _lake(args)
     daily.catch_up(lake, _feed(lake, args), _gazetteer(lake, args), args.first, args.run_date, args.lookback_days)
     _require_landed(lake, single_day_windows(lake.spark, args.first - _ONE_DAY, args.run_date))
@@ -103,12 +109,24 @@ def _bronze_history(args: argparse.Namespace) -> None:
 def _silver(args: argparse.Namespace) -> None:
     """Insert the unseen events of bronze, or of the collectors' folders, into silver."""
     lake = _lake(args)
-    if not args.landing:
-        silver.load_silver_from_bronze(lake, args.start_date)
+    if args.landing and args.start_date:
+        silver.load_landed_day(lake, _landing(lake, args), args.start_date)
+    elif args.landing:
+        silver.load_landed_history(lake, _landing(lake, args))
     elif args.start_date:
-        silver.load_landed_day(lake, LandingArea(lake.spark, args.landing, args.suffix), args.start_date)
+        silver.load_bronze_day(lake, args.start_date)
+    else:
+        silver.load_bronze_history(lake)
+
+
+def _folder(args: argparse.Namespace) -> None:
+    """Load yesterday's files of a folder, or all of them, into silver and gold."""
+    lake = _lake(args)
+    inputs = (lake, _landing(lake, args), _gazetteer(lake, args), args.run_date)
+    if args.all:
+        folder_loads.run_folder_history(*inputs)
     else:
-        silver.load_landed_history(lake, LandingArea(lake.spark, args.landing, args.suffix))
+        folder_loads.run_folder_daily(*inputs, args.lookback_days)
 
 
 def _gold(args: argparse.Namespace) -> None:
@@ -118,12 +136,13 @@ def _gold(args: argparse.Namespace) -> None:
         gold.load_all_gold(lake, _gazetteer(lake, args), args.run_date)
     else:
         gold.load_recent_gold(lake, _gazetteer(lake, args), args.run_date, args.lookback_days)
+    lake.publish()
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Stream the files that have landed since the last call into silver and gold."""
     lake = _lake(args)
-    ingest_stream(lake, LandingArea(lake.spark, args.landing, args.suffix), _gazetteer(lake, args))
+    ingest_stream(lake, _landing(lake, args), _gazetteer(lake, args))
 
 
 def _repair(args: argparse.Namespace) -> None:
@@ -132,10 +151,10 @@ def _repair(args: argparse.Namespace) -> None:
 
 
 def _revise(args: argparse.Namespace) -> None:
-    """Bring silver up to date with an export of the feed: insert, apply newer revisions and remove withdrawn events."""
+    """Bring silver and gold up to date with an export of the feed: its new events, revisions and withdrawals."""
     lake = _lake(args)
     features = lake.spark.read.schema(FEED_FEATURES).parquet(args.archive)
-    apply_revisions(lake, flatten_features(features, "properties.status"))
+    sync_revisions(lake, flatten_features(features, "properties.status"), _gazetteer(lake, args), args.run_date)
 
 
 def _serve(args: argparse.Namespace) -> None:
@@ -143,7 +162,7 @@ def _serve(args: argparse.Namespace) -> None:
     lake = _lake(args)
     model = serving.ImportedModel(lake.spark, f"{lake.root}/model")
     model.reload(lake.gold.read())
-    serving.serve_view(lake.gold, args.view, temporary=False)
+    lake.publish()
     serving.serve_view(model.snapshot, f"{args.view}_snapshot", temporary=False)
 
 
@@ -169,11 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--lake": {"required": True, "help": "root folder of the tables"},
         "--existing-silver": {"metavar": "TABLE", "help": "catalog table that silver starts out as; it is only read"},
+        "--silver-table": {"metavar": "TABLE", "help": "catalog table to append silver to; created if absent"},
+        "--gold-table": {"metavar": "TABLE", "help": "the same for gold"},
+        "--view": {"default": GOLD_VIEW, "help": "catalog view of a gold that is no such table; default: %(default)s"},
         "--places": {"required": True, "help": "Parquet gazetteer with place_id, latitude, longitude and cc"},
         "--endpoint": {"metavar": "URL", "help": "the remote feed"},
         "--archive": {"help": "a bulk export of the feed, as Parquet"},
         "--responses": {"help": "answers that collectors have recorded, as Parquet"},
-        "--landing": {"help": "root of the collectors' folders"},
+        "--landing": {"help": "folder of JSON files, or of the collectors' folders"},
         "--suffix": {"default": DATA_FILE_SUFFIX, "help": "ending of their data files; default: %(default)s"},
         "--run-date": {**day, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
         "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "default: %(default)s"},
@@ -187,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Callable, *flags: str, one_of: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, silver_table=None, gold_table=None)
         for flag in flags:
             command.add_argument(flag, **options[flag])
         if one_of:
@@ -196,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
                 choice.add_argument(flag, **options[flag])
         return command
 
-    lake, result = ("--lake", "--existing-silver"), ("--output", "--show")
+    # Commands that rewrite a layer work on folders only, so that no table of the catalog is ever overwritten.
+    folders, result = ("--lake", "--existing-silver", "--view"), ("--output", "--show")
+    lake = (*folders, "--silver-table", "--gold-table")
     recent, past = ("--places", "--run-date", "--lookback-days"), ("--run-date", "--seed", "--limit")
     counting_feeds = ("--endpoint", "--archive")
     feeds = (*counting_feeds, "--responses")
@@ -214,10 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("gold", _gold, *lake, *recent)
     command.add_argument("--all", action="store_true", help="take all of silver")
     add("ingest", _ingest, *lake, "--places", "--suffix", one_of=["--landing"])
-    add("repair", _repair, *lake)
-    add("revise", _revise, *lake, one_of=["--archive"])
-    command = add("serve", _serve, *lake)
-    command.add_argument("--view", default=serving.GOLD_VIEW, help="default: %(default)s")
+    command = add("folder", _folder, *lake, *recent, "--suffix", one_of=["--landing"])
+    command.add_argument("--all", action="store_true", help="take all files and all of silver")
+    add("repair", _repair, *folders)
+    add("revise", _revise, *folders, "--places", "--run-date", one_of=["--archive"])
+    add("serve", _serve, *lake)
     command = add("report", _report, *lake, *result)
     command.add_argument("--since", type=datetime.fromisoformat, default=REPORT_START, help="default: %(default)s UTC")
     command.add_argument("--until", type=datetime.fromisoformat, help="included; default: no bound")

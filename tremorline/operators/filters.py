@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from operator import ge, le
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.instants import instant
+from tremorline.functions.instants import instant, month_label
 from tremorline.settings import LOOKBACK_DAYS
 
 
@@ -32,11 +33,15 @@ def recent_events(rows: DataFrame, run_date: date, days: int = LOOKBACK_DAYS) ->
 
 
 def filter_time_range(rows: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Events from ``start`` to ``end``, both included. A missing bound is open."""
-    if start is not None:
-        rows = rows.where(F.col("time") >= instant(start))
-    if end is not None:
-        rows = rows.where(F.col("time") <= instant(end))
+    """Events from ``start`` to ``end``, both included. A missing bound is open.
+
+    Of a table that is divided by ``event_month``, only the months of the range are read.
+    """
+    for bound, within in ((start, ge), (end, le)):
+        if bound is not None:
+            rows = rows.where(within(F.col("time"), instant(bound)))
+            if "event_month" in rows.columns:
+                rows = rows.where(within(F.col("event_month"), month_label(instant(bound))))
     return rows
 
 

@@ -16,10 +16,20 @@ from tremorline.settings import REQUEST_LIMIT
 WINDOW = ("window_start", "window_end")
 
 
+def windows_of(days: DataFrame) -> DataFrame:
+    """One window for each ``day``."""
+    return days.select(F.col("day").alias("window_start"), F.date_add("day", 1).alias("window_end"))
+
+
+def with_days(windows: DataFrame) -> DataFrame:
+    """Each window once for every ``day`` in it."""
+    days = F.sequence("window_start", F.date_sub("window_end", 1))
+    return windows.where(F.col("window_start") < F.col("window_end")).withColumn("day", F.explode(days))
+
+
 def single_day_windows(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One window for each day of the range."""
-    days = date_spine(spark, start, end - timedelta(days=1))
-    return days.select(F.col("day").alias("window_start"), F.date_add("day", 1).alias("window_end"))
+    return windows_of(date_spine(spark, start, end - timedelta(days=1)))
 
 
 def extent(windows: DataFrame) -> tuple[date, date] | None:
@@ -61,7 +71,12 @@ def count_by_window(daily_counts: DataFrame, windows: DataFrame) -> DataFrame:
 def cut_windows(
     daily_counts: DataFrame, start: date, end: date, caps: Sequence[int] = (REQUEST_LIMIT,)
 ) -> DataFrame:
-    """For each cap, cut the range into consecutive windows, each the longest whose count stays below it.
+    """For each cap, ``cut_days`` of the whole range."""
+    return cut_days(_every_day(daily_counts, start, end), caps)
+
+
+def cut_days(counted_days: DataFrame, caps: Sequence[int] = (REQUEST_LIMIT,)) -> DataFrame:
+    """For each cap, cut the days into windows of consecutive ones, each the longest whose count stays below it.
 
     A day that reaches the cap by itself is a window alone, marked ``over_cap``.
     """
@@ -71,12 +86,11 @@ def cut_windows(
         total = latest["feature_count"] + day["feature_count"]
         grown = latest.withField("window_end", day["window_end"]).withField("feature_count", total)
         closed = F.slice(windows, 2, F.size(windows))
-        return F.when(total < F.col("cap"), F.concat(F.array(grown), closed)).otherwise(
-            F.concat(F.array(day), windows)
-        )
+        fits = (total < F.col("cap")) & (latest["window_end"] == day["window_start"])
+        return F.when(fits, F.concat(F.array(grown), closed)).otherwise(F.concat(F.array(day), windows))
 
     alone = F.struct(F.col("day").alias("window_start"), F.date_add("day", 1).alias("window_end"), "feature_count")
-    days = _every_day(daily_counts, start, end).agg(F.sort_array(F.collect_list(alone)).alias("days"))
+    days = counted_days.agg(F.sort_array(F.collect_list(alone)).alias("days"))
     plans = days.withColumn("cap", F.explode(F.lit(list(caps)).cast("array<bigint>")))
     nothing = F.array().cast("array<struct<window_start: date, window_end: date, feature_count: bigint>>")
     windows = plans.select("cap", F.inline(F.aggregate("days", nothing, extend)))

@@ -1,19 +1,18 @@
 """Loading the past: from a seed date up to the earliest day that silver already holds."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import sql
-from tremorline.operators.dedupe import keep_greatest
+from tremorline.operators.calendars import date_spine
 from tremorline.operators.geocode import Gazetteer
-from tremorline.operators.windows import WINDOW, cut_windows
+from tremorline.operators.windows import WINDOW, cut_days, with_days
 from tremorline.plans.gold import load_all_gold
 from tremorline.plans.lake import Lake, lake_over
 from tremorline.plans.request_windows import capped_windows_sql
-from tremorline.plans.serving import serve_view
-from tremorline.plans.silver import load_silver_from_bronze
+from tremorline.plans.silver import load_bronze_history
 from tremorline.schemas import FEATURE, GOLD_COLUMNS
 from tremorline.scratch import materialize
 from tremorline.settings import REQUEST_LIMIT, RUN_DATE, SEED_DATE
@@ -26,17 +25,15 @@ def backfill_bound(silver: DataFrame, run_date: date) -> date:
     return silver.agg(F.min("time").cast("date")).first()[0] or run_date
 
 
-def plan_backfill(lake: Lake, feed: CountingFeed, seed: date, run_date: date, limit: int) -> DataFrame:
-    """Cut the missing past into the fewest windows that the feed will answer."""
-    end = backfill_bound(lake.silver.read(), run_date)
-    return materialize(cut_windows(feed.daily_counts(seed, end), seed, end, [limit]))
+def _days_before_silver(lake: Lake, seed: date, run_date: date) -> DataFrame:
+    return date_spine(lake.spark, seed, backfill_bound(lake.silver.read(), run_date) - timedelta(days=1))
 
 
 def land_history(
     lake: Lake, feed: CountingFeed, run_date: date, seed: date = SEED_DATE, limit: int = REQUEST_LIMIT
 ) -> DataFrame:
     """The bronze job alone: land the missing past, replacing windows landed before. Returns the windows."""
-    windows = plan_backfill(lake, feed, seed, run_date, limit)
+    windows = materialize(cut_days(feed.daily_counts(_days_before_silver(lake, seed, run_date)), [limit]))
     feed.land(windows, lake.bronze)
     return windows
 
@@ -49,17 +46,18 @@ def run_backfill(
     seed: date = SEED_DATE,
     limit: int = REQUEST_LIMIT,
 ) -> None:
-    """Land the missing past, load all of bronze into silver and all of silver into gold.
+    """Land the missing past, load all of bronze into silver and all of silver into gold, and publish that.
 
-    The plan is kept, so the next run asks again for a window that failed, although silver by then
-    reaches back beyond it.
+    The plan is kept, so the next run still knows of the days that did not land, although silver by then reaches
+    back beyond them. It counts those days anew and cuts them by its own limit.
     """
-    planned = plan_backfill(lake, feed, seed, run_date, limit).select(*WINDOW).union(lake.planned_windows.read())
-    lake.planned_windows.replace(keep_greatest(planned, ["window_start"], ["window_end"]))
-    feed.land(lake.bronze.lacking(lake.planned_windows.read()), lake.bronze)
-    load_silver_from_bronze(lake)
+    owed = _days_before_silver(lake, seed, run_date).union(with_days(lake.planned_windows.read()).select("day"))
+    missing = owed.subtract(with_days(lake.bronze.whole_windows()).select("day"))
+    lake.planned_windows.replace(cut_days(feed.daily_counts(missing), [limit]).select(*WINDOW))
+    feed.land(lake.planned_windows.read(), lake.bronze)
+    load_bronze_history(lake)
     load_all_gold(lake, gazetteer, run_date)
-    serve_view(lake.gold)
+    lake.publish()
 
 
 def historical_backfill(

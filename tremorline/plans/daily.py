@@ -10,8 +10,7 @@ from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.windows import single_day_windows
 from tremorline.plans.gold import load_recent_gold
 from tremorline.plans.lake import Lake, lake_over
-from tremorline.plans.serving import serve_view
-from tremorline.plans.silver import load_silver_from_bronze
+from tremorline.plans.silver import load_bronze_day
 from tremorline.schemas import GOLD_COLUMNS
 from tremorline.settings import LOOKBACK_DAYS, RUN_DATE
 from tremorline.sources.dataset import read_gazetteer, read_table
@@ -22,29 +21,38 @@ def load_yesterday(lake: Lake, feed: Feed, run_date: date) -> None:
     """Land the day before the run date in bronze and insert its unseen events into silver."""
     yesterday = run_date - timedelta(days=1)
     feed.land(single_day_windows(lake.spark, yesterday, run_date), lake.bronze)
-    load_silver_from_bronze(lake, yesterday)
+    load_bronze_day(lake, yesterday)
+
+
+def _finish_run(lake: Lake, gazetteer: Gazetteer, run_date: date, lookback_days: int) -> None:
+    load_recent_gold(lake, gazetteer, run_date, lookback_days)
+    lake.publish()
+    lake.finished_runs.append(date_spine(lake.spark, run_date, run_date).toDF("run_date"))
 
 
 def run_daily(
     lake: Lake, feed: Feed, gazetteer: Gazetteer, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """Load yesterday, carry the last days into gold and serve it. Every step is safe to repeat."""
+    """Load yesterday, carry the last days into gold and publish it. Every step is safe to repeat."""
     load_yesterday(lake, feed, run_date)
-    load_recent_gold(lake, gazetteer, run_date, lookback_days)
-    serve_view(lake.gold)
-    lake.finished_runs.append(date_spine(lake.spark, run_date, run_date).toDF("run_date"))
+    _finish_run(lake, gazetteer, run_date, lookback_days)
 
 
 def catch_up(
     lake: Lake, feed: Feed, gazetteer: Gazetteer, first: date, last: date, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """Do, in order, the daily runs from ``first`` to ``last`` that have not finished.
+    """Do, in order, the daily runs from ``first`` to ``last`` that have not finished, or whose day has not landed.
 
-    Finished runs are skipped because their gold step would otherwise claim rows of a later, broken run.
+    A finished run repeats its gold step only if it has landed something new, because that step would otherwise claim
+    the rows of a later, broken run.
     """
-    due = date_spine(lake.spark, first, last).subtract(lake.finished_runs.read())
-    for run_date in sorted(row.day for row in due.collect()):
-        run_daily(lake, feed, gazetteer, run_date, lookback_days)
+    unfinished = {row.day for row in date_spine(lake.spark, first, last).subtract(lake.finished_runs.read()).collect()}
+    lacking = lake.bronze.lacking(single_day_windows(lake.spark, first - timedelta(days=1), last))
+    for run_date in sorted(unfinished | {row.window_end for row in lacking.collect()}):
+        landed_before = set(lake.bronze.landings())
+        load_yesterday(lake, feed, run_date)
+        if run_date in unfinished or set(lake.bronze.landings()) - landed_before:
+            _finish_run(lake, gazetteer, run_date, lookback_days)
 
 
 def daily_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The bronze jobs: land answers as they come, fetch from the remote feed, and resume a load that left holes."""
+"""The bronze jobs: land answers as they come, and resume a load that left holes."""
 
 from datetime import date
 
@@ -13,7 +13,6 @@ from tremorline.session import side_by_side
 from tremorline.settings import RUN_DATE
 from tremorline.sources.bronze import BY_RANGE, Bronze
 from tremorline.sources.dataset import read_table
-from tremorline.sources.http_feed import HttpFeed
 from tremorline.sources.responses import ANSWER_ORDER, fetch_report
 from tremorline.sources.tables import Table
 
@@ -23,7 +22,7 @@ _WINDOW_STATES = """
     last_answer struct<fetched_at: timestamp_ntz, response_id: bigint>"""
 
 
-def _landed_counts(bronze: Bronze) -> DataFrame:
+def landed_counts(bronze: Bronze) -> DataFrame:
     """Per landed window, its response and how many features can be read back."""
     counts = bronze.read().groupBy(*_WINDOW).count()
     return (
@@ -33,14 +32,6 @@ def _landed_counts(bronze: Bronze) -> DataFrame:
     )
 
 
-def fetch_and_verify(feed: HttpFeed, windows: DataFrame, bronze: Bronze) -> DataFrame:
-    """Fetch and land the windows, and check what bronze then holds of each against the feed's own count."""
-    announced = feed.counts(windows).withColumnRenamed("feature_count", "announced_count")
-    report = bronze.land_responses(feed.read_feed(windows)).select(*_WINDOW, "attempts", "status", "outcome")
-    checked = report.join(announced, _WINDOW).join(_landed_counts(bronze).drop("response_id"), _WINDOW, "left")
-    return checked.withColumn("complete", F.coalesce(F.col("feature_count") == F.col("announced_count"), F.lit(False)))
-
-
 class ResumableLoad:
     """Lands each window's first good answer over any number of passes, with a lasting record of each window."""
 
@@ -66,7 +57,7 @@ class ResumableLoad:
 
     def report(self) -> DataFrame:
         """Every window with its state, the answers used, and the response and features that bronze holds."""
-        return self.states.read().drop("last_answer").join(_landed_counts(self.bronze), _WINDOW, "left")
+        return self.states.read().drop("last_answer").join(landed_counts(self.bronze), _WINDOW, "left")
 
     def _work_through(self, wanted: DataFrame, responses: DataFrame, landed_state: str) -> None:
         """Use each window's ``wanted`` answers up to the first good one, adding to its earlier ``attempts``."""
@@ -111,8 +102,9 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BRONZE_RESPONSE_LANDING_SQL = f"""
+WITH last_good AS {sql.greatest(sql.GOOD_RESPONSES, "collector_id, window_start", ("fetched_at", "response_id"))}
 SELECT collector_id, window_start, position, response_id, id, feature::VARCHAR AS feature
-FROM {sql.flat_features(sql.greatest(sql.GOOD_RESPONSES, "collector_id, window_start", ANSWER_ORDER))}"""
+FROM {sql.flat_features("last_good")}"""
 
 BACKFILL_RESUME_SQL = f"""
 WITH answers AS (

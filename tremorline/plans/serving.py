@@ -17,23 +17,16 @@ from tremorline.reports.dashboard import BUBBLE
 from tremorline.schemas import GOLD, GOLD_COLUMNS
 from tremorline.scratch import materialize, new_folder
 from tremorline.session import side_by_side
+from tremorline.settings import GOLD_VIEW
 from tremorline.sources.dataset import read_gold
-from tremorline.sources.folders import locate
 from tremorline.sources.tables import BatchTable, Table
 
-GOLD_VIEW = "events_gold"
 SNAPSHOT_VIEW = "events_gold_snapshot"
 
 
 def serve_view(gold: Table, name: str = GOLD_VIEW, temporary: bool = True) -> None:
-    """Offer the gold columns to SQL. The view lists its files for each query, so it shows every append.
-
-    A view that is not ``temporary`` is entered in the catalog, where other sessions find it.
-    """
-    system, path = locate(gold.spark, gold.folder)
-    folder = system.makeQualified(path).toString().replace("`", "``")
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    gold.spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(GOLD_COLUMNS)} FROM parquet.`{folder}`")
+    """Offer the gold columns to SQL as a view that shows every append; to other sessions too unless ``temporary``."""
+    gold.offer_view(name, GOLD_COLUMNS, temporary)
 
 
 def serve_snapshot(gold: DataFrame, snapshot: Table, name: str = SNAPSHOT_VIEW) -> None:

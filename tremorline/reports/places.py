@@ -89,5 +89,6 @@ NEAREST_TOWNS_SQL = f"""
 SELECT id, (row_number() OVER (PARTITION BY id ORDER BY distance_km, place_id))::INT AS position,
        place_id, cc AS country_code, distance_km
 FROM (SELECT id, place_id, cc, {sql.km("e", "p")} AS distance_km
-      FROM {sql.latest("stored_events", _POSITION_ORDER, f"sig >= 500 AND {sql.ON_GLOBE}")} e, places p)
+      FROM {sql.latest("stored_events", ("updated", "latitude", "longitude"), f"sig >= 500 AND {sql.ON_GLOBE}")} e,
+           places p)
 QUALIFY position <= 5"""

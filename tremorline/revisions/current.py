@@ -1,5 +1,7 @@
 """Each event's latest revision, and how far the insert-only silver table has fallen behind it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,16 @@ from tremorline import sql
 from tremorline.functions.geometry import great_circle_km, on_globe, unit_vector
 from tremorline.functions.severity import sig_class
 from tremorline.operators.dedupe import REVISION_ORDER, dedupe_events
+from tremorline.operators.filters import split_at
+from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.refine import to_silver
-from tremorline.plans.lake import Lake, lake_over
-from tremorline.schemas import SILVER_COLUMNS
-from tremorline.settings import WITHDRAWN
-from tremorline.sources.dataset import read_deliveries, read_silver, read_table
+from tremorline.plans.gold import align_gold, load_all_gold
+from tremorline.plans.lake import Lake, lake_over, scratch_lake
+from tremorline.plans.silver import load_silver
+from tremorline.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from tremorline.scratch import materialize
+from tremorline.settings import RUN_DATE, WITHDRAWN
+from tremorline.sources.dataset import read_deliveries, read_gazetteer, read_silver, read_table
 
 _SOLUTION_ORDER = ("updated", "mag", "sig", "latitude", "longitude")
 
@@ -19,26 +26,39 @@ _SOLUTION_ORDER = ("updated", "mag", "sig", "latitude", "longitude")
 def apply_revisions(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Insert new events into silver, apply newer revisions and remove withdrawn events.
 
+    A revision wins if its id is new, or if it is newer than the id's row or withdrawal. Withdrawals are recorded, also
+    of events that were never stored, and the loads keep such events out.
+
     Returns the table with ``action``: inserted or updated for the last change that this job made to a
     row, and kept if it made none. Applying the same deliveries again leaves the table as it is.
     """
     silver = lake.silver.widened("action string")
     rows = silver.read()
     lake.set_null_ids_aside(rows.unionByName(deliveries, allowMissingColumns=True), "silver")
-    stored = dedupe_events(rows, [*REVISION_ORDER, "action"]).alias("stored")
-    offered = dedupe_events(deliveries, [*REVISION_ORDER, "status"]).alias("offered")
-
-    is_new = F.col("stored.id").isNull()
-    is_newer = F.coalesce(F.col("offered.updated") > F.col("stored.updated"), F.col("offered.updated").isNotNull())
-    wins = is_new | is_newer
-    action = F.when(is_new, "inserted").when(is_newer, "updated").otherwise(F.ifnull("stored.action", F.lit("kept")))
-    values = [F.when(wins, F.col(f"offered.{name}")).otherwise(F.col(f"stored.{name}")) for name in SILVER_COLUMNS]
-    merged = stored.join(offered, F.col("stored.id") == F.col("offered.id"), "full")
-    remaining = merged.where(~(wins & F.col("offered.status").eqNullSafe(WITHDRAWN)))
-    silver.replace(remaining.select(*values, action).toDF(*SILVER_COLUMNS, "action"))
+    withdrawn = lake.withdrawals.read().withColumn("stored", F.lit(False))
+    marks = withdrawn.union(rows.select("id", "updated", F.lit(True)))
+    known = marks.groupBy("id").agg(F.max(F.struct("updated", "stored")).alias("known"))
+    is_newer = F.coalesce(F.col("updated") > F.col("known.updated"), F.col("updated").isNotNull())
+    offered = dedupe_events(deliveries, [*REVISION_ORDER, "status"]).join(known, "id", "left")
+    winners = materialize(offered.where(F.col("known").isNull() | is_newer))
+
+    # The record comes first, so that a run which stops after it is completed by the next.
+    withdraws = F.col("status").eqNullSafe(WITHDRAWN)
+    lake.withdrawals.append(winners.where(withdraws).select("id", "updated"))
+    kept = lake.still_standing(dedupe_events(rows, [*REVISION_ORDER, "action"])).join(winners, "id", "left_anti")
+    action = F.when(F.col("known.stored"), "updated").otherwise("inserted")
+    changed = winners.where(~withdraws).select(*SILVER_COLUMNS, action.alias("action"))
+    silver.replace(changed.unionByName(kept.fillna({"action": "kept"})))
     return silver.read().drop("event_month")
 
 
+def sync_revisions(lake: Lake, deliveries: DataFrame, gazetteer: Gazetteer, run_date: date) -> None:
+    """Carry revisions and withdrawals through silver into gold, and publish it. A revised event is enriched anew."""
+    apply_revisions(lake, deliveries)
+    align_gold(lake, gazetteer, run_date)
+    lake.publish()
+
+
 def stale_events(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The stored events that the feed has since revised, with both solutions and the distance between them."""
     stored = dedupe_events(silver, _SOLUTION_ORDER).alias("stored")
@@ -65,6 +85,24 @@ def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_revisions(lake_over(spark, data_dir), read_deliveries(spark, data_dir, "properties.status"))
 
 
+def gold_revision_sync(
+    spark: SparkSession, data_dir: str, first_batch_until: date = date(2024, 6, 24), run_date: date = RUN_DATE
+) -> DataFrame:
+    """Gold after two batches of revisions and then one more ordinary load, which brings no withdrawn event back."""
+    lake, gazetteer = scratch_lake(spark), read_gazetteer(spark, data_dir)
+
+    def load_stored_events() -> None:
+        load_silver(lake, read_silver(spark, data_dir))
+        load_all_gold(lake, gazetteer, run_date)
+
+    load_stored_events()
+    deliveries = read_deliveries(spark, data_dir, "delivered_at", "properties.status")
+    for batch in split_at(deliveries, "delivered_at", [first_batch_until]):
+        sync_revisions(lake, batch, gazetteer, run_date)
+    load_stored_events()
+    return lake.gold.read().select(*GOLD_COLUMNS)
+
+
 def stale_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What insert-only loading costs: the stored events that are out of date."""
     return stale_events(read_silver(spark, data_dir), read_deliveries(spark, data_dir))
@@ -76,17 +114,33 @@ REVISION_UPSERT_SQL = f"""
 WITH held AS {sql.latest("stored_events")},
 winners AS (
     SELECT f.*, if(s.id IS NULL, 'inserted', 'updated') AS action
-    FROM {sql.latest(sql.DELIVERIES, (*REVISION_ORDER, "status"))} f LEFT JOIN held s ON s.id = f.id
+    FROM {sql.latest(sql.DELIVERIES, (*sql.LATEST_REVISION, "status"))} f LEFT JOIN held s ON s.id = f.id
     WHERE s.id IS NULL OR f.updated > coalesce(s.updated, '-infinity'))
 SELECT {sql.SILVER}, action FROM winners WHERE status IS DISTINCT FROM 'deleted'
 UNION ALL SELECT *, 'kept' FROM held ANTI JOIN winners USING (id)"""
 
-_PLACED_SQL = f"(SELECT *, {sql.ON_GLOBE} AS placed FROM {{}})"
+
+def _revised_sql(state: str, batch: str) -> str:
+    """The rows of ``state``, in which a withdrawal is a row with the status deleted, after a batch of deliveries."""
+    offered = sql.latest(sql.DELIVERIES, (*sql.LATEST_REVISION, "status"), batch)
+    both = f"(SELECT *, true AS held FROM {state} UNION ALL SELECT {sql.SILVER}, status, false FROM {offered})"
+    return f"(SELECT * EXCLUDE (held) FROM {sql.latest(both, ('updated', 'held'))})"
+
+
+GOLD_REVISION_SYNC_SQL = f"""
+WITH at_first AS (SELECT *, NULL::VARCHAR AS status FROM {sql.latest("stored_events")}),
+midway AS {_revised_sql("at_first", "delivered_at < '2024-06-24'")},
+at_last AS {_revised_sql("midway", "delivered_at >= '2024-06-24'")}
+SELECT * EXCLUDE (status) FROM {sql.gold("at_last")} WHERE status IS DISTINCT FROM 'deleted'"""
+
+_PLACED_SQL = sql.latest(
+    f"(SELECT *, {sql.ON_GLOBE} AS placed FROM {{}})", ("updated", "mag", "sig", "latitude", "longitude")
+)
 
 STALE_STORED_EVENTS_SQL = f"""
 SELECT id, s.updated AS stored_updated, f.updated AS feed_updated, s.mag AS stored_mag, f.mag AS feed_mag,
        {sql.sig_class("s.sig")} AS stored_class, {sql.sig_class("f.sig")} AS feed_class,
        CASE WHEN s.placed AND f.placed THEN {sql.km("s", "f")} END AS moved_km
-FROM {sql.latest(_PLACED_SQL.format("stored_events"), _SOLUTION_ORDER)} s
-JOIN {sql.latest(_PLACED_SQL.format(sql.DELIVERIES), _SOLUTION_ORDER)} f USING (id)
+FROM {_PLACED_SQL.format("stored_events")} s
+JOIN {_PLACED_SQL.format(sql.DELIVERIES)} f USING (id)
 WHERE f.updated > s.updated"""

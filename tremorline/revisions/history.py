@@ -115,8 +115,9 @@ def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVISION_HISTORY_SQL = f"""
-WITH changes AS (
-    SELECT * FROM {sql.greatest(sql.DELIVERIES, "id, updated", TRACKED, "id IS NOT NULL AND updated IS NOT NULL")}
+WITH dated AS (SELECT * FROM {sql.DELIVERIES} WHERE id IS NOT NULL AND updated IS NOT NULL),
+changes AS (
+    SELECT * FROM {sql.greatest("dated", "id, updated", ("mag", "sig", "status"))}
     WINDOW ordered AS (PARTITION BY id ORDER BY updated)
     QUALIFY row_number() OVER ordered = 1 OR mag IS DISTINCT FROM lag(mag) OVER ordered
          OR sig IS DISTINCT FROM lag(sig) OVER ordered OR status IS DISTINCT FROM lag(status) OVER ordered)

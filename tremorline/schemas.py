@@ -31,6 +31,10 @@ RESPONSE_HEAD = """
     fetched_at timestamp_ntz, status int"""
 RESPONSES = f"{RESPONSE_HEAD}, body string"
 
+COUNTS = """
+    count_id bigint, collector_id bigint, window_start date, window_end date, fetched_at timestamp_ntz,
+    status int, body string"""
+
 LANDED_FILES = "collector_id bigint, file_name string, landed_at timestamp_ntz, content string"
 
 PLACES = """

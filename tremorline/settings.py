@@ -16,5 +16,7 @@ REPORT_START = datetime(2023, 1, 1)
 TRAINING_END = date(2024, 1, 1)
 # The ending that marks a file in a collector's folder as event data.
 DATA_FILE_SUFFIX = "_event_data.json"
+# The name under which other sessions find gold, unless it is a table of the catalog itself.
+GOLD_VIEW = "events_gold"
 # The status with which the feed withdraws an event.
 WITHDRAWN = "deleted"

@@ -4,7 +4,7 @@ import secrets
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.geojson import STRICT_JSON, feature_line
@@ -22,11 +22,15 @@ BY_START = ("collector_id", "window_start")
 BY_RANGE = ("collector_id", "window_start", "window_end")
 
 _ORIGIN = "collector_id bigint, window_start date, window_end date, response_id bigint, landing bigint"
-_LEDGER = f"{_ORIGIN}, fetched_at timestamp_ntz"
+_LEDGER = f"{_ORIGIN}, fetched_at timestamp_ntz, short boolean"
+
+
+def _is_short(report: DataFrame) -> Column:
+    return F.col("feature_count") < F.col("announced_count") if "announced_count" in report.columns else F.lit(False)
 
 
 class Bronze:
-    """Raw features in one folder per window start, and a ledger of the windows that have landed.
+    """Raw features in one folder per window start and landing, and a ledger of the windows that have landed.
 
     A landing appends its features and then enters its windows in the ledger; readers see only the latest
     entry of each window. So a run replaces exactly the windows it fetched, never rewrites those of other
@@ -47,12 +51,26 @@ class Bronze:
         """The landed windows, each with the response that it now holds."""
         return self._latest(self._ledger.read())
 
+    def whole_windows(self) -> DataFrame:
+        """The landed windows but those that hold fewer features than the feed had announced."""
+        return self.windows().where(~F.col("short").eqNullSafe(True))
+
     def lacking(self, windows: DataFrame) -> DataFrame:
-        """Those of the given date windows that no collector has landed."""
-        return windows.join(self.windows(), list(WINDOW), "left_anti")
+        """Those of the given date windows that no collector has landed whole."""
+        return windows.join(self.whole_windows(), list(WINDOW), "left_anti")
 
-    def read(self, window_start: date | None = None, feature_type: str = "string") -> DataFrame:
-        """The features of all landed windows, or of those that start on one day, each with its origin."""
+    def landings(self, besides: DataFrame | None = None) -> list[int]:
+        """The landings, at most one per run, that some window still holds, besides those in a table of ``landing``."""
+        held = self.windows().select("landing").distinct()
+        return [row.landing for row in (held if besides is None else held.subtract(besides)).collect()]
+
+    def read(
+        self, window_start: date | None = None, feature_type: str = "string", landings: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The features of the landed windows, each with its origin; only those of one start or some landings if given.
+
+        The files of a landing that has been replaced altogether are never opened.
+        """
         schema = f"{_ORIGIN}, position int, feature {feature_type}"
         folder, windows = self._files, self.windows()
         if window_start is not None:
@@ -61,22 +79,27 @@ class Bronze:
         if not any_match(self._spark, folder):
             return no_rows(self._spark, schema).drop("landing")
         features = self._spark.read.schema(schema).options(basePath=self._files, **STRICT_JSON).json(folder)
-        return features.join(windows, [*self._key, "landing"], "left_semi").drop("landing", "window_month")
+        wanted = features.where(F.col("landing").isin(self.landings() if landings is None else list(landings)))
+        return wanted.join(windows, [*self._key, "landing"], "left_semi").drop("landing", "window_month")
 
-    def typed_features(self, window_start: date | None = None) -> DataFrame:
+    def typed_features(self, window_start: date | None = None, landings: Sequence[int] | None = None) -> DataFrame:
         """The same features alone, parsed into the fields that silver keeps as they are read."""
-        return self.read(window_start, FEATURE).select("feature.*")
+        return self.read(window_start, FEATURE, landings).select("feature.*")
 
     def land_responses(self, responses: DataFrame) -> DataFrame:
-        """Land the last good answer for each window, and return the fetch report of all answers."""
+        """Land the last good answer for each window, and return the fetch report of all answers.
+
+        An answer with fewer features than its ``announced_count``, if it has one, lands too, but as a short window.
+        """
         report = materialize(fetch_report(responses))
         chosen = self._latest(report.where(F.col("outcome") == "ok"))
         side_by_side(self._spark, lambda: self.land_answers(chosen, responses), lambda: self.record_failures(report))
         return report
 
     def record_failures(self, report: DataFrame) -> None:
-        """Enter the answers of a fetch report that are not good in ``failures``."""
-        failed = report.where(F.col("outcome") != "ok")
+        """Enter the answers of a fetch report that are not good, or are short, in ``failures``."""
+        marked = report.withColumn("outcome", F.when(_is_short(report), "short").otherwise(F.col("outcome")))
+        failed = marked.where(F.col("outcome") != "ok")
         self.failures.set_aside(failed.select(*BY_RANGE, *ANSWER_ORDER, "status", "outcome"))
 
     def land_answers(self, chosen: DataFrame, responses: DataFrame) -> None:
@@ -85,17 +108,17 @@ class Bronze:
         compared = chosen.join(self.windows().select(*self._key, answer.alias("landed")), self._key, "left")
         newer = compared.where(F.col("landed").isNull() | (answer > F.col("landed")))
         # Once its true size is known, a short list is carried to the bodies, which then need no shuffle.
-        newer = materialize(newer.select(*BY_RANGE, *ANSWER_ORDER))
+        newer = materialize(newer.select(*BY_RANGE, *ANSWER_ORDER, _is_short(chosen).alias("short")))
         self.land(newer, explode_features(responses.join(newer, "response_id", "left_semi")))
 
     def land(self, windows: DataFrame, features: DataFrame) -> None:
         """Write the features of some windows and make them current. A window may have none."""
-        origin = [*BY_RANGE, "response_id", F.lit(secrets.randbits(63)).cast("bigint").alias("landing")]
+        origin, landing = [*BY_RANGE, "response_id"], F.lit(secrets.randbits(63)).cast("bigint").alias("landing")
         folder = "window_month" if self._monthly else "window_start"
         dated = features.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
-        lines = dated.select(feature_line(*origin, "position"), folder).hint("rebalance", folder)
-        write_appending(lines.write.format("text").partitionBy(folder), self._files)
-        self._ledger.append(windows.select(*origin, "fetched_at"))
+        lines = dated.select(feature_line(*origin, "position"), folder, landing).hint("rebalance", folder)
+        write_appending(lines.write.format("text").partitionBy(folder, "landing"), self._files)
+        self._ledger.append(windows.select(*origin, landing, "fetched_at", "short"))
 
     def _latest(self, answers: DataFrame) -> DataFrame:
         others = [name for name in answers.columns if name not in (*self._key, *ANSWER_ORDER)]

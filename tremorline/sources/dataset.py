@@ -10,6 +10,7 @@ from tremorline.operators.refine import to_gold
 TABLES = {
     "feed_features": schemas.FEED_FEATURES,
     "feed_responses": schemas.RESPONSES,
+    "feed_counts": schemas.COUNTS,
     "landed_files": schemas.LANDED_FILES,
     "stored_events": schemas.SILVER,
     "places": schemas.PLACES,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.instants import from_epoch_millis, instant, millis_at
 from tremorline.operators.flatten import flatten_features
-from tremorline.operators.windows import WINDOW, count_by_day, extent
+from tremorline.operators.windows import WINDOW, count_by_day, extent, windows_of, with_days
 from tremorline.scratch import cached
 from tremorline.sources.bronze import Bronze
 
@@ -26,8 +26,8 @@ class Feed(Protocol):
 class CountingFeed(Feed, Protocol):
     """A feed that can also say how full its days are, which a backfill needs to size its windows."""
 
-    def daily_counts(self, start: date, end: date) -> DataFrame:
-        """``day`` and ``feature_count`` from ``start`` up to, excluding, ``end``. Empty days may be left out."""
+    def daily_counts(self, days: DataFrame) -> DataFrame:
+        """Add ``feature_count`` to each given ``day``."""
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,10 @@ class ArchivedFeed:
     features: DataFrame
     collector_id: int = 0
 
-    def daily_counts(self, start: date, end: date) -> DataFrame:
-        return count_by_day(flatten_features(self._between(start, end)))
+    def daily_counts(self, days: DataFrame) -> DataFrame:
+        asked = extent(windows_of(days))
+        counts = count_by_day(flatten_features(self._between(*asked) if asked else self.features.limit(0)))
+        return days.join(counts, "day", "left").fillna({"feature_count": 0})
 
     def land(self, windows: DataFrame, bronze: Bronze) -> None:
         if (asked := extent(windows)) is None:
@@ -62,9 +64,10 @@ class ArchivedFeed:
             F.lit(self.collector_id).cast("bigint").alias("collector_id"),
             F.lit(None).cast("bigint").alias("response_id"),
             instant(datetime.now(UTC).replace(tzinfo=None)).alias("fetched_at"),
+            F.lit(False).alias("short"),
         )
         # One row per day of the range, so that a single scan serves every window.
-        days = requests.withColumn("day", F.explode(F.sequence("window_start", F.date_sub("window_end", 1))))
+        days = with_days(requests)
         features = self._between(*asked).select(
             from_epoch_millis("properties.time").cast("date").alias("day"),
             F.lit(None).cast("int").alias("position"),

@@ -19,6 +19,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its file system, as Spark's readers and its catalog take it."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether some path matches a pattern."""
     system, path = locate(spark, pattern)
@@ -53,6 +59,11 @@ def write_appending(writer: DataFrameWriter, folder: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).mode("append").save(folder)
 
 
+def no_rows_statement(schema: str) -> str:
+    """SQL for a table of these columns without rows."""
+    return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0"
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What an absent folder holds."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+    return spark.sql(no_rows_statement(schema))

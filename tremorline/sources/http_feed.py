@@ -1,13 +1,15 @@
 """The remote feed: ``count`` and ``query`` requests by date window, made from the executors."""
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorline.operators.windows import single_day_windows
+from tremorline.operators.windows import windows_of
 from tremorline.scratch import materialize
 from tremorline.sources.bronze import BY_RANGE, Bronze
 from tremorline.sources.responses import HTTP_OK
@@ -34,6 +36,19 @@ def _plain_opener(request: Mapping) -> Callable:
     return urllib.request.urlopen
 
 
+def holds_features(body: str) -> bool:
+    """Whether a body is whole: a JSON object with an array of features."""
+    try:
+        return isinstance(json.loads(body)["features"], list)
+    except (ValueError, LookupError, TypeError, RecursionError):
+        return False
+
+
+def holds_count(body: str) -> bool:
+    """Whether a body is a number of features."""
+    return body.isascii() and body.strip().isdigit()
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How requests are made: at most ``tasks * threads`` at once, however large the cluster is.
@@ -49,28 +64,29 @@ class HttpClient:
     timeout_seconds: float = 120.0
     opener_for: Callable[[Mapping], Callable] = _plain_opener
 
-    def answer(self, request: Mapping) -> dict:
-        """Get the request's ``url``, trying again with growing pauses while the feed is busy or silent."""
+    def answer(self, request: Mapping, readable: Callable[[str], bool]) -> dict:
+        """Get the request's ``url``, trying again with growing pauses while the feed is busy, silent or garbled."""
         open_url = self.opener_for(request)
         for attempt in range(1, self.attempts + 1):
             status, body = self._get(open_url, request["url"])
-            passing = status is None or status == http.HTTPStatus.TOO_MANY_REQUESTS or status >= 500
+            busy = status is None or status == http.HTTPStatus.TOO_MANY_REQUESTS or status >= 500
+            passing = busy or status == HTTP_OK and not readable(body)
             if not passing or attempt == self.attempts:
                 break
             time.sleep(self.pause_seconds * 2 ** (attempt - 1))
         fetched_at = datetime.now(UTC).replace(tzinfo=None)
         return {**request, "fetched_at": fetched_at, "attempts": attempt, "status": status, "body": body}
 
-    def answer_all(self, requests: DataFrame) -> DataFrame:
+    def answer_all(self, requests: DataFrame, readable: Callable[[str], bool]) -> DataFrame:
         """Answer every request, from the executors."""
-        schema = to_arrow_schema(StructType.fromDDL(_ANSWERS))
+        schema, answer = to_arrow_schema(StructType.fromDDL(_ANSWERS)), partial(self.answer, readable=readable)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
             with ThreadPoolExecutor(self.threads) as pool:
                 # Bodies can be large, so only a few are held at a time.
                 for few in batched(rows, 4 * self.threads):
-                    yield pa.RecordBatch.from_pylist(list(pool.map(self.answer, few)), schema=schema)
+                    yield pa.RecordBatch.from_pylist(list(pool.map(answer, few)), schema=schema)
 
         return requests.repartition(self.tasks, *BY_RANGE).mapInArrow(ask, _ANSWERS)
 
@@ -95,28 +111,32 @@ class HttpFeed:
     collector_id: int = 0
 
     def read_feed(self, windows: DataFrame) -> DataFrame:
-        """One response per window, with its status and GeoJSON body."""
-        return self._ask(windows, _QUERY_ROUTE)
+        """One response per window, with its status, its GeoJSON body, and the ``announced_count`` asked for before."""
+        announced = self.counts(windows).withColumnRenamed("feature_count", "announced_count")
+        return self._ask(windows, _QUERY_ROUTE, holds_features).join(announced, list(BY_RANGE), "left")
 
     def counts(self, windows: DataFrame) -> DataFrame:
         """The feed's ``feature_count`` for each window; null where it gave none."""
-        count = F.when(F.col("status") == HTTP_OK, F.col("body").try_cast("bigint"))
-        return self._ask(windows, _COUNT_ROUTE).select(*BY_RANGE, count.alias("feature_count"))
+        number = F.col("body").try_cast("bigint")
+        count = F.when((F.col("status") == HTTP_OK) & (number >= 0), number)
+        return self._ask(windows, _COUNT_ROUTE, holds_count).select(*BY_RANGE, count.alias("feature_count"))
 
-    def daily_counts(self, start: date, end: date) -> DataFrame:
-        counts = self.counts(single_day_windows(self.spark, start, end))
+    def daily_counts(self, days: DataFrame) -> DataFrame:
+        counts = self.counts(windows_of(days))
         unanswered = counts.where(F.col("feature_count").isNull()).first()
         if unanswered is not None:
             raise ConnectionError(f"{self.endpoint} gave no count for {unanswered.window_start}.")
         return counts.select(F.col("window_start").alias("day"), "feature_count")
 
-    def land(self, windows: DataFrame, bronze: Bronze) -> None:
-        bronze.land_responses(self.read_feed(windows))
+    def land(self, windows: DataFrame, bronze: Bronze) -> DataFrame:
+        """Land the windows and return the fetch report. A window short of its count still counts as lacking."""
+        return bronze.land_responses(self.read_feed(windows))
 
-    def _ask(self, windows: DataFrame, route: str) -> DataFrame:
+    def _ask(self, windows: DataFrame, route: str, readable: Callable[[str], bool]) -> DataFrame:
         if "collector_id" not in windows.columns:
             windows = windows.withColumn("collector_id", F.lit(self.collector_id).cast("bigint"))
         path = F.format_string(route, F.col("window_start").cast("string"), F.col("window_end").cast("string"))
-        answers = self.client.answer_all(windows.withColumn("url", F.concat(F.lit(self.endpoint.rstrip("/")), path)))
+        requests = windows.withColumn("url", F.concat(F.lit(self.endpoint.rstrip("/")), path))
+        answers = self.client.answer_all(requests, readable)
         # The answers are written down, so that no later step asks again.
         return materialize(answers.withColumn("response_id", F.monotonically_increasing_id()))

@@ -1,10 +1,18 @@
-"""Files that collectors land themselves: ``<root>/collector_id=<n>/<name>``, each a JSON array of features."""
+"""Files that collectors land themselves, each a JSON array of features.
 
+They lie in one folder per collector, ``<root>/collector_id=<n>/<name>``, or directly in the root. Collectors that share
+the root keep their names apart by a prefix, ``<n>_<name>``.
+"""
+
+import math
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, date
+from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -15,7 +23,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tremorline.functions.geojson import features_in_file
-from tremorline.functions.instants import from_epoch_millis
 from tremorline.operators.file_names import is_data_file, is_unsafe, plan_renames
 from tremorline.operators.flatten import flatten_raw_features
 from tremorline.schemas import LANDED_FILES
@@ -26,9 +33,20 @@ from tremorline.sources.tables import Table
 
 FILE = ("collector_id", "file_name")
 SAFE_NAMES = "collector_id bigint, file_name string, new_name string"
+LISTING = "collector_id bigint, file_name string, landed_at timestamp_ntz, size bigint"
+# The ``collector_id`` of the files that lie directly in the root.
+IN_ROOT = -1
 _FOLDER_PREFIX = "collector_id="
-_LISTING = "collector_id bigint, file_name string, landed_at timestamp_ntz"
-_STREAMED = "path string, modificationTime timestamp, length bigint, content binary, collector_id bigint"
+_NAME_PREFIX = "(?:[0-9]+_)?"
+
+# A task reads files of about this many bytes, and holds a batch of them at a time. Opening one counts as reading some.
+TASK_BYTES = 128 << 20
+BATCH_BYTES = 16 << 20
+_OPENING_BYTES = 64 << 10
+_READING_THREADS = 8
+
+# What a task does with the file system below the root and its rows. It yields its results batch by batch.
+Visit = Callable[[fs.FileSystem, Iterator[dict]], Iterable[Iterable[dict]]]
 
 
 def file_features(files: DataFrame) -> DataFrame:
@@ -44,65 +62,70 @@ def parse_files(data_files: DataFrame) -> DataFrame:
     return flatten_raw_features(raw, *FILE, "landed_at", "readable")
 
 
-def _for_each_row(
-    rows: DataFrame, root: str, visit: Callable[[fs.FileSystem, dict], Iterable[dict]], schema: str, batch_rows: int
-) -> DataFrame:
-    """Call ``visit`` in the tasks with the file system below ``root`` and each row, and gather what it yields."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    uri = qualified_uri(rows.sparkSession, root).replace("s3a://", "s3://", 1)
+def _path(row: dict, name: str = "") -> str:
+    return name if row["collector_id"] == IN_ROOT else posixpath.join(f"{_FOLDER_PREFIX}{row['collector_id']}", name)
 
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri)
-        below_root = fs.SubTreeFileSystem(base, system)
-        found = (result for batch in batches for row in batch.to_pylist() for result in visit(below_root, row))
-        for some in batched(found, batch_rows):
-            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
 
-    return rows.mapInArrow(visit_all, schema)
+def _folders(system: fs.FileSystem, _: Iterator[dict]) -> Iterator[tuple[dict, ...]]:
+    names = (entry.base_name for entry in system.get_file_info(fs.FileSelector("")) if not entry.is_file)
+    collectors = (int(name.removeprefix(_FOLDER_PREFIX)) for name in names if name.startswith(_FOLDER_PREFIX))
+    return batched(({"collector_id": number} for number in (IN_ROOT, *collectors)), 10_000)
 
 
-def _path(row: dict, name: str = "") -> str:
-    return posixpath.join(f"{_FOLDER_PREFIX}{row['collector_id']}", name)
+def _entries(only: str | None, system: fs.FileSystem, folders: Iterator[dict]) -> Iterator[tuple[dict, ...]]:
+    def files_in(folder: dict) -> Iterator[dict]:
+        by_name = only and folder["collector_id"] != IN_ROOT
+        for entry in system.get_file_info([_path(folder, only)] if by_name else fs.FileSelector(_path(folder))):
+            if entry.is_file and (not only or re.fullmatch(_NAME_PREFIX + re.escape(only), entry.base_name)):
+                landed_at = datetime(1970, 1, 1) + timedelta(microseconds=entry.mtime_ns // 1000)
+                yield {**folder, "file_name": entry.base_name, "landed_at": landed_at, "size": entry.size}
+
+    return batched((file for folder in folders for file in files_in(folder)), 10_000)
 
 
-def _collectors(system: fs.FileSystem, _: dict) -> Iterator[dict]:
-    for entry in system.get_file_info(fs.FileSelector("")):
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith(_FOLDER_PREFIX):
-            yield {"collector_id": int(entry.base_name.removeprefix(_FOLDER_PREFIX))}
+def _contents(system: fs.FileSystem, files: Iterator[dict]) -> Iterator[Iterable[dict]]:
+    """A file that has gone since it was listed has no content, and so counts as unreadable."""
 
+    def read(file: dict) -> dict:
+        try:
+            with system.open_input_stream(_path(file, file["file_name"]), compression=None) as stream:
+                return {**file, "content": stream.read().decode("utf-8", "replace")}
+        except FileNotFoundError:
+            return file
 
-def _entries(system: fs.FileSystem, folder: dict) -> Iterator[dict]:
-    wanted = [_path(folder, folder["only"])] if folder["only"] else fs.FileSelector(_path(folder))
-    for entry in system.get_file_info(wanted):
-        if entry.is_file:
-            landed_at = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-            yield {**folder, "file_name": entry.base_name, "landed_at": landed_at}
+    with ThreadPoolExecutor(_READING_THREADS) as pool:
+        batch, size = [], 0
+        for file in files:
+            batch.append(file)
+            if (size := size + file["size"] + _OPENING_BYTES) >= BATCH_BYTES:
+                yield pool.map(read, batch)
+                batch, size = [], 0
+        yield pool.map(read, batch)
 
 
-def _content(system: fs.FileSystem, file: dict) -> Iterator[dict]:
-    with system.open_input_stream(_path(file, file["file_name"]), compression=None) as stream:
-        yield {**file, "content": stream.read().decode("utf-8", "replace")}
+def _copies(system: fs.FileSystem, files: Iterator[dict]) -> Iterator[tuple[dict, ...]]:
+    """A copy gets its name only when it is whole, so a lost task leaves no cut-off data file."""
 
+    def copy(file: dict) -> dict:
+        source, target = _path(file, file["file_name"]), _path(file, file["new_name"])
+        original, present = system.get_file_info([source, target])
+        if present.type == fs.FileType.NotFound:
+            unfinished = _path(file, f".{uuid.uuid4().hex}.copying")
+            system.copy_file(source, unfinished)
+            system.move(unfinished, target)
+        elif present.size != original.size:
+            raise FileExistsError(f"{target} landed while that name was being given to {source}.")
+        return {**file, "file_name": file["new_name"]}
 
-def _copy(system: fs.FileSystem, file: dict) -> Iterator[dict]:
-    """The copy gets its name only when it is whole, so a lost task leaves no cut-off data file."""
-    source, target = _path(file, file["file_name"]), _path(file, file["new_name"])
-    original, present = system.get_file_info([source, target])
-    if present.type == fs.FileType.NotFound:
-        unfinished = _path(file, f".{uuid.uuid4().hex}.copying")
-        system.copy_file(source, unfinished)
-        system.move(unfinished, target)
-    elif present.size != original.size:
-        raise FileExistsError(f"{target} landed while that name was being given to {source}.")
-    yield {**file, "file_name": file["new_name"]}
+    return batched(map(copy, files), 10_000)
 
 
 @dataclass(frozen=True)
 class LandingArea:
-    """The collectors' folders, in which the names of data files end in ``suffix``.
+    """The root and the collectors' folders, in which the names of data files end in ``suffix``.
 
     The executors list and read them. Spark's own file sources would hold the whole listing in one process,
-    pass over empty files and fail on names with colons.
+    pass over empty and old files and fail on names with colons.
     """
 
     spark: SparkSession
@@ -110,19 +133,22 @@ class LandingArea:
     suffix: str = DATA_FILE_SUFFIX
 
     def listing(self, only: str | None = None) -> DataFrame:
-        """``collector_id``, ``file_name`` and ``landed_at`` of every file, or of those with one name."""
-        start = self.spark.range(1, numPartitions=1)
-        folders = _for_each_row(start, self.root, _collectors, "collector_id bigint", 10_000)
-        folders = self._spread(folders).withColumn("only", F.lit(only).cast("string"))
-        return _for_each_row(folders, self.root, _entries, _LISTING, 10_000)
+        """The columns of ``LISTING`` for every data file, or for those with one name."""
+        folders = self._visit(self.spark.range(1, numPartitions=1), _folders, "collector_id bigint")
+        return self._visit(self._spread(folders), partial(_entries, only), LISTING).where(is_data_file(self.suffix))
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The files of a listing that has been written down, with their ``content``."""
+        work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        return self._visit(self._spread(files, math.ceil(work / TASK_BYTES)), _contents, LANDED_FILES)
 
     def read_day(self, day: date) -> DataFrame:
         """Each collector's file for the window that starts on the day, with its ``content``."""
-        return self._read(self.listing(f"{day}{self.suffix}"))
+        return self.read(materialize(self.listing(f"{day}{self.suffix}")))
 
-    def read_all(self, safe_names: Table) -> DataFrame:
-        """Every data file once, under its safe name, with its ``content``."""
-        return self._read(self._spread(self.give_safe_names(safe_names)))
+    def read_all(self, safe_names: Table | None = None) -> DataFrame:
+        """Every data file once, with its ``content``; under its safe name if there is a table to record those in."""
+        return self.read(self.give_safe_names(safe_names) if safe_names else materialize(self.listing()))
 
     def give_safe_names(self, safe_names: Table) -> DataFrame:
         """See that every data file has a name that any reader can open, and list the files by those names.
@@ -138,24 +164,20 @@ class LandingArea:
 
         due = safe_names.read().join(present, list(FILE))
         due = due.join(present.withColumnRenamed("file_name", "new_name"), ["collector_id", "new_name"], "left_anti")
-        copies = materialize(_for_each_row(self._spread(due), self.root, _copy, _LISTING, 10_000))
-        return present.where(is_data_file(self.suffix) & ~is_unsafe()).union(copies)
-
-    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """Non-empty data files as they land, oldest first. One with a colon in its name comes once it has a copy."""
-        options = {"pathGlobFilter": f"*{self.suffix}", "maxFilesPerTrigger": files_per_batch}
-        files = self.spark.readStream.load(self.root, "binaryFile", _STREAMED, **options)
-        files = files.where(~is_unsafe("_metadata.file_name"))
-        return files.select(
-            "collector_id",
-            F.substring_index("path", "/", -1).alias("file_name"),
-            from_epoch_millis(F.unix_millis("modificationTime")).alias("landed_at"),
-            F.col("content").cast("string").alias("content"),
-        )
-
-    def _read(self, files: DataFrame) -> DataFrame:
-        return _for_each_row(files, self.root, _content, LANDED_FILES, 32)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
+        return present.where(~is_unsafe()).union(materialize(self._visit(self._spread(due), _copies, LISTING)))
+
+    def _visit(self, rows: DataFrame, visit: Visit, schema: str) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        uri = qualified_uri(self.spark, self.root).replace("s3a://", "s3://", 1)
+
+        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = fs.FileSystem.from_uri(uri)
+            own = (row for batch in batches for row in batch.to_pylist())
+            for found in visit(fs.SubTreeFileSystem(base, system), own):
+                yield pa.RecordBatch.from_pylist(list(found), schema=arrow_schema)
+
+        return rows.mapInArrow(visit_all, schema)
+
+    def _spread(self, rows: DataFrame, tasks: int = 0) -> DataFrame:
         # Names weigh little but stand for much work, so the number of tasks is not left to their size.
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *rows.columns)
+        return rows.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *rows.columns)

@@ -1,24 +1,116 @@
-"""Tables kept as plain folders. Each has one writer at a time, and no write removes a file."""
+"""Tables as plain folders or in the catalog. Each has one writer at a time, and no write removes a file."""
 
 import dataclasses
 import logging
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.instants import month_label
 from tremorline.operators.sizing import sift
-from tremorline.sources.folders import any_match, finished_writes, no_rows, write_appending, write_numbered
+from tremorline.scratch import materialize
+from tremorline.sources.folders import (
+    any_match,
+    finished_writes,
+    full_path,
+    no_rows,
+    no_rows_statement,
+    write_appending,
+    write_numbered,
+)
 
 Reduction = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows if "event_month" in rows.columns else rows.withColumn("event_month", month_label(F.col("time")))
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
+
+    Within a file the rows are in order of time, so that a range of times can skip most of it.
+    """
+    order = ["event_month", *{"time"} & {*rows.columns}]
+    return _with_month(rows).hint("rebalance", "event_month").sortWithinPartitions(*order)
+
+
+class GrowingTable(ABC):
+    """What the insert-only loads need of a table. The first write creates it."""
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether there is anything to read."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All current rows; none if the table is absent."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows."""
+
+    def unseen(
+        self, rows: DataFrame, key: str = "id", choose: Reduction = lambda rows: rows, mostly_known: bool = False
+    ) -> DataFrame:
+        """The rows whose key the table lacks, after ``choose`` has reduced those of each key.
+
+        Of rows that are ``mostly_known`` the keys alone are compared first, so that only the others are moved whole.
+        """
+        if not self.exists():
+            return choose(rows)
+        if mostly_known:
+            lacking = materialize(rows.select(key).subtract(self.read().select(key)))
+            return choose(rows.join(lacking, key, "left_semi"))
+        return choose(rows).join(sift(self.read().select(key), rows.select(key)).distinct(), key, "left_anti")
+
+    def insert_new(self, rows: DataFrame, key: str = "id") -> None:
+        """Add the rows whose key the table lacks. Stored rows never change, so a rerun adds nothing."""
+        self.append(self.unseen(rows, key))
+
+
 @dataclasses.dataclass(frozen=True)
-class Table:
-    """A table that is appended to or replaced as a whole. The first write creates it.
+class CatalogTable(GrowingTable):
+    """A table of events that any session finds under its name.
+
+    An existing table is appended to as it is: columns that it lacks are left out, and further ones stay null.
+    An absent one is created at ``location``, divided by ``event_month``.
+    """
+
+    spark: SparkSession
+    name: str
+    schema: str
+    location: str
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        # A session remembers a table's files, and another may have added some.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        if not self.exists():
+            empty, path = _with_month(no_rows(self.spark, self.schema)), full_path(self.spark, self.location)
+            empty.write.saveAsTable(self.name, "parquet", partitionBy="event_month", path=path)
+        columns = self.spark.table(self.name).columns
+        rows = _by_month(rows) if "event_month" in columns else rows
+        given = {name.lower() for name in rows.columns}
+        rows.select(*(name if name.lower() in given else F.lit(None) for name in columns)).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+
+@dataclasses.dataclass(frozen=True)
+class Table(GrowingTable):
+    """A folder of rows that is appended to or replaced as a whole.
 
     ``by_month`` divides the files by ``event_month``. Rows that do not bring it get the month of their ``time``.
 
@@ -50,19 +142,17 @@ class Table:
     def written_rows(self) -> DataFrame:
         """The current rows without the inherited ones."""
         schema = f"{self.schema}, event_month string" if self.by_month else self.schema
-        folder = self.folder
-        if not any_match(self.spark, f"{folder}/event_month=*" if self.by_month else folder):
+        if not self._has_files():
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).format(self.file_format).load(folder)
+        return self.spark.read.schema(schema).format(self.file_format).load(self.folder)
 
     def read(self) -> DataFrame:
-        """All current rows; none if the table is absent."""
         if self.inherited is None or finished_writes(self.spark, self.root):
             return self.written_rows()
-        return self.written_rows().unionByName(self._with_month(self.inherited), allowMissingColumns=True)
+        inherited = _with_month(self.inherited) if self.by_month else self.inherited
+        return self.written_rows().unionByName(inherited, allowMissingColumns=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
         write_appending(self._writer(rows), self.folder)
 
     def replace(self, rows: DataFrame) -> None:
@@ -70,17 +160,6 @@ class Table:
         number = max((number for number, _ in finished_writes(self.spark, self.root)), default=0) + 1
         write_numbered(self._writer(rows), self.root, number, "whole")
 
-    def unseen(self, rows: DataFrame, key: str = "id", choose: Reduction = lambda rows: rows) -> DataFrame:
-        """The rows whose key the table lacks, after ``choose`` has reduced those of each key."""
-        if not self.exists():
-            return choose(rows)
-        known = sift(self.read().select(key), rows.select(key)).distinct()
-        return choose(rows).join(known, key, "left_anti")
-
-    def insert_new(self, rows: DataFrame, key: str = "id") -> None:
-        """Add the rows whose key the table lacks. Stored rows never change, so a rerun adds nothing."""
-        self.append(self.unseen(rows, key))
-
     def set_aside(self, rows: DataFrame) -> None:
         """Record rows that a job could not use, and warn of them. Copies recorded earlier are not added again."""
         if not rows.isEmpty():
@@ -88,17 +167,23 @@ class Table:
             self.append(unrecorded.hint("rebalance"))
             _log.warning("Unusable input was set aside in %s", self.root)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        if not self.by_month or "event_month" in rows.columns:
-            return rows
-        return rows.withColumn("event_month", month_label(F.col("time")))
+    def offer_view(self, name: str, columns: Sequence[str], temporary: bool) -> None:
+        """Offer the written rows to SQL. Once there are any, the view lists their files anew for each query.
+
+        A view that is not ``temporary`` is entered in the catalog, where other sessions find it.
+        """
+        folder = full_path(self.spark, self.folder).replace("`", "``")
+        source = f"{self.file_format}.`{folder}`" if self._has_files() else f"({no_rows_statement(self.schema)})"
+        kind = "TEMPORARY VIEW" if temporary else "VIEW"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(columns)} FROM {source}")
+
+    def _has_files(self) -> bool:
+        return any_match(self.spark, f"{self.folder}/event_month=*" if self.by_month else self.folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.by_month:
             return rows.write.format(self.file_format)
-        # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-        balanced = self._with_month(rows).hint("rebalance", "event_month")
-        return balanced.write.format(self.file_format).partitionBy("event_month")
+        return _by_month(rows).write.format(self.file_format).partitionBy("event_month")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -106,7 +191,8 @@ class BatchTable:
     """A table that numbered batches update, each counting once however often it is applied.
 
     A batch writes only its changes, and ``merge`` combines changes into current rows. Once they lie in
-    ``max_parts`` folders, the next batch writes the merged whole, which keeps reads short.
+    ``max_parts`` folders, the next batch writes the merged whole, which keeps reads short. With
+    ``divided_by``, each folder has a subfolder per value of that column, and a filter on it reads only those.
     """
 
     spark: SparkSession
@@ -114,11 +200,15 @@ class BatchTable:
     schema: str
     merge: Reduction
     max_parts: int = 32
+    divided_by: str | None = None
 
     def changes(self, before: int | None = None) -> DataFrame:
         """The stored rows of all batches, or of those before a given one, not yet merged."""
-        parts = self._parts(before)
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else no_rows(self.spark, self.schema)
+        if not (parts := self._parts(before)):
+            return no_rows(self.spark, self.schema)
+        # Spark discovers subfolders below one root at a time.
+        reads = [[part] for part in parts] if self.divided_by else [parts]
+        return reduce(DataFrame.unionByName, (self.spark.read.schema(self.schema).parquet(*own) for own in reads))
 
     def changes_near(self, keys: DataFrame, before: int) -> DataFrame:
         """The changes before a batch, thinned towards the given keys. Any key that remains has all of its changes."""
@@ -131,11 +221,13 @@ class BatchTable:
 
     def update(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's changes. Batches come in order; only the last one may come again."""
-        if len(self._parts(batch_id)) < self.max_parts:
-            write_numbered(changes.write.format("parquet"), self.root, batch_id, "changes")
-        else:
-            whole = self.merge(self.changes(batch_id).unionByName(changes))
-            write_numbered(whole.write.format("parquet"), self.root, batch_id, "whole")
+        rows, kind = changes, "changes"
+        if len(self._parts(batch_id)) >= self.max_parts:
+            rows, kind = self.merge(self.changes(batch_id).unionByName(changes)), "whole"
+        writer = rows.write
+        if self.divided_by:
+            writer = rows.hint("rebalance", self.divided_by).write.partitionBy(self.divided_by)
+        write_numbered(writer.format("parquet"), self.root, batch_id, kind)
 
     def _parts(self, before: int | None) -> list[str]:
         parts: list[str] = []

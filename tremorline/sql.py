@@ -1,15 +1,14 @@
 """Pieces of DuckDB SQL shared by the ``*_SQL`` constants beside the queries.
 
 Those constants state a query's result in the plainest way, with no regard for speed, and the tests hold
-each query to its statement. Relations are written in brackets so that they can stand after FROM.
+each query to its statement. So that a mistake in the code cannot reach its statement, they share no constants.
+Relations are written in brackets so that they can stand after FROM.
 """
 
 from collections.abc import Callable, Sequence
 
-from tremorline.operators.dedupe import REVISION_ORDER
-from tremorline.schemas import SILVER_COLUMNS
-
-SILVER = ", ".join(SILVER_COLUMNS)
+SILVER = "id, longitude, latitude, elevation, title, place_description, sig, mag, magType, time, updated"
+LATEST_REVISION = tuple("updated longitude latitude elevation title place_description sig mag magType time".split())
 FIGURES = "count(id) AS event_count, max(mag) AS max_mag"
 ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude + longitude)"
 
@@ -90,7 +89,7 @@ def greatest(source: str, keys: str, order: Sequence[str], where: str = "true")
     SELECT * FROM {source} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"""
 
 
-def latest(source: str, order: Sequence[str] = REVISION_ORDER, where: str = "true") -> str:
+def latest(source: str, order: Sequence[str] = LATEST_REVISION, where: str = "true") -> str:
     """One row per non-null id."""
     return greatest(source, "id", order, f"id IS NOT NULL AND {where}")
 

@@ -104,11 +104,16 @@ def _current_bursts(stored: DataFrame) -> DataFrame:
     return _unite(stored, F.max("event_count").alias("event_count"), F.max("max_mag").alias("max_mag"))
 
 
+def _season() -> Column:
+    """One of 64 numbers, which stays the same for 1,024 slots, or some four months."""
+    return F.pmod(F.shiftright("slot", 10), F.lit(64)).cast("int").alias("season")
+
+
 class SwarmDetector(StreamJob):
     """Unbroken bursts of events per one-degree cell. A late event may unite two bursts.
 
     Events in one slot as long as the pause always share a burst, so bursts are found from one row per cell
-    and slot. A batch recounts only the bursts that it touches.
+    and slot. A batch recounts only the bursts that it touches, and reads only the seasons that they lie in.
     """
 
     columns = ("id", "time", "latitude", "longitude", "mag")
@@ -117,7 +122,11 @@ class SwarmDetector(StreamJob):
         super().__init__(spark, root)
         cell = "cell_lat int, cell_lon int"
         self._sightings = BatchTable(
-            spark, f"{root}/sightings", f"{cell}, slot bigint, id string", merge=lambda rows: rows.distinct()
+            spark,
+            f"{root}/sightings",
+            f"{cell}, slot bigint, id string, season int",
+            merge=lambda rows: rows.distinct(),
+            divided_by="season",
         )
         self._bursts = BatchTable(
             spark,
@@ -131,7 +140,7 @@ class SwarmDetector(StreamJob):
         return located.select(*grid_cell(1), _slot("time", BURST_PAUSE).alias("slot"), "id", "time", "mag")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.update(batch_id, batch.select(*_CELL, "slot", "id"))
+        self._sightings.update(batch_id, batch.select(*_CELL, "slot", "id", _season()))
         arrivals = batch.groupBy(*_CELL, "slot").agg(
             F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.max("mag").alias("max_mag")
         )
@@ -140,10 +149,15 @@ class SwarmDetector(StreamJob):
         bursts = _unite(spans, F.max("max_mag").alias("max_mag"), F.count("slot").alias("new_slots"))
         slots = F.sequence(_slot("first_time", BURST_PAUSE), _slot("last_time", BURST_PAUSE))
         touched = materialize(bursts.where(F.col("new_slots") > 0).withColumn("slot", F.explode(slots)))
-        members = self._sightings.changes().join(touched, [*_CELL, "slot"])
+        members = self.sightings_around(touched).join(touched, [*_CELL, "slot"])
         recounted = members.groupBy(*_CELL, "first_time", "last_time", "max_mag")
         self._bursts.update(batch_id, recounted.agg(F.count_distinct("id").alias("event_count")))
 
+    def sightings_around(self, slots: DataFrame) -> DataFrame:
+        """The stored sightings of the seasons in which some ``slot`` lies."""
+        seasons = [row.season for row in slots.select(_season()).distinct().collect()]
+        return self._sightings.changes().where(F.col("season").isin(seasons))
+
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("event_count") >= SWARM_EVENTS)
 

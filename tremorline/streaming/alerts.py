@@ -111,9 +111,13 @@ def stream_review_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_deliveries(ReviewWatch(spark, new_folder(spark, "review-watch")), data_dir)
 
 
+_FIRST_HIGH_SQL = sql.latest(
+    sql.DELIVERIES, ("-epoch_us(delivered_at)", "sig", "mag", "time", "latitude", "longitude"), "sig >= 500"
+)
+
 STREAM_HIGH_ALERTS_SQL = f"""
 SELECT id, delivered_at, time, sig, mag, country_code
-FROM {sql.gold(sql.latest(sql.DELIVERIES, ("-epoch_us(delivered_at)", *_ALERT_TIE_BREAK), "sig >= 500"))}"""
+FROM {sql.gold(_FIRST_HIGH_SQL)}"""
 
 STREAM_REVIEW_WAIT_SQL = f"""
 SELECT a.id, automatic_at, min(delivered_at) AS reviewed_at,

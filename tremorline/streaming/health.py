@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.functions.geometry import on_globe
-from tremorline.functions.instants import epoch_micros, from_epoch_millis
-from tremorline.operators.dedupe import keep_greatest
+from tremorline.functions.instants import day_of
 from tremorline.scratch import new_folder
 from tremorline.sources.tables import BatchTable
 from tremorline.streaming.jobs import StreamJob, replay_deliveries
@@ -21,37 +20,28 @@ _FIGURES = ("deliveries", "prompt", "complete")
 class FeedHealth(StreamJob):
     """Per network and UTC day of delivery: the deliveries, the prompt ones, and those that the report can use.
 
-    Days of delivery, unlike days of events, are over at some point. So Spark holds the counts of the open
-    ones and releases them by a watermark. Deliveries must come in order to within ``disorder``.
+    The counts of the batches add up, so deliveries may come in any order and however late.
     """
 
     columns = ("id", "net", "delivered_at", "time", "latitude", "longitude", "sig")
 
-    def __init__(self, spark: SparkSession, root: str, disorder: str = "7 days"):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._disorder = disorder
         self._days = BatchTable(
             spark,
             f"{root}/days",
             "net string, day date, deliveries bigint, prompt bigint, complete bigint",
-            merge=lambda rows: keep_greatest(rows, ["net", "day"], _FIGURES),
+            merge=lambda rows: rows.groupBy("net", "day").agg(*(F.sum(name).alias(name) for name in _FIGURES)),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs a column with a time zone.
-        arrived = stream.withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("delivered_at"))))
-        days = arrived.withWatermark("arrival", self._disorder).groupBy("net", F.window("arrival", "1 day"))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         complete = F.col("id").isNotNull() & F.col("time").isNotNull() & F.col("sig").isNotNull() & on_globe()
-        counts = days.agg(
+        counts = batch.groupBy("net", day_of("delivered_at").alias("day")).agg(
             F.count("*").alias("deliveries"),
             F.count_if(F.col("delivered_at") - F.col("time") <= F.lit(PROMPT)).alias("prompt"),
             F.count_if(complete).alias("complete"),
         )
-        day = from_epoch_millis(F.unix_millis("window.start")).cast("date")
-        return counts.select("net", day.alias("day"), *_FIGURES)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.update(batch_id, batch)
+        self._days.update(batch_id, counts)
 
     def read(self) -> DataFrame:
         return self._days.read()

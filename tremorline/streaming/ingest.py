@@ -1,39 +1,75 @@
-"""Carrying landed files into silver and gold as they arrive."""
+"""Carrying landed files into silver and gold as they arrive.
 
+The executors list the landing area. Files that are new, or have changed, are announced in an inbox, and that is what
+the job streams. So a file is loaded however old it is, and whatever its name or size.
+"""
+
+import math
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline import sql
 from tremorline.operators.dedupe import REVISION_ORDER, keep_first
-from tremorline.operators.file_names import is_data_file
 from tremorline.operators.geocode import Gazetteer
+from tremorline.operators.ordering import Ordering, count_before
 from tremorline.plans.gold import add_to_gold
 from tremorline.plans.lake import Lake
 from tremorline.schemas import GOLD_COLUMNS, SILVER_COLUMNS
-from tremorline.scratch import cached, materialize, new_folder
+from tremorline.scratch import cached, materialize
 from tremorline.session import side_by_side
-from tremorline.sources.dataset import read_gazetteer, read_table
-from tremorline.sources.landing import FILE, LandingArea, parse_files
-from tremorline.streaming.jobs import StreamJob
+from tremorline.sources.folders import finished_writes, write_numbered
+from tremorline.sources.landing import FILE, LISTING, LandingArea, parse_files
+from tremorline.streaming.jobs import StreamJob, parquet_stream
+
+# The most files in one announcement.
+FILES_PER_BATCH = 1_000_000
+_LANDING_ORDER = ("landed_at", *FILE)
+
+
+def _in_batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
+    """A listing that has been written down, cut into batches in the order of landing."""
+    batches = math.ceil(files.count() / size)
+    if batches == 1:
+        yield files
+    elif batches:
+        ordering = Ordering(keys=[], order=_LANDING_ORDER)
+        numbered = materialize(ordering.with_running(ordering.sliced(files), place=count_before()))
+        for first in range(0, batches * size, size):
+            yield numbered.where(F.col("place").between(first, first + size - 1)).select(*files.columns)
 
 
 class FileIngest(StreamJob):
     """Inserts each id once, from the first file that holds it. The tables are the memory, so it never lapses."""
 
-    columns = (*FILE, "landed_at", "content")
+    columns = (*_LANDING_ORDER, "size")
 
-    def __init__(self, lake: Lake, gazetteer: Gazetteer):
-        super().__init__(lake.spark, lake.root)
+    def __init__(self, lake: Lake, landing: LandingArea, gazetteer: Gazetteer):
+        super().__init__(lake.spark, f"{lake.root}/progress/ingest")
         self._lake = lake
+        self._landing = landing
         self._gazetteer = gazetteer
 
+    def load_new_files(self, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Announce the files that the inbox does not know, and work through all that it holds."""
+        inbox, files = f"{self.root}/inbox", self._landing.listing()
+        if announced := [folder for _, folder in finished_writes(self.spark, inbox)]:
+            files = files.join(self.spark.read.schema(LISTING).parquet(*announced), files.columns, "left_anti")
+        batches = list(_in_batches(materialize(files), files_per_batch))
+        for number, batch in enumerate(batches, len(announced)):
+            # As one file, an announcement reaches the stream whole or not at all.
+            write_numbered(batch.coalesce(1).write.format("parquet"), inbox, number, "files")
+            self.catch_up(parquet_stream(self.spark, f"{inbox}/*", LISTING))
+        if announced and not batches:
+            self.catch_up(parquet_stream(self.spark, f"{inbox}/*", LISTING))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         lake, today = self._lake, datetime.now(UTC).date()
-        order = ["landed_at", *FILE, *map(F.desc, REVISION_ORDER)]
-        with cached(parse_files(batch)) as rows:
-            events = materialize(keep_first(rows.dropna(subset="id"), ["id"], order).select(*SILVER_COLUMNS))
+        order = [*_LANDING_ORDER, *map(F.desc, REVISION_ORDER)]
+        with cached(parse_files(self._landing.read(batch))) as rows:
+            first_seen = keep_first(rows.dropna(subset="id"), ["id"], order).select(*SILVER_COLUMNS)
+            events = materialize(lake.never_withdrawn(first_seen))
             side_by_side(
                 self.spark,
                 lambda: lake.silver.insert_new(events),
@@ -45,20 +81,9 @@ class FileIngest(StreamJob):
         return self._lake.gold.read().select(*GOLD_COLUMNS)
 
 
-def ingest_stream(lake: Lake, landing: LandingArea, gazetteer: Gazetteer) -> None:
-    """Load the files that have landed since the last call."""
-    landing.give_safe_names(lake.safe_names)
-    FileIngest(lake, gazetteer).catch_up(landing.stream())
-
-
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after streaming all landed files, in the order in which they landed, into an empty lake."""
-    job = FileIngest(Lake(spark, new_folder(spark, "lake")), read_gazetteer(spark, data_dir))
-    return job.replay(read_table(spark, data_dir, "landed_files").where(is_data_file()), "landed_at")
-
-
-STREAM_INGEST_SQL = f"""
-WITH first_sightings AS (
-    SELECT {sql.SILVER} FROM {sql.flat_features(sql.DATA_FILES)}
-    QUALIFY rank() OVER (PARTITION BY id ORDER BY landed_at, collector_id, file_name) = 1)
-SELECT * FROM {sql.gold(sql.latest("first_sightings"))}"""
+def ingest_stream(
+    lake: Lake, landing: LandingArea, gazetteer: Gazetteer, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    """Load the files that have landed since the last call, and publish gold."""
+    FileIngest(lake, landing, gazetteer).load_new_files(files_per_batch)
+    lake.publish()

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tremorline.operators.filters import split_at
 from tremorline.operators.flatten import flatten_features
@@ -24,10 +25,15 @@ _DELIVERY_COLUMNS = ("net", "delivered_at", "properties.status")
 REPLAY_STOPS = (date(2024, 1, 1),)
 
 
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
+    """The Parquet files that appear in a folder, however old. By default Spark ignores those over a week behind."""
+    return spark.readStream.schema(schema).options(maxFileAge="1000000d", **options).parquet(folder)
+
+
 def delivery_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Flat deliveries from the Parquet files of typed features that appear in a folder."""
-    reader = spark.readStream.schema(FEED_FEATURES).option("maxBytesPerTrigger", bytes_per_batch)
-    return flatten_features(reader.parquet(folder), *_DELIVERY_COLUMNS)
+    features = parquet_stream(spark, folder, FEED_FEATURES, maxBytesPerTrigger=bytes_per_batch)
+    return flatten_features(features, *_DELIVERY_COLUMNS)
 
 
 class StreamJob(ABC):
@@ -78,7 +84,7 @@ class StreamJob(ABC):
             rows = period.select(*self.columns)
             if number >= handed_over:
                 write_numbered(rows.write.format("parquet"), inbox, number, "period")
-            self.catch_up(self.spark.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
+            self.catch_up(parquet_stream(self.spark, f"{inbox}/*", rows.schema))
         return self.read()
 
 

@@ -98,8 +98,10 @@ def stream_map_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LATEST_REVISION_SQL = f"""
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS deliveries FROM {sql.DELIVERIES})
-SELECT id, time, updated, mag, sig, status, deliveries FROM {sql.latest("counted", _REVISION_ORDER)}"""
+SELECT id, time, updated, mag, sig, status, deliveries
+FROM {sql.latest("counted", ("updated", "time", "mag", "sig", "status"))}"""
 
 STREAM_MAP_SUMMARY_SQL = f"""
-SELECT country_code, sig_class, {sql.FIGURES} FROM {sql.gold(sql.latest(sql.DELIVERIES, _PLACEMENT_ORDER))}
+SELECT country_code, sig_class, {sql.FIGURES}
+FROM {sql.gold(sql.latest(sql.DELIVERIES, ("updated", "mag", "sig", "latitude", "longitude", "status")))}
 WHERE status IS DISTINCT FROM 'deleted' GROUP BY ALL"""
