@@ -65,7 +65,7 @@ def odd_documents() -> list[dict]:
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({name: F.lit(name) for name in CLASHING}).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
+    return docs.withColumns({**{name: F.lit(name) for name in CLASHING}, "tags": F.create_map(F.lit(1), F.lit(2))})
 
 
 def assert_carried(rows: Sequence) -> None:

@@ -31,8 +31,8 @@ def test_texts_made_of_the_same_blocks_stay_apart_even_if_all_hashes_collide(spa
     monkeypatch.setattr(naming, "BUCKETS", 1)
     texts = ["".join(letters) for size in range(10) for letters in product("a\n", repeat=size)]
     groups = exact_groups(numbered(spark, texts + texts[::7]), block_bytes=2).where("kept")
-    expected = {text: number for number, text in enumerate(texts + texts[::7])}
-    assert tuples(groups, "keep_id", "group_size") == sorted((kept, 1 + (kept >= len(texts))) for kept in expected.values())
+    largest = {text: number for number, text in enumerate(texts + texts[::7])}.values()
+    assert tuples(groups, "keep_id", "group_size") == sorted((kept, 1 + (kept >= len(texts))) for kept in largest)
 
 
 def test_malformed_bytes_are_compared_as_they_are(spark):

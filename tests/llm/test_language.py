@@ -30,7 +30,8 @@ def test_held_out_documents_are_identified(spark, sample):
 
 def test_exactly_the_texts_without_letters_are_undetermined(spark, corpus):
     expected = Counter((row["doc_id"], not any(map(str.isalpha, row["text"] or ""))) for row in read_rows(corpus))
-    assert Counter((row.doc_id, row.lang_pred == "und") for row in document_languages(spark, corpus).collect()) == expected
+    rows = document_languages(spark, corpus).collect()
+    assert Counter((row.doc_id, row.lang_pred == "und") for row in rows) == expected
 
 
 def test_labels_of_held_out_documents_are_never_learnt(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     parts = [prose(1, 20, "south"), prose(2, 60, "north"), prose(3, 1, "east"), prose(4, 10, "north")]
     text = " ".join(parts)
     _, row = verdicts(spark, model, ["ñó 😀", text])
-    assert [(text[span.start : span.end], span.lang) for span in row.spans] == list(zip(parts, ["south", "north", "east", "north"]))
+    assert [text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["south", "north", "east", "north"]
     assert row.lang_pred == "north"
     assert row.score == pytest.approx(sum(map(str.isalpha, parts[1] + parts[3])) / sum(map(str.isalpha, text)))
 
@@ -75,7 +77,9 @@ def test_viterbi_finds_a_best_path_for_each_text(lengths, penalty, seed):
     labels = viterbi(scores, offsets, penalty)
 
     def worth(first: int, path: tuple) -> float:
-        return sum(scores[word, label] for word, label in enumerate(path, first)) - penalty * sum(a != b for a, b in pairwise(path))
+        switches = sum(a != b for a, b in pairwise(path))
+        return sum(scores[word, label] for word, label in enumerate(path, first)) - penalty * switches
 
     for first, end in pairwise(offsets):
-        assert worth(first, labels[first:end]) == max(worth(first, path) for path in product(range(3), repeat=end - first))
+        paths = product(range(3), repeat=end - first)
+        assert worth(first, labels[first:end]) == max(worth(first, path) for path in paths)

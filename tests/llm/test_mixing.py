@@ -23,7 +23,8 @@ def test_expected_totals_meet_the_targets_and_the_draw_comes_close(spark, sample
         expected = sum(row.rate * row.tokens * row.posterior[domain] for row in rows)
         assert expected == pytest.approx(mixture.domains[domain].expected)
         assert expected / tokens == pytest.approx(weight, abs=0.002)
-        assert sum(row.copies * row.tokens for row in rows if row.lang == domain) / tokens == pytest.approx(weight, abs=0.05)
+        drawn = sum(row.copies * row.tokens for row in rows if row.lang == domain)
+        assert drawn / tokens == pytest.approx(weight, abs=0.05)
     for source in (sources := {row.source for row in rows}):
         share = sum(row.rate * row.tokens for row in rows if row.source == source) / tokens
         assert share == pytest.approx(1 / len(sources), abs=0.002)
@@ -31,8 +32,8 @@ def test_expected_totals_meet_the_targets_and_the_draw_comes_close(spark, sample
 
 
 def test_every_row_gets_its_tokens_and_a_rate_within_the_cap(spark, corpus):
-    rows = mixing_rates(spark, corpus).collect()
-    expected = Counter((row["doc_id"], row["source"], len((row["text"] or "").encode().split())) for row in read_rows(corpus))
+    docs, rows = read_rows(corpus), mixing_rates(spark, corpus).collect()
+    expected = Counter((doc["doc_id"], doc["source"], len((doc["text"] or "").encode().split())) for doc in docs)
     assert Counter(row[:3] for row in rows) == expected
     assert all(0 <= row.rate <= 1 and row.copies in (0, 1) for row in rows)
     assert all(sum(row.posterior.values()) == pytest.approx(1, abs=0.01) for row in rows)
@@ -50,7 +51,8 @@ def test_every_row_gets_its_tokens_and_a_rate_within_the_cap(spark, corpus):
     ],
 )
 def test_rates_of_soft_members_solve_the_bounded_least_squares(spark, targets, max_rate, rates):
-    kinds = spark.createDataFrame([("a", 100, [0.8, 0.2, 1.0]), ("b", 100, [0.2, 0.8, 1.0])], ["kind", "tokens", "shares"])
+    rows = [("a", 100, [0.8, 0.2, 1.0]), ("b", 100, [0.2, 0.8, 1.0])]
+    kinds = spark.createDataFrame(rows, ["kind", "tokens", "shares"])
     fitted = fit_rates(kinds, [100.0, 100.0, 200.0], targets, 1.0, max_rate)
     assert [row.rate for row in sorted(fitted.collect())] == pytest.approx(rates, abs=0.005)
 

@@ -39,7 +39,8 @@ def test_documents_come_back_from_sequences_and_their_boundaries(spark, many_sli
     tricky = [None, "", " \n ", "it's  ΟΔΟΣ İ\t'll", "e ́ é", "a b　c\x1cd\x85", "x<|endoftext|>y 😀 12"]
     texts = [*tricky, *(prose(number, words=number % 30) for number in range(300))]
     pieces = pack(numbered(spark, texts), tokenizer_file(name), end_id=2, sequence_tokens=61, by_word=by_word)
-    sequences, restored = sorted(assemble_sequences(pieces, pad_id=7, sequence_tokens=61).collect()), [[] for _ in texts]
+    sequences = sorted(assemble_sequences(pieces, pad_id=7, sequence_tokens=61).collect())
+    restored = [[] for _ in texts]
     for number, (sequence_id, packed, boundaries) in enumerate(sequences):
         ids, used = np.frombuffer(packed, ID_TYPE).tolist(), 0
         for piece in boundaries:

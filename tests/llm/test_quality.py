@@ -34,7 +34,8 @@ def test_the_scorer_judges_texts_too_short_for_any_heuristic(spark, monkeypatch)
     monkeypatch.setattr(quality, "FOLD_TEXTS", 100)
     model = fit_quality_model(numbered(spark, [*map(prose, range(300)), *map(junk, range(100))]), max_texts=300)
     unseen = [*(prose(seed, 15) for seed in range(500, 508)), *(junk(seed, 9) for seed in range(500, 508))]
-    assert [row.kept for row in sorted(score_quality(numbered(spark, unseen), model).collect())] == [True] * 8 + [False] * 8
+    scored = sorted(score_quality(numbered(spark, unseen), model).collect())
+    assert [row.kept for row in scored] == [True] * 8 + [False] * 8
 
 
 def test_a_corpus_without_junk_keeps_its_prose_and_its_columns(cluttered):

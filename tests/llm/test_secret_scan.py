@@ -14,6 +14,7 @@ from tremorline.llm.secret_scan import ALLOW_LIST, scan_secrets, secret_findings
 
 # All keys, tokens and passwords in this file are made up for the tests.
 RANDOM_KEY = "q7Zp3LxV9mK2dRt8WbN5yHc4"
+ALPHABETS = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.digits + string.ascii_letters + "+/"]
 
 
 def findings(spark, texts: list[str | None], **options: object) -> list[list[tuple]]:
@@ -59,7 +60,7 @@ def test_shapes_at_their_limits(spark):
     assert findings(spark, list(cases)) == list(cases.values())
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62] + "+/"])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
 def test_entropy_finds_nearly_all_random_keys_of_no_known_shape(spark, alphabet):
     chance = random.Random(0)
     found = findings(spark, [f"use {''.join(chance.choices(alphabet, k=32))} here" for _ in range(200)])

@@ -28,7 +28,8 @@ def test_every_document_has_one_slot_and_slots_have_no_gaps(spark, corpus):
 
 
 def test_a_shard_that_opens_a_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_layout(8), regular_layout(9)).items() if len(set(pair)) > 1}
+    flows = moves(spark, regular_layout(8), regular_layout(9))
+    moved = {(old, new): count for (old, new), count in flows.items() if old != new}
     assert moved.keys() == {(old, 8) for old in range(8)}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 9, abs=0.01)
 

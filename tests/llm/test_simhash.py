@@ -36,10 +36,8 @@ def test_the_query_equals_comparing_all_pairs(spark, corpus):
     marked = [(row["doc_id"], plain_fingerprint(row["text"])) for row in read_rows(corpus)]
     values = {bits for _, bits in marked}
     groups = components(values, close_pairs(values))
-    expected = Counter(
-        (doc_id, f"{bits:016x}", min((key for key, own in marked if own in groups[bits] and key is not None), default=None))
-        for doc_id, bits in marked
-    )
+    reached = {bits: {key for key, own in marked if own in groups[bits]} - {None} for bits in values}
+    expected = Counter((doc_id, f"{bits:016x}", min(reached[bits], default=None)) for doc_id, bits in marked)
     assert Counter(map(tuple, near_duplicates(spark, corpus).collect())) == expected
 
 
@@ -50,7 +48,7 @@ def test_short_texts_case_and_white_space(spark):
 
 
 @pytest.mark.parametrize(("part_rows", "chance_partners"), [(2000, 256), (15, 256), (2000, 0.001)])
-def test_a_dense_cloud_and_a_chain_are_connected_by_few_links(spark, many_slices, monkeypatch, part_rows, chance_partners):
+def test_a_dense_cloud_and_a_chain_need_few_links(spark, many_slices, monkeypatch, part_rows, chance_partners):
     monkeypatch.setattr(simhash, "PART_ROWS", part_rows)
     monkeypatch.setattr(simhash, "CHANCE_PARTNERS", chance_partners)
     chance = random.Random(1)
@@ -68,7 +66,8 @@ def test_some_mask_hides_any_four_bits(flipped, fingerprints):
 
 def test_the_smallest_id_of_a_group_stays(spark):
     long = prose(1, words=2000)
-    assert tuples(drop_near_duplicates(numbered(spark, [prose(2), long + " more", long, long.upper()])), "doc_id") == [(0,), (1,)]
+    docs = numbered(spark, [prose(2), long + " more", long, long.upper()])
+    assert tuples(drop_near_duplicates(docs), "doc_id") == [(0,), (1,)]
 
 
 def test_dropping_keeps_one_whole_row_of_repeated_and_wordless_texts(cluttered):

@@ -37,7 +37,8 @@ def test_clustered_vectors_are_mostly_eliminated():
     vectors = chance.integers(-100, 100, (40, 64)).repeat(100, axis=0) + chance.integers(-5, 5, (4000, 64))
     table = PivotTable(vectors, spread_pivots(vectors[::4], 32))
     searches = [(query, *table.search(query, 5, np.arange(4000))) for query in vectors[::97]]
-    assert all(rows.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist() for query, rows, *_ in searches)
+    for query, rows, *_ in searches:
+        assert rows.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
     assert np.mean([scored for *_, scored in searches]) < 0.15 * len(vectors)
 
 
@@ -50,5 +51,6 @@ def test_null_short_empty_and_repeated_rows(spark):
 
 
 def test_quantizing_rounds_down_and_refuses_what_cannot_be_scored(spark):
-    rows = spark.createDataFrame([(0, [-0.001, 0.5, 0.999]), (1, [1e30]), (2, [float("nan")]), (3, [None, 1.0])], ["id", "x"])
+    vectors = [[-0.001, 0.5, 0.999], [1e30], [float("nan")], [None, 1.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["id", "x"])
     assert sorted(rows.select("id", quantize("x")).collect()) == [(0, [-1, 128, 255]), (1, None), (2, None), (3, None)]

@@ -1,5 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, search, mixing, packing and sharding.
 
-Each module holds one operator on DataFrames, and a query that applies it to a dataset's whole table. Operators
-that add columns replace any of the same name and carry all other columns along, whatever they are called.
+An operator's module also holds a query that applies it to a dataset's whole table. All operators read whole texts of
+any length and give no rows for no rows. Those that add columns replace any of the same name and carry all other
+columns along, whatever they are called. Each says what it makes of nulls, ties and repeated rows.
 """

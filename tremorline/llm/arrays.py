@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 # Working arrays are some twenty times the size of their text, so a batch is taken this many bytes at a time.
 PORTION_BYTES = 4 << 20
+# The top bits of a UTF-8 byte that starts no code point.
+_CONTINUATION = 0b10
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -103,3 +105,9 @@ class Words:
         """The distinct words, and each word's place among them."""
         encoded = binaries(self.data[self.inside], offsets_of(self.ends - self.starts)).dictionary_encode()
         return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+
+    def extents(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Where runs from a first to a last word start and end, in code points from the beginning of their text."""
+        places = np.array([self.bounds[text], self.starts[first], self.ends[last]])
+        places -= np.searchsorted(np.flatnonzero(self.data >> 6 == _CONTINUATION), places)
+        return places[1:] - places[0]

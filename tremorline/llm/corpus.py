@@ -1,10 +1,14 @@
 """The tables of a text corpus, and what all operators agree on about their rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
+# A sample is drawn in parts of this size, so that no task gets all of it.
+_TEXTS_PER_PART = 250
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +95,6 @@ def sample_texts(labelled: DataFrame, counts: dict[str, int], max_texts: int) ->
     rates = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, max_texts / count)))
     draw = unit_draw("text")
     thinned = labelled.where(draw < rates.cast("map<string, double>")[F.col("label")]).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    return thinned.withColumn("place", place).where(F.col("place") <= max_texts).drop("place")
+    parts = math.ceil(max_texts / _TEXTS_PER_PART)
+    place = F.row_number().over(Window.partitionBy("label", F.pmod(F.crc32("text"), F.lit(parts))).orderBy(draw))
+    return thinned.withColumn("place", place).where(F.col("place") <= max_texts // parts).drop("place")

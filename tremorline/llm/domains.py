@@ -54,7 +54,8 @@ class DomainClassifier:
             F.zeroifnull(F.max("place") + 1).cast("bigint").alias("tokens"),
             *(F.zeroifnull(F.sum(F.col("frequencies")[number])).alias(f"sum{number}") for number in numbers),
         )
-        scores = [prior + F.col(f"sum{number}") / F.col("rows") for number, prior in zip(numbers, self.log_priors.values())]
+        priors = enumerate(self.log_priors.values())
+        scores = [prior + F.col(f"sum{number}") / F.col("rows") for number, prior in priors]
         scored = sums.withColumn("scores", F.array(*scores).cast("array<double>"))
         odds = scored.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
         total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)

@@ -36,7 +36,9 @@ def _pairs(names: DataFrame) -> DataFrame:
 
 
 @one_step
-def text_identities(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def text_identities(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each ``row_key``, as ``key``, the ``level`` and ``name`` that it shares with exactly the equal texts."""
     levels = [settle(with_names(_blocks(docs, key, text, block_bytes), "block").drop("block"))]
     last_place = levels[0].agg(F.max("last")).first()[0] or 0

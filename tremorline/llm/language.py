@@ -52,7 +52,7 @@ _MIN_SCRIPT_SHARE = 0.01
 _SLOT_BITS = 16
 _SLOTS = 1 << _SLOT_BITS
 _GRAM_SIZES = 3
-# This share of each language's n-gram frequencies is the average of all languages, which bounds what one n-gram can say.
+# This share of each language's n-gram frequencies is the average of all, which bounds what one n-gram can say.
 _POOLED_SHARE = 0.1
 
 _VERDICT = "struct<lang_pred string, score double, spans array<struct<start bigint, end bigint, lang string>>>"
@@ -123,7 +123,7 @@ class LanguageModel:
     log_frequencies: np.ndarray
 
     def _word_scores(self, vocabulary: pa.Array, script_table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's scores, of which the best is 0; its number of letters; and whether any language is a candidate."""
+        """Each word's scores, of which the best is 0; its number of letters; and whether it has any candidate."""
         offsets, scripts, slots = _letters(vocabulary, script_table)
         letters = np.diff(offsets)
         used = np.zeros(len(vocabulary), np.uint32)
@@ -146,19 +146,15 @@ class LanguageModel:
 
         edges = np.append(np.flatnonzero(changes(text, labels)), len(labels))
         span_text, span_label = text[edges[:-1]], labels[edges[:-1]]
+        start, end = words.extents(span_text, lettered[edges[:-1]], lettered[edges[1:] - 1])
+        spans = pa.StructArray.from_arrays([start, end, names.take(span_label)], ["start", "end", "lang"])
+
         covered, evidence = np.zeros((2, len(texts), len(self.languages)))
         np.add.at(covered, (span_text, span_label), segment_sums((letters * known)[codes], edges))
         main, total = covered.argmax(axis=1), segment_sums(letters[codes], offsets)
         in_main = span_label == main[span_text]
         np.add.at(evidence, span_text[in_main], segment_sums(scores, edges)[in_main])
         certainty = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-
-        continuations = np.flatnonzero(words.data >> 6 == 0b10)
-        origin, start, end = (
-            byte - np.searchsorted(continuations, byte)
-            for byte in (words.bounds[span_text], words.starts[lettered[edges[:-1]]], words.ends[lettered[edges[1:] - 1]])
-        )
-        spans = pa.StructArray.from_arrays([start - origin, end - origin, names.take(span_label)], ["start", "end", "lang"])
         verdict = {
             "lang_pred": names.take(np.where(total > 0, main, len(self.languages))),
             "score": covered.max(axis=1) / np.maximum(total, 1) * certainty,
@@ -175,7 +171,8 @@ class LanguageModel:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             table = _script_table()
             for texts in batches:
-                yield pa.concat_arrays([self._judge(some, table, switch_penalty) for some in portions(texts, portion_bytes)])
+                parts = portions(texts, portion_bytes)
+                yield pa.concat_arrays([self._judge(part, table, switch_penalty) for part in parts])
 
         # Marked so that a filter on the verdict is not pushed below it, which would compute it twice.
         return F.arrow_udf(judge, _VERDICT).asNondeterministic()(readable_text(text))
@@ -204,7 +201,8 @@ def fit_language_model(
     """Learn from up to ``max_texts`` distinct texts per language. Rows with a null label are ignored."""
     labelled = docs.select(F.col(label).cast("string").alias("label"), readable_text(text).alias("text")).dropna()
     sizes = label_counts(labelled, MAX_LANGUAGES)
-    features = sample_texts(labelled, sizes, max_texts).mapInArrow(_count_features, "label string, slot bigint, count double")
+    sample = sample_texts(labelled, sizes, max_texts)
+    features = sample.mapInArrow(_count_features, "label string, slot bigint, count double")
     totals = features.groupBy("label", "slot").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((_SLOTS + _OTHER_SCRIPT + 1, len(sizes)))
     column = pc.index_in(totals["label"], pa.array(list(sizes), pa.string()))
@@ -230,7 +228,9 @@ def identify_languages(
     return with_fields(docs, model.verdict(text, switch_penalty), "lang_pred", "score", "spans")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents, unchanged, whose score reaches ``min_score``. A model without languages only asks for a letter."""
     if not model.languages:
         return docs.where(readable_text(text).rlike(r"\p{L}"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,30 +69,38 @@ def _totals(kinds: DataFrame, rate: Column, size: int) -> list[float]:
     return list(weighted.selectExpr(*(f"coalesce(sum(mass * shares[{place}]), 0)" for place in range(size))).first())
 
 
+def _projected_step(rated: DataFrame, pulls: list[float], momentum: float, max_rate: float) -> DataFrame:
+    """Move each rate on by its momentum and by the pulls of the totals that it has a share in, within the bounds."""
+    pull = F.aggregate(F.zip_with("shares", F.lit(pulls), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    moved = F.col("rate") + momentum * (F.col("rate") - F.col("earlier")) + pull
+    bounded = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
+    return rated.withColumns({"rate": bounded, "earlier": F.col("rate")})
+
+
 @one_step
-def fit_rates(kinds: DataFrame, available: list[float], targets: list[float], first_rate: float, max_rate: float) -> DataFrame:
-    """Add ``rate`` to settled rows of ``tokens`` and their ``shares`` in the totals, which add up to 2 in each row."""
+def fit_rates(
+    kinds: DataFrame, available: list[float], targets: list[float], first_rate: float, max_rate: float
+) -> DataFrame:
+    """Add ``rate`` to settled rows of ``tokens`` and their ``shares`` in the totals, which add up to at most 2."""
     rated = kinds.withColumns({"rate": F.lit(first_rate), "earlier": F.lit(first_rate)})
-    totals = earlier = [first_rate * tokens for tokens in available]
-    run_up, loss = 0, math.inf
+    sizes, wanted = np.maximum(available, 1), np.array(targets)
+    totals = earlier = first_rate * np.array(available)
+    run_up = 0
     for step in count(1):
         momentum = run_up / (run_up + 3)
-        ahead = [now + momentum * (now - before) for now, before in zip(totals, earlier)]
-        # With shares that add up to 2, half of each relative miss is the longest step that cannot overshoot.
-        pulls = [(target - total) / (2 * tokens or 1) for target, total, tokens in zip(targets, ahead, available)]
-        pull = F.aggregate(F.zip_with("shares", F.lit(pulls), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        moved = F.col("rate") + momentum * (F.col("rate") - F.col("earlier")) + pull
-        rated = rated.withColumns({"rate": F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate)), "earlier": F.col("rate")})
+        # With such shares, half of each relative miss is the longest step that cannot overshoot.
+        pulls = (wanted - totals - momentum * (totals - earlier)) / sizes / 2
+        rated = _projected_step(rated, pulls.tolist(), momentum, max_rate)
         if step % _STEPS_PER_TABLE == 0:
             rated = settle(rated)
 
-        totals, earlier = _totals(rated, F.col("rate"), len(targets)), totals
-        at_rest = max(abs(now - before) for now, before in zip(totals, earlier)) <= TOLERANCE * sum(available) / 2
+        totals, earlier = np.array(_totals(rated, F.col("rate"), len(targets))), totals
+        at_rest = np.abs(totals - earlier).max() <= TOLERANCE * sum(available) / 2
         if at_rest and not momentum:
             return rated.drop("earlier")
-        loss, worse = sum((target - total) ** 2 / (tokens or 1) for target, total, tokens in zip(targets, totals, available)), loss
         # The momentum is dropped when it carries too far, and to tell rest from the turning point of a swing.
-        run_up = 0 if at_rest or loss > worse else run_up + 1
+        loss, earlier_loss = (np.sum((wanted - own) ** 2 / sizes) for own in (totals, earlier))
+        run_up = 0 if at_rest or loss > earlier_loss else run_up + 1
 
 
 def mix(
@@ -108,11 +117,11 @@ def mix(
 ) -> Mixture:
     """Fit rates for a mix of ``budget`` times the corpus's tokens, and draw each document's number of copies.
 
-    The rated documents have ``tokens``, ``posterior`` (by domain), ``rate`` and ``copies``, which is the rate rounded up or
-    down by a hash of id, text and seed. Every row stays; repeated rows all count and get the same result. A null text
-    has no tokens and the prior as its posterior. A name without a weight has the target 0, and a weight for a name
-    without tokens is ignored. Targets that the cap or the corpus puts out of reach are met as closely as possible,
-    and the totals say how closely.
+    The rated documents have ``tokens``, ``posterior`` (by domain), ``rate`` and ``copies``, which is the rate rounded
+    up or down by a hash of id, text and seed. Every row stays; repeated rows all count and get the same result. A null
+    text has no tokens and the prior as its posterior, and no documents give no rows. A name without a weight has the
+    target 0, and a weight for a name without tokens is ignored. Targets that the cap or the corpus puts out of reach
+    are met as closely as possible, and the totals say how closely.
     """
     same_text = F.struct(F.xxhash64(text_bytes(text)).alias("text"), F.col(source).cast("string").alias("source"))
     members = settle(classifier.memberships(docs, same_text, text)).withColumn("mass", F.col("rows") * F.col("tokens"))
@@ -158,4 +167,5 @@ def even_out(docs: DataFrame) -> Mixture:
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, posterior, rate and drawn copies in the mix of ``even_out``."""
-    return even_out(read_documents(spark, data_dir)).rated.select("doc_id", "source", "tokens", "posterior", "rate", "copies")
+    mixture = even_out(read_documents(spark, data_dir))
+    return mixture.rated.select("doc_id", "source", "tokens", "posterior", "rate", "copies")

@@ -47,8 +47,8 @@ def _rank_sorted(classify: Classify, batches: Iterator[pa.RecordBatch]) -> Itera
 
         first = np.flatnonzero(changes(row, shared, rank - step))
         first, size = first[shared[first]], np.diff(first, append=len(row))[shared[first]]
-        parts = runs.drop_columns(["start", "copies"]).take(row[first])
-        yield pa.record_batch([*parts.columns, step[first], size, rank[first]], [*parts.schema.names, "step", "size", "rank"])
+        content = {name: runs[name].take(row[first]) for name in runs.schema.names if name not in ("start", "copies")}
+        yield pa.record_batch({**content, "step": step[first], "size": size, "rank": rank[first]})
 
 
 def _rerank(runs: DataFrame, classify: Classify) -> DataFrame:
@@ -72,9 +72,9 @@ def _cut_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         data, bounds = byte_view(strings["bytes"])
         name, copies = strings["name"].to_numpy(), strings["copies"].to_numpy()
         for row, start, length, anchor in anchored_runs(data, bounds, width, gram=max(1, width // 3)):
-            piece = excerpts(data, bounds[row] + start, length + width - 1)
+            content = {"group": anchor, "piece": excerpts(data, bounds[row] + start, length + width - 1)}
             position = (name[row] << _OFFSET_BITS) + start
-            yield pa.record_batch({"group": anchor, "piece": piece, "length": length, "start": position, "copies": copies[row]})
+            yield pa.record_batch({**content, "length": length, "start": position, "copies": copies[row]})
 
 
 def _classify_bytes(width: int, runs: pa.RecordBatch, row: np.ndarray, step: np.ndarray) -> np.ndarray:

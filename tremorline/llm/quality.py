@@ -151,7 +151,8 @@ def _fit_fold(labellers: LabelModel, texts: pa.Array) -> np.ndarray:
         entries.append((row + done, column, value))
         labels.append(labellers.posterior(words.votes()))
         done += len(some)
-    return fit_logistic(SparseRows((done, _FEATURES), *map(np.concatenate, zip(*entries))), np.concatenate(labels), _RIDGE)
+    rows = SparseRows((done, _FEATURES), *map(np.concatenate, zip(*entries)))
+    return fit_logistic(rows, np.concatenate(labels), _RIDGE)
 
 
 def fit_quality_model(docs: DataFrame, text: str = "text", max_texts: int = TRAINING_TEXTS) -> QualityModel:
@@ -173,7 +174,9 @@ def fit_quality_model(docs: DataFrame, text: str = "text", max_texts: int = TRAI
     return QualityModel(labellers, weights)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", min_quality: float = MIN_QUALITY) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, text: str = "text", min_quality: float = MIN_QUALITY
+) -> DataFrame:
     """Add ``quality``, from 0 to 1, and ``kept``, whether it reaches ``min_quality``.
 
     Every row stays and is scored by its whole text alone, so equal texts get equal scores whatever their ids. A text

@@ -49,7 +49,7 @@ def _children_by_node(shards: Sequence[Shard]) -> list[list[dict]]:
             weights[path[:depth]][path[: depth + 1]] += shard.weight
     nodes = {path: node for node, path in enumerate(weights)}
     return [
-        [{"name": json.dumps(path), "weight": weight, "node": nodes.get(path, path[-1])} for path, weight in own.items()]
+        [{"name": json.dumps(path), "weight": own[path], "node": nodes.get(path, path[-1])} for path in own]
         for own in weights.values()
     ]
 
@@ -61,7 +61,8 @@ def shard_of(key: Column | str, shards: Sequence[Shard]) -> Column:
         raise ValueError("Shards need distinct numbers, and one of them a positive weight.")
 
     def draw(child: Column) -> Column:
-        return F.struct((-F.log(unit_draw(key, child["name"])) / child["weight"]).alias("draw"), child["node"].alias("node"))
+        exponential = -F.log(unit_draw(key, child["name"]))
+        return F.struct((exponential / child["weight"]).alias("draw"), child["node"].alias("node"))
 
     tree, node = F.from_json(F.lit(json.dumps(_children_by_node(live))), _TREE), F.lit(0)
     for _ in _LEVELS:
@@ -102,13 +103,13 @@ def write_shards(rows: DataFrame, shards: Sequence[Shard], folder: str, key: str
     assign_shards(rows, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def document_shards(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would have with one shard more."""
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot and shard, of eight in two regions, and its shard if a ninth opened a third region."""
     digests = read_documents(spark, data_dir).select(
         "doc_id",
         (F.length(text_bytes("text")).cast("bigint") + 1).alias("size"),
         F.crc32(text_bytes("text")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(digests, regular_layout(count))
-    return placed.withColumn("grown_shard", shard_of("doc_id", regular_layout(count + 1)))
+    placed = assign_shards(digests, regular_layout(8))
+    return placed.withColumn("grown_shard", shard_of("doc_id", regular_layout(9)))

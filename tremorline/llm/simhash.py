@@ -7,7 +7,7 @@ hands on only enough links to connect what it found, never all pairs.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, count, repeat
+from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,22 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 _SEED = 42
+_SHINGLES_AT_ONCE = 1 << 15
 # Blocks are combined until unrelated fingerprints meet no more than about this many others per join key.
 CHANCE_PARTNERS = 256
 # The fingerprints of a fuller join key are dealt into parts of this size, and each two parts meet in a task.
 PART_ROWS = 2000
 
 
-def _majority(hashes: np.ndarray) -> int:
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(ones > len(hashes) // 2).view(np.int64)[0]
+def _majority(line: bytes, starts: np.ndarray, ends: np.ndarray) -> int:
+    """The bits that are set in over half the hashes of these slices of the line."""
+    ones = np.zeros(BITS, np.int64)
+    for first in range(0, len(ends), _SHINGLES_AT_ONCE):
+        some = slice(first, first + _SHINGLES_AT_ONCE)
+        shingles = map(line.__getitem__, map(slice, starts[some].tolist(), ends[some].tolist()))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * ones > len(ends)).view(np.int64)[0]
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Iterator[int]:
@@ -44,10 +51,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Iterator[int]:
     spaced, begins = words.data[wanted], offsets_of(words.ends - words.starts + 1)
     spaced[begins[1:] - 1] = ord(" ")
     line = spaced.tobytes()
-    for first, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
+    for first, end in pairwise(words.offsets.tolist()):
         size = max(1, min(shingle_words, end - first))
-        cuts = map(slice, begins[first:end].tolist(), (begins[first + size : end + 1] - 1).tolist())
-        yield _majority(np.fromiter(map(xxhash.xxh64_intdigest, map(line.__getitem__, cuts), repeat(_SEED)), np.uint64))
+        yield _majority(line, begins[first:end], begins[first + size : end + 1] - 1)
 
 
 def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -73,7 +79,7 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
         if fingerprints <= CHANCE_PARTNERS * 2 ** (BITS * shared / blocks):
             break
     edges = [1 << BITS * block // blocks for block in range(blocks + 1)]
-    masks = map(sum, combinations([high - low for low, high in zip(edges, edges[1:])], shared))
+    masks = map(sum, combinations([high - low for low, high in pairwise(edges)], shared))
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
 

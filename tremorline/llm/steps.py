@@ -10,13 +10,13 @@ from tremorline.scratch import keeping_last_step, materialize
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Materialize the rows, and have Spark free their shuffle files now rather than at some later garbage collection."""
+def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Materialize the rows, and have Spark free their shuffle files now and not at some later garbage collection."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

@@ -25,6 +25,7 @@ BLOCK_ROWS = 8192
 _FIRST_STEP = 64
 # Bounds are loosened by this share, which is far more than rounding can take from them.
 _SLACK = 1e-5
+_FOUND = "serial bigint, query_id bigint, match_id bigint, score bigint"
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -93,10 +94,8 @@ class PivotTable:
 
 def _usable(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, int]:
     """The rows that take part, each with a ``serial`` number; how many they are; and their most components."""
-    numbered = rows.select(
-        F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), F.monotonically_increasing_id().alias("serial")
-    )
-    usable = settle(numbered).dropna()
+    named = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
+    usable = settle(named.withColumn("serial", F.monotonically_increasing_id())).dropna()
     return usable, *usable.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
 
 
@@ -136,7 +135,8 @@ def top_inner_products(
         if len(some) and len(block):
             block = block.sort_by("id")
             table, ids = PivotTable(_matrix(block["vector"], width), pivots), block["id"].to_numpy()
-            for serial, own, query in zip(some["serial"].to_numpy(), some["id"].to_numpy(), _matrix(some["vector"], width)):
+            asked = _matrix(some["vector"], width)
+            for serial, own, query in zip(some["serial"].to_numpy(), some["id"].to_numpy(), asked):
                 rows, scores, _ = table.search(query, k, np.flatnonzero(ids != own))
                 found.append(np.broadcast_arrays(serial, own, ids[rows], scores))
         return pa.table(list(np.hstack(found)), ["serial", "query_id", "match_id", "score"])
@@ -144,7 +144,7 @@ def top_inner_products(
     counts = {"query_block": query_count, "candidate_block": candidate_count}
     blocks = {side: max(1, math.ceil(count / block_rows)) for side, count in counts.items()}
     left, right = (_dealt(rows, side, blocks).groupBy(*blocks) for rows, side in zip((asking, offered), blocks))
-    best = left.cogroup(right).applyInArrow(search_block, "serial bigint, query_id bigint, match_id bigint, score bigint")
+    best = left.cogroup(right).applyInArrow(search_block, _FOUND)
     rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "match_id"))
     return best.select("query_id", rank.alias("rank"), "match_id", "score").where(F.col("rank") <= k)
 

@@ -39,7 +39,8 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Fit to distinct rows of votes and their numbers of items, until the posteriors no longer move."""
 
     def accuracy(items: np.ndarray, right: int) -> np.ndarray:
-        return (items @ (patterns == right) + _PRIOR_RIGHT) / (items @ (patterns != ABSTAIN) + _PRIOR_RIGHT + _PRIOR_WRONG)
+        right_votes, all_votes = items @ (patterns == right), items @ (patterns != ABSTAIN)
+        return (right_votes + _PRIOR_RIGHT) / (all_votes + _PRIOR_RIGHT + _PRIOR_WRONG)
 
     # Items are bad in different ways, so at the start one objection outweighs any number of approvals.
     good = np.where((patterns == BAD).any(axis=1), 0.0, 1.0)
