@@ -12,7 +12,7 @@ from tests.support import frame, run_sql, tuples
 from tremorline import sql
 from tremorline.models import classifiers, rates, regions, significance, suspects, triggering
 from tremorline.schemas import SILVER
-from tremorline.seismicity.catalogue import located_events_sql
+from tremorline.seismicity.catalogue import located_events, located_events_sql
 from tremorline.sources.dataset import read_silver
 
 
@@ -152,6 +152,21 @@ def test_triggering_model_recovers_a_known_cascade(spark):
     assert by_strength == {2.0: pytest.approx(0, abs=0.1), 6.5: pytest.approx(12, rel=0.15)}
 
 
+def test_events_of_one_minute_can_trigger_each_other(spark):
+    times = [datetime(2021, 1, 1) + timedelta(days=40 * (number // 6), seconds=number % 6) for number in range(60)]
+    rows = [{"id": str(time), "time": time, "mag": 2.0, "latitude": 1.0, "longitude": 1.0} for time in times]
+    fitted = triggering.fit_triggering(frame(spark, SILVER, rows))
+    assert fitted.agg(F.min("triggered_probability")).first()[0] > 0.5
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, sample, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        classifiers.blast_classifier(spark, sample)
+    with pytest.raises(RuntimeError, match="not settled"):
+        triggering.fit_triggering(located_events(read_silver(spark, sample)), max_passes=1)
+
+
 def test_triggering_model_scores_every_event(spark, data_dir):
     fitted = triggering.triggering_model_fit(spark, data_dir).toArrow().to_pandas()
     assert sorted(fitted["id"]) == sorted(run_sql(f"SELECT id FROM {located_events_sql()}", data_dir)["id"].to_pylist())
