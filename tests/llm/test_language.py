@@ -55,7 +55,8 @@ def test_one_foreign_word_in_the_same_script_is_not_worth_two_switches(spark, mo
 
 
 def test_unknown_scripts_and_a_model_without_languages_score_zero(spark, model):
-    assert [(row.lang_pred, row.score) for row in verdicts(spark, model, ["漢字 かな", "1 2"])] == [("east", 0), ("und", 0)]
+    rows = verdicts(spark, model, ["漢字 かな", "1 2", "\N{DEVANAGARI SIGN ANUSVARA}"])
+    assert [(row.lang_pred, row.score) for row in rows] == [("east", 0), ("und", 0), ("und", 0)]
     unlabelled = documents(spark, [document(1, "text", lang=None), document(2, "42", lang=None)])
     blank = fit_language_model(unlabelled)
     assert [(row.lang_pred, row.score, row.spans) for row in verdicts(spark, blank, ["text"])] == [("und", 0, [])]

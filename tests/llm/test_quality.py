@@ -38,6 +38,12 @@ def test_the_scorer_judges_texts_too_short_for_any_heuristic(spark, monkeypatch)
     assert [row.kept for row in scored] == [True] * 8 + [False] * 8
 
 
+def test_long_texts_without_spaces_are_junk(spark):
+    docs = numbered(spark, [*map(prose, range(100)), *("".join(prose(seed).split()) for seed in range(20))])
+    scored = sorted(score_quality(docs, fit_quality_model(docs)).collect())
+    assert [row.kept for row in scored] == [True] * 100 + [False] * 20
+
+
 def test_a_corpus_without_junk_keeps_its_prose_and_its_columns(cluttered):
     rows = score_quality(cluttered, fit_quality_model(cluttered)).collect()
     assert_carried(rows)

@@ -58,6 +58,10 @@ _POOLED_SHARE = 0.1
 _VERDICT = "struct<lang_pred string, score double, spans array<struct<start bigint, end bigint, lang string>>>"
 
 
+def _has_letter(text: str) -> Column:
+    return readable_text(text).rlike(r"\p{L}")
+
+
 def _script_table() -> np.ndarray:
     """For each code point, the bit of its script if it is a letter or one of that script's marks, and otherwise 0."""
     is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
@@ -175,7 +179,8 @@ class LanguageModel:
                 yield pa.concat_arrays([self._judge(part, table, switch_penalty) for part in parts])
 
         # Marked so that a filter on the verdict is not pushed below it, which would compute it twice.
-        return F.arrow_udf(judge, _VERDICT).asNondeterministic()(readable_text(text))
+        verdict = F.arrow_udf(judge, _VERDICT).asNondeterministic()
+        return verdict(F.when(_has_letter(text), readable_text(text)).otherwise(""))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +238,7 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, unchanged, whose score reaches ``min_score``. A model without languages only asks for a letter."""
     if not model.languages:
-        return docs.where(readable_text(text).rlike(r"\p{L}"))
+        return docs.where(_has_letter(text))
     return docs.where(model.verdict(text)["score"] >= min_score)
 
 

@@ -9,11 +9,13 @@ from tremorline.llm.steps import settle
 BUCKETS = 1 << 20
 # A bucket with fewer rows is never worth a second route.
 CROWDED_ROWS = 500
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def _crowded_buckets(bucketed: DataFrame) -> list[int]:
     """The largest buckets, so many that none of the others can hold more than half a task's share."""
-    tasks = int(bucketed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = bucketed.sparkSession.conf
+    tasks = int(settings.get(_INITIAL_TASKS, None) or settings.get("spark.sql.shuffle.partitions"))
     sizes = bucketed.groupBy("bucket").count().where(F.col("count") >= CROWDED_ROWS)
     return [row.bucket for row in sizes.orderBy(F.desc("count"), "bucket").take(2 * tasks)]
 

@@ -1,6 +1,6 @@
 """Distributed prefix doubling (Manber and Myers, 1993), with unique suffixes discarded (Dementiev and others, 2008).
 
-Every position is first ranked by the few bytes that start there. Each further round pairs a position's rank with the
+Every position is first ranked by the few bytes that start there. Each further pass pairs a position's rank with the
 rank at a growing offset, has Spark sort the pairs, and ranks anew, which doubles the length of the prefix that a rank
 stands for. A position whose rank has become unique drops out. Those left at the threshold start a repeat.
 
@@ -149,7 +149,7 @@ def repeated_prefixes(strings: DataFrame, threshold: int, first_width: int) -> D
     """The positions whose next ``threshold`` bytes also start elsewhere: ``name``, from ``start`` to before ``end``.
 
     ``strings`` has one row per ``name``, a natural number below 2**47, with up to ``MAX_STRING_BYTES`` ``bytes`` and
-    the number of their ``copies``. The first round compares ``first_width`` bytes.
+    the number of their ``copies``. The first pass compares ``first_width`` bytes.
     """
     width = min(first_width, threshold)
     ranks = _first_ranks(strings, width)

@@ -25,11 +25,11 @@ TRAINING_TEXTS = 12_000
 # One task fits a scorer to about this many of them, and the scorers are averaged (Mann and others, 2009).
 FOLD_TEXTS = 2_000
 MIN_QUALITY = 0.5
-# The heuristics abstain on texts with fewer words.
-MIN_WORDS = 20
+# The heuristics abstain on a text that reaches neither of these.
+MIN_WORDS, MIN_BYTES = 20, 300
 
 # The traits that make up a word's shape.
-_LOWER, _UPPER, _DIGIT, _SYMBOL, _ENDS_SENTENCE, _SHORT, _REPEATS = (1 << bit for bit in range(7))
+_LOWER, _UPPER, _DIGIT, _SYMBOL, _ENDS_SENTENCE, _SHORT, _OVERLONG, _REPEATS = (1 << bit for bit in range(8))
 _TRAIT_PATTERNS = {
     _LOWER: r"[\p{Ll}\p{Lo}]",
     _UPPER: r"\p{Lu}",
@@ -37,6 +37,7 @@ _TRAIT_PATTERNS = {
     _SYMBOL: r"[\p{S}#%&*@\\_{}]|[!?]{2}",
     _ENDS_SENTENCE: r"[\p{L}\p{M}][.!?。]$",
     _SHORT: r"^\p{L}{1,3}$",
+    _OVERLONG: r"[!-~]{40}",
 }
 _SHAPES = np.arange(2 * _REPEATS)
 _WORD_SLOTS = 1 << 16
@@ -67,7 +68,8 @@ LABELLERS = {
     "symbols": Labeller(_SYMBOL, 0, usual=(0, 0.03), tolerable=(0, 0.2)),
     "no_letters": Labeller(0, _LOWER | _UPPER, usual=(0, 0.1), tolerable=(0, 0.3)),
     "stutter": Labeller(_REPEATS, 0, usual=(0, 0.1), tolerable=(0, 0.3)),
-    "plain_words": Labeller(_LOWER, _DIGIT | _SYMBOL | _REPEATS, usual=(0.8, 1), tolerable=(0.65, 1)),
+    "blobs": Labeller(_OVERLONG, 0, usual=(0, 0.01), tolerable=(0, 0.1)),
+    "plain_words": Labeller(_LOWER, _DIGIT | _SYMBOL | _OVERLONG | _REPEATS, usual=(0.8, 1), tolerable=(0.65, 1)),
     "short_words": Labeller(_SHORT, _REPEATS, usual=(0.2, 0.7), tolerable=(0.08, 0.9)),
     "sentences": Labeller(_ENDS_SENTENCE, _REPEATS, usual=(0.04, 0.25), tolerable=(0.01, 0.6)),
 }
@@ -75,9 +77,10 @@ LABELLERS = {
 
 @dataclass(frozen=True)
 class _ShapedWords:
-    """For each word of some texts: the text that it is in, its place in the vocabulary, and its shape."""
+    """The words and bytes in each of some texts; and each word's text, place in the vocabulary, and shape."""
 
     sizes: np.ndarray
+    byte_sizes: np.ndarray
     vocabulary: pa.Array
     text: np.ndarray
     code: np.ndarray
@@ -93,14 +96,16 @@ class _ShapedWords:
         )
         sizes = np.diff(words.offsets)
         text = owners(sizes)
-        return cls(sizes, vocabulary, text, code, traits[code] + np.uint8(_REPEATS) * ~changes(text, code))
+        shape = traits[code] + np.uint8(_REPEATS) * ~changes(text, code)
+        return cls(sizes, np.diff(words.bounds), vocabulary, text, code, shape)
 
     def votes(self) -> np.ndarray:
         """A row per text and a column per labeller."""
         counts = np.bincount(self.text * len(_SHAPES) + self.shape, minlength=len(self.sizes) * len(_SHAPES))
         shares = counts.reshape(-1, len(_SHAPES)) / np.maximum(self.sizes, 1)[:, None]
         votes = np.column_stack([labeller.votes(shares) for labeller in LABELLERS.values()])
-        return np.where(self.sizes[:, None] >= MIN_WORDS, votes, ABSTAIN)
+        votes[(self.sizes < MIN_WORDS) & (self.byte_sizes < MIN_BYTES)] = ABSTAIN
+        return votes
 
     def features(self) -> SparseRows:
         """The roots of the frequencies of hashed words and of pairs of shapes, and a constant."""

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.llm.corpus import read_documents, readable_text
+from tremorline.llm.spans import replace_spans
 
-# The known shapes. An assignment counts only if its value, the second group, has MIN_VALUE_LENGTH characters.
+# The known shapes. A finding is a whole match; an assignment counts if its value, the second group, is long enough.
 SHAPES = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{12,}",
@@ -121,17 +122,8 @@ def scan_secrets(
 
     Every row stays and is scanned on its own, whatever its id. A null text is empty.
     """
-
-    def masked(whole: str, spans: list[dict]) -> str:
-        hidden = _union(Span(span["start"], span["end"]) for span in spans)
-        starts, ends = [0, *(span.end for span in hidden)], [*(span.start for span in hidden), len(whole)]
-        return mask.join(whole[start:end] for start, end in zip(starts, ends))
-
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array(map(masked, texts.to_pylist(), secrets.to_pylist()), pa.string())
-
     scanned = docs.withColumn("secrets", secret_spans(text, allow_list))
-    return scanned.withColumn("redacted", F.arrow_udf(redact, "string")(readable_text(text), "secrets"))
+    return scanned.withColumn("redacted", replace_spans(readable_text(text), F.col("secrets"), mask))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

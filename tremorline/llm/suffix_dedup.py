@@ -10,13 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import byte_view, changes
 from tremorline.llm.corpus import look_up, read_documents, readable_text, text_bytes, text_digest
 from tremorline.llm.naming import with_names
 from tremorline.llm.prefix_doubling import MAX_STRING_BYTES, repeated_prefixes
+from tremorline.llm.spans import merged_spans, replace_spans
 from tremorline.llm.steps import one_step, settle
 from tremorline.llm.winnowing import MAX_WIDTH, anchored_runs
 
@@ -24,16 +25,6 @@ MIN_BYTES = 200
 FIRST_WIDTH = 50
 
 
-def _merged_spans(spans: DataFrame) -> DataFrame:
-    """For each ``key``, which stands for one text, the union of its rows' ``start`` to ``end`` as ordered ``spans``."""
-    ordered = Window.partitionBy("key").orderBy("start", "end")
-    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.select("key", "start", "end").distinct().withColumn("opens", F.col("start") > reach)
-    islands = marked.withColumn("island", F.count_if("opens").over(ordered)).groupBy("key", "island")
-    merged = islands.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return merged.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-
 def _list_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with their ``anchor``, and the number of ``times`` that it occurs within the run."""
     for texts in batches:
@@ -52,7 +43,7 @@ def _suspect_windows(texts: DataFrame, width: int) -> DataFrame:
     anchors = settle(texts.select("key", "bytes").mapInArrow(partial(_list_anchors, width), schema))
     totals = anchors.groupBy("anchor").agg(F.sum("times").alias("times"))
     repeated = settle(totals.where(F.col("times") > 1).select("anchor"))
-    return _merged_spans(anchors.join(repeated, "anchor", "left_semi"))
+    return merged_spans(anchors.join(repeated, "anchor", "left_semi"))
 
 
 def _cut_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,24 +77,9 @@ def _repeated_spans(docs: DataFrame, text: str, min_bytes: int, first_width: int
     stretches = _suspect_stretches(docs, text, min_bytes)
     distinct = stretches.groupBy("name").agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
     repeats = repeated_prefixes(distinct, min_bytes, first_width).withColumnRenamed("name", "key")
-    covered = settle(_merged_spans(repeats.withColumn("end", F.col("end") + (min_bytes - 1))).toDF("name", "spans"))
+    covered = settle(merged_spans(repeats.withColumn("end", F.col("end") + (min_bytes - 1))).toDF("name", "spans"))
     placed = stretches.join(covered, "name").select(F.col("digest").alias("key"), "offset", F.inline("spans"))
-    return _merged_spans(placed.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}))
-
-
-def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    def rest(text: bytes, spans: list[dict]) -> bytes:
-        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
-
-    return pa.array(map(rest, texts.to_pylist(), removed.to_pylist()), pa.binary())
-
-
-def _without(whole: Column, removed: Column) -> Column:
-    touched = F.size(removed) > 0
-    # Untouched texts, which are most, stay in the JVM.
-    rest = F.arrow_udf(_cut_out, "binary")(F.when(touched, whole).otherwise(F.lit(b"")), removed)
-    return F.when(touched, rest).otherwise(whole)
+    return merged_spans(placed.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}))
 
 
 def remove_repeats(
@@ -122,7 +98,7 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be from 1 to {MAX_WIDTH}, and first_width positive.")
     spans = _repeated_spans(docs, text, min_bytes, first_width).toDF("key", "removed")
     marked = look_up(docs, text_digest(text), spans).withColumn("removed", F.coalesce("removed", F.array()))
-    cleaned = marked.withColumn("kept_bytes", _without(text_bytes(text), F.col("removed")))
+    cleaned = marked.withColumn("kept_bytes", replace_spans(text_bytes(text), F.col("removed"), b""))
     return cleaned.withColumn("kept_text", readable_text("kept_bytes"))
 
 
