@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorline.llm import exact_dedup, language, mixing, packing, simhash
 from tremorline.llm.corpus import read_documents
 from tremorline.llm.steps import one_step
+from tremorline.scratch import keeping_last_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each result is written as Parquet and read again for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = one_step(stage)(spark, docs, sf_dir)
-    return docs
+    """Apply the stages to a dataset's documents.
+
+    Each result is written as Parquet to the shared folder and read again for the next. Only the last one stays there.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read_documents(spark, sf_dir)
+        for _, stage in STAGES:
+            docs = one_step(stage)(spark, docs, sf_dir)
+        return docs
+
+    return keeping_last_step(all_stages)
