@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geometry import sum_of_squares
 from tremorline.operators.dedupe import keep_top
+from tremorline.operators.sizing import BROADCAST_ROWS
 from tremorline.scratch import materialize
 
 # Each level divides every axis into 2 ** bits cells.
@@ -58,6 +59,9 @@ def nearest_join(points: DataFrame, places: DataFrame, extent: float, count: int
     for parent_bits, bits in zip(_LEVEL_BITS[:1] + _LEVEL_BITS, _LEVEL_BITS):
         cells = [_cell(axes, extent, parent_bits).alias("parent"), _cell(axes, extent, bits).alias("cell")]
         boxes = points.select(*cells, *axes).groupBy("parent", "cell").agg(*corners)
+        if 1 << bits * len(axes) <= BROADCAST_ROWS:
+            # The coarse levels have too few parents to share the places among tasks, and few enough boxes to carry.
+            boxes = F.broadcast(boxes)
         candidates = _narrow_down(candidates.join(boxes, "parent"), axes, count)
 
     distance = sum_of_squares([F.col(axis) - F.col(f"place.{axis}") for axis in axes])
