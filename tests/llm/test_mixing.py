@@ -36,7 +36,7 @@ def test_every_row_gets_its_tokens_and_a_rate_within_the_cap(spark, corpus):
     expected = Counter((doc["doc_id"], doc["source"], len((doc["text"] or "").encode().split())) for doc in docs)
     assert Counter(row[:3] for row in rows) == expected
     assert all(0 <= row.rate <= 1 and row.copies in (0, 1) for row in rows)
-    assert all(sum(row.posterior.values()) == pytest.approx(1, abs=0.01) for row in rows)
+    assert all(sum(dict(row.posterior).values()) == pytest.approx(1, abs=0.01) for row in rows)
 
 
 @pytest.mark.parametrize(

@@ -168,4 +168,5 @@ def even_out(docs: DataFrame) -> Mixture:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, posterior, rate and drawn copies in the mix of ``even_out``."""
     mixture = even_out(read_documents(spark, data_dir))
-    return mixture.rated.select("doc_id", "source", "tokens", "posterior", "rate", "copies")
+    posterior = F.map_entries("posterior").cast("array<struct<domain string, probability double>>").alias("posterior")
+    return mixture.rated.select("doc_id", "source", "tokens", posterior, "rate", "copies")
