@@ -32,15 +32,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _discard_later(spark: SparkSession, folder: str) -> None:
+    if (made := _steps.get(None)) is not None:
+        made.append((spark, folder))
+    else:
+        system, path = locate(spark, folder)
+        system.deleteOnExit(path)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, and later joins are planned from the true size rather than an estimate. It also
     lets Spark split a hot key in a join, which it cannot while one side comes straight from an aggregation.
+    The folder goes at the end of the surrounding ``discarding_steps``, or else of the application.
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path, compression=compression)
-    _steps.get([]).append((rows.sparkSession, path))
+    _discard_later(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,10 +69,9 @@ def discarding_steps() -> Iterator[None]:
 
 def keeping_last_step(steps: Callable[[], DataFrame]) -> DataFrame:
     """Run steps that end in ``materialize``, and remove the folders of all but that last one."""
-    outer = _steps.get([])
     with discarding_steps():
-        result = steps()
-        outer.append(_steps.get().pop())
+        result, last = steps(), _steps.get().pop()
+    _discard_later(*last)
     return result
 
 

@@ -29,6 +29,11 @@ def _is_short(report: DataFrame) -> Column:
     return F.col("feature_count") < F.col("announced_count") if "announced_count" in report.columns else F.lit(False)
 
 
+def _landings(windows: DataFrame) -> list[int]:
+    """There is at most one per run."""
+    return [row.landing for row in windows.select("landing").distinct().collect()]
+
+
 class Bronze:
     """Raw features in one folder per window start and landing, and a ledger of the windows that have landed.
 
@@ -60,9 +65,8 @@ class Bronze:
         return windows.join(self.whole_windows(), list(WINDOW), "left_anti")
 
     def landings(self, besides: DataFrame | None = None) -> list[int]:
-        """The landings, at most one per run, that some window still holds, besides those in a table of ``landing``."""
-        held = self.windows().select("landing").distinct()
-        return [row.landing for row in (held if besides is None else held.subtract(besides)).collect()]
+        """The landings that some window still holds, besides those in a table of ``landing``."""
+        return _landings(self.windows() if besides is None else self.windows().join(besides, "landing", "left_anti"))
 
     def read(
         self, window_start: date | None = None, feature_type: str = "string", landings: Sequence[int] | None = None
@@ -79,7 +83,7 @@ class Bronze:
         if not any_match(self._spark, folder):
             return no_rows(self._spark, schema).drop("landing")
         features = self._spark.read.schema(schema).options(basePath=self._files, **STRICT_JSON).json(folder)
-        wanted = features.where(F.col("landing").isin(self.landings() if landings is None else list(landings)))
+        wanted = features.where(F.col("landing").isin(_landings(windows) if landings is None else list(landings)))
         return wanted.join(windows, [*self._key, "landing"], "left_semi").drop("landing", "window_month")
 
     def typed_features(self, window_start: date | None = None, landings: Sequence[int] | None = None) -> DataFrame:
