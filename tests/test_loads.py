@@ -131,6 +131,8 @@ def test_a_backfill_does_not_guess_a_count_that_the_feed_withheld(spark, lake):
 def test_landing_the_history_again_replaces_its_windows_and_keeps_every_field(spark, lake):
     delivered = {"net": "aa", "delivered_at": datetime(2024, 1, 2, 12, 0, 0, 123456)}
     for mag in (1.0, 2.0):
+        for path in Path(lake.root).glob("bronze/features/**/*.txt"):
+            path.write_text("Spoilt on purpose, so that reading a replaced landing would fail its checksum.")
         features = frame(spark, FEED_FEATURES, [{**feature("a", january(2), mag=mag), **delivered}])
         backfill.land_history(lake, ArchivedFeed(features), RUN_DATE, SEED)
     [landed] = (json.loads(text) for (text,) in tuples(lake.bronze.read(), "feature"))
@@ -153,6 +155,14 @@ def test_only_a_later_good_answer_replaces_a_landed_window(spark, tmp_path):
     assert not any(":" in path.name for path in tmp_path.rglob("*"))
 
 
+def test_bronze_keeps_numbers_that_a_double_cannot_hold(spark, tmp_path):
+    element = r'{"id":"a\"1.5e3\\","fine":[0.12345678901234567890123,-1E+400,true,null,-0.0],"7":"-"}'
+    bodies = [f'{{"count": 1, "features": [ {element} ]}}', '{"features": [{0.12345678901234567890123: 1}]}']
+    bronze = Bronze(spark, str(tmp_path))
+    bronze.land_responses(frame(spark, RESPONSES, [answer(n, n, 1, [], body=body) for n, body in enumerate(bodies)]))
+    assert tuples(bronze.read(), "feature") == [(element,)]
+
+
 def test_a_short_answer_is_loaded_but_its_window_is_asked_for_again(spark, lake, gazetteer):
     features = [feature("sent", january(10)), feature("late", january(10))]
     daily.run_daily(lake, fake_feed(spark, features, withheld=["late"]), gazetteer, RUN_DATE)

@@ -125,6 +125,15 @@ def test_an_id_counts_in_the_first_file_that_landed_whatever_its_name(spark, gaz
     assert tuples(lake.gold.read(), "id", "mag") == [("by collector", 2.0), ("by time", 1.0)]
 
 
+def test_a_file_that_vanishes_after_it_was_announced_is_reported(spark, gazetteer, tmp_path):
+    path, lake = land_file(tmp_path / "in", 1, "a_event_data.json", []), Lake(spark, str(tmp_path / "lake"))
+    job = ingest.FileIngest(lake, LandingArea(spark, str(tmp_path / "in")), gazetteer)
+    crash_after_writing(job, job.load_new_files)
+    path.unlink()
+    job.load_new_files()
+    assert tuples(lake.unreadable_files.read()) == [(1, "a_event_data.json")]
+
+
 def test_old_and_rewritten_files_are_loaded_and_an_empty_one_is_reported(spark, gazetteer, tmp_path):
     root = tmp_path / "landing"
     lake, landing = Lake(spark, str(tmp_path / "lake")), LandingArea(spark, str(root))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ from tremorline.schemas import FEATURE
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON's names for the types of a VARIANT. All others are numbers.
 _JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+# The signs of a number that a double may not hold; and all up to the next number outside a string, and that number.
+_BEYOND_DOUBLE = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]{3})"
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.eE0-9]*+)'
 
 
 def _whole_array(text: Column, field: str | None = None) -> Column:
@@ -43,6 +47,17 @@ def features_in_file(content: Column) -> Column:
     return _whole_array(content)
 
 
+def with_exact_numbers(features_in: Callable[[Column], Column], text: Column) -> Column:
+    """The raw features of a text, without the rounding to doubles that the parser applies.
+
+    In the few texts where that could matter, the numbers pass through the parser as marked strings.
+    """
+    mark, rounded = uuid.uuid4().hex, features_in(text)
+    quoted = features_in(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"'))
+    exact = F.transform(quoted, lambda feature: F.regexp_replace(feature, f'"{mark}([^"]*)"', "$1"))
+    return F.when(text.rlike(_BEYOND_DOUBLE) & rounded.isNotNull(), exact).otherwise(rounded)
+
+
 def parse_feature(feature: Column | str, schema: str = FEATURE) -> Column:
     """The fields of a raw feature that the schema names. A mistyped value becomes null and costs nothing else."""
     return F.from_json(feature, schema, STRICT_JSON)

@@ -28,9 +28,10 @@ class FeatureArchive:
         broken = files.where(is_data_file() & features_in_file(F.col("content")).isNull())
         time = from_epoch_millis(parse_feature("feature", "properties struct<time: bigint>")["properties"]["time"])
         month = month_label(time).alias("event_month")
+        lines = file_features(files, exact=True).select(feature_line(*FILE, "position"), month)
         side_by_side(
             files.sparkSession,
-            lambda: self.lines.replace(file_features(files).select(feature_line(*FILE, "position"), month)),
+            lambda: self.lines.replace(lines),
             lambda: self.unreadable_files.set_aside(broken.select(*FILE)),
         )
 

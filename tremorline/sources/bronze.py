@@ -113,7 +113,7 @@ class Bronze:
         newer = compared.where(F.col("landed").isNull() | (answer > F.col("landed")))
         # Once its true size is known, a short list is carried to the bodies, which then need no shuffle.
         newer = materialize(newer.select(*BY_RANGE, *ANSWER_ORDER, _is_short(chosen).alias("short")))
-        self.land(newer, explode_features(responses.join(newer, "response_id", "left_semi")))
+        self.land(newer, explode_features(responses.join(newer, "response_id", "left_semi"), exact=True))
 
     def land(self, windows: DataFrame, features: DataFrame) -> None:
         """Write the features of some windows and make them current. A window may have none."""

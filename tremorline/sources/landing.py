@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorline.functions.geojson import features_in_file
+from tremorline.functions.geojson import features_in_file, with_exact_numbers
 from tremorline.operators.file_names import is_data_file, is_unsafe, plan_renames
 from tremorline.operators.flatten import flatten_raw_features
 from tremorline.schemas import LANDED_FILES
@@ -49,10 +49,13 @@ _READING_THREADS = 8
 Visit = Callable[[fs.FileSystem, Iterator[dict]], Iterable[Iterable[dict]]]
 
 
-def file_features(files: DataFrame) -> DataFrame:
-    """Replace the content by one row per raw ``feature``. Only readable data files give rows."""
-    features = F.posexplode(features_in_file(F.col("content"))).alias("position", "feature")
-    return files.where(is_data_file()).select("*", features).drop("content")
+def file_features(files: DataFrame, exact: bool = False) -> DataFrame:
+    """Replace the content by one row per raw ``feature``. Only readable data files give rows.
+
+    Unless they are wanted ``exact``, fractions are as precise as a double.
+    """
+    features = with_exact_numbers(features_in_file, F.col("content")) if exact else features_in_file(F.col("content"))
+    return files.where(is_data_file()).select("*", F.posexplode(features).alias("position", "feature")).drop("content")
 
 
 def parse_files(data_files: DataFrame) -> DataFrame:

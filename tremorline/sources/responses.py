@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.geojson import features_in_body
+from tremorline.functions.geojson import features_in_body, with_exact_numbers
 
 HTTP_OK = 200
 # Answers to one request are ordered by these columns.
 ANSWER_ORDER = ("fetched_at", "response_id")
 
 
-def _good_features() -> Column:
-    return F.when(F.col("status") == HTTP_OK, features_in_body(F.col("body")))
+def _good_features(exact: bool = False) -> Column:
+    features = with_exact_numbers(features_in_body, F.col("body")) if exact else features_in_body(F.col("body"))
+    return F.when(F.col("status") == HTTP_OK, features)
 
 
-def explode_features(responses: DataFrame) -> DataFrame:
-    """Replace the body by one row per raw ``feature`` with its ``position``. Only good answers give rows."""
-    return responses.select("*", F.posexplode(_good_features()).alias("position", "feature")).drop("body")
+def explode_features(responses: DataFrame, exact: bool = False) -> DataFrame:
+    """Replace the body by one row per raw ``feature`` with its ``position``. Only good answers give rows.
+
+    Unless they are wanted ``exact``, fractions are as precise as a double.
+    """
+    return responses.select("*", F.posexplode(_good_features(exact)).alias("position", "feature")).drop("body")
 
 
 def fetch_report(responses: DataFrame) -> DataFrame:
