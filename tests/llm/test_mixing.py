@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_carried, document, documents, prose, read_rows
-from tremorline.llm import mixing
 from tremorline.llm.corpus import read_documents
 from tremorline.llm.domains import fit_domain_classifier
 from tremorline.llm.mixing import fit_rates, mix, mixing_rates, tempered
@@ -57,11 +56,11 @@ def test_rates_of_soft_members_solve_the_bounded_least_squares(spark, targets, m
     assert [row.rate for row in sorted(fitted.collect())] == pytest.approx(rates, abs=0.005)
 
 
-def test_a_hot_source_is_thinned_and_small_ones_are_pooled(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+@pytest.mark.parametrize("weights", [{"hot": 3, "unwanted": 0, None: 2}, lambda available: {"hot": 3, None: 2}])
+def test_a_hot_source_is_thinned_and_small_ones_are_pooled(spark, weights):
     sources = ["hot"] * 12 + ["unwanted"] * 4 + ["small", "tiny", None, None]
     docs = documents(spark, [document(number, prose(number), None, source) for number, source in enumerate(sources)])
-    mixture = mix(docs, fit_domain_classifier(docs, "lang"), {}, {"hot": 3, None: 2}, budget=0.5)
+    mixture = mix(docs, fit_domain_classifier(docs, "lang"), {}, weights, budget=0.5, max_sources=2)
     rates = {row.source: row.rate for row in mixture.rated.collect()}
     assert rates == pytest.approx({"hot": 0.5, "unwanted": 0, "small": 1, "tiny": 1, None: 1}, abs=0.01)
 

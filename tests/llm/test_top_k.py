@@ -50,6 +50,11 @@ def test_null_short_empty_and_repeated_rows(spark):
     assert top_inner_products(vectors, vectors.limit(0), k=5).isEmpty()
 
 
+def test_a_giant_vector_matches_all_but_another_giant(spark):
+    vectors = spark.createDataFrame([(1, [3]), (2, [2**40]), (3, [2**41])], VECTORS)
+    assert tuples(top_inner_products(vectors, vectors, k=1), "match_id") == [(1,), (1,), (3,)]
+
+
 def test_quantizing_rounds_down_and_refuses_what_cannot_be_scored(spark):
     vectors = [[-0.001, 0.5, 0.999], [1e30], [float("nan")], [None, 1.0]]
     rows = spark.createDataFrame(list(enumerate(vectors)), ["id", "x"])

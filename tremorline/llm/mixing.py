@@ -19,7 +19,7 @@ from tremorline.llm.corpus import look_up, read_documents, spare_name, text_byte
 from tremorline.llm.domains import DomainClassifier, fit_domain_classifier
 from tremorline.llm.steps import one_step, settle
 
-# The largest sources have targets of their own. All others, and the null source, share the one named None.
+# A rule makes weights for this many of the largest sources, and one for all the others together.
 MAX_SOURCES = 256
 # The fit ends once a step moves no total by more than this share of all tokens.
 TOLERANCE = 1e-4
@@ -53,6 +53,13 @@ class Mixture:
     sources: dict[str | None, Total]
 
 
+def _named_sources(members: DataFrame, weights: Weights, max_sources: int) -> list[str]:
+    if not callable(weights):
+        return [name for name in weights if name is not None]
+    sizes = members.groupBy(F.col("key.source").alias("source")).agg(F.sum("mass").alias("mass")).dropna()
+    return [row.source for row in sizes.orderBy(F.desc("mass"), "source").take(max_sources)]
+
+
 def _targets(weights: Weights, available: dict[str | None, float], budget: float) -> list[float]:
     """Share the budget among the names that have any tokens."""
     present = {name: tokens for name, tokens in available.items() if tokens > 0}
@@ -114,6 +121,7 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    max_sources: int = MAX_SOURCES,
 ) -> Mixture:
     """Fit rates for a mix of ``budget`` times the corpus's tokens, and draw each document's number of copies.
 
@@ -122,11 +130,13 @@ def mix(
     text has no tokens and the prior as its posterior, and no documents give no rows. A name without a weight has the
     target 0, and a weight for a name without tokens is ignored. Targets that the cap or the corpus puts out of reach
     are met as closely as possible, and the totals say how closely.
+
+    The sources that the weights name, or for a rule the ``max_sources`` largest, have targets of their own. All others
+    and the null source count together under the name None.
     """
     same_text = F.struct(F.xxhash64(text_bytes(text)).alias("text"), F.col(source).cast("string").alias("source"))
     members = settle(classifier.memberships(docs, same_text, text)).withColumn("mass", F.col("rows") * F.col("tokens"))
-    by_source = members.groupBy(F.col("key.source").alias("source")).agg(F.sum("mass").alias("mass")).dropna()
-    sources = [None, *(row.source for row in by_source.orderBy(F.desc("mass"), "source").take(MAX_SOURCES))]
+    sources = [None, *_named_sources(members, source_weights, max_sources)]
     place = F.array_position(F.array(*map(F.lit, sources[1:])).cast("array<string>"), F.col("key.source"))
     members = members.withColumn("source", F.zeroifnull(place))
 

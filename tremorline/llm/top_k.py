@@ -25,17 +25,18 @@ BLOCK_ROWS = 8192
 _FIRST_STEP = 64
 # Bounds are loosened by this share, which is far more than rounding can take from them.
 _SLACK = 1e-5
+_MAX_SQUARE = 2.0**126 * (1 - _SLACK)
 _FOUND = "serial bigint, query_id bigint, match_id bigint, score bigint"
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
     """Each component x as the integer floor(scale * x).
 
-    Null if the vector is null, holds a null or non-finite component, or is so long that a score could pass 64 bits.
+    Null if the vector is null, holds a null or non-finite component, or if its length does not fit 64 bits.
     """
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    return F.when(squared_length < float(1 << 62), F.transform(scaled, lambda component: F.floor(component)))
+    return F.when(squared_length < _MAX_SQUARE, F.transform(scaled, lambda component: F.floor(component)))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -45,7 +46,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _distances(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], np.float32)
+    return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots.astype(float)], np.float32)
 
 
 def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -77,6 +78,7 @@ class PivotTable:
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The best k of the allowed rows, ties to the earlier one; their scores; and how many rows were scored."""
         bounds = self.score_bounds(query)
+        allowed = allowed[self.squares[allowed] * np.square(query, dtype=np.float64).sum() < _MAX_SQUARE]
         waiting = allowed[np.argsort(-bounds[allowed])]
         rows = scores = np.empty(0, np.int64)
         scored = 0
@@ -121,8 +123,11 @@ def top_inner_products(
 
     Ids are integers, and vectors are as ``quantize`` makes them. Ties go to the smaller id. A row with a null id or
     vector takes no part, a shorter vector is padded with zeros, and a repeated row counts each time, as a query and
-    as a candidate. A query without candidates gives no row. Neither side is broadcast: each block of queries meets
-    each block of candidates in a task, which hands on k rows per query.
+    as a candidate. Two vectors so long that their score could pass 64 bits are no match, and a query without
+    candidates gives no row.
+
+    Neither side is broadcast: each block of queries meets each block of candidates in a task, which hands on k rows
+    per query.
     """
     asking, query_count, query_width = _usable(queries, key, vector)
     offered, candidate_count, candidate_width = _usable(candidates, key, vector)
