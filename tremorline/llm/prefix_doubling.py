@@ -29,6 +29,8 @@ MAX_STRING_BYTES = 3 << 14
 _TILE = 256
 # An anchor with more distinct pieces than this is too much for one task to compare.
 VARIED_PIECES = 20_000
+# Pieces overlap, so their tables are the largest and are worth the slower codec.
+_DENSE = "zstd"
 
 # From sorted runs, and a row of them and a step into it for each position, to codes that are equal for equal prefixes.
 Classify = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -60,7 +62,7 @@ def _rerank(runs: DataFrame, classify: Classify) -> DataFrame:
     distinct = runs.groupBy(*content.columns).agg(F.min("start").alias("start"), F.sum("copies").alias("copies"))
     ordered = distinct.repartition("group").sortWithinPartitions(*content.columns)
     schema = f"{content.schema.toDDL()}, step bigint, size bigint, rank bigint"
-    parts = settle(ordered.mapInArrow(partial(_rank_sorted, classify), schema))
+    parts = settle(ordered.mapInArrow(partial(_rank_sorted, classify), schema), _DENSE)
     return runs.join(parts, content.columns).select(
         (F.col("start") + F.col("step")).alias("start"), F.col("size").alias("length"), "rank", "copies"
     )
@@ -94,13 +96,13 @@ def _spread_varied(pieces: DataFrame, width: int) -> DataFrame:
     prefix = F.substring("piece", (F.col("step") + 1).cast("int"), width)
     singles = pieces.join(varied, "group", "left_semi").withColumn("step", steps)
     singles = singles.select(F.xxhash64(prefix), prefix, F.lit(1), F.col("start") + F.col("step"), "copies")
-    return settle(pieces.join(varied, "group", "left_anti").union(singles))
+    return settle(pieces.join(varied, "group", "left_anti").union(singles), _DENSE)
 
 
 @one_step
 def _first_ranks(strings: DataFrame, width: int) -> DataFrame:
     schema = "group bigint, piece binary, length bigint, start bigint, copies bigint"
-    pieces = settle(strings.mapInArrow(partial(_cut_pieces, width), schema))
+    pieces = settle(strings.mapInArrow(partial(_cut_pieces, width), schema), _DENSE)
     return _rerank(_spread_varied(pieces, width), partial(_classify_bytes, width))
 
 

@@ -22,7 +22,7 @@ from tremorline.llm.steps import one_step, settle
 from tremorline.llm.winnowing import MAX_WIDTH, anchored_runs
 
 MIN_BYTES = 200
-FIRST_WIDTH = 50
+FIRST_WIDTH = 64
 
 
 def _list_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
