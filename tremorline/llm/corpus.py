@@ -79,6 +79,12 @@ def keep_once(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFram
     return once.join(kept, "key", "left_semi").select("row.*")
 
 
+def labelled_texts(docs: DataFrame, label: str, text: str) -> DataFrame:
+    """``label`` and ``text`` of the rows that have a label."""
+    labelled = docs.where(F.col(label).isNotNull())
+    return labelled.select(F.col(label).cast("string").alias("label"), readable_text(text).alias("text"))
+
+
 def label_counts(labelled: DataFrame, max_labels: int) -> dict[str, int]:
     """The number of rows for each ``label``, in order of label. More labels than a model can hold are refused."""
     counts = labelled.groupBy("label").count().orderBy("label").take(max_labels + 1)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.llm.corpus import label_counts, readable_text, sample_texts
+from tremorline.llm.corpus import label_counts, labelled_texts, readable_text, sample_texts
 from tremorline.llm.steps import settle
 
 TRAINING_TEXTS = 2000
@@ -70,7 +70,7 @@ def fit_domain_classifier(
 
     Rows with a null label are ignored. Without any others the classifier knows no domains.
     """
-    rows = labelled.select(F.col(label).cast("string").alias("label"), readable_text(text).alias("text")).dropna()
+    rows = labelled_texts(labelled, label, text)
     sizes = label_counts(rows, MAX_DOMAINS)
     words = sample_texts(rows, sizes, max_texts).select("label", F.explode(_words("text")).alias("word"))
     counts = words.groupBy("label", _slot("word").alias("slot")).count()

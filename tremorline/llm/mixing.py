@@ -156,12 +156,14 @@ def mix(
     posterior = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "posterior")
     rated = members.join(rates.select("source", "posterior", "rate"), ["source", "posterior"])
     rated = settle(rated.select("key", "tokens", posterior.alias("posterior"), "rate"))
-    draw, spare = unit_draw(F.lit(seed), key, text_bytes(text)), spare_name(docs, "rate")
-    copies = F.array_repeat(F.lit(0), F.floor(F.col(spare) + draw).cast("int"))
-    drawn = look_up(docs, same_text, rated.select("key", F.col("rate").alias(spare)))
+    # Drawn before the join, so that the texts take part in it only if the caller wants them.
+    draw, rate = spare_name(docs, "draw"), spare_name(docs, "rate")
+    docs = docs.withColumn(draw, unit_draw(F.lit(seed), key, text_bytes(text)))
+    copies = F.array_repeat(F.lit(0), F.floor(F.col(rate) + F.col(draw)).cast("int"))
+    drawn = look_up(docs, same_text, rated.select("key", F.col("rate").alias(rate)))
     return Mixture(
-        look_up(docs, same_text, rated).withColumn("copies", F.floor(F.col("rate") + draw)),
-        drawn.withColumn(spare, F.explode(copies)).drop(spare),
+        look_up(docs, same_text, rated).withColumn("copies", F.floor(F.col("rate") + F.col(draw))).drop(draw),
+        drawn.withColumn(rate, F.explode(copies)).drop(rate, draw),
         dict(zip(classifier.domains, totals)),
         dict(zip(sources, totals[split:])),
     )
