@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import PORTION_BYTES, Words, changes, offsets_of, owners, portions, segment_sums
-from tremorline.llm.corpus import label_counts, read_documents, readable_text, sample_texts, with_fields
+from tremorline.llm.corpus import label_counts, labelled_texts, read_documents, readable_text, sample_texts, with_fields
 
 UNDETERMINED = "und"
 # In nats. A word of five letters gives its language a lead of about eight.
@@ -204,7 +204,7 @@ def fit_language_model(
     docs: DataFrame, label: str = "lang", text: str = "text", max_texts: int = TRAINING_TEXTS
 ) -> LanguageModel:
     """Learn from up to ``max_texts`` distinct texts per language. Rows with a null label are ignored."""
-    labelled = docs.select(F.col(label).cast("string").alias("label"), readable_text(text).alias("text")).dropna()
+    labelled = labelled_texts(docs, label, text)
     sizes = label_counts(labelled, MAX_LANGUAGES)
     sample = sample_texts(labelled, sizes, max_texts)
     features = sample.mapInArrow(_count_features, "label string, slot bigint, count double")
