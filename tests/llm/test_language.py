@@ -18,7 +18,7 @@ def model(spark):
     return fit_language_model(documents(spark, rows), max_texts=20)
 
 
-def verdicts(spark, model, texts: list[str | None]) -> list:
+def predictions(spark, model, texts: list[str | None]) -> list:
     return sorted(identify_languages(numbered(spark, texts), model).collect())
 
 
@@ -42,7 +42,7 @@ def test_labels_of_held_out_documents_are_never_learnt(spark, tmp_path):
 def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     parts = [prose(1, 20, "south"), prose(2, 60, "north"), prose(3, 1, "east"), prose(4, 10, "north")]
     text = " ".join(parts)
-    _, row = verdicts(spark, model, ["ñó 😀", text])
+    _, row = predictions(spark, model, ["ñó 😀", text])
     assert [text[span.start : span.end] for span in row.spans] == parts
     assert [span.lang for span in row.spans] == ["south", "north", "east", "north"]
     assert row.lang_pred == "north"
@@ -50,16 +50,16 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
 
 
 def test_one_foreign_word_in_the_same_script_is_not_worth_two_switches(spark, model):
-    [row] = verdicts(spark, model, [f"{prose(1, 20)} ciónado {prose(2, 20)}"])
+    [row] = predictions(spark, model, [f"{prose(1, 20)} ciónado {prose(2, 20)}"])
     assert [span.lang for span in row.spans] == ["north"]
 
 
 def test_unknown_scripts_and_a_model_without_languages_score_zero(spark, model):
-    rows = verdicts(spark, model, ["漢字 かな", "1 2", "\N{DEVANAGARI SIGN ANUSVARA}"])
+    rows = predictions(spark, model, ["漢字 かな", "1 2", "\N{DEVANAGARI SIGN ANUSVARA}"])
     assert [(row.lang_pred, row.score) for row in rows] == [("east", 0), ("und", 0), ("und", 0)]
     unlabelled = documents(spark, [document(1, "text", lang=None), document(2, "42", lang=None)])
     blank = fit_language_model(unlabelled)
-    assert [(row.lang_pred, row.score, row.spans) for row in verdicts(spark, blank, ["text"])] == [("und", 0, [])]
+    assert [(row.lang_pred, row.score, row.spans) for row in predictions(spark, blank, ["text"])] == [("und", 0, [])]
     assert [row.doc_id for row in keep_identified(unlabelled, blank).collect()] == [1]
 
 

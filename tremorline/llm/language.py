@@ -55,7 +55,7 @@ _GRAM_SIZES = 3
 # This share of each language's n-gram frequencies is the average of all, which bounds what one n-gram can say.
 _POOLED_SHARE = 0.1
 
-_VERDICT = "struct<lang_pred string, score double, spans array<struct<start bigint, end bigint, lang string>>>"
+_PREDICTION = "struct<lang_pred string, score double, spans array<struct<start bigint, end bigint, lang string>>>"
 
 
 def _has_letter(text: str) -> Column:
@@ -159,17 +159,17 @@ class LanguageModel:
         in_main = span_label == main[span_text]
         np.add.at(evidence, span_text[in_main], segment_sums(scores, edges)[in_main])
         certainty = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        verdict = {
+        prediction = {
             "lang_pred": names.take(np.where(total > 0, main, len(self.languages))),
             "score": covered.max(axis=1) / np.maximum(total, 1) * certainty,
             "spans": pa.ListArray.from_arrays(np.searchsorted(span_text, np.arange(len(texts) + 1)), spans),
         }
-        return pa.record_batch(verdict).to_struct_array()
+        return pa.record_batch(prediction).to_struct_array()
 
-    def verdict(self, text: str = "text", switch_penalty: float = SWITCH_PENALTY) -> Column:
+    def prediction(self, text: str = "text", switch_penalty: float = SWITCH_PENALTY) -> Column:
         """The struct of ``lang_pred``, ``score`` and ``spans`` that ``identify_languages`` describes."""
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_VERDICT)
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_PREDICTION)
         portion_bytes = min(PORTION_BYTES, 8 * PORTION_BYTES // len(self.languages))
 
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -178,9 +178,9 @@ class LanguageModel:
                 parts = portions(texts, portion_bytes)
                 yield pa.concat_arrays([self._judge(part, table, switch_penalty) for part in parts])
 
-        # Marked so that a filter on the verdict is not pushed below it, which would compute it twice.
-        verdict = F.arrow_udf(judge, _VERDICT).asNondeterministic()
-        return verdict(F.when(_has_letter(text), readable_text(text)).otherwise(""))
+        # Marked so that a filter on the prediction is not pushed below it, which would compute it twice.
+        predict = F.arrow_udf(judge, _PREDICTION).asNondeterministic()
+        return predict(F.when(_has_letter(text), readable_text(text)).otherwise(""))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +230,7 @@ def identify_languages(
     0, as is every text if the model knows no language. A text wholly in scripts that no language writes gets the first
     language and score 0. Every row stays and is judged by its text alone.
     """
-    return with_fields(docs, model.verdict(text, switch_penalty), "lang_pred", "score", "spans")
+    return with_fields(docs, model.prediction(text, switch_penalty), "lang_pred", "score", "spans")
 
 
 def keep_identified(
@@ -239,7 +239,7 @@ def keep_identified(
     """The documents, unchanged, whose score reaches ``min_score``. A model without languages only asks for a letter."""
     if not model.languages:
         return docs.where(_has_letter(text))
-    return docs.where(model.verdict(text)["score"] >= min_score)
+    return docs.where(model.prediction(text)["score"] >= min_score)
 
 
 def held_out(key: str = "doc_id") -> Column:
