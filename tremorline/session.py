@@ -13,7 +13,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table has a folder per month. Listing some hundred of them is quicker than starting a job for it.
+    # A table has a folder per month. A small load that touches many of them is still worth several tasks,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # while listing some hundred of them is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Loads repeat the same steps day after day, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",

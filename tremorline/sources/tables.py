@@ -36,7 +36,7 @@ def _by_month(rows: DataFrame) -> DataFrame:
 
     Within a file the rows are in order of time, so that a range of times can skip most of it.
     """
-    order = ["event_month", *{"time"} & {*rows.columns}]
+    order = ["event_month", "time"] if "time" in rows.columns else ["event_month"]
     return _with_month(rows).hint("rebalance", "event_month").sortWithinPartitions(*order)
 
 
