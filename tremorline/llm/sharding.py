@@ -105,11 +105,12 @@ def write_shards(rows: DataFrame, shards: Sequence[Shard], folder: str, key: str
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot and shard, of eight in two regions, and its shard if a ninth opened a third region."""
-    digests = read_documents(spark, data_dir).select(
+    return assign_shards(read_documents(spark, data_dir), regular_layout(8)).select(
         "doc_id",
         (F.length(text_bytes("text")).cast("bigint") + 1).alias("size"),
         F.crc32(text_bytes("text")).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", regular_layout(9)).alias("grown_shard"),
     )
-    placed = assign_shards(digests, regular_layout(8))
-    return placed.withColumn("grown_shard", shard_of("doc_id", regular_layout(9)))
