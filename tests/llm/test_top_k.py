@@ -3,14 +3,8 @@ import pytest
 
 from tests.llm.support import run_corpus_sql, with_clashing_columns
 from tests.support import assert_same_table, tuples
-from tremorline.llm.top_k import (
-    NEAREST_VECTORS_SQL,
-    PivotTable,
-    nearest_vectors,
-    quantize,
-    spread_pivots,
-    top_inner_products,
-)
+from tremorline.llm.pivots import PivotTable, pivot_distances, spread_pivots
+from tremorline.llm.top_k import NEAREST_VECTORS_SQL, build_index, nearest_vectors, quantize, top_inner_products
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -35,13 +29,36 @@ def test_many_blocks_equal_brute_force_with_ties_and_with_huge_scores(spark, lar
 def test_clustered_vectors_are_mostly_eliminated():
     chance = np.random.default_rng(1)
     vectors = chance.integers(-100, 100, (40, 64)).repeat(100, axis=0) + chance.integers(-5, 5, (4000, 64))
-    table = PivotTable(vectors, spread_pivots(vectors[::4], 32))
-    searches = [(query, *table.search(query, 5, np.arange(4000))) for query in vectors[::97]]
+    distances = pivot_distances(vectors, spread_pivots(vectors[::4], 32))
+    table, every_row = PivotTable(vectors, distances), np.ones(4000, bool)
+    searches = [(query, *table.search(query, own, 5, every_row)) for query, own in zip(vectors[::97], distances[::97])]
     for query, rows, *_ in searches:
         assert rows.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
     assert np.mean([scored for *_, scored in searches]) < 0.15 * len(vectors)
 
 
+def test_one_index_serves_many_searches_and_spares_them_the_far_cells(spark, many_slices):
+    chance = np.random.default_rng(2)
+    vectors = chance.integers(-100, 100, (24, 32)).repeat(50, axis=0) + chance.integers(-5, 5, (1200, 32))
+    vectors[::3] = vectors[0]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, queries = build_index(rows, pivot_count=24, block_rows=40), rows.where("vec_id % 7 = 0")
+    assert np.mean([len(row.cells) for row in index.visits(queries, 4).collect()]) < 2
+    for k in (4, 60):
+        assert tuples(index.search(queries, k), "query_id", "rank", "match_id") == [
+            (query, rank, other)
+            for query in range(0, 1200, 7)
+            for order in [np.argsort(-(vectors @ vectors[query]), kind="stable")]
+            for rank, other in enumerate(order[order != query][:k], 1)
+        ]
+
+
+def test_a_query_may_be_wider_than_every_candidate(spark):
+    candidates = spark.createDataFrame([(1, [2]), (2, [-3]), (3, [])], VECTORS)
+    found = top_inner_products(spark.createDataFrame([(9, [-1, 50, 7])], VECTORS), candidates, k=2)
+    assert tuples(found) == [(9, 1, 2, 3), (9, 2, 3, 0)]
+
+
 def test_null_short_empty_and_repeated_rows(spark):
     rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (2, [3]), (3, []), (None, [9, 9]), (4, None)]
     vectors = with_clashing_columns(spark.createDataFrame(rows, VECTORS))

@@ -60,6 +60,19 @@ def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
     return binaries(data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets)
 
 
+def padded_matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, padded with zeros."""
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The values cut into lists of these lengths."""
+    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of the texts, none larger than ``max_bytes`` plus its last text."""
     begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -1,32 +1,32 @@
 """Exact search for the highest inner products, by elimination with a pivot table (Micó, Oncina and Vidal, 1994).
 
-Each candidate's distances to some pivots are computed once. By the triangle inequality, the largest difference between
-them and a query's is a lower bound on the distance of the two, and so gives an upper bound on their inner product.
-Candidates are scored in the order of that bound, until it falls below the k-th best score found. How early that is
-depends on the data: soon where vectors form clusters, hardly ever where they fill many dimensions evenly.
+The candidates' distances to some pivots are computed once and stored. They bound each score from above, and candidates
+are scored in the order of that bound until it falls below the k-th best score found. A query first searches one block
+of the candidates that share its nearest pivot. It takes the k-th score there along as a bar, and is sent only to the
+cells in which a bound reaches it. How much that eliminates depends on the data: most where vectors form clusters, next
+to nothing where they fill many dimensions evenly.
 """
 
 import math
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorline.llm.arrays import list_array, padded_matrix
 from tremorline.llm.corpus import read_embeddings
+from tremorline.llm.pivots import MAX_SQUARE, NO_BAR, Cells, PivotTable, pivot_distances, spread_pivots
 from tremorline.llm.steps import one_step, settle
 
 PIVOTS = 32
 # Pivots are picked from this many rows. Which they are changes the cost, not the result.
 PIVOT_SAMPLE = 1024
-# A task holds about this many queries and as many candidates.
+# A task holds up to about this many queries and as many candidates.
 BLOCK_ROWS = 8192
-_FIRST_STEP = 64
-# Bounds are loosened by this share, which is far more than rounding can take from them.
-_SLACK = 1e-5
-_MAX_SQUARE = 2.0**126 * (1 - _SLACK)
-_FOUND = "serial bigint, query_id bigint, match_id bigint, score bigint"
+_FOUND = ("serial", "query_id", "match_id", "score")
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -36,77 +36,139 @@ def quantize(vector: Column | str, scale: int = 256) -> Column:
     """
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    return F.when(squared_length < _MAX_SQUARE, F.transform(scaled, lambda component: F.floor(component)))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _distances(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.array([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots.astype(float)], np.float32)
-
-
-def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` of the vectors, each the farthest from those picked before it."""
-    picked, nearest = [], np.full(len(vectors), np.inf)
-    while len(picked) < count and nearest.max() > 0:
-        picked.append(nearest.argmax())
-        nearest = np.minimum(nearest, _distances(vectors[picked[-1:]], vectors)[0])
-    return vectors[picked]
-
-
-class PivotTable:
-    """A block of integer vectors with their distances to the pivots."""
-
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray) -> None:
-        self.vectors, self.pivots = vectors, pivots
-        self.distances = _distances(pivots, vectors)
-        self.farthest = self.distances.max()
-        self.squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-
-    def score_bounds(self, query: np.ndarray) -> np.ndarray:
-        """For each vector, a number that its inner product with the query cannot exceed."""
-        own = _distances(query[None], self.pivots).T
-        gaps = self.distances - own
-        apart = np.abs(gaps, out=gaps).max(axis=0) - _SLACK * max(self.farthest, own.max())
-        squares = self.squares + np.square(query, dtype=np.float64).sum()
-        return (squares * (1 + _SLACK) - np.square(np.maximum(apart, 0), dtype=np.float64)) / 2
-
-    def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best k of the allowed rows, ties to the earlier one; their scores; and how many rows were scored."""
-        bounds = self.score_bounds(query)
-        allowed = allowed[self.squares[allowed] * np.square(query, dtype=np.float64).sum() < _MAX_SQUARE]
-        waiting = allowed[np.argsort(-bounds[allowed])]
-        rows = scores = np.empty(0, np.int64)
-        scored = 0
-        while waiting.size:
-            # Steps double, so that few calls are needed and at most half the work is in vain.
-            step, waiting = np.split(waiting, [max(scored, _FIRST_STEP, k)])
-            rows, scores = np.append(rows, step), np.append(scores, self.vectors[step] @ query)
-            scored += len(step)
-            if len(rows) >= k:
-                bar = np.partition(scores, -k)[-k]
-                rows, scores, waiting = rows[scores >= bar], scores[scores >= bar], waiting[bounds[waiting] >= bar]
-        best = np.lexsort((rows, -scores))[:k]
-        return rows[best], scores[best], scored
-
-
-def _usable(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, int]:
-    """The rows that take part, each with a ``serial`` number; how many they are; and their most components."""
-    named = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    usable = settle(named.withColumn("serial", F.monotonically_increasing_id())).dropna()
-    return usable, *usable.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-
-
-def _dealt(rows: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side."""
-    for side, count in blocks.items():
-        one, every = F.pmod(F.hash("serial"), F.lit(count)), F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        rows = rows.withColumn(side, one if side == own else every)
-    return rows
+    return F.when(squared_length < MAX_SQUARE, F.transform(scaled, lambda component: F.floor(component)))
+
+
+def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    return rows.select(F.col(key).cast("bigint"), F.col(vector).cast("array<bigint>")).toDF("id", "vector").dropna()
+
+
+def _measured(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """The rows with a ``serial`` number, ``distances``, their length's ``square`` and the nearest pivot's ``cell``."""
+
+    def measure(vectors: pa.Array) -> pa.Array:
+        matrix = padded_matrix(vectors, pivots.shape[1])
+        distances = pivot_distances(matrix, pivots)
+        measures = {
+            "distances": list_array(distances.ravel(), np.full(len(matrix), len(pivots))),
+            "square": np.square(matrix, dtype=np.float64).sum(axis=1),
+            "cell": distances.argmin(axis=1).astype(np.int32),
+        }
+        return pa.record_batch(measures).to_struct_array()
+
+    measures = F.arrow_udf(measure, "struct<distances array<float>, square double, cell int>")("vector")
+    serial = F.monotonically_increasing_id().alias("serial")
+    return settle(rows.withColumn("measures", measures).select(serial, "id", "vector", "measures.*"))
+
+
+def _describe_cells(table: DataFrame, count: int) -> Cells:
+    cells = Cells(np.zeros(count, np.int64), np.zeros(count), *np.zeros((2, count, count)))
+    entries = table.select("cell", "square", F.posexplode("distances").alias("pivot", "distance"))
+    # At most one row for every two pivots.
+    ranges = entries.groupBy("cell", "pivot").agg(F.count("*"), F.max("square"), F.min("distance"), F.max("distance"))
+    for cell, pivot, size, square, low, high in ranges.collect():
+        cells.sizes[cell], cells.squares[cell] = size, square
+        cells.low[cell, pivot], cells.high[cell, pivot] = low, high
+    return cells
+
+
+def _hopeful_cells(cells: Cells) -> Column:
+    """The cells in which a score may reach a query's ``bar``."""
+
+    def hopeful(squares: pa.Array, distances: pa.Array, bars: pa.Array) -> pa.Array:
+        reached = cells.score_bounds(squares.to_numpy(), padded_matrix(distances)) >= bars.to_numpy()[:, None]
+        return list_array(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1))
+
+    return F.arrow_udf(hopeful, "array<int>")("square", "distances", "bar")
+
+
+def _search_blocks(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Up to k matches that reach the ``bar``, for each visit in its ``query_block`` to a ``block`` of a ``cell``."""
+
+    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+        found = [np.empty((len(_FOUND), 0), np.int64)]
+        if len(queries) and len(block):
+            block = block.sort_by("id")
+            table = PivotTable(padded_matrix(block["vector"]), padded_matrix(block["distances"]))
+            ids, width = block["id"].to_numpy(), table.vectors.shape[1]
+            asked = padded_matrix(queries["vector"], width)[:, :width], padded_matrix(queries["distances"])
+            labels = (queries[name].to_numpy() for name in ("serial", "id", "bar"))
+            for query, distances, serial, own, bar in zip(*asked, *labels):
+                rows, scores, _ = table.search(query, distances, k, ids != own, bar)
+                found.append(np.broadcast_arrays(serial, own, ids[rows], scores))
+        return pa.table(dict(zip(_FOUND, np.hstack(found))))
+
+    left, right = (rows.groupBy("cell", "block", "query_block") for rows in (visits, candidates))
+    return left.cogroup(right).applyInArrow(search, ", ".join(f"{name} bigint" for name in _FOUND))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.hash("serial"), blocks)
+
+
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+@dataclass(frozen=True)
+class PivotIndex:
+    """The stored table of all candidates with their distances to the pivots. It serves any number of searches."""
+
+    pivots: np.ndarray
+    table: DataFrame
+    cells: Cells
+    block_rows: int
+
+    @one_step
+    def visits(self, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "vector") -> DataFrame:
+        """Each query with the ``bar`` that its k-th best score is known to reach, and the ``cells`` left to search."""
+        asking = _measured(_usable(queries, key, vector), self.pivots)
+        first = self._meet(asking.withColumn("bar", F.lit(NO_BAR)), k, first_block_only=True)
+        bars = first.groupBy("serial").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
+        barred = asking.join(bars, "serial", "left").withColumn("bar", F.coalesce("bar", F.lit(NO_BAR)))
+        return barred.withColumn("cells", _hopeful_cells(self.cells))
+
+    def search(self, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "vector") -> DataFrame:
+        """The matches that ``top_inner_products`` describes."""
+        if k < 1:
+            raise ValueError("k must be positive.")
+        visits = self.visits(queries, k, key, vector).withColumn("cell", F.explode("cells")).drop("cells")
+        rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "match_id"))
+        ranked = self._meet(visits, k).select("query_id", rank.alias("rank"), "match_id", "score")
+        return ranked.where(F.col("rank") <= k)
+
+    def _meet(self, visits: DataFrame, k: int, first_block_only: bool = False) -> DataFrame:
+        """Within each ``cell``, let every block of its visitors search every block of its candidates."""
+        visitors = dict(visits.groupBy("cell").count().collect())
+        query_blocks = self._blocks(visitors.get(cell, 0) for cell in range(len(self.pivots)))
+        blocks = self._blocks(self.cells.sizes)
+        searched = F.lit(1) if first_block_only else blocks
+        visited = self.table.where(F.col("cell").isin(list(visitors))).withColumn("block", _one_of(blocks))
+        return _search_blocks(
+            visits.withColumn("query_block", _one_of(query_blocks)).withColumn("block", _each_of(searched)),
+            visited.where(F.col("block") < searched).withColumn("query_block", _each_of(query_blocks)),
+            k,
+        )
+
+    def _blocks(self, sizes: Iterable[int]) -> Column:
+        """The number of blocks in a row's ``cell``, given the rows of each cell."""
+        return F.lit([max(1, math.ceil(size / self.block_rows)) for size in sizes])[F.col("cell")]
+
+
+def build_index(
+    candidates: DataFrame,
+    key: str = "vec_id",
+    vector: str = "vector",
+    pivot_count: int = PIVOTS,
+    block_rows: int = BLOCK_ROWS,
+    sample_rows: int = PIVOT_SAMPLE,
+) -> PivotIndex:
+    """Pick pivots among ``sample_rows`` candidates, and store every candidate's distances to them."""
+    usable = _usable(candidates, key, vector)
+    sample = usable.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"]
+    pivots = spread_pivots(padded_matrix(sample), pivot_count)
+    table = _measured(usable, pivots)
+    return PivotIndex(pivots, table, _describe_cells(table, len(pivots)), block_rows)
 
 
 @one_step
@@ -126,32 +188,9 @@ def top_inner_products(
     as a candidate. Two vectors so long that their score could pass 64 bits are no match, and a query without
     candidates gives no row.
 
-    Neither side is broadcast: each block of queries meets each block of candidates in a task, which hands on k rows
-    per query.
+    Neither side is broadcast, and a crowded cell is searched in blocks, each of which hands on up to k rows per query.
     """
-    asking, query_count, query_width = _usable(queries, key, vector)
-    offered, candidate_count, candidate_width = _usable(candidates, key, vector)
-    width = max(query_width, candidate_width)
-    sample = offered.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).toArrow()["vector"]
-    pivots = spread_pivots(_matrix(sample, width), pivot_count) if candidate_count else None
-
-    def search_block(some: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((4, 0), np.int64)]
-        if len(some) and len(block):
-            block = block.sort_by("id")
-            table, ids = PivotTable(_matrix(block["vector"], width), pivots), block["id"].to_numpy()
-            asked = _matrix(some["vector"], width)
-            for serial, own, query in zip(some["serial"].to_numpy(), some["id"].to_numpy(), asked):
-                rows, scores, _ = table.search(query, k, np.flatnonzero(ids != own))
-                found.append(np.broadcast_arrays(serial, own, ids[rows], scores))
-        return pa.table(list(np.hstack(found)), ["serial", "query_id", "match_id", "score"])
-
-    counts = {"query_block": query_count, "candidate_block": candidate_count}
-    blocks = {side: max(1, math.ceil(count / block_rows)) for side, count in counts.items()}
-    left, right = (_dealt(rows, side, blocks).groupBy(*blocks) for rows, side in zip((asking, offered), blocks))
-    best = left.cogroup(right).applyInArrow(search_block, _FOUND)
-    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "match_id"))
-    return best.select("query_id", rank.alias("rank"), "match_id", "score").where(F.col("rank") <= k)
+    return build_index(candidates, key, vector, pivot_count, block_rows).search(queries, k, key, vector)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
