@@ -1,11 +1,14 @@
+import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_carried, numbered, prose, read_rows
 from tests.support import tuples
@@ -59,6 +62,19 @@ def test_a_dense_cloud_and_a_chain_need_few_links(spark, many_slices, monkeypatc
         assert len(links) < len(values) * len(block_masks(len(values), 4)) < len(close_pairs(values))
 
 
+def test_a_block_that_holds_every_fingerprint_is_split_again_and_loses_no_link(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(simhash, "PART_ROWS", 10)
+    chance = random.Random(2)
+    values = {chance.getrandbits(26) - (1 << 25) << 38 for _ in range(800)}
+    values |= {value ^ sum(1 << bit for bit in chance.sample(range(38, 63), 4)) for value in sorted(values)[::4]}
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    met = simhash.meetings(fingerprints, 4).groupBy("meeting").agg(F.collect_list("fingerprint"))
+    compared = [pair for _, members in met.collect() for pair in combinations(sorted(members), 2)]
+    assert set(compared) >= set(close_pairs(values))
+    # Three of the five blocks are zero throughout, and undivided each of them would compare all pairs.
+    assert len(compared) < 0.5 * math.comb(len(values), 2)
+
+
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([1, 10**7, 10**9, 10**11]))
 def test_some_mask_hides_any_four_bits(flipped, fingerprints):
     assert any(mask & sum(1 << bit for bit in flipped) == 0 for mask in block_masks(fingerprints, 4))

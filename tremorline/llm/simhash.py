@@ -6,7 +6,7 @@ hands on only enough links to connect what it found, never all pairs.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
@@ -28,7 +28,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 # Blocks are combined until unrelated fingerprints meet no more than about this many others per join key.
 CHANCE_PARTNERS = 256
-# The fingerprints of a fuller join key are dealt into parts of this size, and each two parts meet in a task.
+# A task compares the fingerprints of two parts of about this size. A block with more is crowded.
 PART_ROWS = 2000
 
 
@@ -102,22 +102,72 @@ def _verify_sorted(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch({"a": bits, "b": bits[root]}).filter(bits != bits[root])
 
 
-@one_step
-def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links ``a``-``b`` that connect the same values of ``fingerprint`` as all pairs within the distance would."""
-    distinct = settle(fingerprints.select("fingerprint").distinct())
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(distinct.count(), max_distance)))
-    block = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    keyed = distinct.withColumn("mask", F.explode(masks)).select("fingerprint", block.alias("block"))
+def _in_blocks(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each ``fingerprint`` once per mask, in the part of its ``block`` that agrees with it under that mask."""
+    block = F.xxhash64("block", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return rows.withColumn("mask", F.explode(masks)).select("fingerprint", block.alias("block"))
+
+
+def _dealt_masks(shares: Column, hands: int) -> Column:
+    """All bits dealt into so many masks, from the share of fingerprints that have each set; the most telling first.
+
+    Beside each ``mask`` stands the ``chance`` that two fingerprints agree under it, if bits are independent.
+    """
+
+    def single(share: Column, bit: Column) -> Column:
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        return F.struct((share**2 + (1 - share) ** 2).alias("chance"), mask.alias("mask"))
+
+    def joined(a: Column, b: Column) -> Column:
+        return F.struct((a["chance"] * b["chance"]).alias("chance"), a["mask"].bitwiseOR(b["mask"]).alias("mask"))
+
+    def hand(number: Column) -> Column:
+        own = F.filter(F.sort_array(F.transform(shares, single)), lambda _, place: place % hands == number)
+        return F.aggregate(own, F.struct(F.lit(1), F.lit(0)).cast("struct<chance double, mask bigint>"), joined)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), hand)
+
+
+def _crowded_blocks(keyed: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``block`` too full for one task, its ``parts``, and the ``masks`` that halve its pairs, if there are any."""
     sizes = keyed.groupBy("block").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    split = settle(sizes.where(F.col("parts") > 2))
+    crowded = settle(sizes.where(F.col("parts") > 2))
+    if crowded.isEmpty():
+        return crowded.withColumn("masks", F.lit(None).cast("array<bigint>"))
+    shares = F.array(*(F.avg(F.getbit("fingerprint", F.lit(bit))) for bit in range(BITS))).alias("shares")
+    described = keyed.join(crowded, "block").groupBy("block", "parts").agg(shares)
+    dealt = described.withColumn("hands", _dealt_masks(F.col("shares"), max_distance + 1))
+    pairs_left = F.aggregate("hands.chance", F.lit(0.0), lambda a, b: a + b)
+    return settle(dealt.select("block", "parts", F.when(pairs_left <= 0.5, F.col("hands.mask")).alias("masks")))
+
 
-    # A block that is not split counts as two parts, which meet once.
+def meetings(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Groups of bounded size, as ``meeting`` and ``fingerprint``, such that any two close fingerprints share one.
+
+    The pigeonhole argument holds for any split of the bits, so a crowded block is split again by those that vary in
+    it. Where too few do, it is dealt into parts instead, and each two parts meet.
+    """
+    # A block that is not crowded counts as two parts, which meet once.
     parts = F.coalesce("parts", F.lit(2))
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
     others = F.explode(F.array_remove(F.sequence(F.lit(0), parts - 1), own))
     meeting = F.xxhash64("block", F.least(own, other), F.greatest(own, other)).alias("meeting")
-    met = keyed.join(split, "block", "left").withColumn("other", others).select(meeting, "fingerprint")
+
+    masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(distinct.count(), max_distance)))
+    keyed, found = _in_blocks(distinct.withColumn("block", F.lit(0)), masks), []
+    while True:
+        crowded = _crowded_blocks(keyed, max_distance)
+        rows = keyed.join(crowded, "block", "left")
+        found.append(rows.where(F.col("masks").isNull()).withColumn("other", others).select(meeting, "fingerprint"))
+        if crowded.dropna().isEmpty():
+            return reduce(DataFrame.union, found)
+        keyed = settle(_in_blocks(rows, F.col("masks")))
+
+
+@one_step
+def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Links ``a``-``b`` that connect the same values of ``fingerprint`` as all pairs within the distance would."""
+    met = meetings(settle(fingerprints.select("fingerprint").distinct()), max_distance)
     ordered = met.repartition("meeting").sortWithinPartitions("meeting", "fingerprint")
     return ordered.mapInArrow(partial(_verify_sorted, max_distance), "a bigint, b bigint")
 
