@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_table, frame, run_sql, tuples
 from tremorline.operators import graphs, ordering, sizing
-from tremorline.operators.proximity import POINT, Crowding, Reach, near_pairs, with_point
+from tremorline.operators.proximity import POINT, SPREAD_ONLY, Crowding, Reach, near_pairs, with_point
 from tremorline.revisions import history
 from tremorline.schemas import SILVER
 from tremorline.sources.dataset import read_deliveries
@@ -93,3 +93,13 @@ def test_dividing_crowded_tiles_loses_and_repeats_no_pair(spark):
     reach = Reach(20, before=timedelta(minutes=30), after=timedelta(minutes=120))
     pairs = near_pairs(events, events, reach, crowding=Crowding(targets=5, pairs=25, last_pairs=0))
     assert tuples(pairs, "id", "near_id") == [(f"{a:03d}", f"{b:03d}") for a, b in np.argwhere(close)]
+
+
+@pytest.mark.parametrize("crowding", [Crowding(), SPREAD_ONLY])
+def test_tiles_can_be_divided_until_a_millimetre_or_a_microsecond_parts_two_events(spark, crowding):
+    first = {"latitude": 10.0, "longitude": 20.0, "time": datetime(2024, 1, 1)}
+    rows = [first, {**first, "latitude": 10 + 1e-8}, {**first, "time": first["time"] + timedelta(microseconds=1)}]
+    reach = Reach(100, after=timedelta(days=30))
+    *_, finest = crowding.divisions(reach)
+    cells = [reach.cell(axis, F.col(axis), finest[axis]).alias(axis) for axis in POINT]
+    assert with_point(frame(spark, SILVER, rows)).select(*cells).distinct().count() == 3

@@ -6,7 +6,7 @@ skips every part whose bounding box shows that nothing in it can match, and may
 everything in it does.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -25,8 +25,8 @@ BoxTest = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 # A tile is this many times as wide as the reach, so that most probes touch few tiles.
 _TILE_WIDTH = 6
-# What is still crowded after this many divisions is compared pair by pair.
-_MAX_DIVISIONS = 12
+# The distance between neighbouring doubles in a unit vector, below which no cell needs to be cut.
+_FINEST_WIDTH = 2.0**-53
 
 
 def with_point(events: DataFrame) -> DataFrame:
@@ -67,9 +67,14 @@ class Reach:
 
     def cell(self, axis: str, value: Column, parts: int = 1) -> Column:
         """Where a value falls along one axis of the tiles, or of so many parts of each."""
+        width = self.width(axis, parts)
+        return floor_div(value, width) if axis == "t" else F.floor(value / width)
+
+    def width(self, axis: str, parts: int = 1) -> float:
+        """The extent along one axis of a tile, or of one of so many parts, as fine as the values can tell."""
         if axis == "t":
-            return floor_div(value, max(self.coarseness * micros(self.before + self.after) // parts, 1))
-        return F.floor(value / (self.coarseness * _TILE_WIDTH * chord(self.km) / parts))
+            return max(self.coarseness * micros(self.before + self.after) // parts, 1)
+        return max(self.coarseness * _TILE_WIDTH * chord(self.km) / parts, _FINEST_WIDTH)
 
     def tile(self, point: Callable[[str], Column] = F.col) -> Column:
         """The key of the tile that holds a point."""
@@ -120,9 +125,14 @@ class Crowding:
     space_parts: int = 2
     time_parts: int = 16
 
-    def parts(self, axis: str, divisions: int) -> int:
-        """Into how many parts that many divisions cut a tile along the axis."""
-        return (self.time_parts if axis == "t" else self.space_parts) ** divisions
+    def divisions(self, reach: Reach) -> Iterator[dict[str, int]]:
+        """Into how many parts each further division cuts a tile along each axis, as long as some become finer."""
+        parts = dict.fromkeys(POINT, 1)
+        while True:
+            finer = {axis: parts[axis] * (self.time_parts if axis == "t" else self.space_parts) for axis in POINT}
+            if all(reach.width(axis, finer[axis]) == reach.width(axis, parts[axis]) for axis in POINT):
+                return
+            yield (parts := finer)
 
 
 # Where most pairs in reach are wanted, dividing skips little and serves only to spread a tile over tasks.
@@ -180,11 +190,11 @@ def near_pairs(
     visits = visits.join(full, "box", "left").where(F.col("near_count").isNull() | promising).select(*visits.columns)
 
     found = []
-    for divisions in range(1, _MAX_DIVISIONS + 1):
+    for parts in crowding.divisions(reach):
         if (crowded := _worth_dividing(full, visits, crowding)) is None:
             break
         found.append(one_by_one(*(side.join(crowded, "box", "left_anti") for side in (visits, points))))
-        cells = [reach.cell(axis, _near(axis), crowding.parts(axis, divisions)) for axis in POINT]
+        cells = [reach.cell(axis, _near(axis), parts[axis]) for axis in POINT]
         part = {"parent": F.col("box"), "box": F.xxhash64("box", *cells, *condition.apart)}
         points = materialize(points.join(crowded, "box", "left_semi").withColumns(part))
         boxes = materialize(points.groupBy("parent", "box").agg(*extent))
