@@ -8,6 +8,7 @@ import math
 import posixpath
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -178,6 +179,8 @@ class LandingArea:
             own = (row for batch in batches for row in batch.to_pylist())
             for found in visit(fs.SubTreeFileSystem(base, system), own):
                 yield pa.RecordBatch.from_pylist(list(found), schema=arrow_schema)
+            # Spark discards a worker that leaves input unread, and the next stage would wait for a new one.
+            deque(batches, maxlen=0)
 
         return rows.mapInArrow(visit_all, schema)
 
