@@ -13,7 +13,7 @@ def test_the_query_equals_scoring_all_pairs(spark, corpus):
     assert_same_table(nearest_vectors(spark, corpus).toArrow(), run_corpus_sql(NEAREST_VECTORS_SQL, corpus))
 
 
-@pytest.mark.parametrize("largest", [2, 10**9])
+@pytest.mark.parametrize("largest", [2, 3000, 10**9])
 def test_many_blocks_equal_brute_force_with_ties_and_with_huge_scores(spark, largest):
     vectors = np.random.default_rng(0).integers(-largest, largest + 1, (600, 3))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)

@@ -12,6 +12,8 @@ import numpy as np
 _SLACK = 1e-5
 # The square of the largest score that fits 64 bits.
 MAX_SQUARE = 2.0**126 * (1 - _SLACK)
+# Below this square no partial sum of a score passes 24 bits, so the faster single precision is exact.
+_FLOAT_SQUARE = 2.0**48
 # The bar that every score reaches.
 NO_BAR = -(1 << 63)
 _FIRST_STEP = 64
@@ -61,6 +63,7 @@ class PivotTable:
         self.vectors, self.by_pivot = vectors, distances.T.copy()
         self.farthest = distances.max()
         self.squares = np.square(vectors, dtype=np.float64).sum(axis=1)
+        self.floats, self.longest_square = vectors.astype(np.float32), self.squares.max()
 
     def search(
         self, query: np.ndarray, distances: np.ndarray, k: int, allowed: np.ndarray, bar: int = NO_BAR
@@ -74,12 +77,15 @@ class PivotTable:
         bounds = _score_bounds(self.squares + square, apart, max(self.farthest, distances.max()))
         hopeful = np.flatnonzero(allowed & (bounds >= bar) & (self.squares * square < MAX_SQUARE))
         waiting = hopeful[np.argsort(-bounds[hopeful])]
+        vectors = self.floats if self.longest_square * square < _FLOAT_SQUARE else self.vectors
+        query = query.astype(vectors.dtype)
         rows = scores = np.empty(0, np.int64)
         scored = 0
         while waiting.size:
             # Steps double, so that few calls are needed and at most half the work is in vain.
             step = waiting[: max(scored, _FIRST_STEP, k)]
-            rows, scores = np.concatenate([rows, step]), np.concatenate([scores, self.vectors[step] @ query])
+            products = np.einsum("ij,j", vectors.take(step, axis=0), query).astype(np.int64)
+            rows, scores = np.concatenate([rows, step]), np.concatenate([scores, products])
             scored, waiting = scored + len(step), waiting[len(step) :]
             if len(rows) >= k:
                 bar = max(bar, np.partition(scores, -k)[-k])
