@@ -65,6 +65,16 @@ def test_a_hot_source_is_thinned_and_small_ones_are_pooled(spark, weights):
     assert rates == pytest.approx({"hot": 0.5, "unwanted": 0, "small": 1, "tiny": 1, None: 1}, abs=0.01)
 
 
+def test_the_rarest_of_very_many_labels_share_a_domain(spark):
+    common = [document(number, prose(number), "common") for number in range(30)]
+    rare = [document(number, prose(number, language="south"), f"rare-{number}") for number in range(30, 100)]
+    docs = documents(spark, common + rare)
+    classifier = fit_domain_classifier(docs, "lang", max_domains=2)
+    assert classifier.log_priors == pytest.approx({"common": np.log(0.3), "other": np.log(0.7)})
+    rated = mix(docs, classifier, {"common": 0.6, "other": 0.4}, tempered(1)).rated.orderBy("doc_id")
+    assert [row.rate for row in rated.collect()] == pytest.approx([2] * 30 + [4 / 7] * 70, abs=0.01)
+
+
 def test_natural_weights_repeat_every_row_unchanged(cluttered):
     docs = cluttered.withColumns({name: F.lit("own") for name in ("rate", "tokens", "copies")})
     drawn = mix(docs, fit_domain_classifier(docs, "lang"), tempered(1), tempered(1), budget=2).drawn
@@ -72,3 +82,10 @@ def test_natural_weights_repeat_every_row_unchanged(cluttered):
     assert_carried(rows)
     assert drawn.columns == docs.columns and {row.rate for row in rows} == {"own"}
     assert Counter(row[:2] for row in rows) == Counter(row[:2] for row in 2 * docs.collect())
+
+
+def test_texts_with_the_same_short_hash_keep_their_own_tokens(spark):
+    docs = documents(spark, [document(1, "a b c d e f g hi"), document(2, "zxmotnhr06uq3KtT")])
+    assert docs.select(F.xxhash64("text")).distinct().count() == 1
+    rated = mix(docs, fit_domain_classifier(docs, "lang"), tempered(1), tempered(1)).rated
+    assert {row.doc_id: row.tokens for row in rated.collect()} == {1: 8, 2: 1}

@@ -13,6 +13,8 @@ TRAINING_TEXTS = 2000
 # These two bound the table of weights, which is broadcast, to 32 MB.
 MAX_DOMAINS = 64
 _SLOTS = 1 << 16
+# The domain of the labels that are too rare to get one of their own.
+OTHER = "other"
 # This share of each domain's word frequencies is the average of all domains, which bounds what one word can say.
 _POOLED_SHARE = 0.1
 # Rounding lets the many documents with nearly the same posterior be treated as one kind.
@@ -63,15 +65,24 @@ class DomainClassifier:
         return odds.select("key", "rows", "tokens", posterior.alias("posterior"))
 
 
+def _pool_rare_labels(rows: DataFrame, max_domains: int) -> DataFrame:
+    largest = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_domains + 1)
+    if len(largest) <= max_domains:
+        return rows
+    named = F.col("label").isin([row.label for row in largest[: max_domains - 1]])
+    return rows.withColumn("label", F.when(named, F.col("label")).otherwise(OTHER))
+
+
 def fit_domain_classifier(
-    labelled: DataFrame, label: str, text: str = "text", max_texts: int = TRAINING_TEXTS
+    labelled: DataFrame, label: str, text: str = "text", max_texts: int = TRAINING_TEXTS, max_domains: int = MAX_DOMAINS
 ) -> DomainClassifier:
     """Learn the priors from all labelled rows, and the words from up to ``max_texts`` distinct texts per domain.
 
-    Rows with a null label are ignored. Without any others the classifier knows no domains.
+    Each label is a domain. Of more than ``max_domains`` labels the rarest share the domain ``OTHER``, the last by name
+    in a tie. Rows with a null label are ignored. Without any others the classifier knows no domains.
     """
-    rows = labelled_texts(labelled, label, text)
-    sizes = label_counts(rows, MAX_DOMAINS)
+    rows = _pool_rare_labels(labelled_texts(labelled, label, text), max_domains)
+    sizes = label_counts(rows, max_domains)
     words = sample_texts(rows, sizes, max_texts).select("label", F.explode(_words("text")).alias("word"))
     counts = words.groupBy("label", _slot("word").alias("slot")).count()
     shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("label")))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.llm.corpus import look_up, read_documents, spare_name, text_bytes, unit_draw
+from tremorline.llm.corpus import look_up, read_documents, spare_name, text_bytes, text_digest, unit_draw
 from tremorline.llm.domains import DomainClassifier, fit_domain_classifier
 from tremorline.llm.steps import one_step, settle
 
@@ -24,6 +24,8 @@ MAX_SOURCES = 256
 # The fit ends once a step moves no total by more than this share of all tokens.
 TOLERANCE = 1e-4
 _STEPS_PER_TABLE = 8
+# Enough of a digest to tell the texts of any corpus apart. Every word carries it, so it is no longer than that.
+_DIGEST_BYTES = 16
 
 # Weights by name, or a rule that makes them from the tokens that the corpus has by name. They need not add up to 1.
 Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping[str | None, float]]
@@ -134,7 +136,8 @@ def mix(
     The sources that the weights name, or for a rule the ``max_sources`` largest, have targets of their own. All others
     and the null source count together under the name None.
     """
-    same_text = F.struct(F.xxhash64(text_bytes(text)).alias("text"), F.col(source).cast("string").alias("source"))
+    digest = F.substring(text_digest(text), 1, _DIGEST_BYTES)
+    same_text = F.struct(digest.alias("text"), F.col(source).cast("string").alias("source"))
     members = settle(classifier.memberships(docs, same_text, text)).withColumn("mass", F.col("rows") * F.col("tokens"))
     sources = [None, *_named_sources(members, source_weights, max_sources)]
     place = F.array_position(F.array(*map(F.lit, sources[1:])).cast("array<string>"), F.col("key.source"))
