@@ -48,6 +48,15 @@ def test_a_sample_is_bounded_and_repeatable_and_keeps_rare_labels(spark):
         label_counts(rows, max_labels=1)
 
 
+def test_copies_do_not_crowd_the_other_texts_of_their_label_out_of_a_sample(spark):
+    label = F.when(F.col("id") % 2 == 0, "some").otherwise("one").alias("label")
+    text = F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(-1).cast("string").alias("text")
+    rows = spark.range(200_000).select(label, text)
+    sample = sample_texts(rows, label_counts(rows, max_labels=2), 100).collect()
+    assert [row.text for row in sample if row.label == "one"] == ["-1"]
+    assert 50 <= sum(row.label == "some" for row in sample) <= 100
+
+
 def test_an_operator_leaves_only_its_result_in_the_shared_folder(spark, odd_corpus):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("step-*"))

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorline.llm.steps import settle
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 # A sample is drawn in parts of this size, so that no task gets all of it.
@@ -96,11 +98,19 @@ def label_counts(labelled: DataFrame, max_labels: int) -> dict[str, int]:
 def sample_texts(labelled: DataFrame, counts: dict[str, int], max_texts: int) -> DataFrame:
     """Up to ``max_texts`` distinct rows of ``label`` and ``text`` per label, the same ones in every run.
 
-    ``counts`` are the labels' numbers of rows, by which the texts are thinned before they are shuffled.
+    ``counts`` are the labels' numbers of rows, by which the texts are thinned before they are shuffled. Where so many
+    rows are copies that this leaves a label under half its texts, they are drawn again at a higher rate.
     """
-    rates = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, max_texts / count)))
-    draw = unit_draw("text")
-    thinned = labelled.where(draw < rates.cast("map<string, double>")[F.col("label")]).distinct()
+    draw, rates = unit_draw("text"), {label: max_texts / count for label, count in counts.items()}
+    while True:
+        by_label = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))
+        thinned = settle(labelled.where(draw < by_label.cast("map<string, double>")[F.col("label")]).distinct())
+        found = dict(thinned.groupBy("label").count().collect())
+        starved = [label for label, rate in rates.items() if rate < 1 and found.get(label, 0) < max_texts / 2]
+        if not starved:
+            break
+        rates |= {label: rates[label] * max_texts / found.get(label, 0.5) for label in starved}
+
     parts = math.ceil(max_texts / _TEXTS_PER_PART)
     place = F.row_number().over(Window.partitionBy("label", F.pmod(F.crc32("text"), F.lit(parts))).orderBy(draw))
     return thinned.withColumn("place", place).where(F.col("place") <= max_texts // parts).drop("place")

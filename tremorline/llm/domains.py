@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm.corpus import label_counts, labelled_texts, readable_text, sample_texts
-from tremorline.llm.steps import settle
+from tremorline.llm.steps import one_step
 
 TRAINING_TEXTS = 2000
 # These two bound the table of weights, which is broadcast, to 32 MB.
@@ -73,6 +73,17 @@ def _pool_rare_labels(rows: DataFrame, max_domains: int) -> DataFrame:
     return rows.withColumn("label", F.when(named, F.col("label")).otherwise(OTHER))
 
 
+@one_step
+def _word_weights(rows: DataFrame, sizes: dict[str, int], max_texts: int) -> DataFrame:
+    words = sample_texts(rows, sizes, max_texts).select("label", F.explode(_words("text")).alias("word"))
+    counts = words.groupBy("label", _slot("word").alias("slot")).count()
+    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("label")))
+    pooled = _POOLED_SHARE * F.sum("share") / max(len(sizes), 1)
+    own = (F.sum(F.when(F.col("label") == domain, F.col("share")).otherwise(0)) for domain in sizes)
+    frequencies = F.array(*(F.log((1 - _POOLED_SHARE) * share + pooled) for share in own)).cast("array<double>")
+    return shares.groupBy("slot").agg(frequencies.alias("frequencies"))
+
+
 def fit_domain_classifier(
     labelled: DataFrame, label: str, text: str = "text", max_texts: int = TRAINING_TEXTS, max_domains: int = MAX_DOMAINS
 ) -> DomainClassifier:
@@ -83,11 +94,5 @@ def fit_domain_classifier(
     """
     rows = _pool_rare_labels(labelled_texts(labelled, label, text), max_domains)
     sizes = label_counts(rows, max_domains)
-    words = sample_texts(rows, sizes, max_texts).select("label", F.explode(_words("text")).alias("word"))
-    counts = words.groupBy("label", _slot("word").alias("slot")).count()
-    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("label")))
-    pooled = _POOLED_SHARE * F.sum("share") / max(len(sizes), 1)
-    own = (F.sum(F.when(F.col("label") == domain, F.col("share")).otherwise(0)) for domain in sizes)
-    frequencies = F.array(*(F.log((1 - _POOLED_SHARE) * share + pooled) for share in own)).cast("array<double>")
-    weights = settle(shares.groupBy("slot").agg(frequencies.alias("frequencies")))
+    weights = _word_weights(rows, sizes, max_texts)
     return DomainClassifier({domain: math.log(size / sum(sizes.values())) for domain, size in sizes.items()}, weights)

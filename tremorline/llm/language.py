@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import PORTION_BYTES, Words, changes, offsets_of, owners, portions, segment_sums
 from tremorline.llm.corpus import label_counts, labelled_texts, read_documents, readable_text, sample_texts, with_fields
+from tremorline.scratch import discarding_steps
 
 UNDETERMINED = "und"
 # In nats. A word of five letters gives its language a lead of about eight.
@@ -200,6 +201,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"label": pa.repeat(label, len(filled)), "slot": filled, "count": counts[filled]})
 
 
+@discarding_steps()
 def fit_language_model(
     docs: DataFrame, label: str = "lang", text: str = "text", max_texts: int = TRAINING_TEXTS
 ) -> LanguageModel:

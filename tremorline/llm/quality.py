@@ -20,6 +20,7 @@ from tremorline.llm.arrays import Words, changes, owners, portions
 from tremorline.llm.corpus import read_documents, readable_text, sample_texts
 from tremorline.llm.linear import SparseRows, fit_logistic
 from tremorline.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, sigmoid
+from tremorline.scratch import discarding_steps
 
 TRAINING_TEXTS = 12_000
 # One task fits a scorer to about this many of them, and the scorers are averaged (Mann and others, 2009).
@@ -160,6 +161,7 @@ def _fit_fold(labellers: LabelModel, texts: pa.Array) -> np.ndarray:
     return fit_logistic(rows, np.concatenate(labels), _RIDGE)
 
 
+@discarding_steps()
 def fit_quality_model(docs: DataFrame, text: str = "text", max_texts: int = TRAINING_TEXTS) -> QualityModel:
     """Learn the labellers' accuracies from all documents, and the scorer from up to ``max_texts`` distinct texts."""
     texts = docs.select(readable_text(text).alias("text"))
