@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_carried, document, documents, prose, read_rows
 from tremorline.llm.corpus import read_documents
 from tremorline.llm.domains import fit_domain_classifier
-from tremorline.llm.mixing import fit_rates, mix, mixing_rates, tempered
+from tremorline.llm.mixing import even_out, fit_rates, mix, mixing_rates, tempered
 
 
 def test_expected_totals_meet_the_targets_and_the_draw_comes_close(spark, sample):
@@ -56,15 +56,36 @@ def test_rates_of_soft_members_solve_the_bounded_least_squares(spark, targets, m
     assert [row.rate for row in sorted(fitted.collect())] == pytest.approx(rates, abs=0.005)
 
 
-@pytest.mark.parametrize("weights", [{"hot": 3, "unwanted": 0, None: 2}, lambda available: {"hot": 3, None: 2}])
-def test_a_hot_source_is_thinned_and_small_ones_are_pooled(spark, weights):
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"hot": 3, "unwanted": 0, None: 2},
+        lambda name, tokens: F.when(name == "hot", 3).when(name == "unwanted", 0).otherwise(tokens / 160),
+    ],
+)
+def test_a_hot_source_is_thinned_and_small_ones_are_kept(spark, weights):
     sources = ["hot"] * 12 + ["unwanted"] * 4 + ["small", "tiny", None, None]
     docs = documents(spark, [document(number, prose(number), None, source) for number, source in enumerate(sources)])
-    mixture = mix(docs, fit_domain_classifier(docs, "lang"), {}, weights, budget=0.5, max_sources=2)
+    mixture = mix(docs, fit_domain_classifier(docs, "lang"), {}, weights, budget=0.5)
     rates = {row.source: row.rate for row in mixture.rated.collect()}
     assert rates == pytest.approx({"hot": 0.5, "unwanted": 0, "small": 1, "tiny": 1, None: 1}, abs=0.01)
 
 
+def test_a_thousand_equal_sources_get_equal_rates(spark):
+    docs = documents(spark, [document(number, prose(number, 10), source=f"site-{number}") for number in range(1000)])
+    assert even_out(docs).rated.agg(F.min("rate"), F.max("rate")).first()[:] == pytest.approx((0.5, 0.5))
+
+
+def test_each_of_many_tiny_sources_reaches_its_own_target(spark):
+    sizes = {"large": 100_000, None: 7} | {f"site-{number}": 1 + number % 5 for number in range(300)}
+    docs = documents(spark, [document(1, "word " * size, source=source) for source, size in sizes.items()])
+    mixture = mix(docs, fit_domain_classifier(docs, "lang"), tempered(1), tempered(0.9), budget=0.5)
+    scale = 0.5 * sum(sizes.values()) / sum(size**0.9 for size in sizes.values())
+    targets = {source: scale * size**0.9 for source, size in sizes.items()}
+    assert {row.source: row.rate * row.tokens for row in mixture.rated.collect()} == pytest.approx(targets, rel=0.005)
+    assert {row.source: row.target for row in mixture.sources.collect()} == pytest.approx(targets)
+
+
 def test_the_rarest_of_very_many_labels_share_a_domain(spark):
     common = [document(number, prose(number), "common") for number in range(30)]
     rare = [document(number, prose(number, language="south"), f"rare-{number}") for number in range(30, 100)]

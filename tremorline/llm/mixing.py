@@ -3,13 +3,12 @@
 A document counts towards its source in full and towards each domain by its posterior. Its rate is the number of times
 that it is expected in the mix. Accelerated projected gradient descent (Beck and Teboulle, 2009) starts from equal
 rates and lowers the squared misses of all token totals, each divided by that total in the corpus, while it keeps the
-rates between 0 and a cap. Every step is one aggregation on the executors; only the totals reach the calling process.
+rates between 0 and a cap. The sources' totals stay in a table, which every step joins and sums anew, so there may be
+any number of them. Only the domains' totals reach the calling process.
 """
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,26 +18,25 @@ from tremorline.llm.corpus import look_up, read_documents, spare_name, text_byte
 from tremorline.llm.domains import DomainClassifier, fit_domain_classifier
 from tremorline.llm.steps import one_step, settle
 
-# A rule makes weights for this many of the largest sources, and one for all the others together.
-MAX_SOURCES = 256
-# The fit ends once a step moves no total by more than this share of all tokens.
+# The fit ends once a step moves no total by more than this share of all tokens,
 TOLERANCE = 1e-4
-_STEPS_PER_TABLE = 8
+# nor by more than this share of its own, so that the smallest sources reach their targets too.
+OWN_TOLERANCE = 1e-3
 # Enough of a digest to tell the texts of any corpus apart. Every word carries it, so it is no longer than that.
 _DIGEST_BYTES = 16
 
-# Weights by name, or a rule that makes them from the tokens that the corpus has by name. They need not add up to 1.
-Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping[str | None, float]]
+# Weights by name, or a rule that makes one from the columns of a name and of its tokens. They need not add up to 1.
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 
 def tempered(exponent: float) -> Weights:
     """Weights that grow as a power of the tokens available: 1 keeps the corpus's shares, and 0 makes them equal."""
-    return lambda available: {name: tokens**exponent for name, tokens in available.items()}
+    return lambda name, tokens: tokens**exponent
 
 
 @dataclass(frozen=True)
 class Total:
-    """The tokens of one domain or source: in the corpus, as wanted, and as expected at the fitted rates."""
+    """The tokens of one domain: in the corpus, as wanted, and as expected at the fitted rates."""
 
     available: float
     target: float
@@ -47,69 +45,99 @@ class Total:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The documents with their rates; the mix itself, as unchanged rows; and how close it comes to each target."""
+    """The documents with their rates; the mix itself, as unchanged rows; and how close it comes to each target.
+
+    ``sources`` has a row per ``source``, with the fields of a ``Total``.
+    """
 
     rated: DataFrame
     drawn: DataFrame
     domains: dict[str, Total]
-    sources: dict[str | None, Total]
-
-
-def _named_sources(members: DataFrame, weights: Weights, max_sources: int) -> list[str]:
-    if not callable(weights):
-        return [name for name in weights if name is not None]
-    sizes = members.groupBy(F.col("key.source").alias("source")).agg(F.sum("mass").alias("mass")).dropna()
-    return [row.source for row in sizes.orderBy(F.desc("mass"), "source").take(max_sources)]
-
-
-def _targets(weights: Weights, available: dict[str | None, float], budget: float) -> list[float]:
-    """Share the budget among the names that have any tokens."""
-    present = {name: tokens for name, tokens in available.items() if tokens > 0}
-    wanted = weights(present) if callable(weights) else weights
-    if any(weight < 0 for weight in wanted.values()):
+    sources: DataFrame
+
+
+def _targets(weights: Weights, sizes: DataFrame, budget: float) -> DataFrame:
+    """Add ``target`` to rows of ``name`` and ``available`` tokens, sharing the budget among those that have any."""
+    name, available = F.col("name"), F.col("available")
+    if callable(weights):
+        weight = weights(name, available)
+    else:
+        entries = (F.lit(part) for own, value in weights.items() if own is not None for part in (own, float(value)))
+        by_name = F.create_map(*entries).cast("map<string, double>")
+        weight = F.when(name.isNull(), float(weights.get(None, 0))).otherwise(by_name[name])
+    weighted = sizes.withColumn("weight", F.zeroifnull(F.when(available > 0, weight.cast("double"))))
+    tokens, total, negative = weighted.agg(F.sum(available), F.sum("weight"), F.count_if(F.col("weight") < 0)).first()
+    if negative or not callable(weights) and any(value < 0 for value in weights.values()):
         raise ValueError("Weights cannot be negative.")
-    scale = budget * sum(present.values()) / (sum(wanted.get(name, 0) for name in present) or math.inf)
-    return [scale * wanted.get(name, 0) if name in present else 0.0 for name in available]
+    return weighted.withColumn("target", F.col("weight") * (budget * tokens / total if total else 0.0)).drop("weight")
 
 
 def _totals(kinds: DataFrame, rate: Column, size: int) -> list[float]:
     """The expected tokens at a rate, for each place in the kinds' ``shares``."""
-    weighted = kinds.select("shares", (F.col("tokens") * rate).alias("mass"))
-    return list(weighted.selectExpr(*(f"coalesce(sum(mass * shares[{place}]), 0)" for place in range(size))).first())
+    shares = kinds.select((F.col("tokens") * rate).alias("mass"), F.posexplode("shares").alias("place", "share"))
+    totals = dict(shares.groupBy("place").agg(F.sum(F.col("mass") * F.col("share"))).collect())
+    return [totals.get(place, 0.0) for place in range(size)]
+
+
+def _source_totals(rated: DataFrame) -> DataFrame:
+    """The fields of a ``Total`` for each ``source``, and the ``change`` of its expected tokens in the last step."""
+    return rated.groupBy("source").agg(
+        F.sum("tokens").cast("double").alias("available"),
+        F.max("target").alias("target"),
+        F.sum(F.col("tokens") * F.col("rate")).alias("expected"),
+        F.sum(F.col("tokens") * (F.col("rate") - F.col("earlier"))).alias("change"),
+    )
 
 
-def _projected_step(rated: DataFrame, pulls: list[float], momentum: float, max_rate: float) -> DataFrame:
-    """Move each rate on by its momentum and by the pulls of the totals that it has a share in, within the bounds."""
-    pull = F.aggregate(F.zip_with("shares", F.lit(pulls), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+def _projected_step(
+    rated: DataFrame, pulls: list[float], sources: DataFrame, momentum: float, max_rate: float
+) -> DataFrame:
+    """Move each rate on by its momentum, the pulls on its shares and the ``pull`` of its source, within the bounds."""
+    on_shares = F.zip_with("shares", F.lit(pulls).cast("array<double>"), lambda a, b: a * b)
+    pull = F.aggregate(on_shares, F.col("pull"), lambda a, b: a + b)
     moved = F.col("rate") + momentum * (F.col("rate") - F.col("earlier")) + pull
     bounded = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
-    return rated.withColumns({"rate": bounded, "earlier": F.col("rate")})
+    return rated.join(sources, "source").withColumns({"rate": bounded, "earlier": F.col("rate")}).drop("pull")
 
 
 @one_step
 def fit_rates(
     kinds: DataFrame, available: list[float], targets: list[float], first_rate: float, max_rate: float
 ) -> DataFrame:
-    """Add ``rate`` to settled rows of ``tokens`` and their ``shares`` in the totals, which add up to at most 2."""
+    """Add ``rate`` to settled rows of ``tokens`` and their ``shares`` in the listed totals.
+
+    The rows may also have a ``source``, which is never null, and that source's ``target``. This is one more share, of
+    1. All shares of a row add up to at most 2.
+    """
+    if "source" not in kinds.columns:
+        kinds = kinds.withColumns({"source": F.lit(0), "target": F.lit(None).cast("double")})
     rated = kinds.withColumns({"rate": F.lit(first_rate), "earlier": F.lit(first_rate)})
     sizes, wanted = np.maximum(available, 1), np.array(targets)
     totals = earlier = first_rate * np.array(available)
+
+    sources = settle(_source_totals(rated))
+    size, miss, change = F.greatest("available", F.lit(1.0)), F.col("target") - F.col("expected"), F.col("change")
+    rise = (miss**2 - (miss + change) ** 2) / size
+    progress = [F.sum("available"), F.max(F.abs(change)), F.max(F.abs(change) / size), F.sum(rise)]
     run_up = 0
-    for step in count(1):
+    while True:
         momentum = run_up / (run_up + 3)
         # With such shares, half of each relative miss is the longest step that cannot overshoot.
         pulls = (wanted - totals - momentum * (totals - earlier)) / sizes / 2
-        rated = _projected_step(rated, pulls.tolist(), momentum, max_rate)
-        if step % _STEPS_PER_TABLE == 0:
-            rated = settle(rated)
+        source_pulls = sources.select("source", F.zeroifnull((miss - momentum * change) / size / 2).alias("pull"))
+        rated = settle(_projected_step(rated, pulls.tolist(), source_pulls, momentum, max_rate))
+        sources = settle(_source_totals(rated))
 
         totals, earlier = np.array(_totals(rated, F.col("rate"), len(targets))), totals
-        at_rest = np.abs(totals - earlier).max() <= TOLERANCE * sum(available) / 2
+        tokens, move, own_move, source_rise = (figure or 0.0 for figure in sources.agg(*progress).first())
+        moves = np.abs(totals - earlier)
+        move, own_move = moves.max(initial=move), (moves / sizes).max(initial=own_move)
+        at_rest = move <= TOLERANCE * tokens and own_move <= OWN_TOLERANCE
         if at_rest and not momentum:
-            return rated.drop("earlier")
+            return rated
         # The momentum is dropped when it carries too far, and to tell rest from the turning point of a swing.
         loss, earlier_loss = (np.sum((wanted - own) ** 2 / sizes) for own in (totals, earlier))
-        run_up = 0 if at_rest or loss > earlier_loss else run_up + 1
+        run_up = 0 if at_rest or loss + source_rise > earlier_loss else run_up + 1
 
 
 def mix(
@@ -123,7 +151,6 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    max_sources: int = MAX_SOURCES,
 ) -> Mixture:
     """Fit rates for a mix of ``budget`` times the corpus's tokens, and draw each document's number of copies.
 
@@ -133,31 +160,33 @@ def mix(
     target 0, and a weight for a name without tokens is ignored. Targets that the cap or the corpus puts out of reach
     are met as closely as possible, and the totals say how closely.
 
-    The sources that the weights name, or for a rule the ``max_sources`` largest, have targets of their own. All others
-    and the null source count together under the name None.
+    Under a rule every source has a target of its own, and so has the null source. In weights by name, None stands for
+    the null source together with all that are not named.
     """
     digest = F.substring(text_digest(text), 1, _DIGEST_BYTES)
     same_text = F.struct(digest.alias("text"), F.col(source).cast("string").alias("source"))
     members = settle(classifier.memberships(docs, same_text, text)).withColumn("mass", F.col("rows") * F.col("tokens"))
-    sources = [None, *_named_sources(members, source_weights, max_sources)]
-    place = F.array_position(F.array(*map(F.lit, sources[1:])).cast("array<string>"), F.col("key.source"))
-    members = members.withColumn("source", F.zeroifnull(place))
+    name = F.col("key.source")
+    if not callable(source_weights):
+        name = F.when(name.isin([own for own in source_weights if own is not None]), name)
+    # Within a struct, the null source joins like any other.
+    members = members.withColumn("source", F.struct(name.alias("name")))
 
     # Documents with the same source and posterior have the same gradient, so each such kind is fitted once.
-    in_source = F.transform(F.lit(list(range(len(sources)))), lambda own: (own == F.col("source")).cast("double"))
-    kinds = members.groupBy("source", "posterior").agg(F.sum("mass").alias("tokens"))
-    kinds = settle(kinds.withColumn("shares", F.concat("posterior", in_source)))
-    split, size = len(classifier.domains), len(classifier.domains) + len(sources)
-    available = _totals(kinds, F.lit(1.0), size)
-    targets = [
-        *_targets(domain_weights, dict(zip(classifier.domains, available)), budget),
-        *_targets(source_weights, dict(zip(sources, available[split:])), budget),
-    ]
-    rates = fit_rates(kinds, available, targets, float(min(budget, max_rate)), float(max_rate))
-    totals = list(map(Total, available, targets, _totals(rates, F.col("rate"), size)))
+    kinds = settle(members.groupBy("source", "posterior").agg(F.sum("mass").alias("tokens")))
+    kinds, domains = kinds.withColumnRenamed("posterior", "shares"), classifier.domains
+    sizes = settle(kinds.groupBy("source").agg(F.sum("tokens").cast("double").alias("available")))
+    source_targets = _targets(source_weights, sizes.select("*", "source.name"), budget).select("source", "target")
+    available = _totals(kinds, F.lit(1.0), len(domains))
+    listed = F.arrays_zip(F.lit(domains), F.lit(available)).cast("array<struct<name string, available double>>")
+    domain_sizes = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    by_domain = dict(_targets(domain_weights, domain_sizes, budget).select("name", "target").collect())
+    targets, first_rate = [by_domain[domain] for domain in domains], float(min(budget, max_rate))
+    rates = fit_rates(kinds.join(source_targets, "source"), available, targets, first_rate, float(max_rate))
+    totals = map(Total, available, targets, _totals(rates, F.col("rate"), len(domains)))
 
     posterior = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "posterior")
-    rated = members.join(rates.select("source", "posterior", "rate"), ["source", "posterior"])
+    rated = members.join(rates.select("source", F.col("shares").alias("posterior"), "rate"), ["source", "posterior"])
     rated = settle(rated.select("key", "tokens", posterior.alias("posterior"), "rate"))
     # Drawn before the join, so that the texts take part in it only if the caller wants them.
     draw, rate = spare_name(docs, "draw"), spare_name(docs, "rate")
@@ -167,8 +196,8 @@ def mix(
     return Mixture(
         look_up(docs, same_text, rated).withColumn("copies", F.floor(F.col("rate") + F.col(draw))).drop(draw),
         drawn.withColumn(rate, F.explode(copies)).drop(rate, draw),
-        dict(zip(classifier.domains, totals)),
-        dict(zip(sources, totals[split:])),
+        dict(zip(domains, totals)),
+        _source_totals(rates).withColumn("source", F.col("source.name")).drop("change"),
     )
 
 
