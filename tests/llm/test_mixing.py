@@ -1,11 +1,12 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_carried, document, documents, prose, read_rows
-from tremorline.llm.corpus import read_documents
+from tremorline.llm.corpus import read_documents, text_digest
 from tremorline.llm.domains import fit_domain_classifier
 from tremorline.llm.mixing import even_out, fit_rates, mix, mixing_rates, tempered
 
@@ -86,14 +87,23 @@ def test_each_of_many_tiny_sources_reaches_its_own_target(spark):
     assert {row.source: row.target for row in mixture.sources.collect()} == pytest.approx(targets)
 
 
-def test_the_rarest_of_very_many_labels_share_a_domain(spark):
-    common = [document(number, prose(number), "common") for number in range(30)]
-    rare = [document(number, prose(number, language="south"), f"rare-{number}") for number in range(30, 100)]
-    docs = documents(spark, common + rare)
-    classifier = fit_domain_classifier(docs, "lang", max_domains=2)
-    assert classifier.log_priors == pytest.approx({"common": np.log(0.3), "other": np.log(0.7)})
-    rated = mix(docs, classifier, {"common": 0.6, "other": 0.4}, tempered(1)).rated.orderBy("doc_id")
-    assert [row.rate for row in rated.collect()] == pytest.approx([2] * 30 + [4 / 7] * 70, abs=0.01)
+def test_each_of_very_many_labels_has_its_own_posterior_and_target(spark):
+    labels = ["common"] * 30 + [f"rare-{number}" for number in range(70)]
+    texts = {label: prose(number, language="south") for number, label in enumerate(labels)}
+    docs = documents(spark, [document(number, texts[label], label) for number, label in enumerate(labels)])
+    classifier = fit_domain_classifier(docs, "lang")
+    assert classifier.log_priors == pytest.approx({label: np.log(labels.count(label) / 100) for label in texts})
+    weights = {"common": 30} | {f"rare-{number}": 0.5 + number % 2 for number in range(70)}
+    rows = mix(docs, classifier, weights, tempered(1)).rated.orderBy("doc_id").collect()
+    assert all(row.posterior[row.lang] > 0.99 for row in rows)
+    assert [row.rate for row in rows] == pytest.approx([1] * 30 + [0.5, 1.5] * 35, abs=0.01)
+
+
+def test_weights_joined_by_shuffle_give_the_same_memberships(spark, odd_corpus):
+    docs = read_documents(spark, odd_corpus)
+    classifier, key = fit_domain_classifier(docs, "lang"), text_digest("text")
+    shuffled = replace(classifier, broadcast_domains=0).memberships(docs, key, "text")
+    assert sorted(shuffled.collect()) == sorted(classifier.memberships(docs, key, "text").collect())
 
 
 def test_natural_weights_repeat_every_row_unchanged(cluttered):

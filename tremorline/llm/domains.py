@@ -6,15 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.llm.corpus import label_counts, labelled_texts, readable_text, sample_texts
-from tremorline.llm.steps import one_step
+from tremorline.llm.corpus import labelled_texts, readable_text, sample_texts
+from tremorline.llm.steps import one_step, settle
 
 TRAINING_TEXTS = 2000
-# These two bound the table of weights, which is broadcast, to 32 MB.
-MAX_DOMAINS = 64
+# These two bound a table of weights that is broadcast to 32 MB. The weights of more domains are joined by a shuffle.
+BROADCAST_DOMAINS = 64
 _SLOTS = 1 << 16
-# The domain of the labels that are too rare to get one of their own.
-OTHER = "other"
 # This share of each domain's word frequencies is the average of all domains, which bounds what one word can say.
 _POOLED_SHARE = 0.1
 # Rounding lets the many documents with nearly the same posterior be treated as one kind.
@@ -30,12 +28,32 @@ def _slot(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(_SLOTS))
 
 
+def _posterior(scores: str) -> Column:
+    """Logarithms of odds as probabilities. The last lambda of a fold has its result without folding once per domain."""
+
+    def shares(odds: Column) -> Column:
+        def divided(total: Column) -> Column:
+            return F.transform(odds, lambda own: F.round(own / total, _POSTERIOR_DIGITS))
+
+        return F.aggregate(odds, F.lit(0.0), lambda so_far, own: so_far + own, divided)
+
+    def odds_against(best: Column) -> Column:
+        return F.transform(scores, lambda score: F.exp(score - best))
+
+    odds = F.aggregate(scores, F.lit(-math.inf), lambda so_far, own: F.greatest(so_far, own), odds_against)
+    return F.transform(F.array(odds), shares)[0]
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The logarithms of each domain's prior and, per ``slot`` and domain, of the ``frequencies`` of hashed words."""
+    """The logarithm of each domain's prior, and the ``weight`` that a hashed word's ``slot`` adds to a ``domain``.
+
+    The weights name a domain by its place, and have a row only where it was seen with that slot.
+    """
 
     log_priors: dict[str, float]
     weights: DataFrame
+    broadcast_domains: int = BROADCAST_DOMAINS
 
     @property
     def domains(self) -> list[str]:
@@ -48,51 +66,54 @@ class DomainClassifier:
         prior for a text without known words.
         """
         texts = docs.select(key.alias("key"), _words(readable_text(text)).alias("words"))
+        texts = texts.withColumn("tokens", F.size("words").cast("bigint"))
         # The lambda keeps the explosion out of the projection's generated code, which would compute the key per word.
-        slots = texts.select("key", F.posexplode_outer(F.transform("words", _slot)).alias("place", "slot"))
+        slots = texts.select("key", "tokens", F.posexplode_outer(F.transform("words", _slot)).alias("place", "slot"))
+        sizes = [F.count_if(F.zeroifnull("place") == 0).alias("rows"), F.max("tokens").alias("tokens")]
+        summed = self._sums_by_broadcast if len(self.log_priors) <= self.broadcast_domains else self._sums_by_shuffle
+        priors = F.lit(list(self.log_priors.values())).cast("array<double>")
+        scores = F.zip_with(priors, "sums", lambda prior, own: prior + own / F.col("rows"))
+        scored = summed(slots, sizes).withColumn("scores", scores)
+        return scored.select("key", "rows", "tokens", _posterior("scores").alias("posterior"))
+
+    def _sums_by_broadcast(self, slots: DataFrame, sizes: list[Column]) -> DataFrame:
+        """Each key's sizes, and the ``sums`` of its words' weights in the order of the domains."""
         numbers = range(len(self.log_priors))
-        sums = slots.join(F.broadcast(self.weights), "slot", "left").groupBy("key").agg(
-            F.count_if(F.zeroifnull("place") == 0).alias("rows"),
-            F.zeroifnull(F.max("place") + 1).cast("bigint").alias("tokens"),
-            *(F.zeroifnull(F.sum(F.col("frequencies")[number])).alias(f"sum{number}") for number in numbers),
-        )
-        priors = enumerate(self.log_priors.values())
-        scores = [prior + F.col(f"sum{number}") / F.col("rows") for number, prior in priors]
-        scored = sums.withColumn("scores", F.array(*scores).cast("array<double>"))
-        odds = scored.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
-        total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
-        posterior = F.transform("odds", lambda own: F.round(own / total, _POSTERIOR_DIGITS))
-        return odds.select("key", "rows", "tokens", posterior.alias("posterior"))
-
-
-def _pool_rare_labels(rows: DataFrame, max_domains: int) -> DataFrame:
-    largest = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_domains + 1)
-    if len(largest) <= max_domains:
-        return rows
-    named = F.col("label").isin([row.label for row in largest[: max_domains - 1]])
-    return rows.withColumn("label", F.when(named, F.col("label")).otherwise(OTHER))
+        own = (F.sum(F.when(F.col("domain") == number, F.col("weight")).otherwise(0)) for number in numbers)
+        weights = self.weights.groupBy("slot").agg(F.array(*own).cast("array<double>").alias("weights"))
+        sums = F.array(*(F.zeroifnull(F.sum(F.col("weights")[number])) for number in numbers)).cast("array<double>")
+        return slots.join(F.broadcast(weights), "slot", "left").groupBy("key").agg(*sizes, sums.alias("sums"))
+
+    def _sums_by_shuffle(self, slots: DataFrame, sizes: list[Column]) -> DataFrame:
+        """The same for any number of domains. Both sides are settled, so that Spark can split a common word's rows."""
+        counts = settle(slots.groupBy("key", "slot").agg(*sizes, F.count("*").alias("count")))
+        texts = counts.groupBy("key").agg(F.sum("rows").alias("rows"), F.max("tokens").alias("tokens"))
+        seen = counts.join(self.weights.hint("merge"), "slot").selectExpr("key", "domain", "count * weight AS weight")
+        zeros = F.posexplode(F.array_repeat(F.lit(0.0), len(self.log_priors))).alias("domain", "weight")
+        sums = seen.union(texts.select("key", zeros)).groupBy("key", "domain").agg(F.sum("weight").alias("weight"))
+        in_order = F.sort_array(F.collect_list(F.struct("domain", "weight")))["weight"]
+        return texts.join(sums.groupBy("key").agg(in_order.alias("sums")), "key")
 
 
 @one_step
 def _word_weights(rows: DataFrame, sizes: dict[str, int], max_texts: int) -> DataFrame:
+    """The logarithm of each frequency over its pooled part, which is the same in all domains and so says nothing."""
     words = sample_texts(rows, sizes, max_texts).select("label", F.explode(_words("text")).alias("word"))
     counts = words.groupBy("label", _slot("word").alias("slot")).count()
     shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("label")))
-    pooled = _POOLED_SHARE * F.sum("share") / max(len(sizes), 1)
-    own = (F.sum(F.when(F.col("label") == domain, F.col("share")).otherwise(0)) for domain in sizes)
-    frequencies = F.array(*(F.log((1 - _POOLED_SHARE) * share + pooled) for share in own)).cast("array<double>")
-    return shares.groupBy("slot").agg(frequencies.alias("frequencies"))
+    pooled = _POOLED_SHARE * F.sum("share").over(Window.partitionBy("slot")) / max(len(sizes), 1)
+    domain = (F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("label")) - 1).alias("domain")
+    return shares.select("slot", domain, F.log1p((1 - _POOLED_SHARE) * F.col("share") / pooled).alias("weight"))
 
 
 def fit_domain_classifier(
-    labelled: DataFrame, label: str, text: str = "text", max_texts: int = TRAINING_TEXTS, max_domains: int = MAX_DOMAINS
+    labelled: DataFrame, label: str, text: str = "text", max_texts: int = TRAINING_TEXTS
 ) -> DomainClassifier:
     """Learn the priors from all labelled rows, and the words from up to ``max_texts`` distinct texts per domain.
 
-    Each label is a domain. Of more than ``max_domains`` labels the rarest share the domain ``OTHER``, the last by name
-    in a tie. Rows with a null label are ignored. Without any others the classifier knows no domains.
+    Each label is a domain. Rows with a null label are ignored. Without any others the classifier knows no domains.
     """
-    rows = _pool_rare_labels(labelled_texts(labelled, label, text), max_domains)
-    sizes = label_counts(rows, max_domains)
-    weights = _word_weights(rows, sizes, max_texts)
-    return DomainClassifier({domain: math.log(size / sum(sizes.values())) for domain, size in sizes.items()}, weights)
+    rows = labelled_texts(labelled, label, text)
+    sizes = dict(sorted(rows.groupBy("label").count().collect()))
+    weights, total = _word_weights(rows, sizes, max_texts), sum(sizes.values())
+    return DomainClassifier({domain: math.log(size / total) for domain, size in sizes.items()}, weights)
