@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_carried, document, documents, prose, read_rows
+from tests.llm.support import assert_carried, document, documents, numbered, prose, read_rows
 from tremorline.llm.corpus import read_documents, text_digest
 from tremorline.llm.domains import fit_domain_classifier
 from tremorline.llm.mixing import even_out, fit_rates, mix, mixing_rates, tempered
@@ -106,6 +106,14 @@ def test_weights_joined_by_shuffle_give_the_same_memberships(spark, odd_corpus):
     assert sorted(shuffled.collect()) == sorted(classifier.memberships(docs, key, "text").collect())
 
 
+def test_a_text_without_spaces_is_classified_and_counted_to_its_end(spark):
+    known = [document(1, "home page", "en"), document(2, "你好 世界 再见", "zh"), document(3, "किताब", "hi")]
+    classifier = fit_domain_classifier(documents(spark, [*known, document(4, "कुत्रा", "mr")]), "lang")
+    expected = {"home:你好，世界。再见": ("zh", 10), "x=" + "page;" * 200: ("en", 402), "कुत्रा": ("mr", 1)}
+    rows = classifier.memberships(numbered(spark, expected), F.col("text"), "text").collect()
+    assert {row.key: (classifier.domains[np.argmax(row.posterior)], row.tokens) for row in rows} == expected
+
+
 def test_natural_weights_repeat_every_row_unchanged(cluttered):
     docs = cluttered.withColumns({name: F.lit("own") for name in ("rate", "tokens", "copies")})
     drawn = mix(docs, fit_domain_classifier(docs, "lang"), tempered(1), tempered(1), budget=2).drawn

@@ -17,11 +17,27 @@ _SLOTS = 1 << 16
 _POOLED_SHARE = 0.1
 # Rounding lets the many documents with nearly the same posterior be treated as one kind.
 _POSTERIOR_DIGITS = 3
+# The scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+# A longer run between white space is no word, address or key, but a text that has lost its spaces.
+_LONGEST_WORD = 500
 
 
 def _words(text: Column | str) -> Column:
-    """Each run between white space, reduced to its first run of letters, if any, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(?=\S)[^\s\p{L}]*+(\p{L}*+)\S*+"), 1)
+    """Every run of letters and marks, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
+def _token_count(text: Column) -> Column:
+    """The runs between white space, with those that are very long or in a script without spaces counted by their parts.
+
+    A part is a character of such a script, a run of other letters and digits, or a run of signs.
+    """
+    # The first form is only a quick way for the commonest cases of the second.
+    whole = rf"(?<!\S)(?:[!-෿]{{1,{_LONGEST_WORD}}}+|[^\s{_UNSPACED}]{{1,{_LONGEST_WORD}}}+)(?!\S)\s*+"
+    letter = r"\p{L}\p{M}\p{N}"
+    part = rf"[{_UNSPACED}]\p{{M}}*+|[{letter}&&[^{_UNSPACED}]]++|[^\s{letter}]++"
+    return F.regexp_count(text, F.lit(f"{whole}|{part}")).cast("bigint")
 
 
 def _slot(word: str) -> Column:
@@ -62,11 +78,11 @@ class DomainClassifier:
     def memberships(self, docs: DataFrame, key: Column, text: str) -> DataFrame:
         """One row per ``key``, whose rows share their text: their number of ``rows``, its ``tokens`` and ``posterior``.
 
-        Tokens are the runs between white space. The posterior is an array in the order of ``domains``, and is the
-        prior for a text without known words.
+        Tokens are the runs between white space, or the parts of a text without spaces. The posterior is an array in
+        the order of ``domains``, and is the prior for a text without known words.
         """
-        texts = docs.select(key.alias("key"), _words(readable_text(text)).alias("words"))
-        texts = texts.withColumn("tokens", F.size("words").cast("bigint"))
+        readable = readable_text(text)
+        texts = docs.select(key.alias("key"), _words(readable).alias("words"), _token_count(readable).alias("tokens"))
         # The lambda keeps the explosion out of the projection's generated code, which would compute the key per word.
         slots = texts.select("key", "tokens", F.posexplode_outer(F.transform("words", _slot)).alias("place", "slot"))
         sizes = [F.count_if(F.zeroifnull("place") == 0).alias("rows"), F.max("tokens").alias("tokens")]
