@@ -14,12 +14,13 @@ from tremorline.plans.compaction import FeatureArchive
 from tremorline.plans.lake import Lake
 from tremorline.reports.dashboard import dashboard
 from tremorline.revisions.current import apply_revisions, sync_revisions
-from tremorline.schemas import FEED_FEATURES, LANDED_FILES, RESPONSES, SILVER
+from tremorline.schemas import FEED_FEATURES, LANDED_FILES, RESPONSES, SILVER, SILVER_COLUMNS
 from tremorline.settings import GOLD_VIEW
 from tremorline.sources.bronze import Bronze
 from tremorline.sources.feeds import ArchivedFeed, RecordedFeed
 from tremorline.sources.http_feed import HttpClient, holds_features
 from tremorline.sources.landing import IN_ROOT, LandingArea
+from tremorline.sources.tables import Table
 
 SEED, RUN_DATE = date(2024, 1, 1), date(2024, 1, 11)
 
@@ -316,6 +317,75 @@ def test_withdrawn_events_stay_out_until_a_newer_revision_brings_them_back(spark
     assert revived == [("moved", "SO", "High"), ("withdrawn", "NA", "Low")]
 
 
+def event_of(month: int, name: str | None, **values: object) -> dict:
+    """A silver row from a month of 2023."""
+    return {"id": name, "time": datetime(2023, month, 1), "updated": january(1), **values}
+
+
+def sync(lake: Lake, gazetteer, *features: dict) -> None:
+    deliveries = flatten_features(frame(lake.spark, FEED_FEATURES, features), "properties.status")
+    sync_revisions(lake, deliveries, gazetteer, RUN_DATE)
+
+
+@pytest.fixture
+def shuffle_joins(spark):
+    """Makes the few rows of a test take the way of large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_revisions_shuffle_only_the_months_that_they_touch(spark, lake, gazetteer, shuffle_joins, monkeypatch, capsys):
+    months = {"moved": 1, "left behind": 1, "joined": 2, "untouched": 3, "withdrawn": 4}
+    silver.load_silver(lake, frame(spark, SILVER, [event_of(month, name) for name, month in months.items()]))
+    gold.load_all_gold(lake, gazetteer, SEED)
+    shuffled, plans, replace = [], [], Table.replace
+
+    def watched(table, rows, **options):
+        shuffled.append(sorted(row.id for row in rows.collect()))
+        rows.explain()
+        plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+        replace(table, rows, **options)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    moved = feature("moved", datetime(2023, 2, 2), updated=millis(january(2)))
+    sync(lake, gazetteer, moved, feature("withdrawn", january(2), status="deleted"))
+    assert shuffled == [["joined", "left behind", "moved"]] * 2
+    assert plans[-1].count("- Exchange hashpartitioning") == 2, "each layer is shuffled once to compare"
+    assert tuples(lake.gold.read(), "id", "event_month", "country_code", "run_date") == [
+        ("joined", "2023-02", None, SEED),
+        ("left behind", "2023-01", None, SEED),
+        ("moved", "2023-02", "NA", RUN_DATE),
+        ("untouched", "2023-03", None, SEED),
+    ]
+
+
+def test_revising_also_mends_the_months_that_no_delivery_touches(spark, lake, gazetteer):
+    standing = [event_of(1, "twice", mag=2.0), event_of(2, "revived"), {"id": "timeless"}]
+    withdrawn = [event_of(3, "earlier"), event_of(4, "tied"), event_of(5, "undated", updated=None)]
+    in_both = [*standing, *withdrawn, event_of(6, "twice", mag=1.0), event_of(7, None)]
+    in_silver = [*in_both, event_of(8, "shifted", title="x"), event_of(9, "missed")]
+    in_gold = [*in_both, event_of(8, "shifted", place_description="x"), event_of(10, "stray")]
+    lake.silver.append(frame(spark, SILVER, in_silver))
+    gold.add_to_gold(lake, frame(spark, SILVER, in_gold), gazetteer, SEED)
+    withdrawals = [("earlier", january(2)), ("tied", january(1)), ("undated", None), ("revived", None)]
+    lake.withdrawals.append(spark.createDataFrame(withdrawals, lake.withdrawals.schema))
+
+    expected = tuples(frame(spark, SILVER, [*standing, *in_silver[-2:]]))
+    for _ in range(2):
+        sync(lake, gazetteer)
+        assert tuples(lake.silver.read(), *SILVER_COLUMNS) == tuples(lake.gold.read(), *SILVER_COLUMNS) == expected
+        assert [name for name, day in tuples(lake.gold.read(), "id", "run_date") if day > SEED] == ["missed", "shifted"]
+
+
+def test_revising_gathers_inherited_rows_in_one_file_per_quiet_month(spark, tmp_path, gazetteer):
+    scattered = frame(spark, SILVER, [event_of(1, name) for name in "abcd"]).repartition(4, "id")
+    lake = Lake(spark, str(tmp_path), inherited_silver=scattered, gold_view=None)
+    sync(lake, gazetteer)
+    assert len(lake.silver.read().inputFiles()) == 1
+    assert tuples(lake.gold.read(), "id") == [(name,) for name in "abcd"]
+
+
 def test_an_archive_of_no_files_reads_as_empty(spark, tmp_path):
     archive = FeatureArchive(spark, str(tmp_path))
     archive.rebuild(frame(spark, LANDED_FILES, []))

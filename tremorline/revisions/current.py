@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tremorline import sql
 from tremorline.functions.geometry import great_circle_km, on_globe, unit_vector
+from tremorline.functions.instants import month_label
 from tremorline.functions.severity import sig_class
 from tremorline.operators.dedupe import REVISION_ORDER, dedupe_events
-from tremorline.operators.filters import split_at
+from tremorline.operators.filters import in_months, split_at
 from tremorline.operators.geocode import Gazetteer
 from tremorline.operators.refine import to_silver
 from tremorline.plans.gold import align_gold, load_all_gold
@@ -23,6 +24,30 @@ from tremorline.sources.dataset import read_deliveries, read_gazetteer, read_sil
 _SOLUTION_ORDER = ("updated", "mag", "sig", "latitude", "longitude")
 
 
+def _affected_events(stored: DataFrame, withdrawals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per id whose stored rows have to change, with the ``months`` in which they lie.
+
+    Either its latest delivery ``wins``, or it has rows that do not belong in silver: repeated or withdrawn ones, or
+    those without an id. It counts as ``stored`` unless it is new or a withdrawal is newer than its rows.
+    """
+    marks = stored.select("id", "updated", "event_month", F.lit(True).alias("stored"))
+    marks = marks.unionByName(withdrawals.withColumn("stored", F.lit(False)), allowMissingColumns=True)
+    known = marks.groupBy("id").agg(
+        F.max(F.struct("updated", "stored")).alias("known"),
+        F.max(F.when(~F.col("stored"), F.struct("updated"))).alias("withdrawal"),
+        F.count_if("stored").alias("copies"),
+        F.collect_set("event_month").alias("months"),
+    )
+    is_withdrawn = F.col("withdrawal").isNotNull() & F.col("withdrawal.updated").eqNullSafe(F.col("known.updated"))
+    has_surplus = F.col("copies") > F.when(F.col("id").isNull() | is_withdrawn, 0).otherwise(1)
+
+    offered = dedupe_events(deliveries, [*REVISION_ORDER, "status"]).withColumn("offered", F.lit(True))
+    is_newer = F.coalesce(F.col("updated") > F.col("known.updated"), F.col("updated").isNotNull())
+    wins = F.col("offered").isNotNull() & (F.col("known").isNull() | is_newer)
+    affected = offered.join(known, "id", "full").where(wins | has_surplus)
+    return affected.select(*SILVER_COLUMNS, "status", "known.stored", "months", wins.alias("wins"))
+
+
 def apply_revisions(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Insert new events into silver, apply newer revisions and remove withdrawn events.
 
@@ -31,24 +56,23 @@ def apply_revisions(lake: Lake, deliveries: DataFrame) -> DataFrame:
 
     Returns the table with ``action``: inserted or updated for the last change that this job made to a
     row, and kept if it made none. Applying the same deliveries again leaves the table as it is.
+    Months that neither lose nor gain a row are copied without a shuffle.
     """
     silver = lake.silver.widened("action string")
     rows = silver.read()
     lake.set_null_ids_aside(rows.unionByName(deliveries, allowMissingColumns=True), "silver")
-    withdrawn = lake.withdrawals.read().withColumn("stored", F.lit(False))
-    marks = withdrawn.union(rows.select("id", "updated", F.lit(True)))
-    known = marks.groupBy("id").agg(F.max(F.struct("updated", "stored")).alias("known"))
-    is_newer = F.coalesce(F.col("updated") > F.col("known.updated"), F.col("updated").isNotNull())
-    offered = dedupe_events(deliveries, [*REVISION_ORDER, "status"]).join(known, "id", "left")
-    winners = materialize(offered.where(F.col("known").isNull() | is_newer))
+    affected = materialize(_affected_events(rows, lake.withdrawals.read(), deliveries))
+    winners = affected.where("wins")
 
     # The record comes first, so that a run which stops after it is completed by the next.
     withdraws = F.col("status").eqNullSafe(WITHDRAWN)
     lake.withdrawals.append(winners.where(withdraws).select("id", "updated"))
-    kept = lake.still_standing(dedupe_events(rows, [*REVISION_ORDER, "action"])).join(winners, "id", "left_anti")
-    action = F.when(F.col("known.stored"), "updated").otherwise("inserted")
+    action = F.when(F.col("stored"), "updated").otherwise("inserted")
     changed = winners.where(~withdraws).select(*SILVER_COLUMNS, action.alias("action"))
-    silver.replace(changed.unionByName(kept.fillna({"action": "kept"})))
+    touched = in_months(affected.select(F.explode("months")).union(changed.select(month_label(F.col("time")))))
+    standing = lake.still_standing(dedupe_events(rows.where(touched), [*REVISION_ORDER, "action"]))
+    kept = standing.join(winners, "id", "left_anti").fillna({"action": "kept"})
+    silver.replace(changed.unionByName(kept), copied=rows.where(~touched).fillna({"action": "kept"}))
     return silver.read().drop("event_month")
 
 
